@@ -1,0 +1,42 @@
+"""Small helpers for assembling reports from parts."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from assayer.functions.sql_text import literal
+
+
+def union_all(frames: Iterable[DataFrame], pad: bool = False) -> DataFrame:
+    """The rows of all the frames, matched by column name. ``pad`` makes missing columns null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=pad), frames)
+
+
+def stack(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of all the frames, each under its name in a new first column called ``label``."""
+    return union_all(df.select(F.lit(name).alias(label), "*") for name, df in frames.items())
+
+
+def fan_out(rows: Iterable[Mapping[str, str]]) -> Column:
+    """A generator for ``select`` that turns each input row into several.
+
+    Each output row is given as a mapping from column name to SQL expression.
+    """
+    structs = (
+        "named_struct(" + ", ".join(f"{literal(name)}, {sql}" for name, sql in row.items()) + ")"
+        for row in rows
+    )
+    return F.expr(f"inline(array({', '.join(structs)}))")
+
+
+def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A few rows of bookkeeping as a DataFrame. Going through Arrow starts no Python workers."""
+    struct = StructType.fromDDL(schema)
+    columns = {name: [row[index] for row in rows] for index, name in enumerate(struct.names)}
+    return spark.createDataFrame(pa.table(columns), struct).coalesce(1)
