@@ -18,6 +18,12 @@ from assayer.functions.sql_text import literals, quoted
 HOT_SHARE = 0.001
 MIN_HOT_ROWS = 100_000
 
+# Lanes are hashed to tasks, so it takes more lanes than a few tasks to load them evenly.
+_MIN_LANES = 256
+
+# Floating-point columns stay out of the salt: a recomputed sum can differ in its last bits.
+_SALT_TYPES = ("int", "bigint", "string", "date", "timestamp", "timestamp_ntz")
+
 # The rows per side that meet in one cell of a many-to-many join.
 BLOCK_ROWS = 1024
 
@@ -71,8 +77,8 @@ def salted_join(
     right rows are copied to each of them. The result is that of a plain join. Unless ``hot`` is
     given, it is found by a pass over the left side, which a known small ``size`` saves.
 
-    The salt is the number of the input partition. Unlike a hash of the row it separates exact
-    copies, and unlike a random number it is the same when a lost task runs again.
+    The salt hashes the row together with the number of its input partition, which also separates
+    exact copies. Unlike a random number, it is the same when a lost task runs again.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied right rows")
@@ -83,9 +89,11 @@ def salted_join(
         return left.join(right, keys, how)
 
     key = quoted(keys[0])
-    lanes = _shuffle_width(left)
+    lanes = max(_shuffle_width(left), _MIN_LANES)
     is_hot = f"{key} IN ({literals(hot)})"
-    one_lane = F.expr(f"if({key} IS NULL OR {is_hot}, spark_partition_id() % {lanes}, 0)")
+    stable = [quoted(name) for name, data_type in left.dtypes if data_type in _SALT_TYPES]
+    salt = f"pmod(hash({', '.join(['spark_partition_id()', *stable])}), {lanes})"
+    one_lane = F.expr(f"if({key} IS NULL OR {is_hot}, {salt}, 0)")
     all_lanes = F.expr(f"explode(sequence(0, if({is_hot}, {lanes - 1}, 0)))")
     return (
         left.withColumn("_lane", one_lane)
