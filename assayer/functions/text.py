@@ -10,7 +10,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CAMEL_HUMP = r"(?<=[\p{Ll}\p{N}])(?=\p{Lu})"
+# A capital after a small letter or digit. Matching the capital first spares most look-behinds.
+_CAMEL_HUMP = r"\p{Lu}(?<=[\p{Ll}\p{N}].)"
 _WORD = r"[\p{L}\p{N}]+"
 
 
@@ -33,7 +34,7 @@ def shape(text: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The lower-cased words of prose or of a snake, upper or camel case name; none for null."""
-    spaced = F.regexp_replace(F.coalesce(text, F.lit("")), _CAMEL_HUMP, " ")
+    spaced = F.regexp_replace(F.coalesce(text, F.lit("")), _CAMEL_HUMP, " $0")
     return F.regexp_extract_all(F.lower(spaced), F.lit(_WORD), 0)
 
 

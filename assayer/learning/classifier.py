@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, IndexToString
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayer.functions.text import folded, words
@@ -17,7 +17,7 @@ from assayer.learning.holdout import IS_TRAIN, with_split
 from assayer.standards.catalog import SECURITY_CLASSES
 
 # Hashing fixes the size of the model, however large the catalog's vocabulary grows.
-_FEATURE_SLOTS = 1 << 16
+_SLOTS = 1 << 16
 
 # The L2 penalty, in training rows. It keeps a word that was seen once from deciding a label.
 _PRIOR_ROWS = 4.0
@@ -84,25 +84,19 @@ def fit(catalog: DataFrame, task: LabelTask) -> PipelineModel:
 
     classes = sorted(class_sizes)
     class_index = F.array_position(F.lit(classes), F.col("label")) - 1
-    examples = (
-        train.groupBy(*task.texts, class_index.alias("_class"))
-        .count()
-        .select("_class", "count", _tokens(task.texts))
+    hashing = HashingTF(inputCol="_tokens", outputCol="features", numFeatures=_SLOTS, binary=True)
+    regression = LogisticRegression(
+        labelCol="_class",
+        weightCol="count",
+        regParam=_PRIOR_ROWS / sum(class_sizes.values()),
+        standardization=False,
+        maxIter=_MAX_ITERATIONS,
     )
-    stages = [
-        HashingTF(inputCol="_tokens", outputCol="features", numFeatures=_FEATURE_SLOTS, binary=True),
-        LogisticRegression(
-            labelCol="_class",
-            weightCol="count",
-            regParam=_PRIOR_ROWS / sum(class_sizes.values()),
-            standardization=False,
-            maxIter=_MAX_ITERATIONS,
-        ),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=classes),
-    ]
-    model = Pipeline(stages=stages).fit(examples)
-    _drop_training_summary(model.stages[1])
-    return model
+    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=classes)
+
+    merged = train.groupBy(*task.texts, class_index.alias("_class")).count()
+    examples = hashing.transform(merged.select("_class", "count", _tokens(task.texts)))
+    return PipelineModel([hashing, _fit_regression(regression, examples.drop("_tokens")), naming])
 
 
 def predict(catalog: DataFrame, task: LabelTask, model: PipelineModel) -> DataFrame:
@@ -117,17 +111,21 @@ def predict(catalog: DataFrame, task: LabelTask, model: PipelineModel) -> DataFr
     return scored.selectExpr(*kept, *task.outputs)
 
 
-def _drop_training_summary(model: LogisticRegressionModel) -> None:
-    """The summary holds the session, which Spark 4.1 cannot ship once it has observed metrics."""
-    model._java_obj.setSummary(SparkSession.active()._jvm.scala.Option.empty())
+def _fit_regression(regression: LogisticRegression, examples: DataFrame) -> LogisticRegressionModel:
+    # Fitting reads its input twice, and splitting the texts into words is the costly part.
+    examples.persist()
+    try:
+        model = regression.fit(examples)
+    finally:
+        examples.unpersist()
+    # The training summary holds the session, which Spark 4.1 cannot ship to executors once it has
+    # observed metrics. With the summary attached, the model could not score anything.
+    model._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
+    return model
 
 
 def _tokens(texts: Sequence[str]) -> Column:
-    """Each text as a whole and word by word, marked with the column that it came from."""
-
-    def of(column: str) -> Column:
-        text = F.col(column).cast("string")
-        pieces = F.array_append(words(text), F.concat_ws("", F.lit("="), folded(text)))
-        return F.transform(pieces, lambda piece: F.concat(F.lit(f"{column}:"), piece))
-
-    return F.concat(*map(of, texts)).alias("_tokens")
+    """The words of all texts, and each text as a whole, marked with its column."""
+    values = {column: F.col(column).cast("string") for column in texts}
+    wholes = (F.concat_ws("=", F.lit(column), folded(text)) for column, text in values.items())
+    return F.concat(words(F.concat_ws(" ", *values.values())), F.array(*wholes)).alias("_tokens")

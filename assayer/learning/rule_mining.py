@@ -1,17 +1,19 @@
 """Proposing quality rules from what nearly all values of a column already look like.
 
-One pass sketches every column in fixed memory. A second pass counts exactly how many rows each
-candidate would fail. The conditions are SQL, ready for ``Rule`` and ``proposed_rule_impact``.
+Candidates come from a bounded summary of each column: its fill rate, and its percentiles or its
+commonest values and shapes. Each candidate's failures are then counted exactly. The conditions
+are SQL, ready for ``Rule`` and ``proposed_rule_impact``.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Collection, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,15 +21,19 @@ from assayer.functions import checks
 from assayer.functions.sql_text import literal, quoted
 from assayer.model import Entity, Rule
 from assayer.operators.cleansing import trim_strings
-from assayer.operators.frames import small_frame
+from assayer.operators.frames import fan_out, small_frame
 from assayer.operators.rules import rule_metrics
-from assayer.operators.skew import frequent_items, sketch
+from assayer.operators.skew import sketch
 
 # Fewer values than this are no evidence of anything.
 _MIN_VALUES = 50
 
-# A value or shape is part of the norm from this share on; anything rarer is taken for dirt.
+# A value or shape is part of the norm from this share and count on; anything rarer is dirt.
 _NORMAL_SHARE = 0.01
+_NORMAL_COUNT = 3
+
+# A longer list or a pattern with more alternatives would describe the data, not constrain it.
+_MAX_ALLOWED_VALUES = 50
 _MAX_SHAPES = 6
 
 # How far beyond its 1st and 99th percentile a number may lie, in multiples of their distance.
@@ -59,67 +65,93 @@ def suggest_rules(
     for the columns that the entity does not check yet, where a new rule gains most.
     """
     rows = trim_strings(bronze).drop(*ignore)
-    summaries = sketch(rows, *map(_summary, rows.schema)).first()
-    candidates = [
-        candidate
-        for column, summary in zip(rows.columns, summaries)
-        for candidate in _candidates(column, summary, min_support)
-    ]
+    candidates = list(_candidates(rows, min_support))
     described = small_frame(
         bronze.sparkSession,
         [(c.name, *c, int(_is_checked(c.column, entity))) for c in candidates],
         "rule string, column_name string, kind string, condition string, column_has_rule int",
     )
-    # A table without candidates is measured against a rule that joins nothing.
-    rules = [Rule(c.name, c.condition) for c in candidates] or [Rule("", "true")]
+    measured = rule_metrics(rows, [Rule(c.name, c.condition) for c in candidates])
     return (
-        described.join(rule_metrics(rows, rules).drop("severity"), "rule")
+        described.join(measured.drop("severity"), "rule")
         .withColumn("support", F.expr("try_divide(passed, passed + failed)"))
         .where(F.col("support") >= min_support)
     )
 
 
+def _candidates(rows: DataFrame, min_support: float) -> Iterator[Candidate]:
+    total, *summaries = sketch(rows, "count(*)", *map(_summary, rows.schema)).first()
+    traits = _common_traits(rows)
+    for column, (filled, percentiles) in zip(rows.columns, summaries):
+        if filled < _MIN_VALUES:
+            continue
+        if filled >= min_support * total:
+            check = checks.present if column in traits else checks.not_null
+            yield Candidate(column, "required", check(column))
+
+        if percentiles:
+            yield Candidate(column, "range", checks.between(column, *_bounds(*percentiles)))
+        elif column in traits:
+            norm = {kind: _norm(seen, filled, min_support) for kind, seen in traits[column].items()}
+            if norm.get("date"):
+                yield Candidate(column, "valid_date", checks.valid_date(column))
+            elif norm["value"]:
+                yield Candidate(column, "allowed_values", checks.one_of(column, norm["value"]))
+            elif norm["shape"]:
+                yield Candidate(column, "pattern", checks.matches(column, _pattern(norm["shape"])))
+
+
 def _summary(field: T.StructField) -> str:
-    """SQL aggregate with what is needed to propose rules for one column."""
+    """SQL aggregate for a column's filled cells and, for a measure, three percentiles."""
     name = quoted(field.name)
-    parts = ["count(*) AS total", f"count_if({checks.present(field.name)}) AS filled"]
     if isinstance(field.dataType, T.StringType):
-        shape = text = f"nullif({name}, '')"
-        for symbol, run in _RUNS.items():
-            shape = f"regexp_replace({shape}, {literal(run)}, '{symbol}')"
-        parts += [
-            f"count_if(contains({name}, '-') AND try_to_date({name}) IS NOT NULL) AS dates",
-            f"{frequent_items(f'lower({text})', _NORMAL_SHARE / 4)} AS top_values",
-            f"{frequent_items(shape, _NORMAL_SHARE / 4)} AS top_shapes",
-        ]
-    elif isinstance(field.dataType, T.NumericType) and not field.name.endswith("_id"):
-        finite = f"if(abs(double({name})) < double('inf'), double({name}), NULL)"
-        parts.append(f"percentile_approx({finite}, array(0.01, 0.05, 0.99)) AS percentiles")
-    return f"struct({', '.join(parts)})"
-
-
-def _candidates(column: str, summary: Row, min_support: float) -> Iterator[Candidate]:
-    if summary.filled < _MIN_VALUES:
-        return
-    if summary.filled >= min_support * summary.total:
-        yield Candidate(column, "required", checks.present(column))
-
-    if "percentiles" in summary and summary.percentiles:
-        yield Candidate(column, "range", checks.between(column, *_bounds(*summary.percentiles)))
-    elif "dates" in summary:
-        values = _norm(summary.top_values, summary.filled, min_support)
-        shapes = _norm(summary.top_shapes[:_MAX_SHAPES], summary.filled, min_support)
-        if summary.dates >= min_support * summary.filled:
-            yield Candidate(column, "valid_date", checks.valid_date(column))
-        elif values:
-            yield Candidate(column, "allowed_values", checks.one_of(column, values))
-        elif shapes:
-            yield Candidate(column, "pattern", checks.matches(column, _pattern(shapes)))
-
-
-def _norm(counts: Sequence[Row], filled: int, min_support: float) -> list[str]:
-    """The common items, provided that together they cover nearly all values."""
-    common = {item: count for item, count in counts if count >= max(_NORMAL_SHARE * filled, 3)}
+        return f"struct(count_if({name} <> ''), NULL)"
+    if not isinstance(field.dataType, T.NumericType) or field.name.endswith("_id"):
+        return f"struct(count({name}), NULL)"
+    # The bound leaves out NaN and the infinities, and room for the margin.
+    ordinary = f"if(abs(double({name})) < 1e300, double({name}), NULL)"
+    return f"struct(count({name}), percentile_approx({ordinary}, array(0.01, 0.05, 0.99)))"
+
+
+def _common_traits(rows: DataFrame) -> dict[str, dict[str, dict[str, int]]]:
+    """Per text column and kind of trait (value, shape or date), the commonest with their counts.
+
+    Cells are counted by value first, so that each distinct text is examined only once.
+    """
+    texts = [name for name, data_type in rows.dtypes if data_type == "string"]
+    if not texts:
+        return {}
+    shape = "text"
+    for symbol, run in _RUNS.items():
+        shape = f"regexp_replace({shape}, {literal(run)}, '{symbol}')"
+    traits = {
+        "value": "lower(text)",
+        "shape": shape,
+        "date": "if(contains(text, '-') AND try_to_date(text) IS NOT NULL, 'date', NULL)",
+    }
+    by_count = Window.partitionBy("name", "kind").orderBy(F.desc("n"), "trait")
+    common = (
+        rows.select(fan_out({"name": literal(name), "text": quoted(name)} for name in texts))
+        .where("text <> ''")
+        .groupBy("name", "text")
+        .count()
+        .select("*", fan_out({"kind": literal(kind), "trait": traits[kind]} for kind in traits))
+        .where("trait IS NOT NULL")
+        .groupBy("name", "kind", "trait")
+        .agg(F.sum("count").alias("n"))
+        .withColumn("rank", F.row_number().over(by_count))
+        .where(f"rank <= {_MAX_ALLOWED_VALUES} AND (kind <> 'shape' OR rank <= {_MAX_SHAPES})")
+    )
+    found = defaultdict(lambda: defaultdict(dict))
+    for row in common.collect():
+        found[row.name][row.kind][row.trait] = row.n
+    return found
+
+
+def _norm(counts: Mapping[str, int], filled: int, min_support: float) -> list[str]:
+    """The common traits, provided that together they cover nearly all values."""
+    enough = max(_NORMAL_SHARE * filled, _NORMAL_COUNT)
+    common = {trait: count for trait, count in counts.items() if count >= enough}
     return sorted(common) if sum(common.values()) >= min_support * filled else []
 
 
@@ -133,14 +165,13 @@ def _bounds(p01: float, p05: float, p99: float) -> tuple[float, float]:
     """A generous range in two-digit numbers. A column that is rarely negative starts at zero."""
     margin = _RANGE_MARGIN * (p99 - p01)
     low = max(p01 - margin, 0.0) if p05 >= 0 else p01 - margin
-    return 0.0 - _ceil_two_digits(-low), _ceil_two_digits(p99 + margin)
+    return _two_digits(low, math.floor), _two_digits(p99 + margin, math.ceil)
 
 
-def _ceil_two_digits(number: float) -> float:
-    if number == 0:
-        return 0.0
-    exponent = math.floor(math.log10(abs(number))) - 1
-    return float(f"{math.ceil(number / 10**exponent)}e{exponent}")
+def _two_digits(number: float, to_integer: Callable[[float], int]) -> float:
+    """The number cut to two significant digits, downwards or upwards."""
+    mantissa, exponent = f"{number:.12e}".split("e")
+    return float(f"{to_integer(float(mantissa + 'e1'))}e{int(exponent) - 1}")
 
 
 def _is_checked(column: str, entity: Entity) -> bool:

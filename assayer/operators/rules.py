@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from assayer.functions.sql_text import literal
 from assayer.model import Rule
-from assayer.operators.frames import fan_out
 
 DQ_PASSED = "_dq_passed"
+RULE_COUNT_SCHEMA = "rule string, severity string, passed bigint, failed bigint"
 
 
 class InvalidRuleError(ValueError):
@@ -63,16 +63,12 @@ def failing_rows(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def rule_metrics(df: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
     """One ``(rule, severity, passed, failed)`` row per rule and group of ``by``, in one pass."""
-    per_rule = fan_out(
-        {
-            "rule": literal(rule.name),
-            "severity": literal(rule.severity),
-            "passed": f"passed_{index}",
-            "failed": f"total - passed_{index}",
-        }
-        for index, rule in enumerate(rules)
+    rows = ", ".join(
+        f"({literal(rule.name)}, {literal(rule.severity)}, passed_{n} AS passed, total - passed_{n})"
+        for n, rule in enumerate(rules)
     )
-    return df.groupBy(*by).agg(*_counters(rules)).select(*by, per_rule)
+    per_rule = F.expr(f"array({rows})").cast(f"array<struct<{RULE_COUNT_SCHEMA}>>")
+    return df.groupBy(*by).agg(*_counters(rules)).select(*by, F.inline(per_rule))
 
 
 class RuleMeter:

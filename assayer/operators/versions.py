@@ -12,6 +12,7 @@ from assayer.model import Entity
 from assayer.operators.cleansing import dedup_latest, latest_versions, trim_strings
 from assayer.operators.frames import fan_out
 from assayer.operators.rules import DQ_PASSED, failed_rules, flag_rows, passes_all
+from assayer.operators.skew import salted_join
 
 
 def attrition(bronze: DataFrame, entity: Entity) -> DataFrame:
@@ -63,9 +64,11 @@ def duplicate_conflicts(
 ) -> DataFrame:
     """Per column, how many keys have versions that disagree on it, and how many dates can't settle.
 
-    A high ``tied_keys`` means that the tie rule, not the data, decides what silver shows. Versions
-    disagree if their smallest and largest values differ, so a key needs four values per column in
-    memory however many versions it has.
+    A high ``tied_keys`` means that the tie rule, not the data, decides what silver shows.
+
+    Most keys have one row, so a pass over the key column first narrows the work to the others.
+    Their versions disagree if the smallest and largest values differ, which takes four values per
+    column in memory however many versions there are.
     """
     columns = [name for name in bronze.columns if name != entity.key and name not in ignore]
     day = f"try_to_date({quoted(entity.date_column)})" if entity.date_column else "date(NULL)"
@@ -81,13 +84,14 @@ def duplicate_conflicts(
         ]
         totals += [f"count_if({flag}) AS {flag}" for flag in (f"differs_{index}", f"tied_{index}")]
 
+    key = quoted(entity.key)
+    rows = trim_strings(bronze).where(F.isnotnull(key)).drop(*ignore)
+    repeated_keys = rows.groupBy(key).agg(F.count("*").alias("_rows")).where("_rows > 1")
     repeated = (
-        trim_strings(bronze)
-        .where(F.isnotnull(quoted(entity.key)))
+        salted_join(rows, repeated_keys, entity.key, "left_semi")
         .withColumn("_recency", recency)
-        .groupBy(quoted(entity.key))
-        .agg(F.count("*").alias("_versions"), *map(F.expr, verdicts))
-        .where("_versions > 1")
+        .groupBy(key)
+        .agg(*map(F.expr, verdicts))
     )
     per_column = fan_out(
         {

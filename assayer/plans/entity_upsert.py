@@ -90,7 +90,9 @@ class EntityUpsert:
                 self._lakehouse.audit.read(self._dropped_table),
             )
         )
-        challenged = stored.join(incoming.select(quoted(key)).distinct(), key, "left_semi")
-        months = self.tables.partitions_of(incoming, challenged)
+        touched = [incoming]
+        if not stored.isEmpty():
+            touched.append(stored.join(incoming.select(quoted(key)).distinct(), key, "left_semi"))
+        months = self.tables.partitions_of(*touched)
         contenders = self.tables.within(stored, months).unionByName(incoming)
         return Rewrite(months, dedup_latest(contenders, key, self._entity.date_column))

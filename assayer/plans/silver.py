@@ -9,7 +9,7 @@ from assayer.model import DerivedTable, Entity, RunClock
 from assayer.operators.cleansing import apply_rules, latest_versions, quarantine
 from assayer.operators.compliance import assess_metadata
 from assayer.operators.frames import small_frame
-from assayer.operators.rules import RuleCount, RuleMeter
+from assayer.operators.rules import RULE_COUNT_SCHEMA, RuleCount, RuleMeter
 from assayer.session import run_concurrently
 from assayer.sources.layers import Lakehouse
 from assayer.standards.catalog import BRONZE_CATALOG, CATALOG_RULES, SILVER_CATALOG
@@ -19,10 +19,7 @@ SILVER_PROPERTIES = {"layer": "silver"}
 CATALOG_COMMENT = "Every catalog row, with its compliance flags and missing elements."
 
 RULE_METRICS = "rule_metrics"
-_RULE_METRICS_SCHEMA = (
-    "rule string, severity string, passed bigint, failed bigint, "
-    "loaded_at timestamp_ntz, table_name string"
-)
+_RULE_METRICS_SCHEMA = f"{RULE_COUNT_SCHEMA}, loaded_at timestamp_ntz, table_name string"
 
 
 def silver_table(entity: Entity, clock: RunClock) -> DerivedTable:

@@ -25,7 +25,7 @@ _ARROW_TYPES = {
 }
 
 _BLANKS = [None, "", "  ", "\t"]
-_TEXTS = [*_BLANKS, " ", "a", " a ", "A", "é", "～", "\U0001f600", 'x, "y"\nz', "o'k\\"]
+_TEXTS = [*_BLANKS, "\xa0", "a", " a ", "A", "é", "～", "\U0001f600", 'x, "y"\nz', "o'k\\"]
 _IDS = [None, -1, 0, *range(2**40, 2**40 + 40)]
 _AMOUNTS = [None, nan, inf, -inf, 0.0, -0.0, -1.5, 0.005, 1.005, 1.005, 2.01, 2.01, 19.9, 19.9]
 _DATES = [
