@@ -89,8 +89,14 @@ def _parser() -> argparse.ArgumentParser:
     run = argparse.ArgumentParser(add_help=False)
     run.add_argument("--loaded-at", type=datetime.fromisoformat, help="load time (default: now)")
     run.add_argument("--run-date", type=date.fromisoformat, help="default: day of the load time")
-    run.add_argument("--retries", type=int, default=refresh.RetryPolicy.retries)
-    run.add_argument("--retry-pause", type=float, default=refresh.RetryPolicy.pause_seconds)
+    retry = refresh.RetryPolicy()
+    run.add_argument("--retries", type=int, default=retry.retries, help="repeats of a failed stage")
+    run.add_argument(
+        "--retry-pause", type=float, default=retry.pause_seconds, help="seconds before a repeat"
+    )
+    run.add_argument(
+        "--queue", type=float, default=retry.queue_seconds, help="seconds to wait for another run"
+    )
 
     load = command("load", _load, place, run)
     load.add_argument("--delivery", required=True, help="folder with one subfolder per source")
@@ -101,7 +107,7 @@ def _parser() -> argparse.ArgumentParser:
 
     promotion = command("promote", _promote, place)
     promotion.add_argument("--schema", required=True, help="name of the working schema")
-    promotion.add_argument("--location", required=True, help="folder of the working schema")
+    promotion.add_argument("--location", help="its folder, if no metastore knows the schema")
     promotion.add_argument("--refresh", action="store_true", help="also replace existing targets")
 
     query = command("query", _query)
@@ -120,7 +126,7 @@ def _lakehouse(args: argparse.Namespace) -> Lakehouse:
 def _run_settings(args: argparse.Namespace) -> tuple[RunClock, refresh.RetryPolicy]:
     loaded_at = args.loaded_at or RunClock.now().loaded_at
     clock = RunClock(args.run_date or loaded_at.date(), loaded_at)
-    return clock, refresh.RetryPolicy(args.retries, args.retry_pause)
+    return clock, refresh.RetryPolicy(args.retries, args.retry_pause, args.queue)
 
 
 def _show(df: DataFrame) -> None:

@@ -43,7 +43,8 @@ def valid_date(column: str) -> str:
 
 def not_future(column: str, as_of: date | None = None) -> str:
     """The value is a date no later than ``as_of``, by default today."""
-    return _null_or(column, f"try_to_date({quoted(column)}) <= {literal(as_of) if as_of else TODAY}")
+    latest = literal(as_of) if as_of else TODAY
+    return _null_or(column, f"try_to_date({quoted(column)}) <= {latest}")
 
 
 def positive(column: str) -> str:

@@ -92,7 +92,7 @@ def _with_clues(rows: DataFrame, filler: Collection[str]) -> DataFrame:
 
 
 def _best_term_per_clue(train: DataFrame) -> DataFrame:
-    """``(clue, term, confidence)``. One imagined dissenter keeps a single example from certainty."""
+    """``(clue, term, confidence)``. An imagined dissenter keeps one example from certainty."""
     clues = F.explode(F.array_distinct(F.array(*_CLUES, "term_meaning")))
     return (
         train.select(clues.alias("clue"), "label")

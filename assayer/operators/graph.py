@@ -7,6 +7,8 @@ Joins on a node are salted, since one hub may touch most of the edges.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,15 +30,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     with Scratch(edges.sparkSession, "contraction") as scratch:
         remaining = scratch.keep_counted(edges.select("a", "b").where("a <> b"))
-        levels: list[Stored] = []
+        edge_count = remaining.size
+        levels = []
         while remaining.size or not levels:
-            levels.append(scratch.keep_counted(_leaders(remaining.rows, seed=len(levels))))
-            remaining = scratch.keep_counted(_contract(remaining, levels[-1].rows))
-
-        labels = levels[-1].rows
-        for level in reversed(levels[:-1]):
+            hot = find_hot_keys(remaining.rows, ["a", "b"], remaining.size)
+            hubs = {*hot["a"], *hot["b"]}
+            leaders = _leaders(remaining.rows, seed=len(levels))
+            levels.append((leaders, hubs))
+            remaining = scratch.keep_counted(_contract(remaining.rows, leaders, hubs))
+
+        labels, _ = levels.pop()
+        for leaders, hubs in reversed(levels):
             final = labels.selectExpr("node AS leader", "leader AS final")
-            labels = salted_join(level.rows, final, "leader", "left", size=level.size).selectExpr(
+            labels = salted_join(leaders, final, "leader", "left", hubs).selectExpr(
                 "node", "coalesce(final, leader) AS leader"
             )
         labels = materialize(labels, "components")
@@ -44,7 +50,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = labels.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
-    return salted_join(labels, components, "leader", size=levels[0].size).drop("leader")
+    return salted_join(labels, components, "leader", size=edge_count).drop("leader")
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -57,13 +63,12 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(edges: Stored, leaders: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, leaders: DataFrame, hubs: Collection) -> DataFrame:
     """The edges between different leaders."""
-    hot = find_hot_keys(edges.rows, ["a", "b"], edges.size)
-    joined = edges.rows
+    joined = edges
     for end in ("a", "b"):
         renamed = leaders.selectExpr(f"node AS {end}", f"leader AS leader_{end}")
-        joined = salted_join(joined, renamed, end, hot=hot[end])
+        joined = salted_join(joined, renamed, end, hot=hubs)
     return (
         joined.where("leader_a <> leader_b")
         .selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b")
@@ -213,7 +218,8 @@ def _distances(edges: DataFrame, scratch: Scratch) -> Stored:
         longest = pairs.rows.where(F.col("hops") == span).selectExpr("source", "target AS middle")
         onward = pairs.rows.selectExpr("source AS middle", "target", f"hops + {span} AS hops")
         longer = blocked_join(longest, onward, "middle").where("source <> target").drop("middle")
-        shortest = pairs.rows.unionByName(longer).groupBy("source", "target")
+        known = pairs.rows.unionByName(longer)
+        shortest = known.groupBy("source", "target").agg(F.min("hops").alias("hops"))
         span *= 2
-        pairs = scratch.keep_counted(shortest.agg(F.min("hops").alias("hops")), F.col("hops") == span)
+        pairs = scratch.keep_counted(shortest, F.col("hops") == span)
     return pairs

@@ -64,8 +64,9 @@ def failing_rows(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def rule_metrics(df: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
     """One ``(rule, severity, passed, failed)`` row per rule and group of ``by``, in one pass."""
     rows = ", ".join(
-        f"({literal(rule.name)}, {literal(rule.severity)}, passed_{n} AS passed, total - passed_{n})"
-        for n, rule in enumerate(rules)
+        f"struct({literal(rule.name)}, {literal(rule.severity)},"
+        f" passed_{index} AS passed, total - passed_{index} AS failed)"
+        for index, rule in enumerate(rules)
     )
     per_rule = F.expr(f"array({rows})").cast(f"array<struct<{RULE_COUNT_SCHEMA}>>")
     return df.groupBy(*by).agg(*_counters(rules)).select(*by, F.inline(per_rule))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from assayer.functions.text import folded
 from assayer.operators.skew import blocked_join
-from assayer.sources.scratch import Scratch, Stored
+from assayer.sources.scratch import Scratch
 from assayer.standards.catalog import MIN_TABLE_COLUMNS
 
 # The similarity that unrelated tables reach through stock names such as id and created_at.
@@ -39,25 +39,18 @@ def redundant_table_pairs(
     """
     if not (0 < threshold < 1 and 0 < miss_rate < 1):
         raise ValueError("threshold and miss_rate must lie between 0 and 1")
-    scratch = Scratch(catalog.sparkSession, "similar_tables")
-    names = scratch.keep_counted(_name_sets(catalog))
-    tables = scratch.keep_counted(_fingerprints(names.rows).where(F.col("size") >= min_names))
-    sets = tables.rows.groupBy("fingerprint", "size").agg(
-        F.min("table_id").alias("table_id"), F.count("*").alias("copies")
-    )
-
-    band_length, bands = band_shape(tables.size, threshold, miss_rate)
-    buckets = scratch.keep(_buckets(names.rows, sets, band_length, bands))
-    candidates = scratch.keep(_candidates(buckets, threshold))
-    similar = _with_shared_names(candidates, names).where(F.col("similarity") >= threshold)
-
-    for side in "ab":
-        renamed = sets.selectExpr(f"table_id AS {side}", f"fingerprint AS set_{side}")
-        similar = similar.join(renamed, side)
-    equal = sets.where("copies > 1").selectExpr(
-        "fingerprint AS set_a", "fingerprint AS set_b", "size AS shared_names", "1D AS similarity"
-    )
-    set_pairs = scratch.keep(similar.select(*equal.columns).unionByName(equal))
+    lasting = Scratch(catalog.sparkSession, "similar_tables")
+    with Scratch(catalog.sparkSession, "minhash") as scratch:
+        names = scratch.keep(_name_sets(catalog))
+        tables = lasting.keep_counted(_fingerprints(names).where(F.col("size") >= min_names))
+        sets = tables.rows.groupBy("fingerprint", "size").agg(
+            F.min("table_id").alias("table_id"), F.count("*").alias("copies")
+        )
+        band_length, bands = band_shape(tables.size, threshold, miss_rate)
+        buckets = scratch.keep(_buckets(names, sets, band_length, bands))
+        candidates = scratch.keep(_candidates(buckets, threshold))
+        similar = _with_shared_names(candidates, names).where(F.col("similarity") >= threshold)
+        set_pairs = lasting.keep(_set_pairs(similar, sets))
     return _expand(set_pairs, tables.rows)
 
 
@@ -116,16 +109,27 @@ def _candidates(buckets: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _with_shared_names(candidates: DataFrame, names: Stored) -> DataFrame:
-    asked = blocked_join(candidates, names.rows.withColumnRenamed("table_id", "a"), "a")
+def _with_shared_names(candidates: DataFrame, names: DataFrame) -> DataFrame:
+    asked = blocked_join(candidates, names.withColumnRenamed("table_id", "a"), "a")
     return (
-        asked.join(names.rows.withColumnRenamed("table_id", "b"), ["b", "name"], "left_semi")
+        asked.join(names.withColumnRenamed("table_id", "b"), ["b", "name"], "left_semi")
         .groupBy("a", "b", "sizes")
         .agg(F.count("*").alias("shared_names"))
         .withColumn("similarity", F.expr("shared_names / (sizes - shared_names)"))
     )
 
 
+def _set_pairs(similar: DataFrame, sets: DataFrame) -> DataFrame:
+    """The similar pairs by fingerprint, and each set that has copies paired with itself."""
+    for side in "ab":
+        renamed = sets.selectExpr(f"table_id AS {side}", f"fingerprint AS set_{side}")
+        similar = similar.join(renamed, side)
+    equal = sets.where("copies > 1").selectExpr(
+        "fingerprint AS set_a", "fingerprint AS set_b", "size AS shared_names", "1D AS similarity"
+    )
+    return similar.select(*equal.columns).unionByName(equal)
+
+
 def _expand(set_pairs: DataFrame, tables: DataFrame) -> DataFrame:
     """The pairs of tables behind each pair of sets, each once."""
     pairs = set_pairs

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayer.functions.sql_text import literals, quoted
+from assayer.sources.scratch import materialize
 
 # A key is hot if it holds this share of the rows and is large enough to hold up a task. The
 # share bounds the number of hot keys at 1,000 per column, whatever the size of the table.
@@ -123,6 +124,7 @@ def blocked_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     if crowded.isEmpty():
         return left.join(right, key)
 
+    crowded = materialize(crowded, "crowded_keys")
     cell = [key, "_row", "_column"]
 
     def into_cells(side: DataFrame, own: str, other: str) -> DataFrame:

@@ -9,7 +9,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructType
 
 from assayer.functions.sql_text import literal, quoted
 from assayer.model import DerivedTable, Entity, RunClock
@@ -46,7 +46,7 @@ class EntityUpsert:
         self._entity = entity
         self._arrival = quoted(arrival_column)
         self._dropped_table = f"dropped_{entity.name}"
-        schema = StructType([*bronze_schema.toNullable(), StructField(ARRIVAL_MONTH, IntegerType())])
+        schema = bronze_schema.toNullable().add(ARRIVAL_MONTH, IntegerType())
         self._columns = [quoted(name) for name in schema.names]
 
         silver = silver_table(entity, clock or RunClock.now())

@@ -109,7 +109,8 @@ def compliance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 COMPLIANCE_ROLLUP_SQL = f"""
     SELECT CASE grouping(system_id, database_id, schema_id)
-            WHEN 0 THEN 'schema' WHEN 1 THEN 'database' WHEN 3 THEN 'system' ELSE 'all' END AS level,
+            WHEN 0 THEN 'schema' WHEN 1 THEN 'database' WHEN 3 THEN 'system' ELSE 'all'
+        END AS level,
         system_id, database_id, schema_id, count(*) AS record_count,
         count(DISTINCT table_id) AS table_count,
         count(*) FILTER (is_compliant = 1) AS compliant_count,

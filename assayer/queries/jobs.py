@@ -134,7 +134,9 @@ SILVER_VALIDATION_SQL = sql.union_all(
             "first_name <> trim(first_name, ' ') OR email <> trim(email, ' ')",
         ),
         _check_sql("null_keys", "silver_customers", "customer_id IS NULL"),
-        _check_sql("row_count", "silver_customers", "true", "SELECT count(*) FROM bronze_customers"),
+        _check_sql(
+            "row_count", "silver_customers", compared="SELECT count(*) FROM bronze_customers"
+        ),
         _check_sql(
             "method_domain", "silver_payments", sql.PAYMENTS.failures["payment_method_allowed"]
         ),

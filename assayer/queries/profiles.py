@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from assayer.operators import profiling
 from assayer.operators.frames import stack
 from assayer.queries import dialect as sql
-from assayer.queries.snapshot import BRONZE_TABLES, Snapshot
+from assayer.queries.snapshot import Snapshot
 from assayer.standards.entities import BILLING, ORDERS, PAYMENTS, RANGE_CHECKED_COLUMNS
 
 # The ids on which a resend storm or a catch-all account would show.
@@ -20,8 +20,7 @@ _WATCHED_IDS = (
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, blanks, padding and length of every raw column, exactly."""
-    read = Snapshot(spark, data_dir).read
-    return stack("table_name", {t: profiling.column_profile(read(t)) for t in BRONZE_TABLES})
+    return Snapshot(spark, data_dir).per_bronze_table(profiling.column_profile)
 
 
 def _profile_sql(table: str, column: str, is_text: bool) -> str:
@@ -45,8 +44,7 @@ COLUMN_PROFILE_SQL = sql.union_all(
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated distinct values of every raw column, as a cheap check on keys and domains."""
-    read = Snapshot(spark, data_dir).read
-    return stack("table_name", {t: profiling.approx_cardinality(read(t)) for t in BRONZE_TABLES})
+    return Snapshot(spark, data_dir).per_bronze_table(profiling.approx_cardinality)
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

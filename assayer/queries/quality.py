@@ -14,7 +14,7 @@ from assayer.operators.cleansing import cleanse, latest_versions
 from assayer.operators.frames import stack
 from assayer.operators.rules import rule_metrics
 from assayer.queries import dialect as sql
-from assayer.queries.snapshot import BRONZE_TABLES, CLOCK, Snapshot, per_entity
+from assayer.queries.snapshot import CLOCK, Snapshot
 from assayer.standards.entities import (
     CODED_COLUMNS,
     CUSTOMERS,
@@ -33,7 +33,7 @@ EARLIER_RUN = datetime(2024, 7, 1)
 def entity_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that pass and fail each entity rule, counted before any is dropped."""
     snapshot = Snapshot(spark, data_dir)
-    return per_entity(
+    return snapshot.per_entity(
         ENTITIES, lambda e: rule_metrics(latest_versions(snapshot.bronze(e), e), e.rules)
     )
 
@@ -52,7 +52,7 @@ ENTITY_RULE_METRICS_SQL = sql.union_all(
 def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each quarantined record failed: one row per record and broken rule."""
     snapshot = Snapshot(spark, data_dir)
-    return per_entity(
+    return snapshot.per_entity(
         QUARANTINED_ENTITIES, lambda e: violations.rule_violations(snapshot.silver(e), e)
     )
 
@@ -92,12 +92,11 @@ DOMAIN_VIOLATION_VALUES_SQL = sql.union_all(
 def unparseable_date_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw dates that do not parse, by shape, to show the formats that sources really send."""
     snapshot = Snapshot(spark, data_dir)
-    shapes = {
-        e.bronze_table: violations.unparseable_date_shapes(snapshot.bronze(e), e.date_column)
-        for e in ENTITIES
-        if e.date_column
-    }
-    return stack("table_name", shapes)
+    return snapshot.stacked(
+        "table_name",
+        {entity.bronze_table: entity for entity in ENTITIES if entity.date_column},
+        lambda e: violations.unparseable_date_shapes(snapshot.bronze(e), e.date_column),
+    )
 
 
 UNPARSEABLE_DATE_SHAPES_SQL = sql.union_all(
@@ -148,9 +147,7 @@ DAILY_QUALITY_TREND_SQL = sql.union_all(
 
 def bronze_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls and duplicates in the key, the first column, of each raw table."""
-    snapshot = Snapshot(spark, data_dir)
-    tables = {name: snapshot.read(name) for name in BRONZE_TABLES}
-    return stack("table_name", {n: key_uniqueness(df, df.columns[0]) for n, df in tables.items()})
+    return Snapshot(spark, data_dir).per_bronze_table(lambda df: key_uniqueness(df, df.columns[0]))
 
 
 BRONZE_KEY_AUDIT_SQL = sql.union_all(
@@ -169,7 +166,7 @@ BRONZE_KEY_AUDIT_SQL = sql.union_all(
 def layer_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each entity's bronze rows went: keyless, superseded, dropped, silver or quarantine."""
     snapshot = Snapshot(spark, data_dir)
-    return per_entity(ENTITIES, lambda e: versions.attrition(snapshot.bronze(e), e))
+    return snapshot.per_entity(ENTITIES, lambda e: versions.attrition(snapshot.bronze(e), e))
 
 
 LAYER_ATTRITION_SQL = sql.union_all(
@@ -187,7 +184,7 @@ LAYER_ATTRITION_SQL = sql.union_all(
 def dropped_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that reach neither silver nor quarantine, and which had a usable version."""
     snapshot = Snapshot(spark, data_dir)
-    return per_entity(ENTITIES, lambda e: versions.dropped_records(snapshot.bronze(e), e))
+    return snapshot.per_entity(ENTITIES, lambda e: versions.dropped_records(snapshot.bronze(e), e))
 
 
 DROPPED_RECORDS_SQL = sql.union_all(
@@ -202,8 +199,11 @@ DROPPED_RECORDS_SQL = sql.union_all(
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw column, how often a key's versions disagree, and how often dates cannot settle it."""
     snapshot = Snapshot(spark, data_dir)
-    found = {e.bronze_table: versions.duplicate_conflicts(snapshot.bronze(e), e) for e in ENTITIES}
-    return stack("table_name", found)
+    return snapshot.stacked(
+        "table_name",
+        {entity.bronze_table: entity for entity in ENTITIES},
+        lambda entity: versions.duplicate_conflicts(snapshot.bronze(entity), entity),
+    )
 
 
 DUPLICATE_CONFLICTS_SQL = sql.union_all(
@@ -228,9 +228,9 @@ def customer_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the customer versions that cleansing discards, with their validity periods."""
     snapshot = Snapshot(spark, data_dir)
     history = versions.version_history(snapshot.bronze(CUSTOMERS), CUSTOMERS.as_of(CLOCK.run_date))
+    history = history.drop("created_date", "last_name", "phone", "received_at")
     silver, table = snapshot.lakehouse().silver, "customer_version_history"
-    comment = "One row per customer and day of change, valid until the next."
-    silver.replace(table, history.drop("created_date", "last_name", "phone", "received_at"), comment)
+    silver.replace(table, history, "One row per customer and day of change, valid until the next.")
     return silver.read(table)
 
 
@@ -256,7 +256,7 @@ def quarantine_movements(spark: SparkSession, data_dir: str) -> DataFrame:
         before = cleanse(known_then, entity, CLOCK)
         return versions.quarantine_movements(before, snapshot.silver(entity), entity.key)
 
-    return per_entity(QUARANTINED_ENTITIES, movements)
+    return snapshot.per_entity(QUARANTINED_ENTITIES, movements)
 
 
 _STATE = "coalesce(['quarantined', 'passed'][{}._dq_passed + 1], 'absent')"

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from assayer.model import ForeignKey
 from assayer.operators import integrity
-from assayer.operators.frames import stack
 from assayer.operators.identity import identity_clusters
 from assayer.operators.skew import find_hot_keys
 from assayer.queries import dialect as sql
@@ -16,14 +16,12 @@ from assayer.standards.entities import BILLING, CUSTOMERS, FOREIGN_KEYS, ORDERS,
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that silver rows refer to in vain, and whether they were dropped or never came."""
     snapshot = Snapshot(spark, data_dir)
-    silver, bronze = snapshot.silver, snapshot.bronze
-    orphans = {
-        link.name: integrity.orphan_references(
-            link, silver(link.child), silver(link.parent), bronze(link.parent)
-        )
-        for link in FOREIGN_KEYS
-    }
-    return stack("relation", orphans)
+
+    def orphans(link: ForeignKey) -> DataFrame:
+        child, parent = snapshot.silver(link.child), snapshot.silver(link.parent)
+        return integrity.orphan_references(link, child, parent, snapshot.bronze(link.parent))
+
+    return snapshot.stacked("relation", {link.name: link for link in FOREIGN_KEYS}, orphans)
 
 
 ORPHAN_REFERENCES_SQL = sql.union_all(

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
 from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,8 @@ from assayer.standards.deliveries import LAYOUTS
 from assayer.standards.entities import ENTITIES
 from assayer.streaming.runner import parquet_stream
 
+T = TypeVar("T")
+
 # Snapshots are judged at a fixed moment, so that a query gives the same rows on any day.
 CLOCK = RunClock.at(datetime(2025, 1, 1))
 
@@ -78,7 +81,20 @@ class Snapshot:
         run_concurrently(self._spark, (partial(unpack, s, LAYOUTS[s], folders[s]) for s in folders))
         return folders
 
-
-def per_entity(entities: Iterable[Entity], report: Callable[[Entity], DataFrame]) -> DataFrame:
-    """One report for each entity, judged at the snapshot's date, under the column ``entity``."""
-    return stack("entity", {e.name: report(e.as_of(CLOCK.run_date)) for e in entities})
+    def per_entity(
+        self, entities: Iterable[Entity], report: Callable[[Entity], DataFrame]
+    ) -> DataFrame:
+        """One report for each entity, judged at the snapshot's date, under ``entity``."""
+        return self.stacked("entity", {e.name: e.as_of(CLOCK.run_date) for e in entities}, report)
+
+    def per_bronze_table(self, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """One report on the rows of each of the six bronze tables, under ``table_name``."""
+        tables = dict(zip(BRONZE_TABLES, BRONZE_TABLES))
+        return self.stacked("table_name", tables, lambda table: report(self.read(table)))
+
+    def stacked(
+        self, label: str, subjects: Mapping[str, T], report: Callable[[T], DataFrame]
+    ) -> DataFrame:
+        """One report per named subject, built side by side since each lists and probes files."""
+        parts = run_concurrently(self._spark, (partial(report, s) for s in subjects.values()))
+        return stack(label, dict(zip(subjects, parts)))

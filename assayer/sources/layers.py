@@ -17,16 +17,20 @@ from assayer.sources.filesystem import SharedPath
 
 logger = logging.getLogger(__name__)
 
-# What Spark leaves in a table's folder once a batch write or a streaming write has committed.
-_COMMIT_MARKERS = ("_SUCCESS", "_spark_metadata")
+# The two subfolders that a replaced table alternates between.
+_SLOTS = ("blue", "green")
+
+# What Spark leaves in a folder once a batch write or a streaming write has committed.
+_BATCH_MARKER = "_SUCCESS"
+_STREAM_MARKER = "_spark_metadata"
 
 
 @dataclass(frozen=True)
 class Layer:
     """A catalog schema whose tables live in the folders ``<location>/<table>``.
 
-    Tables name their folder explicitly. Spark refuses to create a managed table over the files
-    that a stopped write left behind, which would make every such stop need a manual clean-up.
+    A table is either rebuilt as a whole with ``replace``, or set up with ``declare`` and then
+    written piece by piece.
     """
 
     spark: SparkSession
@@ -34,11 +38,13 @@ class Layer:
     location: str
 
     @classmethod
-    def open(cls, spark: SparkSession, schema: str, location: str) -> Layer:
+    def open(cls, spark: SparkSession, schema: str, location: str | None = None) -> Layer:
         """Create the schema if it is missing, and register the tables its folder already holds.
 
-        A layer therefore outlives the session even where there is no persistent metastore.
+        A layer therefore outlives the session even where there is no persistent metastore. A
+        schema that exists needs no ``location``.
         """
+        location = location or spark.catalog.getDatabase(quoted(schema)).locationUri
         folder = SharedPath(spark, location)
         layer = cls(spark, schema, folder.qualified())
         if not spark.catalog.databaseExists(quoted(schema)):
@@ -46,7 +52,8 @@ class Layer:
             where = literal(layer.location)
             spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} LOCATION {where}")
             for table in found:
-                layer._adopt(table)
+                if table.isidentifier() and not table.startswith("_"):
+                    layer._adopt(table)
         return layer
 
     def name(self, table: str) -> str:
@@ -72,6 +79,16 @@ class Layer:
         self.spark.catalog.refreshTable(self.name(table))
         return self.spark.table(self.name(table))
 
+    def annotations(self, table: str) -> tuple[str | None, dict[str, str]]:
+        """The table's comment and properties."""
+        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect()
+        return self.spark.catalog.getTable(self.name(table)).description, dict(properties)
+
+    def live_folder(self, table: str) -> str:
+        """The folder that the catalog reads the table from at present."""
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").collect()
+        return {row.col_name: row.data_type for row in details}["Location"]
+
     def attach(self, table: str, path: str) -> None:
         """Register existing Parquet data as a table, without copying it."""
         self.spark.sql(f"CREATE TABLE {self.name(table)} USING parquet LOCATION {literal(path)}")
@@ -85,20 +102,21 @@ class Layer:
     ) -> None:
         """Make the table hold exactly these rows, whatever it held before.
 
-        The table is absent while it is written, so a stop never leaves half a table visible.
+        The rows go to the idle one of two subfolders, and only then is the catalog switched. So
+        readers keep the old rows during a long write, and after a failed one.
         """
-        rows.write.saveAsTable(self.name(table), "parquet", "overwrite", path=self.path(table))
-        self._annotate(table, comment, properties)
+        live = self.live_folder(table) if self.has(table) else ""
+        idle = next(slot for slot in _SLOTS if not live.endswith(f"/{slot}"))
+        folder = f"{self.path(table)}/{idle}"
+        rows.write.parquet(folder, mode="overwrite")
+        if live:
+            self.spark.sql(f"DROP TABLE {self.name(table)}")
+        self._create(table, folder, rows.schema, comment, properties)
 
     def publish(self, table: DerivedTable, upstream: DataFrame) -> None:
         """Replace a derived table with what it derives from the upstream rows."""
         self.replace(table.name, table.derive(upstream), table.comment, table.properties)
 
-    def annotations(self, table: str) -> tuple[str | None, dict[str, str]]:
-        """The table's comment and properties."""
-        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect()
-        return self.spark.catalog.getTable(self.name(table)).description, dict(properties)
-
     def declare(
         self,
         table: str,
@@ -115,14 +133,9 @@ class Layer:
         folder = SharedPath(self.spark, self.path(table))
         has_files = bool(folder.entries())
         folder.make_folder()
-        self.spark.sql(
-            f"CREATE TABLE {self.name(table)} ({schema.toNullable().toDDL()}) USING parquet "
-            + (f"PARTITIONED BY ({quoted(partition_by)}) " if partition_by else "")
-            + f"LOCATION {literal(self.path(table))}"
-        )
+        self._create(table, self.path(table), schema, comment, properties, partition_by)
         if partition_by and has_files:
             self.spark.catalog.recoverPartitions(self.name(table))
-        self._annotate(table, comment, properties)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a declared table without partitions."""
@@ -149,35 +162,49 @@ class Layer:
             if SharedPath(self.spark, f"{self.path(table)}/{column}={value:d}").exists():
                 self.replace_partition(table, rows.drop(column).limit(0), column, value)
 
+    def _create(
+        self,
+        table: str,
+        folder: str,
+        schema: StructType,
+        comment: str | None,
+        properties: Mapping[str, str] | None,
+        partition_by: str | None = None,
+    ) -> None:
+        clauses = [f"({schema.toNullable().toDDL()}) USING parquet LOCATION {literal(folder)}"]
+        if partition_by:
+            clauses.append(f"PARTITIONED BY ({quoted(partition_by)})")
+        if comment:
+            clauses.append(f"COMMENT {literal(comment)}")
+        if properties:
+            pairs = (f"{literal(key)} = {literal(value)}" for key, value in properties.items())
+            clauses.append(f"TBLPROPERTIES ({', '.join(pairs)})")
+        self.spark.sql(f"CREATE TABLE {self.name(table)} {' '.join(clauses)}")
+
     def _register_partitions(self, table: str, column: str, values: Collection) -> None:
         if values:
             specs = " ".join(f"PARTITION ({quoted(column)} = {literal(v)})" for v in values)
             self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS {specs}")
 
-    def _annotate(
-        self, table: str, comment: str | None, properties: Mapping[str, str] | None
-    ) -> None:
-        settings = {**(properties or {}), **({"comment": comment} if comment else {})}
-        if settings:
-            pairs = ", ".join(f"{literal(key)} = {literal(v)}" for key, v in settings.items())
-            self.spark.sql(f"ALTER TABLE {self.name(table)} SET TBLPROPERTIES ({pairs})")
-
     def _adopt(self, table: str) -> None:
-        if not table.isidentifier() or table.startswith("_"):
-            return
-        entries = SharedPath(self.spark, self.path(table)).entries()
+        """Register what the last finished write left in a table's folder, if there was one."""
+        root = self.path(table)
+        entries = SharedPath(self.spark, root).entries()
+        slots = (f"{root}/{slot}" for slot in _SLOTS if slot in entries)
+        finished = {s: SharedPath(self.spark, s).entries().get(_BATCH_MARKER, 0) for s in slots}
         partitioned = any("=" in entry for entry in entries)
-        if not partitioned and not any(marker in entries for marker in _COMMIT_MARKERS):
-            return
-        try:
-            self.attach(table, self.path(table))
-        except AnalysisException as error:
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
-            logger.info("%s holds no data yet and is left to its job", self.path(table))
-            return
-        if partitioned:
-            self.spark.catalog.recoverPartitions(self.name(table))
+        if any(finished.values()):
+            self.attach(table, max(finished, key=finished.get))
+        elif partitioned or _BATCH_MARKER in entries or _STREAM_MARKER in entries:
+            try:
+                self.attach(table, root)
+            except AnalysisException as error:
+                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                    raise
+                logger.info("%s holds no data yet and is left to its job", root)
+                return
+            if partitioned:
+                self.spark.catalog.recoverPartitions(self.name(table))
 
 
 @dataclass(frozen=True)

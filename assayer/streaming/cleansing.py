@@ -14,7 +14,6 @@ from assayer.operators.cleansing import trim_strings
 from assayer.operators.rules import drop_failing, failing_rows, flag_rows
 from assayer.plans.entity_upsert import EntityUpsert
 from assayer.plans.silver import SILVER_PROPERTIES
-from assayer.session import overridden
 from assayer.sources.layers import Lakehouse
 from assayer.streaming.runner import (
     AVAILABLE_NOW,
@@ -22,6 +21,7 @@ from assayer.streaming.runner import (
     checkpointed,
     start_appending,
     start_merging,
+    start_stateful,
 )
 
 # State that grows with the data belongs on the executors' disks, not on their heaps.
@@ -102,9 +102,9 @@ def start_deduplication(
     unique = _without_nearby_copies(usable, entity.key).dropDuplicates([entity.key])
     comment = f"The first usable row of each of the {entity.name}."
     lakehouse.silver.declare(table, unique.schema, comment, SILVER_PROPERTIES)
-    with overridden(lakehouse.spark, _STATE_ON_DISK):
-        writer = checkpointed(unique, lakehouse, table, trigger)
-        return writer.start(lakehouse.silver.path(table), "parquet")
+    writer = checkpointed(unique, lakehouse, table, trigger).format("parquet")
+    writer = writer.option("path", lakehouse.silver.path(table))
+    return start_stateful(bronze.sparkSession, writer, _STATE_ON_DISK)
 
 
 def _without_nearby_copies(rows: DataFrame, key: str) -> DataFrame:

@@ -12,7 +12,7 @@ was sent a million times is never paired with each of its payments.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -24,7 +24,6 @@ from assayer.sources.table_group import Rewrite, TableGroup
 from assayer.streaming.runner import AVAILABLE_NOW, Trigger, start_merging
 
 UNMATCHED_PAYMENTS = "unmatched_payments"
-ORDER_ARRIVALS = "order_arrivals"
 PERIOD = "period"
 
 _PAYMENT_COLUMNS = ("payment_id", "order_id", "received_at", PERIOD)
@@ -33,17 +32,15 @@ _SCHEMA = (
     "payment_id bigint, order_id bigint, received_at timestamp_ntz, "
     f"last_in_period timestamp_ntz, first_in_next timestamp_ntz, {PERIOD} int"
 )
-_TABLES = (
-    DerivedTable(
-        UNMATCHED_PAYMENTS,
-        "Payments for which no order has arrived in time.",
-        lambda rows: rows.where("payment_id IS NOT NULL").select(*_PAYMENT_COLUMNS),
-    ),
-    DerivedTable(
-        ORDER_ARRIVALS,
-        "When each order arrived, as far as matching payments needs to know.",
-        lambda rows: rows.where("payment_id IS NULL").select(*_ARRIVAL_COLUMNS),
-    ),
+_UNMATCHED = DerivedTable(
+    UNMATCHED_PAYMENTS,
+    "Payments for which no order has arrived in time.",
+    lambda rows: rows.where("payment_id IS NOT NULL").select(*_PAYMENT_COLUMNS),
+)
+_ARRIVALS = DerivedTable(
+    "order_arrivals",
+    "When each order arrived, as far as matching payments needs to know.",
+    lambda rows: rows.where("payment_id IS NULL").select(*_ARRIVAL_COLUMNS),
 )
 
 
@@ -78,7 +75,7 @@ class _Matcher:
         self._audit = lakehouse.audit
         self._before = days_before
         self._after = days_after
-        members = [(self._audit, table) for table in _TABLES]
+        members = [(self._audit, _UNMATCHED), (self._audit, _ARRIVALS)]
         schema = StructType.fromDDL(_SCHEMA)
         self.tables = TableGroup(self._audit, UNMATCHED_PAYMENTS, schema, PERIOD, members)
 
@@ -86,47 +83,43 @@ class _Matcher:
         return self.tables.apply(batch_id, lambda: self._plan(events))
 
     def _plan(self, events: DataFrame) -> Rewrite:
-        orders = events.where("payment_id IS NULL")
-        new_arrivals = orders.select(
-            "order_id", F.col("received_at").alias("last_in_period"), self._period(0)
-        ).unionByName(
-            orders.select(
-                "order_id",
-                F.col("received_at").alias("first_in_next"),
-                self._period(self._before + self._after),
-            ),
-            allowMissingColumns=True,
-        )
-        new_payments = events.where("payment_id IS NOT NULL").select(
-            "*", self._period(self._before)
-        )
-        periods = self.tables.partitions_of(new_arrivals, new_payments)
+        incoming = self._by_period(events)
+        periods = self.tables.partitions_of(incoming)
 
-        def with_stored(table: str, rows: DataFrame) -> DataFrame:
-            return self.tables.within(self._audit.read(table), periods).unionByName(rows)
+        def stored_and_new(table: DerivedTable) -> DataFrame:
+            stored = self.tables.within(self._audit.read(table.name), periods)
+            # The join adds this filter to one use of the arrivals. With it on both, they share
+            # one shuffle.
+            keyed = f"order_id IS NOT NULL AND {PERIOD} IS NOT NULL"
+            return stored.unionByName(table.derive(incoming)).where(keyed)
 
         arrivals = (
-            with_stored(ORDER_ARRIVALS, new_arrivals)
+            stored_and_new(_ARRIVALS)
             .groupBy("order_id", PERIOD)
             .agg(
                 F.max("last_in_period").alias("last_in_period"),
                 F.min("first_in_next").alias("first_in_next"),
             )
         )
-        candidates = with_stored(UNMATCHED_PAYMENTS, new_payments)
         in_time = (
             f"last_in_period >= received_at - INTERVAL {self._before:d} DAYS"
             f" OR first_in_next <= received_at + INTERVAL {self._after:d} DAYS"
         )
         unmatched = (
-            salted_join(candidates, arrivals, ["order_id", PERIOD], "left")
+            salted_join(stored_and_new(_UNMATCHED), arrivals, ["order_id", PERIOD], "left")
             .where(f"({in_time}) IS NOT TRUE")
             .select(*_PAYMENT_COLUMNS)
             .distinct()
         )
         return Rewrite(periods, unmatched.unionByName(arrivals, allowMissingColumns=True))
 
-    def _period(self, days_back: int) -> Column:
-        """The period of the day that lies ``days_back`` before a row's arrival."""
-        day = F.unix_date(F.to_date("received_at")) - days_back
-        return F.floor(day / (self._before + self._after)).cast("int").alias(PERIOD)
+    def _by_period(self, events: DataFrame) -> DataFrame:
+        """File a payment where its window starts, and an order in its period and the one before."""
+        length = self._before + self._after
+        days_back = f"if(payment_id IS NULL, array(0, {length:d}), array({self._before:d}))"
+        return events.selectExpr("*", f"explode({days_back}) AS back").selectExpr(
+            *events.columns,
+            "if(back = 0, received_at, NULL) AS last_in_period",
+            "if(back > 0, received_at, NULL) AS first_in_next",
+            f"int(floor((unix_date(date(received_at)) - back) / {length:d})) AS {PERIOD}",
+        )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from types import MappingProxyType
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from assayer.model import DerivedTable
-from assayer.session import run_concurrently
+from assayer.session import overridden, run_concurrently
 from assayer.sources.layers import Lakehouse, Layer
 
 # The arguments of DataStreamWriter.trigger, such as {"processingTime": "5 minutes"}.
@@ -25,6 +26,12 @@ BATCH_ID = "batch_id"
 # A backlog is taken in steps of this size, so a failure repeats one step and not all of it.
 _BYTES_PER_BATCH = 256 << 30
 
+# A summary has few groups. One state store per shuffle partition of a large cluster would cost
+# more in checkpoint files than the aggregation itself.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
+_STARTING = threading.Lock()
+
 
 def file_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader for a growing folder. Batches are limited by size, or else by number of files."""
@@ -53,6 +60,14 @@ def checkpointed(
     )
 
 
+def start_stateful(
+    spark: SparkSession, writer: DataStreamWriter, settings: Mapping[str, str]
+) -> StreamingQuery:
+    """Start a query with its own state settings, which Spark takes only from the session."""
+    with _STARTING, overridden(spark, settings):
+        return writer.start()
+
+
 def start_merging(
     stream: DataFrame,
     lakehouse: Lakehouse,
@@ -108,9 +123,9 @@ def start_summary(
     The totals live in Spark's checkpointed state, so a repeated micro-batch counts nothing twice.
     """
     lakehouse.audit.declare(table, totals.schema, comment)
-    return (
+    writer = (
         checkpointed(totals, lakehouse, table, trigger)
         .outputMode("complete")
         .foreachBatch(lambda rows, _: lakehouse.audit.replace(table, rows, comment))
-        .start()
     )
+    return start_stateful(totals.sparkSession, writer, _SMALL_STATE)

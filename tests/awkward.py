@@ -46,13 +46,14 @@ _ARRIVALS = [
     datetime(2024, 7, 1),
     datetime(2024, 12, 1),
 ]
+_EMAILS = ["a@b", "a b@c.d", "a@b.c\n", " A@B.c", "a@b.c", "s@s.s", "a\v@b.c", "é@b.c"]
 _COLUMN_NAMES = ["Email", " phone_or_email", "SSN", "classname", "account_id", "valid_from", "x"]
 _TABLE_NAMES = ["customer_payments", "ORDER_PAYMENTS ", "recorders", "logs", "Logs"]
 _PATHS = [f"db.s.{t.strip()}.{c.strip()} " for t in _TABLE_NAMES for c in _COLUMN_NAMES]
 
 _POOLS = {
     "received_at": _ARRIVALS,
-    "email": [*_BLANKS, "a@b", "a b@c.d", "a@b.c\n", " A@B.c", "a@b.c", "s@s.s", "a\v@b.c", "é@b.c"],
+    "email": [*_BLANKS, *_EMAILS],
     "phone": [*_BLANKS, *(f"+1 (555) 000-{n}" for n in range(30)), "15550001", "123456", "١٢٣٤٥٦٧"],
     "status": [*_BLANKS, "active", " ACTIVE", "Closed", "inactive", "suspended", "actíve"],
     "order_status": [None, "", "pending", "Shipped ", "returned", "completed", "canceled"],
@@ -80,7 +81,8 @@ _POOLS = {
 
 # Fields of landed records, as they stand between the commas.
 _RAW_FIELDS = [
-    *("", '""', "NA", '"null"', " NA", "#N/A N/A", "1", "2", "3", " +7 ", '"8"', "-0", "007", "\t9"),
+    *("", '""', "NA", '"null"', " NA", "#N/A N/A"),
+    *("1", "2", "3", " +7 ", '"8"', "-0", "007", "\t9"),
     *("9223372036854775807", "9223372036854775808", "1.5", ".5e1", "2.", "1d", "inf", '"19,90"'),
     *("TRUE", " false ", "yes", "2024-3-5", '"a ""b"", c"', '"line\r\nbreak\n"', "back\\", " é "),
 ]

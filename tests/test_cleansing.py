@@ -58,7 +58,7 @@ def test_columns_that_cannot_be_sorted_are_carried_along():
 
 
 def test_a_dropped_latest_version_takes_the_record_with_it():
-    rows = one_order({"order_date": "2024-01-01"}, {"order_date": "2024-02-01", "customer_id": None})
+    rows = one_order({}, {"order_date": "2024-02-01", "customer_id": None})
     assert cleanse(rows, ORDERS, CLOCK).isEmpty()
     assert bag(versions.dropped_records(rows, ORDERS)) == bag([("7", "customer_id_not_null", 2, 1)])
     assert versions.attrition(rows, ORDERS).first() == (2, 0, 1, 1, 0, 0)
@@ -96,13 +96,14 @@ def test_row_order_repeats_and_partitioning_change_nothing(spark, awkward_dir, e
 
 
 def test_history_has_one_version_per_day_and_ends_with_the_silver_row():
-    changes = [("junk", "z"), (None, "y"), ("2024-1-1", "b"), ("2024-01-01", "a"), ("2024-02-01", "")]
+    names = {"junk": "z", None: "y", "2024-1-1": "b", "2024-01-01": "a", "2024-02-01": ""}
     rows = table(
         "customers",
-        *({"customer_id": 1, "created_date": day, "first_name": name} for day, name in changes),
+        *({"customer_id": 1, "created_date": day, "first_name": names[day]} for day in names),
     )
     history = versions.version_history(rows, CUSTOMERS)
-    assert bag(history.select("version_no", "valid_from", "valid_to", "first_name", "_dq_passed")) == bag(
+    columns = ["version_no", "valid_from", "valid_to", "first_name", "_dq_passed"]
+    assert bag(history.select(*columns)) == bag(
         [
             (1, None, date(2024, 1, 1), "y", 1),
             (2, date(2024, 1, 1), date(2024, 2, 1), "a", 1),

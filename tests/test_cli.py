@@ -6,6 +6,7 @@ from datetime import datetime
 
 import pytest
 
+from assayer import Lakehouse
 from assayer.cli import main
 from assayer.queries.registry import all_queries
 from assayer.queries.snapshot import Snapshot
@@ -22,12 +23,13 @@ def test_load_refresh_and_validate_across_sessions(spark, small_dir, tmp_path, c
     assert "gold_quality_metrics" in capsys.readouterr().out
 
     assert run("refresh", "--loaded-at", "2024-06-01T06:00", "--retries", "0") == 0
-    scores = spark.read.parquet(str(tmp_path / "gold/gold_quality_metrics"))
+    lakehouse = Lakehouse.open(spark, str(tmp_path), unique_name("cli") + "_")
+    scores = lakehouse.gold.read("gold_quality_metrics")
     assert set(values(scores, "_silver_loaded_at")) == {datetime(2024, 6, 1, 6)}
     assert run("validate") == 0
 
-    products = str(tmp_path / "silver/silver_products")
-    spark.read.parquet(products).write.parquet(products, mode="append")
+    products = lakehouse.silver.read("silver_products")
+    lakehouse.silver.replace("silver_products", products.unionAll(products))
     assert run("validate") == 1
     assert "DUPLICATES!" in capsys.readouterr().out
 

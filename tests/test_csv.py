@@ -36,7 +36,8 @@ def landed(*texts: str):
 
 def test_any_text_survives_the_trip_through_a_csv_file(spark, tmp_path):
     rng = random.Random(3)
-    texts = ("".join(rng.choices('ab ,"\n\r\t\\#é\U0001f600', k=rng.randint(1, 9))) for _ in range(600))
+    alphabet = 'ab ,"\n\r\t\\#é\U0001f600'
+    texts = ("".join(rng.choices(alphabet, k=rng.randint(1, 9))) for _ in range(600))
     rows = list(zip(texts, texts, texts)) + [("x" * 200_000, '",' * 50_000, "z")]
     with open(tmp_path / "texts.csv", "w", encoding="utf-8", newline="") as file:
         csv.writer(file, lineterminator="\n").writerows([("a", "b", "c"), *rows])

@@ -22,7 +22,8 @@ pytestmark = pytest.mark.usefixtures("spark")
 @pytest.mark.parametrize("snapshot", ["medium_dir", "awkward_dir", "empty_dir"])
 def test_cardinality_of_every_raw_column(spark, request, snapshot):
     folder = request.getfixturevalue(snapshot)
-    estimates = {row[:2]: row for row in profiles.approx_column_cardinality(spark, folder).collect()}
+    estimated = profiles.approx_column_cardinality(spark, folder)
+    estimates = {row[:2]: row for row in estimated.collect()}
     exact = run_sql(profiles.COLUMN_PROFILE_SQL, folder).to_pylist()
     assert len(estimates) == len(exact) == 62
     for column in exact:

@@ -18,7 +18,9 @@ from tests.rows import frame, reopened
 def test_opening_a_layer_again_keeps_its_tables(spark, lakehouse):
     lakehouse.gold.replace("numbers", spark.range(3))
     again = Layer.open(spark, lakehouse.gold.schema, lakehouse.gold.location)
-    assert bag(inventory({"gold": again, "silver": lakehouse.silver})) == bag([("gold", "numbers", 3, 1)])
+    listed = inventory({"gold": again, "silver": lakehouse.silver})
+    assert bag(listed) == bag([("gold", "numbers", 3, 1)])
+    assert Layer.open(spark, lakehouse.gold.schema) == again
 
 
 def test_replacing_changes_rows_schema_and_annotations(spark, lakehouse):
@@ -42,11 +44,32 @@ def test_a_table_name_cannot_lead_out_of_its_layer(spark, lakehouse, name):
         lakehouse.gold.replace(name, spark.range(1))
 
 
-def test_a_new_session_finds_finished_tables_and_can_redo_unfinished_ones(spark, lakehouse, tmp_path):
-    lakehouse.silver.replace("finished", spark.range(3))
+def fail_to_replace(layer: Layer, table: str) -> None:
     with pytest.raises(PySparkException):
-        lakehouse.silver.replace("unfinished", spark.range(3).where("raise_error('stop') IS NULL"))
-    (tmp_path / "lakehouse/silver/unfinished/part-0.parquet").write_text("made-up half of a file")
+        layer.replace(table, layer.spark.range(3).where("raise_error('stop') IS NULL"))
+
+
+def test_a_failed_write_leaves_the_last_rows_readable(spark, lakehouse):
+    for size in (1, 2, 3):
+        lakehouse.silver.replace("t", spark.range(size), "Numbers.")
+        assert reopened(lakehouse).silver.read("t").count() == size
+    fail_to_replace(lakehouse.silver, "t")
+    assert lakehouse.silver.read("t").count() == reopened(lakehouse).silver.read("t").count() == 3
+    assert lakehouse.silver.annotations("t") == ("Numbers.", {})
+
+
+def test_a_table_can_be_rebuilt_from_itself_under_a_running_reader(spark, lakehouse):
+    lakehouse.silver.replace("t", spark.range(4))
+    before = lakehouse.silver.read("t")
+    lakehouse.silver.replace("t", before.where("id > 0"))
+    assert (before.count(), lakehouse.silver.read("t").count()) == (4, 3)
+
+
+def test_a_new_session_finds_only_the_finished_tables(spark, lakehouse, tmp_path):
+    lakehouse.silver.replace("finished", spark.range(3))
+    fail_to_replace(lakehouse.silver, "unfinished")
+    (slot,) = (tmp_path / "lakehouse/silver/unfinished").iterdir()
+    (slot / "part-0.parquet").write_text("made-up half of a file")
 
     silver = reopened(lakehouse).silver
     assert silver.tables() == ["finished"]

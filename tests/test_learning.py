@@ -8,7 +8,6 @@ from collections import Counter, defaultdict
 from statistics import mean
 
 import pytest
-from pyspark.sql import functions as F
 
 from assayer import Rule
 from assayer.learning import classifier
@@ -23,7 +22,7 @@ from assayer.plans.labelling import apply_labels, learn_labels, learn_terms
 from assayer.queries.snapshot import Snapshot
 from assayer.standards.entities import ORDERS, PRODUCTS
 from tests.comparing import bag, lookup, values
-from tests.rows import CLOCK, table
+from tests.rows import table
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -78,7 +77,7 @@ def test_security_classes_beat_the_name_lookup(lakehouse, catalog):
 
     recall = lookup(lakehouse.audit.read("security_class_report"), "label", "recall")
     hits = Counter(label for label, guess in zip(labels, guesses) if label == guess)
-    assert recall == pytest.approx({label: hits[label] / labels.count(label) for label in set(labels)})
+    assert recall == pytest.approx({label: hits[label] / n for label, n in Counter(labels).items()})
 
 
 def test_terms_beat_the_name_lookup_and_come_from_training_rows(lakehouse, catalog):
@@ -100,7 +99,8 @@ def test_nothing_is_learned_from_held_out_tables(small_hot_keys):
         *[{"table_id": -5, "security_classification": "Restricted", "term_name": "Leak"}] * 9,
         {"pii_flag": "Y", "term_name": " ", "column_name": None, "column_desc": None},
     )
-    flags, classes = (classifier.predict(rows, t, classifier.fit(rows, t)) for t in (PII_FLAG, SECURITY_CLASS))
+    flags = classifier.predict(rows, PII_FLAG, classifier.fit(rows, PII_FLAG))
+    classes = classifier.predict(rows, SECURITY_CLASS, classifier.fit(rows, SECURITY_CLASS))
     assert Counter(values(flags, "split")) == {"train": 4, "test": 9, "unlabelled": 1}
     assert set(values(flags, "predicted_pii")) == {1}
     assert set(values(classes, "predicted_class")) == {"public"}
@@ -108,10 +108,12 @@ def test_nothing_is_learned_from_held_out_tables(small_hot_keys):
 
 
 def test_without_training_rows_nothing_is_claimed(lakehouse):
-    rows = table("metadata", {"table_id": 5, "pii_flag": "true", "security_classification": "public"})
+    held_out_row = {"table_id": 5, "pii_flag": "true", "security_classification": "public"}
+    rows = table("metadata", held_out_row)
     assert learn_labels(lakehouse, rows, PII_FLAG).first()[2:] == (1, "test", 0.0, 0)
     learn_labels(lakehouse, rows, SECURITY_CLASS)
-    assert apply_labels(lakehouse, rows, SECURITY_CLASS).first()[2:] == ("public", "test", None, None)
+    classes = apply_labels(lakehouse, rows, SECURITY_CLASS)
+    assert classes.first()[2:] == ("public", "test", None, None)
     assert suggest_terms(rows).first()[2:] == ("text", "test", None, None)
 
 
@@ -145,7 +147,7 @@ def test_planted_order_errors_are_found_and_explained(small_hot_keys):
     ]
     orders = table("orders", *(row for row, _ in planted), *ordinary, order(quantity=0))
     products = table("products", *({"product_id": p, "unit_price": v} for p, v in prices.items()))
-    scores = order_anomaly_scores(cleanse(orders, ORDERS, CLOCK), cleanse(products, PRODUCTS, CLOCK))
+    scores = order_anomaly_scores(cleanse(orders, ORDERS), cleanse(products, PRODUCTS))
 
     found = lookup(scores.where("is_anomaly = 1"), "order_id", "reason")
     assert found == {order_id: reason for order_id, (_, reason) in enumerate(planted)}
@@ -205,7 +207,7 @@ def test_subjects_lead_to_existing_or_new_owners(small_hot_keys):
     loner = {"table_id": 99, "table_name": None, "column_name": "xyzzy", "term_name": None}
     clusters = subject_clusters(table("metadata", *rows, loner, {"table_id": None}))
 
-    outcome = clusters.select(F.expr("table_id DIV 10"), "subject", "cluster_size", "proposed_owner")
+    outcome = clusters.selectExpr("table_id DIV 10", "subject", "cluster_size", "proposed_owner")
     assert bag(outcome) == {
         (0, "payment", 5, None): 5,
         (1, "refund", 5, "Finance Data Owner"): 5,

@@ -121,7 +121,7 @@ def test_rows_outside_the_planned_partitions_are_never_published(lakehouse):
     assert lakehouse.silver.read("t").isEmpty() and group.journal().isEmpty()
 
 
-def test_merged_catalog_tables_equal_a_rebuild_after_a_stop(spark, lakehouse, awkward_dir, monkeypatch):
+def test_the_catalog_equals_a_rebuild_after_a_stop(spark, lakehouse, awkward_dir, monkeypatch):
     prior, current = map(Snapshot(spark, awkward_dir).read, ["prior_metadata", "bronze_metadata"])
     merge_catalog(lakehouse, prior, DAYS[0])
     with monkeypatch.context() as patch, pytest.raises(OSError):

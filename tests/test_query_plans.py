@@ -79,6 +79,6 @@ def test_joins_reuse_the_partitioning_of_deduplication(spark, small_dir, plan_of
 
 
 @pytest.mark.parametrize("query", REPORTS)
-def test_reports_use_no_python_no_cross_join_and_no_forced_broadcast(spark, small_dir, plan_of, query):
+def test_reports_need_no_python_cross_join_or_broadcast(spark, small_dir, plan_of, query):
     plan = plan_of(query(spark, small_dir))
     assert not re.search("EvalPython|InPandas|InArrow|Cartesian|Broadcast", plan)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import os
 import time
 from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -19,9 +19,9 @@ from assayer.queries import catalog, jobs, quality
 from assayer.queries.snapshot import BRONZE_TABLES, Snapshot
 from assayer.standards.entities import ORDERS, PRODUCTS
 from tests.comparing import assert_matches_sql, bag, lookup, values
-from tests.rows import CLOCK
+from tests.rows import CLOCK, frame
 
-NO_PAUSE = refresh.RetryPolicy(pause_seconds=0)
+NO_PAUSE = refresh.RetryPolicy(pause_seconds=0, queue_seconds=0)
 
 
 def fail_writes(monkeypatch, broken_table: str, times: int) -> list[str]:
@@ -114,19 +114,17 @@ def test_a_second_refresh_is_refused_while_one_runs(lakehouse, monkeypatch):
 
 
 def test_a_lease_is_renewed_while_its_run_lives(spark, tmp_path):
-    with exclusive_run(spark, str(tmp_path), lease_seconds=2):
-        time.sleep(2.5)
-        with pytest.raises(RunInProgressError), exclusive_run(spark, str(tmp_path), 2):
-            pass
+    lock = partial(exclusive_run, spark, str(tmp_path), lease_seconds=3)
+    with lock(), pytest.raises(RunInProgressError), lock(wait_seconds=4):
+        pass
     assert not list(tmp_path.iterdir())
 
 
-def test_the_lease_of_a_killed_run_lapses(spark, tmp_path):
+def test_a_restart_waits_until_the_lease_of_a_killed_run_lapses(spark, tmp_path):
     abandoned = tmp_path / "lease_of_a_killed_run"
     abandoned.touch()
-    os.utime(abandoned, (0, time.time() - 61))
-    with exclusive_run(spark, str(tmp_path), lease_seconds=60):
-        pass
+    with exclusive_run(spark, str(tmp_path), wait_seconds=30, lease_seconds=1):
+        assert time.time() - abandoned.stat().st_mtime >= 0.99
     assert list(tmp_path.iterdir()) == [abandoned]
 
 
@@ -150,9 +148,7 @@ def test_promotion_completes_missing_copies_and_overwrites_only_on_request(spark
 
 def test_validation_reports_damage_without_stopping(refreshed, lakehouse):
     read = refreshed.silver.read
-    stray = read("silver_customers").limit(1).drop("customer_id").fillna("").selectExpr(
-        "* EXCEPT (email)", "' padded ' AS email"
-    )
+    stray = frame([(" padded ",)], "email string")
     damage = {
         "silver_customers": read("silver_customers").unionByName(stray, allowMissingColumns=True),
         "silver_billing_transactions": union_all([read("silver_billing_transactions")] * 2),
@@ -162,7 +158,7 @@ def test_validation_reports_damage_without_stopping(refreshed, lakehouse):
         if table in damage:
             lakehouse.silver.replace(table, damage[table])
         else:
-            lakehouse.silver.attach(table, refreshed.silver.path(table))
+            lakehouse.silver.attach(table, refreshed.silver.live_folder(table))
 
     report = validation.validate_silver(replace(lakehouse, bronze=refreshed.bronze))
     assert lookup(report.where("status <> 'OK'"), "table_name", "status") == {

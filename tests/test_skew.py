@@ -59,8 +59,8 @@ def test_a_key_with_a_third_of_the_rows_is_spread(spark, no_shortcuts, columns):
 
 
 def test_a_blocked_join_equals_a_plain_join(spark, small_hot_keys):
-    left = frame([(k, n) for n, k in enumerate([1] * 11 + [2] * 7 + [3, 4, None])], "key int, a int")
-    right = frame([(k, n) for n, k in enumerate([1] * 8 + [3] * 5 + [2, 4, None])], "key int, b int")
+    left = frame(list(enumerate([1] * 11 + [2] * 7 + [3, 4, None])), "a int, key int")
+    right = frame(list(enumerate([1] * 8 + [3] * 5 + [2, 4, None])), "b int, key int")
     assert bag(blocked_join(left, right, "key")) == bag(left.join(right, "key"))
 
 
@@ -82,5 +82,5 @@ def test_the_matches_of_one_crowded_key_come_from_many_tasks(spark, no_shortcuts
         copies.column_change_impact,
     ],
 )
-def test_queries_give_the_same_rows_when_their_keys_are_hot(spark, small_dir, small_hot_keys, query):
+def test_queries_give_the_same_rows_when_keys_are_hot(spark, small_dir, small_hot_keys, query):
     assert_matches_sql(query(spark, small_dir), statement_of(query), small_dir)

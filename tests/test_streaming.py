@@ -61,21 +61,21 @@ def test_csv_files_are_loaded_once(run_with_stop, tmp_path):
         file.write_text(content)
     layout = {"id": "bigint", "note": "string"}
 
-    result = run_with_stop(
-        lambda target, inbox: start_bronze_ingest(target, "items", inbox, layout, files_per_batch=1),
-        files,
-    )
+    def start(target, inbox):
+        return start_bronze_ingest(target, "items", inbox, layout, files_per_batch=1)
+
+    result = run_with_stop(start, files)
     stored = result.bronze.read("items")
     assert bag(stored.drop("batch_id")) == bag([(1, "a\nb"), (2, None), (2, None), (None, "c")])
     assert values(result.audit.read("items_rejects"), "record_text") == ["1,x,extra"]
 
 
 def test_every_order_is_routed_once(spark, run_with_stop, parts, awkward_dir):
-    orders = ORDERS.as_of(CLOCK.run_date)
-    result = run_with_stop(
-        lambda target, inbox: cleansing.start_routing(parquet_stream(spark, inbox, 1), target, orders),
-        parts("orders"),
-    )
+    def start(target, inbox):
+        orders = ORDERS.as_of(CLOCK.run_date)
+        return cleansing.start_routing(parquet_stream(spark, inbox, 1), target, orders)
+
+    result = run_with_stop(start, parts("orders"))
     arrived, usable = dialect.ORDERS.trimmed(), dialect.ORDERS.usable
     expectations = [
         (result.silver.read("quarantined_orders"), streams.STREAM_ORDER_QUARANTINE_SQL),
@@ -102,7 +102,8 @@ def test_streamed_payments_equal_a_rebuild(spark, run_with_stop, parts, awkward_
         ("quarantine_payments", silver.QUARANTINE_PAYMENTS_SQL),
     ]:
         assert_matches_sql(result.silver.read(name).drop("arrival_month"), statement, awkward_dir)
-    applied = values(result.audit.read("silver_payments_batches").where("state = 'applied'"), "batch_id")
+    journal = result.audit.read("silver_payments_batches")
+    applied = values(journal.where("state = 'applied'"), "batch_id")
     assert len(applied) == 3 and not any(batch.startswith("None") for batch in applied)
 
 
@@ -111,7 +112,8 @@ def test_each_transaction_is_passed_on_once(spark, run_with_stop, parts, awkward
         return cleansing.start_deduplication(parquet_stream(spark, inbox, 1), target, BILLING)
 
     result = run_with_stop(start, parts("billing_transactions"))
-    unique, snapshot = result.silver.read("unique_billing_transactions"), Snapshot(spark, awkward_dir)
+    unique = result.silver.read("unique_billing_transactions")
+    snapshot = Snapshot(spark, awkward_dir)
     assert bag(unique.select(BILLING.key)) == bag(snapshot.silver(BILLING).select(BILLING.key))
     assert bag(unique) <= bag(trim_strings(snapshot.bronze(BILLING)).dropna(subset="customer_id"))
 
