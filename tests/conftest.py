@@ -13,6 +13,17 @@ from assayer.session import build_session, overridden
 from assayer.sources.scratch import unique_name
 from tests import awkward
 
+# The tests run thousands of tiny plans, so compiling them costs far more than running them.
+_QUICK_START = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -28,6 +39,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             # A zone far from UTC that shifts its clocks, because no result may depend on the zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
+            **_QUICK_START,
         },
     )
     session.sparkContext.setLogLevel("ERROR")
