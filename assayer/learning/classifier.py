@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, IndexToString
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer, IndexToString
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +16,16 @@ from assayer.functions.text import folded, words
 from assayer.learning.holdout import IS_TRAIN, with_split
 from assayer.standards.catalog import SECURITY_CLASSES
 
-# Hashing fixes the size of the model, however large the catalog's vocabulary grows.
-_SLOTS = 1 << 16
+# The model has a weight for this many of the commonest words and texts, however large the catalog.
+_VOCABULARY_SIZE = 1 << 16
 
 # The L2 penalty, in training rows. It keeps a word that was seen once from deciding a label.
 _PRIOR_ROWS = 4.0
-_MAX_ITERATIONS = 15
+_MAX_ITERATIONS = 12
+
+# Every task sends a whole gradient in every iteration, so tasks should be neither tiny nor many.
+_MIN_ROWS_PER_TASK = 10_000
+_MAX_TASKS = 20_000
 
 
 @dataclass(frozen=True)
@@ -72,7 +76,7 @@ SECURITY_CLASS = LabelTask(
 
 
 def fit(catalog: DataFrame, task: LabelTask) -> PipelineModel:
-    """Fit a logistic regression on the hashed words of the training rows.
+    """Fit a logistic regression on the words of the training rows.
 
     Equal rows are merged into one weighted row first. Without training rows the model is empty.
     """
@@ -82,21 +86,32 @@ def fit(catalog: DataFrame, task: LabelTask) -> PipelineModel:
     if not class_sizes:
         return PipelineModel([])
 
-    classes = sorted(class_sizes)
+    classes, train_size = sorted(class_sizes), sum(class_sizes.values())
     class_index = F.array_position(F.lit(classes), F.col("label")) - 1
-    hashing = HashingTF(inputCol="_tokens", outputCol="features", numFeatures=_SLOTS, binary=True)
+    vectorizer = CountVectorizer(
+        inputCol="_tokens", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True
+    )
     regression = LogisticRegression(
         labelCol="_class",
         weightCol="count",
-        regParam=_PRIOR_ROWS / sum(class_sizes.values()),
+        regParam=_PRIOR_ROWS / train_size,
         standardization=False,
         maxIter=_MAX_ITERATIONS,
     )
     naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=classes)
 
     merged = train.groupBy(*task.texts, class_index.alias("_class")).count()
-    examples = hashing.transform(merged.select("_class", "count", _tokens(task.texts)))
-    return PipelineModel([hashing, _fit_regression(regression, examples.drop("_tokens")), naming])
+    merged = merged.coalesce(min(train_size // _MIN_ROWS_PER_TASK + 1, _MAX_TASKS))
+    # Fitting reads its input several times, and splitting the texts into words is the costly part.
+    examples = merged.select("_class", "count", _tokens(task.texts)).persist()
+    try:
+        model = Pipeline(stages=[vectorizer, regression, naming]).fit(examples)
+    finally:
+        examples.unpersist()
+    # The training summary holds the session, which Spark 4.1 cannot ship to executors once it has
+    # observed metrics. With the summary attached, the model could not score anything.
+    model.stages[1]._java_obj.setSummary(catalog.sparkSession._jvm.scala.Option.empty())
+    return model
 
 
 def predict(catalog: DataFrame, task: LabelTask, model: PipelineModel) -> DataFrame:
@@ -111,19 +126,6 @@ def predict(catalog: DataFrame, task: LabelTask, model: PipelineModel) -> DataFr
     return scored.selectExpr(*kept, *task.outputs)
 
 
-def _fit_regression(regression: LogisticRegression, examples: DataFrame) -> LogisticRegressionModel:
-    # Fitting reads its input twice, and splitting the texts into words is the costly part.
-    examples.persist()
-    try:
-        model = regression.fit(examples)
-    finally:
-        examples.unpersist()
-    # The training summary holds the session, which Spark 4.1 cannot ship to executors once it has
-    # observed metrics. With the summary attached, the model could not score anything.
-    model._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
-    return model
-
-
 def _tokens(texts: Sequence[str]) -> Column:
     """The words of all texts, and each text as a whole, marked with its column."""
     values = {column: F.col(column).cast("string") for column in texts}

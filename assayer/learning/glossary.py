@@ -79,12 +79,12 @@ def _with_clues(rows: DataFrame, filler: Collection[str]) -> DataFrame:
         stock = F.expr(f"array({literals(filler)})").cast("array<string>")
         return clue("meaning", F.sort_array(F.array_except(words(text), stock)))
 
-    name = words("column_name")
+    name = F.col("name_words")
     subject = F.array(singular(F.get(words("table_name"), 0)))
-    return rows.withColumns(
+    return rows.withColumn("name_words", words("column_name")).withColumns(
         {
             "meaning": meaning("column_desc"),
-            "term_meaning": meaning("label"),
+            "term_meaning": F.when(F.expr(IS_TRAIN), meaning("label")),
             "full_name": F.when(F.size(name) > 0, clue("name", F.array_union(subject, name))),
             "name": clue("name", name),
         }

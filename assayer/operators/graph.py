@@ -12,7 +12,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayer.operators.frames import union_all
+from assayer.operators.frames import fan_out, union_all
 from assayer.operators.skew import blocked_join, find_hot_keys, salted_join
 from assayer.sources.scratch import Scratch, Stored, materialize
 
@@ -25,24 +25,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Returns ``(node, component, component_size)``, where ``component`` is the smallest node.
 
-    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
-    neighbour with the smallest hash, and the rest of the work is on the shrunken graph.
+    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into a nearby
+    leader chosen by hash, and the rest of the work is on the shrunken graph.
     """
     with Scratch(edges.sparkSession, "contraction") as scratch:
         remaining = scratch.keep_counted(edges.select("a", "b").where("a <> b"))
-        edge_count = remaining.size
-        levels = []
+        levels: list[Stored] = []
         while remaining.size or not levels:
             hot = find_hot_keys(remaining.rows, ["a", "b"], remaining.size)
             hubs = {*hot["a"], *hot["b"]}
-            leaders = _leaders(remaining.rows, seed=len(levels))
-            levels.append((leaders, hubs))
-            remaining = scratch.keep_counted(_contract(remaining.rows, leaders, hubs))
+            levels.append(scratch.keep_counted(_leaders(remaining.rows, hubs, seed=len(levels))))
+            remaining = scratch.keep_counted(_contract(remaining.rows, levels[-1].rows, hubs))
 
-        labels, _ = levels.pop()
-        for leaders, hubs in reversed(levels):
+        labels = levels[-1].rows
+        for level in reversed(levels[:-1]):
             final = labels.selectExpr("node AS leader", "leader AS final")
-            labels = salted_join(leaders, final, "leader", "left", hubs).selectExpr(
+            labels = salted_join(level.rows, final, "leader", "left", size=level.size).selectExpr(
                 "node", "coalesce(final, leader) AS leader"
             )
         labels = materialize(labels, "components")
@@ -50,16 +48,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = labels.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
-    return salted_join(labels, components, "leader", size=edge_count).drop("leader")
+    return salted_join(labels, components, "leader", size=levels[0].size).drop("leader")
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the node with the smallest hash among itself and its neighbours."""
-    stronger = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
-    return (
-        edges.selectExpr("explode(array(a, b)) AS node", f"{stronger} AS candidate")
+def _leaders(edges: DataFrame, hubs: Collection, seed: int) -> DataFrame:
+    """The ``leader`` that each ``node`` merges into.
+
+    A node picks the smallest hash among itself and its neighbours, but a leaf always picks its
+    neighbour. Taking the better of that pick and the pick's own pick collapses a star at once.
+    """
+
+    def better(x: str, y: str) -> str:
+        return f"if(xxhash64({seed}, {x}) < xxhash64({seed}, {y}), {x}, {y})"
+
+    picks = (
+        edges.select(fan_out([{"node": "a", "other": "b"}, {"node": "b", "other": "a"}]))
         .groupBy("node")
-        .agg(F.expr(f"min_by(candidate, xxhash64({seed}, candidate)) AS leader"))
+        .agg(F.expr(f"min_by(other, xxhash64({seed}, other)) AS other"), F.count("*").alias("n"))
+        .selectExpr("node", f"if(n = 1, other, {better('node', 'other')}) AS pick")
+    )
+    return salted_join(picks, picks.toDF("pick", "onward"), "pick", hot=hubs).selectExpr(
+        "node", f"{better('pick', 'onward')} AS leader"
     )
 
 
@@ -67,8 +76,7 @@ def _contract(edges: DataFrame, leaders: DataFrame, hubs: Collection) -> DataFra
     """The edges between different leaders."""
     joined = edges
     for end in ("a", "b"):
-        renamed = leaders.selectExpr(f"node AS {end}", f"leader AS leader_{end}")
-        joined = salted_join(joined, renamed, end, hot=hubs)
+        joined = salted_join(joined, leaders.toDF(end, f"leader_{end}"), end, hot=hubs)
     return (
         joined.where("leader_a <> leader_b")
         .selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b")

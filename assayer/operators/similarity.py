@@ -3,27 +3,33 @@
 1. Tables with identical name sets are collapsed into one, however many copies there are.
 2. MinHash bands propose pairs of distinct sets. Bands get longer as the catalog grows, so that
    chance matches between unrelated tables do not grow with its square.
-3. Every proposed pair is checked by counting its shared names, so reported figures are exact.
-4. The pairs that pass are expanded to all copies of their sets.
+3. Tables made from one template crowd a bucket even if they are not similar enough. Such a
+   bucket is split by each table's rarest names (the prefix filter of Xiao et al., 2008), which
+   loses no pair.
+4. Every proposed pair is checked by counting its shared names, so reported figures are exact.
+5. The pairs that pass are expanded to all copies of their sets.
 
-Names stay one per row throughout. No table's columns are gathered into an array or into one task.
+Names stay one per row throughout, so one huge table is spread over many tasks.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayer.functions.text import folded
-from assayer.operators.skew import blocked_join
-from assayer.sources.scratch import Scratch
+from assayer.operators.skew import blocked_join, salted_join
+from assayer.sources.scratch import Scratch, Stored
 from assayer.standards.catalog import MIN_TABLE_COLUMNS
 
 # The similarity that unrelated tables reach through stock names such as id and created_at.
 _BACKGROUND_SIMILARITY = 0.2
 
+# The most sets that a bucket may hold and still be paired up as it is.
+MAX_BUCKET_SETS = 50
+
 
 def redundant_table_pairs(
     catalog: DataFrame,
@@ -47,8 +53,9 @@ def redundant_table_pairs(
             F.min("table_id").alias("table_id"), F.count("*").alias("copies")
         )
         band_length, bands = band_shape(tables.size, threshold, miss_rate)
-        buckets = scratch.keep(_buckets(names, sets, band_length, bands))
-        candidates = scratch.keep(_candidates(buckets, threshold))
+        buckets = scratch.keep_counted(_buckets(names, sets, band_length, bands))
+        entries = _split_crowds(buckets, names, threshold, scratch)
+        candidates = scratch.keep(_candidates(entries, threshold))
         similar = _with_shared_names(candidates, names).where(F.col("similarity") >= threshold)
         set_pairs = lasting.keep(_set_pairs(similar, sets))
     return _expand(set_pairs, tables.rows)
@@ -95,15 +102,56 @@ def _buckets(names: DataFrame, sets: DataFrame, band_length: int, bands: int) ->
     )
 
 
-def _candidates(buckets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of sets that share a bucket and are close enough in size to be similar."""
-    left, right = (
-        buckets.selectExpr("bucket", f"table_id AS {side}", f"size AS size_{side}") for side in "ab"
+def _split_crowds(
+    buckets: Stored, names: DataFrame, threshold: float, scratch: Scratch
+) -> DataFrame:
+    """The entries of the buckets that hold several sets, with crowded ones split by rare name.
+
+    ``as_smaller`` says whether an entry also stands for its set as the smaller one of a pair.
+    """
+    shared = buckets.rows.groupBy("bucket").count().where("count > 1")
+    is_crowded = F.col("count") > MAX_BUCKET_SETS
+    entries = scratch.keep_counted(
+        salted_join(buckets.rows, shared, "bucket", size=buckets.size), is_crowded
     )
+    roomy = entries.rows.where(~is_crowded).withColumn("as_smaller", F.lit(True))
+    if not entries.matching:
+        return roomy
+
+    crowded = entries.rows.where(is_crowded)
+    members = salted_join(names, crowded.select("table_id", "size").distinct(), "table_id")
+    split = crowded.join(_rarest_names(members, threshold), "table_id")
+    split = split.withColumn("bucket", F.xxhash64("bucket", "name")).drop("name")
+    return scratch.keep(roomy.unionByName(split))
+
+
+def _rarest_names(names: DataFrame, threshold: float) -> DataFrame:
+    """One more of each table's rarest names than a similar table could lack.
+
+    Two similar tables therefore have one of these in common. The smaller of the two must share a
+    greater part of its names, so in that role a table needs fewer. Only tables that resemble a
+    crowd of others get here, so none of them holds much of the catalog.
+    """
+    by_rarity = Window.partitionBy("table_id").orderBy("count", "name")
+    # The share of a table's names from this one on. The slack only ever admits one name more.
+    remaining = 1 - (F.row_number().over(by_rarity) - 1) / F.col("size") + 1e-9
+    return (
+        salted_join(names, names.groupBy("name").count(), "name")
+        .select("table_id", "name", remaining.alias("remaining"))
+        .where(F.col("remaining") >= threshold)
+        .withColumn("as_smaller", F.col("remaining") >= 2 * threshold / (1 + threshold))
+        .drop("remaining")
+    )
+
+
+def _candidates(entries: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of sets that share a bucket and are close enough in size to be similar."""
+    smaller = entries.where("as_smaller").selectExpr("bucket", "table_id AS a", "size AS size_a")
+    larger = entries.selectExpr("bucket", "table_id AS b", "size AS size_b")
     return (
-        blocked_join(left, right, "bucket")
-        .where("a < b")
-        .where(F.expr("least(size_a, size_b) / greatest(size_a, size_b)") >= threshold)
+        blocked_join(smaller, larger, "bucket")
+        .where("size_a < size_b OR size_a = size_b AND a < b")
+        .where(F.expr("size_a / size_b") >= threshold)
         .selectExpr("a", "b", "size_a + size_b AS sizes")
         .distinct()
     )

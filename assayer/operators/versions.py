@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayer.functions.sql_text import literal, quoted
@@ -14,6 +14,8 @@ from assayer.operators.frames import fan_out
 from assayer.operators.rules import DQ_PASSED, failed_rules, flag_rows, passes_all
 from assayer.operators.skew import salted_join
 
+_BEFORE_ANY_DAY = -(2**31)
+
 
 def attrition(bronze: DataFrame, entity: Entity) -> DataFrame:
     """One row that accounts for every bronze row: keyless, superseded, dropped or in silver."""
@@ -67,42 +69,52 @@ def duplicate_conflicts(
     A high ``tied_keys`` means that the tie rule, not the data, decides what silver shows.
 
     Most keys have one row, so a pass over the key column first narrows the work to the others.
-    Their versions disagree if the smallest and largest values differ, which takes four values per
-    column in memory however many versions there are.
+    Their values disagree if the smallest and largest 64-bit hash differ, which takes fixed memory
+    however many versions there are and however long their texts.
     """
+    key = quoted(entity.key)
     columns = [name for name in bronze.columns if name != entity.key and name not in ignore]
-    day = f"try_to_date({quoted(entity.date_column)})" if entity.date_column else "date(NULL)"
-    recency = F.expr(f"coalesce(unix_date({day}), {-(2**31) + 1})")
-
-    verdicts, totals = [], []
-    for index, name in enumerate(map(quoted, columns)):
-        latest_low = f"min(struct(-_recency, {name} AS value)).value"
-        latest_high = f"max(struct(_recency, {name} AS value)).value"
-        verdicts += [
-            f"min({name}) <> max({name}) OR count({name}) NOT IN (0, count(*)) AS differs_{index}",
-            f"NOT {latest_low} <=> {latest_high} AS tied_{index}",
-        ]
-        totals += [f"count_if({flag}) AS {flag}" for flag in (f"differs_{index}", f"tied_{index}")]
+    slots = {f"column_{index}": name for index, name in enumerate(columns)}
 
-    key = quoted(entity.key)
-    rows = trim_strings(bronze).where(F.isnotnull(key)).drop(*ignore)
+    rows = trim_strings(bronze).where(F.isnotnull(key))
     repeated_keys = rows.groupBy(key).agg(F.count("*").alias("_rows")).where("_rows > 1")
-    repeated = (
-        salted_join(rows, repeated_keys, entity.key, "left_semi")
-        .withColumn("_recency", recency)
-        .groupBy(key)
-        .agg(*map(F.expr, verdicts))
+    day = f"try_to_date({quoted(entity.date_column)})" if entity.date_column else "date(NULL)"
+    hashed = salted_join(rows, repeated_keys, entity.key, "left_semi").selectExpr(
+        f"{key} AS key",
+        f"coalesce(unix_date({day}), {_BEFORE_ANY_DAY}) AS day",
+        *(f"xxhash64({quoted(name)}) AS {slot}" for slot, name in slots.items()),
+    )
+
+    def for_each_column(*templates: str) -> list[Column]:
+        return [F.expr(template.format(slot)) for slot in slots for template in templates]
+
+    totals = (
+        hashed.groupBy("key", "day")
+        .agg(*for_each_column("min({0}) AS low_{0}", "max({0}) AS high_{0}"))
+        .groupBy("key")
+        .agg(
+            *for_each_column(
+                "min(low_{0}) < max(high_{0}) AS differs_{0}",
+                "max_by(low_{0} < high_{0}, day) AS tied_{0}",
+            )
+        )
+        .agg(
+            F.count("*").alias("repeated_keys"),
+            *for_each_column(
+                "count_if(differs_{0}) AS differs_{0}", "count_if(tied_{0}) AS tied_{0}"
+            ),
+        )
     )
     per_column = fan_out(
         {
             "column_name": literal(name),
             "repeated_keys": "repeated_keys",
-            "conflicting_keys": f"differs_{index}",
-            "tied_keys": f"tied_{index}",
+            "conflicting_keys": f"differs_{slot}",
+            "tied_keys": f"tied_{slot}",
         }
-        for index, name in enumerate(columns)
+        for slot, name in slots.items()
     )
-    return repeated.selectExpr("count(*) AS repeated_keys", *totals).select(per_column)
+    return totals.select(per_column)
 
 
 def version_history(bronze: DataFrame, entity: Entity) -> DataFrame:

@@ -24,11 +24,12 @@ ARRIVAL_MONTH = "arrival_month"
 
 
 class EntityUpsert:
-    """Merges bronze batches so that the tables always equal a full rebuild over all rows so far.
+    """Merges bronze batches so that the tables equal a full rebuild over all rows so far.
 
     The tables are partitioned by the month in which the kept version arrived. A batch rewrites
     only its own months and those that hold an earlier version of one of its keys. Corrections
-    mostly concern recent records, so the cost follows the batch and not the history.
+    mostly concern recent records, so the cost follows the batch and not the history. The rewritten
+    months are judged and stamped by ``clock``; the others keep the verdicts of their last merge.
 
     A winning version that fails a drop rule is kept in the audit table ``dropped_<entity>``, so
     that an older version arriving later cannot bring the record back.

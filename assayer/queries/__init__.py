@@ -4,6 +4,6 @@ A snapshot holds ``<table>.parquet`` for the six bronze tables, the previous cat
 (``prior_metadata``) and a landed CSV delivery (``landing_records``). It is never written to. A
 query that publishes tables gets a lakehouse of its own in the shared checkpoint folder.
 
-A constant ``NAME_SQL`` beside a query states the same result in DuckDB's SQL. It shares no code
-or word list with the query, so that the tests can hold one against the other.
+A constant ``NAME_SQL`` beside a query states the same result in DuckDB's SQL. It spells out the
+rules and word lists again instead of importing them, so that tests can hold one against the other.
 """

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from assayer import Lakehouse
-from assayer.operators import skew
+from assayer.operators import similarity, skew
 from assayer.queries.snapshot import BRONZE_TABLES, Snapshot
 from assayer.session import build_session, overridden
 from assayer.sources.scratch import unique_name
@@ -82,6 +82,7 @@ def small_hot_keys(monkeypatch):
     """Treat a handful of rows as a hot group, so that tiny inputs take the large-scale paths."""
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 3)
     monkeypatch.setattr(skew, "BLOCK_ROWS", 3)
+    monkeypatch.setattr(similarity, "MAX_BUCKET_SETS", 2)
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])

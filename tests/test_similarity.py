@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 from itertools import combinations
 
 import pytest
 
+from assayer.operators import similarity
 from assayer.operators.similarity import band_shape, redundant_table_pairs
 from assayer.queries.snapshot import Snapshot
 from tests.comparing import bag
@@ -53,6 +55,32 @@ def test_crowds_of_copies_the_threshold_and_odd_names(spark, small_hot_keys):
     assert bag(redundant_table_pairs(catalog)) == bag(every_similar_pair(catalog))
 
 
+def test_splitting_every_bucket_loses_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "MAX_BUCKET_SETS", 1)
+    rng = random.Random(8)
+    rows = [(t, f"c{n}") for t in range(250) for n in rng.sample(range(21), rng.randint(10, 20))]
+    catalog = frame(rows, "table_id bigint, column_name string")
+    expected = every_similar_pair(catalog)
+    assert sum(pair[-1] == 0.8 for pair in expected) > 100
+    assert bag(redundant_table_pairs(catalog, miss_rate=1e-7)) == bag(expected)
+
+
+def test_tables_from_one_template_are_not_all_compared(spark, monkeypatch):
+    compared, verify = [], similarity._with_shared_names
+
+    def count_and_verify(candidates, names):
+        compared.append(candidates.count())
+        return verify(candidates, names)
+
+    monkeypatch.setattr(similarity, "_with_shared_names", count_and_verify)
+    # Every table has the template's 12 columns and 2 of its own: a similarity of 0.75.
+    catalog = spark.range(3000 * 14).selectExpr(
+        "id DIV 14 AS table_id", "string(if(id % 14 < 12, id % 14, -id)) AS column_name"
+    )
+    assert redundant_table_pairs(catalog).isEmpty()
+    assert compared == [0]
+
+
 @pytest.mark.parametrize("set_count", [0, 1_000, 10**6, 10**9])
 def test_bands_keep_misses_rare_and_chance_matches_linear(set_count):
     length, bands = band_shape(set_count, threshold=0.8, miss_rate=0.001)
