@@ -39,6 +39,13 @@ SPELLINGS = {
 # Possessive quantifiers keep matching linear and off the stack, however long the field is.
 _QUOTED_FIELD = r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"'
 
+# Raw fields that fit their type for certain. From 19 digits on, an integer may exceed 64 bits.
+_SURE_SPELLINGS = {
+    **SPELLINGS,
+    "bigint": r"[+-]?[0-9]{1,18}",
+    "string": rf'{_QUOTED_FIELD}|[^,"\n]*+',
+}
+
 
 def null_if_missing(text: str, null_tokens: Iterable[str] = NULL_TOKENS) -> str:
     """Null for an empty field or a null token, else the text unchanged."""
@@ -61,6 +68,13 @@ def field_count(record: str) -> str:
     return f"size(split({_outside_quotes(record)}, ',', -1))"
 
 
+def plainly_valid(record: str, data_types: Iterable[str]) -> str:
+    """A quick test that most good records pass and no bad one does, without splitting them."""
+    fields = ",".join(f"(?:{_SURE_SPELLINGS.get(data_type, '')})?+" for data_type in data_types)
+    pattern = literal(rf"\A{fields}\z")
+    return f"{record} RLIKE {pattern}"
+
+
 def ends_inside_quotes(record: str) -> str:
     """Whether a record opens a quoted field that it never closes."""
     return f"""(contains({record}, '"') AND {_outside_quotes(record)} RLIKE '(?<![^,])"')"""

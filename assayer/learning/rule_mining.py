@@ -68,7 +68,7 @@ def suggest_rules(
     candidates = list(_candidates(rows, min_support))
     described = small_frame(
         bronze.sparkSession,
-        [(c.name, *c, int(_is_checked(c.column, entity))) for c in candidates],
+        [(c.name, *c, int(entity.checks(c.column))) for c in candidates],
         "rule string, column_name string, kind string, condition string, column_has_rule int",
     )
     measured = rule_metrics(rows, [Rule(c.name, c.condition) for c in candidates])
@@ -172,8 +172,3 @@ def _two_digits(number: float, to_integer: Callable[[float], int]) -> float:
     """The number cut to two significant digits, downwards or upwards."""
     mantissa, exponent = f"{number:.12e}".split("e")
     return float(f"{to_integer(float(mantissa + 'e1'))}e{int(exponent) - 1}")
-
-
-def _is_checked(column: str, entity: Entity) -> bool:
-    mention = re.compile(rf"\b{re.escape(column)}\b")
-    return any(mention.search(str(rule.condition)) for rule in entity.rules)

@@ -6,6 +6,7 @@ configuration file.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime, timezone
@@ -35,6 +36,10 @@ class Rule:
         if self.severity not in (DROP, WARN):
             raise ValueError(f"rule {self.name} has the unknown severity {self.severity!r}")
 
+    def mentions(self, column: str) -> bool:
+        """Whether the column's name occurs in the condition."""
+        return bool(re.search(rf"(?<!\w){re.escape(column)}(?!\w)", str(self.condition), re.I))
+
     def as_of(self, run_date: date) -> Rule:
         """This rule with ``current_date()`` in its SQL pinned to the given day."""
         if not isinstance(self.condition, str):
@@ -74,6 +79,14 @@ class Entity:
     def quarantine_table(self) -> str:
         return f"quarantine_{self.name}"
 
+    def checks(self, column: str) -> bool:
+        """Whether any rule mentions the column."""
+        return any(rule.mentions(column) for rule in self.rules)
+
+    def without_warn_rules(self) -> Entity:
+        """This entity with only the rules that decide which records reach silver."""
+        return replace(self, rules=self.drop_rules)
+
     def as_of(self, run_date: date) -> Entity:
         """This entity with its rules judged on the given day instead of today."""
         return replace(self, rules=tuple(rule.as_of(run_date) for rule in self.rules))

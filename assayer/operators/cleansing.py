@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,6 +58,16 @@ def dedup_latest(
     return df.withColumn("_preference", preference).where("_preference = 1").drop("_preference")
 
 
+def narrowed(bronze: DataFrame, entity: Entity, *needed: str) -> DataFrame:
+    """Drop the raw columns that can affect neither the entity's rules nor the ``needed`` columns.
+
+    Spark cannot prune a tie breaker. But ties are broken in table order, so a column after the
+    last one of interest only chooses between versions that agree on everything of interest.
+    """
+    spare = takewhile(lambda c: c not in needed and not entity.checks(c), reversed(bronze.columns))
+    return bronze.drop(*(c for c in spare if c not in (entity.key, entity.date_column)))
+
+
 def latest_versions(bronze: DataFrame, entity: Entity) -> DataFrame:
     """The version of each record that the rules judge. Padded and plain keys are one record."""
     return dedup_latest(trim_strings(bronze), entity.key, entity.date_column)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from assayer.functions.sql_text import literal, quoted
 from assayer.model import Entity
-from assayer.operators.cleansing import dedup_latest, latest_versions, trim_strings
+from assayer.operators.cleansing import dedup_latest, latest_versions, narrowed, trim_strings
 from assayer.operators.frames import fan_out
 from assayer.operators.rules import DQ_PASSED, failed_rules, flag_rows, passes_all
 from assayer.operators.skew import salted_join
@@ -22,7 +22,7 @@ def attrition(bronze: DataFrame, entity: Entity) -> DataFrame:
     has_key = F.isnotnull(quoted(entity.key))
     usable = passes_all(entity.drop_rules)
     raw = bronze.agg(F.count("*").alias("raw"), F.count_if(has_key).alias("keyed"))
-    kept = latest_versions(bronze.where(has_key), entity).agg(
+    kept = latest_versions(narrowed(bronze, entity).where(has_key), entity).agg(
         F.count("*").alias("kept"),
         F.count_if(usable).alias("usable"),
         F.count_if(usable & ~passes_all(entity.warn_rules)).alias("failing"),
@@ -46,7 +46,7 @@ def dropped_records(bronze: DataFrame, entity: Entity) -> DataFrame:
     key = F.col(quoted(entity.key))
     usable = passes_all(entity.drop_rules)
     dropped = (
-        latest_versions(bronze, entity)
+        latest_versions(narrowed(bronze, entity.without_warn_rules()), entity)
         .where(~usable)
         .select(key.alias("dropped_key"), failed_rules(entity.drop_rules)[0].alias("rule"))
     )

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from assayer.operators.frames import stack
 from assayer.plans import bronze
 from assayer.plans.inventory import describe_tables
 from assayer.queries import dialect as sql
 from assayer.queries.snapshot import LANDING_TABLE, Snapshot
-from assayer.sources.csv_files import read_csv
+from assayer.sources.csv_files import CsvRecords, read_csv
 from assayer.sources.landing import schema_violations
 from assayer.standards.catalog import BRONZE_CATALOG
 from assayer.standards.deliveries import LAYOUTS
@@ -27,7 +28,7 @@ _SPELLINGS = {
 def _records_sql(source: str) -> str:
     """A source's non-empty records, with the list of their unquoted ``fields``."""
     return f"""
-        SELECT file_name, record_no,
+        SELECT file_name, record_no, record_text,
             [if(text IN {_MISSING}, NULL, text) FOR text IN
                 [if(raw LIKE '"%', replace(raw[2:-2], '""', '"'), raw) FOR raw IN
                     regexp_extract_all(',' || record_text, ',("(?:[^"]|"")*"|[^,]*)', 1)]] AS fields
@@ -121,6 +122,22 @@ def _inferred_columns_sql(source: str) -> str:
 BRONZE_LOAD_SQL = sql.union_all(map(_inferred_columns_sql, LAYOUTS))
 
 
+def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that a load would set aside for their extra fields, to return to the source."""
+    rejects = {
+        source: CsvRecords.read(spark.read, folder, LAYOUTS[source]).rejected()
+        for source, folder in Snapshot(spark, data_dir).delivery().items()
+    }
+    return stack("source_name", rejects).drop("file_path")
+
+
+REJECTED_RECORDS_SQL = sql.union_all(
+    f"""SELECT '{source}' AS source_name, len(fields)::INT AS field_count, record_text
+        FROM ({_records_sql(source)}) WHERE record_no <> 0 AND field_count > {len(layout)}"""
+    for source, layout in LAYOUTS.items()
+)
+
+
 def csv_schema_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bad header, record and value of the delivery, by file and position."""
     return schema_violations(Snapshot(spark, data_dir).read(LANDING_TABLE), LAYOUTS)

@@ -10,7 +10,7 @@ from assayer.functions.sql_text import literal
 from assayer.model import Entity, Rule
 from assayer.operators import versions, violations
 from assayer.operators.audits import key_uniqueness
-from assayer.operators.cleansing import cleanse, latest_versions
+from assayer.operators.cleansing import cleanse, latest_versions, narrowed
 from assayer.operators.frames import stack
 from assayer.operators.rules import rule_metrics
 from assayer.queries import dialect as sql
@@ -33,9 +33,12 @@ EARLIER_RUN = datetime(2024, 7, 1)
 def entity_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that pass and fail each entity rule, counted before any is dropped."""
     snapshot = Snapshot(spark, data_dir)
-    return snapshot.per_entity(
-        ENTITIES, lambda e: rule_metrics(latest_versions(snapshot.bronze(e), e), e.rules)
-    )
+
+    def metrics(entity: Entity) -> DataFrame:
+        checked = narrowed(snapshot.bronze(entity), entity)
+        return rule_metrics(latest_versions(checked, entity), entity.rules)
+
+    return snapshot.per_entity(ENTITIES, metrics)
 
 
 ENTITY_RULE_METRICS_SQL = sql.union_all(
@@ -53,7 +56,7 @@ def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each quarantined record failed: one row per record and broken rule."""
     snapshot = Snapshot(spark, data_dir)
     return snapshot.per_entity(
-        QUARANTINED_ENTITIES, lambda e: violations.rule_violations(snapshot.silver(e), e)
+        QUARANTINED_ENTITIES, lambda e: violations.rule_violations(snapshot.slim_silver(e), e)
     )
 
 
@@ -73,8 +76,8 @@ def domain_violation_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values found outside the allowed lists, so that sources or lists can be corrected."""
     snapshot = Snapshot(spark, data_dir)
     found = {
-        entity.silver_table: violations.domain_violation_values(snapshot.silver(entity), allowed)
-        for entity, allowed in CODED_COLUMNS
+        e.silver_table: violations.domain_violation_values(snapshot.slim_silver(e), allowed)
+        for e, allowed in CODED_COLUMNS
     }
     return stack("table_name", found)
 
@@ -253,8 +256,8 @@ def quarantine_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def movements(entity: Entity) -> DataFrame:
         known_then = snapshot.bronze(entity).where(f"received_at < {literal(EARLIER_RUN)}")
-        before = cleanse(known_then, entity, CLOCK)
-        return versions.quarantine_movements(before, snapshot.silver(entity), entity.key)
+        before = cleanse(narrowed(known_then, entity), entity, CLOCK)
+        return versions.quarantine_movements(before, snapshot.slim_silver(entity), entity.key)
 
     return snapshot.per_entity(QUARANTINED_ENTITIES, movements)
 

@@ -17,8 +17,13 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that silver rows refer to in vain, and whether they were dropped or never came."""
     snapshot = Snapshot(spark, data_dir)
 
+    def survivors(entity: Entity) -> DataFrame:
+        # With the same columns in each of its roles, an entity is shuffled only once.
+        references = (link.column for link in FOREIGN_KEYS if link.child is entity)
+        return snapshot.slim_silver(entity.without_warn_rules(), *references)
+
     def orphans(link: ForeignKey) -> DataFrame:
-        child, parent = snapshot.silver(link.child), snapshot.silver(link.parent)
+        child, parent = survivors(link.child), survivors(link.parent)
         return integrity.orphan_references(link, child, parent, snapshot.bronze(link.parent))
 
     return snapshot.stacked("relation", {link.name: link for link in FOREIGN_KEYS}, orphans)
@@ -44,7 +49,8 @@ def trusted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the orders fit for reporting: they, their customer and product pass every rule."""
     snapshot = Snapshot(spark, data_dir)
     hot = find_hot_keys(snapshot.bronze(ORDERS), integrity.ORDER_REFERENCES)
-    trusted = integrity.trusted_orders(*map(snapshot.silver, (ORDERS, CUSTOMERS, PRODUCTS)), hot)
+    silver = (snapshot.slim_silver(e, "product_id") for e in (ORDERS, CUSTOMERS, PRODUCTS))
+    trusted = integrity.trusted_orders(*silver, hot)
     gold, table = snapshot.lakehouse().gold, "trusted_orders"
     gold.replace(table, trusted, "Orders that pass every rule, as do their customer and product.")
     return gold.read(table)
@@ -62,8 +68,9 @@ TRUSTED_ORDERS_SQL = f"""
 
 def order_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each silver order's total against its settled payments."""
-    snapshot = Snapshot(spark, data_dir)
-    return integrity.reconcile_payments(snapshot.silver(ORDERS), snapshot.silver(PAYMENTS))
+    silver = Snapshot(spark, data_dir).slim_silver
+    orders = silver(ORDERS.without_warn_rules(), "total_amount")
+    return integrity.reconcile_payments(orders, silver(PAYMENTS))
 
 
 ORDER_PAYMENT_RECONCILIATION_SQL = f"""
@@ -83,7 +90,7 @@ ORDER_PAYMENT_RECONCILIATION_SQL = f"""
 
 def customer_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's orders, payments and charges, and how many of them fail a rule."""
-    silver = Snapshot(spark, data_dir).silver
+    silver = Snapshot(spark, data_dir).slim_silver
     return integrity.customer_quality_summary(*map(silver, (CUSTOMERS, ORDERS, PAYMENTS, BILLING)))
 
 

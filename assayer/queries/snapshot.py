@@ -10,7 +10,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from assayer.model import Entity, RunClock
-from assayer.operators.cleansing import cleanse
+from assayer.operators.cleansing import cleanse, narrowed
 from assayer.operators.compliance import assess_metadata
 from assayer.operators.frames import stack
 from assayer.session import run_concurrently
@@ -61,6 +61,10 @@ class Snapshot:
         """An entity's silver rows, computed on the fly."""
         return cleanse(self.bronze(entity), entity, CLOCK)
 
+    def slim_silver(self, entity: Entity, *needed: str) -> DataFrame:
+        """The same rows for less work, if only the checked and the ``needed`` columns are used."""
+        return cleanse(narrowed(self.bronze(entity), entity, *needed), entity, CLOCK)
+
     def catalog(self, table: str = BRONZE_CATALOG) -> DataFrame:
         """The silver rows of a catalog extract, computed on the fly."""
         return assess_metadata(self.read(table), CLOCK.loaded_at)

@@ -58,7 +58,9 @@ def stream_billing_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each billing transaction on exactly once, however often it is sent."""
     snapshot = Snapshot(spark, data_dir)
     lakehouse, charges = snapshot.lakehouse(), snapshot.stream(BILLING.bronze_table)
-    cleansing.start_deduplication(charges, lakehouse, BILLING).awaitTermination()
+    splits = snapshot.bronze(BILLING).rdd.getNumPartitions()
+    state_partitions = max(splits, spark.sparkContext.defaultParallelism)
+    cleansing.start_deduplication(charges, lakehouse, BILLING, state_partitions).awaitTermination()
     return lakehouse.silver.read("unique_billing_transactions")
 
 

@@ -11,7 +11,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayer.functions.parsing import ends_inside_quotes, field_count, null_if_missing, parse_as
+from assayer.functions import parsing
 from assayer.functions.sql_text import literal, quoted
 from assayer.operators.frames import small_frame, union_all
 from assayer.sources.csv_files import Layout
@@ -28,7 +28,7 @@ def unpack_source(landing: DataFrame, source: str, fields: Iterable[str], folder
     it closed, or it would swallow the records after it.
     """
     header = ",".join(fields)
-    text = F.expr(f"""record_text || if({ends_inside_quotes("record_text")}, '"', '')""")
+    text = F.expr(f"""record_text || if({parsing.ends_inside_quotes("record_text")}, '"', '')""")
     starts_file = F.monotonically_increasing_id() % _ROWS_PER_TASK == 0
     line = F.concat(F.when(starts_file, header + "\n").otherwise(""), text)
     lines = _records_of(landing, source).where("record_no <> 0").select(line.alias("line"))
@@ -54,10 +54,11 @@ def _records_of(landing: DataFrame, source: str) -> DataFrame:
 
 def _violations(records: DataFrame, layout: Layout) -> DataFrame:
     as_text = ", ".join(f"{quoted(name)} string" for name in layout)
-    split = records.select(
+    fine = f"record_no <> 0 AND {parsing.plainly_valid('record_text', layout.values())}"
+    split = records.where(f"NOT ({fine})").select(
         "file_name",
         "record_no",
-        F.expr(f"{field_count('record_text')} - {len(layout)}").alias("surplus"),
+        F.expr(f"{parsing.field_count('record_text')} - {len(layout)}").alias("surplus"),
         F.from_csv("record_text", as_text, {"escape": '"'}).alias("fields"),
     )
     findings = split.select("file_name", "record_no", F.inline(_findings(layout)))
@@ -83,8 +84,8 @@ def _findings(layout: Layout) -> Column:
     for name, value in values.items():
         if layout[name] != "string":
             misfit = (
-                f"record_no <> 0 AND surplus <= 0 AND {null_if_missing(value)} IS NOT NULL"
-                f" AND {parse_as(value, layout[name])} IS NULL"
+                f"record_no <> 0 AND surplus <= 0 AND {parsing.null_if_missing(value)} IS NOT NULL"
+                f" AND {parsing.parse_as(value, layout[name])} IS NULL"
             )
             slots.append(finding(misfit, "bad_value", name, value))
     return F.array(*map(F.expr, slots))

@@ -91,11 +91,16 @@ def start_upserts(
 
 
 def start_deduplication(
-    bronze: DataFrame, lakehouse: Lakehouse, entity: Entity, trigger: Trigger = AVAILABLE_NOW
+    bronze: DataFrame,
+    lakehouse: Lakehouse,
+    entity: Entity,
+    state_partitions: int | None = None,
+    trigger: Trigger = AVAILABLE_NOW,
 ) -> StreamingQuery:
     """Append one usable row per key to ``unique_<entity>``, however late its copies arrive.
 
     Every key is remembered for good, so the work per micro-batch does not grow with the history.
+    The first start fixes ``state_partitions``, by default at the session's shuffle partitions.
     """
     table = f"unique_{entity.name}"
     usable = drop_failing(trim_strings(bronze), entity.drop_rules)
@@ -104,7 +109,7 @@ def start_deduplication(
     lakehouse.silver.declare(table, unique.schema, comment, SILVER_PROPERTIES)
     writer = checkpointed(unique, lakehouse, table, trigger).format("parquet")
     writer = writer.option("path", lakehouse.silver.path(table))
-    return start_stateful(bronze.sparkSession, writer, _STATE_ON_DISK)
+    return start_stateful(bronze.sparkSession, writer, state_partitions, _STATE_ON_DISK)
 
 
 def _without_nearby_copies(rows: DataFrame, key: str) -> DataFrame:

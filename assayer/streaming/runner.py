@@ -28,7 +28,7 @@ _BYTES_PER_BATCH = 256 << 30
 
 # A summary has few groups. One state store per shuffle partition of a large cluster would cost
 # more in checkpoint files than the aggregation itself.
-_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+_SUMMARY_PARTITIONS = 4
 
 _STARTING = threading.Lock()
 
@@ -61,9 +61,15 @@ def checkpointed(
 
 
 def start_stateful(
-    spark: SparkSession, writer: DataStreamWriter, settings: Mapping[str, str]
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    partitions: int | None,
+    store_settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start a query with its own state settings, which Spark takes only from the session."""
+    settings = dict(store_settings or {})
+    if partitions:
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
     with _STARTING, overridden(spark, settings):
         return writer.start()
 
@@ -94,8 +100,9 @@ def start_appending(
 ) -> StreamingQuery:
     """Append to several tables what each derives from the stream, exactly once.
 
-    A micro-batch is read once and owns the partition ``batch_id`` of each table, so one that
-    comes again after a stop overwrites its own rows instead of doubling them.
+    A micro-batch owns the partition ``batch_id`` of each table, so one that comes again after a
+    stop overwrites its own rows instead of doubling them. Each table reads the batch's files for
+    itself, which is cheaper than caching them.
     """
     for layer, table in outputs:
         schema = table.derive(stream).withColumn(BATCH_ID, F.lit(0)).schema
@@ -106,11 +113,7 @@ def start_appending(
             partial(layer.replace_partition, table.name, table.derive(batch), BATCH_ID, batch_id)
             for layer, table in outputs
         )
-        batch.persist()
-        try:
-            run_concurrently(batch.sparkSession, writes)
-        finally:
-            batch.unpersist()
+        run_concurrently(batch.sparkSession, writes)
 
     return checkpointed(stream, lakehouse, name, trigger).foreachBatch(append).start()
 
@@ -128,4 +131,4 @@ def start_summary(
         .outputMode("complete")
         .foreachBatch(lambda rows, _: lakehouse.audit.replace(table, rows, comment))
     )
-    return start_stateful(totals.sparkSession, writer, _SMALL_STATE)
+    return start_stateful(totals.sparkSession, writer, _SUMMARY_PARTITIONS)

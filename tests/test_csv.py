@@ -118,7 +118,8 @@ def test_unpacking_gives_every_file_a_header_and_contains_broken_quotes(spark, t
 
 
 def test_violations_are_located_by_file_and_position(spark):
-    delivery = landed("id,Note,price", "1,a,2", "x,a,y,extra", " x ", "", 'NA,a,"1,5"')
+    records = ["1,a,2", "x,a,y,extra", " x ", "", 'NA,a,"1,5"', f"{2**63},a,2", f"{2**63 - 1},a,2"]
+    delivery = landed("id,Note,price", *records)
     assert bag(schema_violations(delivery, {"items": LAYOUT}).drop("file_name")) == bag(
         [
             (0, "bad_header", None, None),
@@ -126,5 +127,6 @@ def test_violations_are_located_by_file_and_position(spark):
             (3, "too_few_fields", None, None),
             (3, "bad_value", "id", " x "),
             (5, "bad_value", "price", "1,5"),
+            (6, "bad_value", "id", str(2**63)),
         ]
     )

@@ -66,6 +66,11 @@ def test_a_report_reads_only_the_columns_that_it_needs(spark, small_dir, plan_of
     assert "ReadSchema: struct<column_name:string,table_name:string>" in plan
 
 
+def test_tie_breakers_that_cannot_change_a_report_are_not_read(spark, small_dir, plan_of):
+    assert "received_at" not in plan_of(quality.entity_rule_metrics(spark, small_dir))
+    assert "total_amount" not in plan_of(quality.dropped_records(spark, small_dir))
+
+
 @pytest.mark.parametrize(
     ("query", "shuffles"),
     [

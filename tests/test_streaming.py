@@ -107,9 +107,9 @@ def test_streamed_payments_equal_a_rebuild(spark, run_with_stop, parts, awkward_
     assert len(applied) == 3 and not any(batch.startswith("None") for batch in applied)
 
 
-def test_each_transaction_is_passed_on_once(spark, run_with_stop, parts, awkward_dir):
+def test_each_transaction_is_passed_on_once(spark, run_with_stop, parts, awkward_dir, tmp_path):
     def start(target, inbox):
-        return cleansing.start_deduplication(parquet_stream(spark, inbox, 1), target, BILLING)
+        return cleansing.start_deduplication(parquet_stream(spark, inbox, 1), target, BILLING, 3)
 
     result = run_with_stop(start, parts("billing_transactions"))
     unique = result.silver.read("unique_billing_transactions")
@@ -117,6 +117,10 @@ def test_each_transaction_is_passed_on_once(spark, run_with_stop, parts, awkward
     assert bag(unique.select(BILLING.key)) == bag(snapshot.silver(BILLING).select(BILLING.key))
     assert bag(unique) <= bag(trim_strings(snapshot.bronze(BILLING)).dropna(subset="customer_id"))
 
+    on_disk_stores = {log.parent for log in tmp_path.glob("lakehouse/**/state/**/*.changelog")}
+    assert len(on_disk_stores) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
 
 def test_late_payments_count_on_their_own_day(spark, run_with_stop, parts, awkward_dir):
     def start(target, inbox):
