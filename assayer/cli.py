@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import argparse
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
@@ -11,12 +11,27 @@ from pyspark.sql import DataFrame
 
 from assayer.model import RunClock
 from assayer.plans import refresh, validation
+from assayer.plans.catalog_merge import merge_catalog
+from assayer.plans.entity_upsert import EntityUpsert
 from assayer.plans.promotion import promote
 from assayer.queries.registry import all_queries
-from assayer.session import build_session
+from assayer.queries.snapshot import AS_OF_SETTING
+from assayer.session import build_session, overridden
 from assayer.sources.layers import Lakehouse, Layer
 from assayer.standards.deliveries import LAYOUTS
-
+from assayer.standards.entities import ENTITIES
+from assayer.streaming import cleansing, monitors
+from assayer.streaming.ingest import start_bronze_ingest
+from assayer.streaming.matching import start_payment_matching
+from assayer.streaming.runner import AVAILABLE_NOW, Trigger, parquet_stream
+
+_ENTITIES = {entity.name: entity for entity in ENTITIES}
+_ENTITY_STREAMS = {
+    "route": cleansing.start_routing,
+    "upsert": cleansing.start_upserts,
+    "deduplicate": cleansing.start_deduplication,
+    "alert": monitors.start_quality_alerts,
+}
 _SHOWN_ROWS = 100
 
 
@@ -28,19 +43,21 @@ def main(argv: Sequence[str] | None = None) -> int:
     return args.run(args) or 0
 
 
-def _load(args: argparse.Namespace) -> None:
+def _load(args: Namespace) -> None:
     """Load a CSV delivery into bronze, then rebuild silver and gold."""
     paths = {source: f"{args.delivery}/{source}" for source in LAYOUTS}
-    lakehouse, multi_line = _lakehouse(args), not args.single_line
-    _show(refresh.files_to_gold(lakehouse, paths, *_run_settings(args), multi_line=multi_line))
+    tables = refresh.files_to_gold(
+        _lakehouse(args), paths, _clock(args), _retry(args), multi_line=not args.single_line
+    )
+    _show(tables)
 
 
-def _refresh(args: argparse.Namespace) -> None:
+def _refresh(args: Namespace) -> None:
     """Rebuild silver from bronze and, if that succeeds, gold from silver."""
-    _show(refresh.daily_refresh(_lakehouse(args), *_run_settings(args)))
+    _show(refresh.daily_refresh(_lakehouse(args), _clock(args), _retry(args)))
 
 
-def _validate(args: argparse.Namespace) -> int:
+def _validate(args: Namespace) -> int:
     """Check the stored silver and gold tables. The exit status is 1 if a check fails."""
     lakehouse = _lakehouse(args)
     reports = {"silver": validation.validate_silver, "gold": validation.validate_gold}
@@ -51,82 +68,168 @@ def _validate(args: argparse.Namespace) -> int:
     return 0 if lakehouse.audit.read("silver_validation").where("status <> 'OK'").isEmpty() else 1
 
 
-def _promote(args: argparse.Namespace) -> None:
+def _promote(args: Namespace) -> None:
     """Copy the tables of a working schema into their layers."""
     lakehouse = _lakehouse(args)
     working = Layer.open(lakehouse.spark, args.schema, args.location)
     _show(promote(working, lakehouse, refresh=args.refresh))
 
 
-def _query(args: argparse.Namespace) -> None:
-    """Run a named query over a snapshot folder."""
-    result = all_queries()[args.name](build_session(), args.data)
+def _merge(args: Namespace) -> None:
+    """Merge a Parquet batch of an entity's bronze rows into its silver and quarantine tables."""
+    lakehouse = _lakehouse(args)
+    batch = lakehouse.spark.read.parquet(args.batch)
+    upsert = EntityUpsert(lakehouse, _ENTITIES[args.entity], batch.schema, _clock(args))
+    _report_merge(upsert.merge(args.batch_id, batch))
+
+
+def _merge_catalog(args: Namespace) -> None:
+    """Merge a full Parquet extract of the catalog into the silver catalog and the gold tables."""
+    lakehouse = _lakehouse(args)
+    extract = lakehouse.spark.read.parquet(args.extract)
+    _report_merge(merge_catalog(lakehouse, extract, _clock(args).loaded_at))
+
+
+def _stream_files(args: Namespace) -> None:
+    """Append the new CSV files of a folder to a source's bronze table."""
+    table, layout = f"bronze_{args.source}", LAYOUTS[args.source]
+    query = start_bronze_ingest(_lakehouse(args), table, args.folder, layout, _trigger(args))
+    query.awaitTermination()
+
+
+def _stream_entity(args: Namespace) -> None:
+    """Route, upsert, deduplicate or monitor the bronze rows that arrive in a Parquet folder."""
+    rows, start = parquet_stream(build_session(), args.folder), _ENTITY_STREAMS[args.job]
+    start(rows, _lakehouse(args), _ENTITIES[args.entity], trigger=_trigger(args)).awaitTermination()
+
+
+def _stream_catalog(args: Namespace) -> None:
+    """Keep compliance figures current while catalog rows arrive in a Parquet folder."""
+    rows = parquet_stream(build_session(), args.folder)
+    monitors.start_compliance_summary(rows, _lakehouse(args), _trigger(args)).awaitTermination()
+
+
+def _stream_matching(args: Namespace) -> None:
+    """Flag arriving payments whose order does not arrive in time."""
+    feeds = (parquet_stream(build_session(), path) for path in (args.orders, args.payments))
+    start_payment_matching(*feeds, _lakehouse(args), trigger=_trigger(args)).awaitTermination()
+
+
+def _query(args: Namespace) -> None:
+    """Run a named query over a bronze layer or a snapshot folder."""
+    spark = build_session()
+    with overridden(spark, {AS_OF_SETTING: args.as_of.isoformat()}):
+        result = all_queries()[args.name](spark, args.data)
     if args.output:
         result.write.parquet(args.output)
     else:
         _show(result)
 
 
-def _list(args: argparse.Namespace) -> None:
+def _list(args: Namespace) -> None:
     """List the named queries."""
     for name, query in sorted(all_queries().items()):
         print(f"{name}: {query.__doc__}")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("assayer", description="Data quality and catalog governance.")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser("assayer", description="Data quality and catalog governance.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable, *shared: argparse.ArgumentParser):
-        added = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
+    def command(name: str, run: Callable, *shared: Callable[[Callable], None]) -> Callable:
+        """Add a command with groups of shared options, and return its ``add_argument``."""
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
-        return added
-
-    place = argparse.ArgumentParser(add_help=False)
-    place.add_argument("--root", required=True, help="folder that holds the layers")
-    place.add_argument("--prefix", default="", help="prefix of the schema names")
-
-    run = argparse.ArgumentParser(add_help=False)
-    run.add_argument("--loaded-at", type=datetime.fromisoformat, help="load time (default: now)")
-    run.add_argument("--run-date", type=date.fromisoformat, help="default: day of the load time")
-    retry = refresh.RetryPolicy()
-    run.add_argument("--retries", type=int, default=retry.retries, help="repeats of a failed stage")
-    run.add_argument(
-        "--retry-pause", type=float, default=retry.pause_seconds, help="seconds before a repeat"
-    )
-    run.add_argument(
-        "--queue", type=float, default=retry.queue_seconds, help="seconds to wait for another run"
-    )
+        for add_options in shared:
+            add_options(added.add_argument)
+        return added.add_argument
+
+    add = command("load", _load, _lakehouse_options, _clock_options, _retry_options)
+    add("--delivery", required=True, help="folder with one subfolder per source")
+    add("--single-line", action="store_true", help="no field holds a line break")
 
-    load = command("load", _load, place, run)
-    load.add_argument("--delivery", required=True, help="folder with one subfolder per source")
-    load.add_argument("--single-line", action="store_true", help="no field holds a line break")
+    command("refresh", _refresh, _lakehouse_options, _clock_options, _retry_options)
+    command("validate", _validate, _lakehouse_options)
 
-    command("refresh", _refresh, place, run)
-    command("validate", _validate, place)
+    add = command("promote", _promote, _lakehouse_options)
+    add("--schema", required=True, help="name of the working schema")
+    add("--location", help="its folder, if no metastore knows the schema")
+    add("--refresh", action="store_true", help="also replace existing targets")
 
-    promotion = command("promote", _promote, place)
-    promotion.add_argument("--schema", required=True, help="name of the working schema")
-    promotion.add_argument("--location", help="its folder, if no metastore knows the schema")
-    promotion.add_argument("--refresh", action="store_true", help="also replace existing targets")
+    add = command("merge", _merge, _lakehouse_options, _clock_options)
+    add("entity", choices=_ENTITIES)
+    add("batch")
+    add("--batch-id", required=True, help="a batch that was merged under this id is skipped")
 
-    query = command("query", _query)
-    query.add_argument("name", choices=sorted(all_queries()), metavar="name")
-    query.add_argument("--data", required=True, help="folder of <table>.parquet files")
-    query.add_argument("--output", help="new folder for the result, instead of printing its start")
+    add = command("merge-catalog", _merge_catalog, _lakehouse_options, _clock_options)
+    add("extract")
+
+    add = command("stream-files", _stream_files, _lakehouse_options, _trigger_options)
+    add("source", choices=LAYOUTS)
+    add("folder")
+
+    add = command("stream-entity", _stream_entity, _lakehouse_options, _trigger_options)
+    add("job", choices=_ENTITY_STREAMS)
+    add("entity", choices=_ENTITIES)
+    add("folder")
+
+    add = command("stream-catalog", _stream_catalog, _lakehouse_options, _trigger_options)
+    add("folder")
+
+    add = command("stream-matching", _stream_matching, _lakehouse_options, _trigger_options)
+    add("orders")
+    add("payments")
+
+    add = command("query", _query)
+    add("name", choices=sorted(all_queries()), metavar="name")
+    add("--data", required=True, help="<root>/bronze, or a folder of <table>.parquet files")
+    add("--as-of", type=datetime.fromisoformat, default=RunClock.now().loaded_at)
+    add("--output", help="new folder for the result, instead of printing its start")
 
     command("list", _list)
     return parser
 
 
-def _lakehouse(args: argparse.Namespace) -> Lakehouse:
+def _lakehouse_options(add: Callable) -> None:
+    add("--root", required=True, help="folder that holds the layers")
+    add("--prefix", default="", help="prefix of the schema names")
+
+
+def _lakehouse(args: Namespace) -> Lakehouse:
     return Lakehouse.open(build_session(), args.root, args.prefix)
 
 
-def _run_settings(args: argparse.Namespace) -> tuple[RunClock, refresh.RetryPolicy]:
+def _clock_options(add: Callable) -> None:
+    add("--loaded-at", type=datetime.fromisoformat, help="load time (default: now, in UTC)")
+    add("--run-date", type=date.fromisoformat, help="default: the day of the load time")
+
+
+def _clock(args: Namespace) -> RunClock:
     loaded_at = args.loaded_at or RunClock.now().loaded_at
-    clock = RunClock(args.run_date or loaded_at.date(), loaded_at)
-    return clock, refresh.RetryPolicy(args.retries, args.retry_pause, args.queue)
+    return RunClock(args.run_date or loaded_at.date(), loaded_at)
+
+
+def _retry_options(add: Callable) -> None:
+    usual = refresh.RetryPolicy()
+    add("--retries", type=int, default=usual.retries, help="repeats of a failed stage")
+    add("--retry-pause", type=float, default=usual.pause_seconds, help="seconds before a repeat")
+    add("--queue", type=float, default=usual.queue_seconds, help="seconds to wait for another run")
+
+
+def _retry(args: Namespace) -> refresh.RetryPolicy:
+    return refresh.RetryPolicy(args.retries, args.retry_pause, args.queue)
+
+
+def _trigger_options(add: Callable) -> None:
+    add("--every", help="keep running at an interval such as '5 minutes' (default: drain and stop)")
+
+
+def _trigger(args: Namespace) -> Trigger:
+    return {"processingTime": args.every} if args.every else AVAILABLE_NOW
+
+
+def _report_merge(was_new: bool) -> None:
+    print("merged" if was_new else "already merged")
 
 
 def _show(df: DataFrame) -> None:

@@ -69,7 +69,10 @@ def rule_metrics(df: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -
         for index, rule in enumerate(rules)
     )
     per_rule = F.expr(f"array({rows})").cast(f"array<struct<{RULE_COUNT_SCHEMA}>>")
-    return df.groupBy(*by).agg(*_counters(rules)).select(*by, F.inline(per_rule))
+    # Outcomes get a step of their own, as a stream allows no current_date() inside an aggregate.
+    outcomes = {f"_outcome_{index}": _condition(rule) for index, rule in enumerate(rules)}
+    counts = df.withColumns(outcomes).groupBy(*by).agg(*_counters(outcomes))
+    return counts.select(*by, F.inline(per_rule))
 
 
 class RuleMeter:
@@ -83,7 +86,7 @@ class RuleMeter:
         self._observation = Observation()
 
     def watch(self, df: DataFrame) -> DataFrame:
-        return df.observe(self._observation, *_counters(self._rules))
+        return df.observe(self._observation, *_counters(map(_condition, self._rules)))
 
     def counts(self) -> list[RuleCount]:
         seen = self._observation.get
@@ -118,8 +121,6 @@ def _condition(rule: Rule) -> Column:
     return F.expr(rule.condition) if isinstance(rule.condition, str) else rule.condition
 
 
-def _counters(rules: Sequence[Rule]) -> list[Column]:
-    passed = [
-        F.count_if(_condition(rule)).alias(f"passed_{index}") for index, rule in enumerate(rules)
-    ]
+def _counters(outcomes: Iterable[Column | str]) -> list[Column]:
+    passed = (F.count_if(ok).alias(f"passed_{index}") for index, ok in enumerate(outcomes))
     return [F.count("*").alias("total"), *passed]

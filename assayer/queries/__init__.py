@@ -1,8 +1,9 @@
 """Every job and report as a function ``(spark, data_dir) -> DataFrame`` over a snapshot folder.
 
 A snapshot holds ``<table>.parquet`` for the six bronze tables, the previous catalog extract
-(``prior_metadata``) and a landed CSV delivery (``landing_records``). It is never written to. A
-query that publishes tables gets a lakehouse of its own in the shared checkpoint folder.
+(``prior_metadata``) and a landed CSV delivery (``landing_records``). The folder of a bronze layer
+will do as well. It is never written to: a query that publishes tables gets a lakehouse of its own
+in the shared checkpoint folder. Dates are judged at the moment in ``spark.assayer.asOf``.
 
 A constant ``NAME_SQL`` beside a query states the same result in DuckDB's SQL. It spells out the
 rules and word lists again instead of importing them, so that tests can hold one against the other.

@@ -11,7 +11,7 @@ from assayer.plans.catalog_merge import SYSTEM_BUCKET, merge_catalog
 from assayer.plans.entity_upsert import ARRIVAL_MONTH, EntityUpsert
 from assayer.queries import dialect as sql
 from assayer.queries.gold import GOLD_QUALITY_METRICS_SQL
-from assayer.queries.snapshot import CLOCK, PRIOR_CATALOG, Snapshot
+from assayer.queries.snapshot import PRIOR_CATALOG, Snapshot, clock
 from assayer.standards.catalog import BRONZE_CATALOG
 from assayer.standards.entities import ORDERS
 
@@ -22,7 +22,7 @@ def silver_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the silver orders by merging three batches in their order of arrival."""
     snapshot = Snapshot(spark, data_dir)
     lakehouse, bronze = snapshot.lakehouse(), snapshot.bronze(ORDERS)
-    EntityUpsert(lakehouse, ORDERS, bronze.schema, CLOCK).backfill(bronze, BATCH_BOUNDARIES)
+    EntityUpsert(lakehouse, ORDERS, bronze.schema, clock(spark)).backfill(bronze, BATCH_BOUNDARIES)
     return lakehouse.silver.read(ORDERS.silver_table).drop(ARRIVAL_MONTH)
 
 
@@ -32,9 +32,9 @@ SILVER_ORDERS_UPSERT_SQL = sql.ORDERS.silver()
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver and gold from yesterday's extract, merge today's, and return the scores."""
     snapshot = Snapshot(spark, data_dir)
-    lakehouse = snapshot.lakehouse()
-    merge_catalog(lakehouse, snapshot.read(PRIOR_CATALOG), CLOCK.loaded_at - timedelta(days=1))
-    merge_catalog(lakehouse, snapshot.read(BRONZE_CATALOG), CLOCK.loaded_at)
+    lakehouse, today = snapshot.lakehouse(), clock(spark).loaded_at
+    merge_catalog(lakehouse, snapshot.read(PRIOR_CATALOG), today - timedelta(days=1))
+    merge_catalog(lakehouse, snapshot.read(BRONZE_CATALOG), today)
     return lakehouse.gold.read(gold.QUALITY_METRICS.name).drop(SYSTEM_BUCKET)
 
 

@@ -14,7 +14,7 @@ from assayer.plans.silver import refresh_silver
 from assayer.queries import dialect as sql
 from assayer.queries import gold
 from assayer.queries.ingest import loaded_sql
-from assayer.queries.snapshot import BRONZE_TABLES, CLOCK, Snapshot
+from assayer.queries.snapshot import BRONZE_TABLES, Snapshot, clock
 from assayer.sources.layers import Lakehouse
 from assayer.standards.catalog import BRONZE_CATALOG, SILVER_CATALOG
 from assayer.standards.deliveries import LAYOUTS
@@ -37,13 +37,13 @@ GOLD_STATEMENTS = gold.statements()
 
 def _with_silver(spark: SparkSession, data_dir: str) -> Lakehouse:
     lakehouse = Snapshot(spark, data_dir).lakehouse(*BRONZE_TABLES)
-    refresh_silver(lakehouse, CLOCK)
+    refresh_silver(lakehouse, clock(spark))
     return lakehouse
 
 
 def _with_gold(spark: SparkSession, data_dir: str) -> Lakehouse:
     lakehouse = Snapshot(spark, data_dir).lakehouse(BRONZE_CATALOG)
-    refresh_silver(lakehouse, CLOCK, entities=[])
+    refresh_silver(lakehouse, clock(spark), entities=[])
     refresh_gold(lakehouse)
     return lakehouse
 
@@ -84,7 +84,8 @@ GOLD_REFRESH_SQL = f"""
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job, silver and then gold, and count the rows of its twenty tables."""
-    return refresh.daily_refresh(Snapshot(spark, data_dir).lakehouse(*BRONZE_TABLES), CLOCK, _RETRY)
+    lakehouse = Snapshot(spark, data_dir).lakehouse(*BRONZE_TABLES)
+    return refresh.daily_refresh(lakehouse, clock(spark), _RETRY)
 
 
 def _row_counts_sql(**layers: dict[str, str]) -> str:
@@ -98,7 +99,7 @@ DAILY_REFRESH_SQL = _row_counts_sql(silver=SILVER_STATEMENTS, gold=GOLD_STATEMEN
 def files_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the landed delivery through all three layers, and count the rows of its 26 tables."""
     snapshot = Snapshot(spark, data_dir)
-    return refresh.files_to_gold(snapshot.lakehouse(), snapshot.delivery(), CLOCK, _RETRY)
+    return refresh.files_to_gold(snapshot.lakehouse(), snapshot.delivery(), clock(spark), _RETRY)
 
 
 _LOADED = ", ".join(f"loaded_{source} AS ({loaded_sql(source)})" for source in LAYOUTS)

@@ -10,7 +10,7 @@ from assayer.plans import gold
 from assayer.plans.inventory import inventory
 from assayer.plans.silver import refresh_silver
 from assayer.queries import dialect as sql
-from assayer.queries.snapshot import BRONZE_TABLES, CLOCK, PRIOR_CATALOG, Snapshot
+from assayer.queries.snapshot import BRONZE_TABLES, PRIOR_CATALOG, Snapshot, clock
 from assayer.standards.catalog import BRONZE_CATALOG, SILVER_CATALOG
 from assayer.standards.entities import PRODUCTS
 
@@ -39,7 +39,7 @@ TABLE_OVERWRITE_SQL = "SELECT * FROM bronze_metadata"
 def table_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the silver catalog, and report its size with the comment and layer it carries."""
     lakehouse = Snapshot(spark, data_dir).lakehouse(BRONZE_CATALOG)
-    refresh_silver(lakehouse, CLOCK, entities=[])
+    refresh_silver(lakehouse, clock(spark), entities=[])
     comment, properties = lakehouse.silver.annotations(SILVER_CATALOG)
     return inventory({properties["layer"]: lakehouse.silver}).withColumn("comment", F.lit(comment))
 
@@ -53,7 +53,7 @@ TABLE_PUBLISH_SQL = f"""
 def layer_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the three layer schemas, take the catalog through them, and list what each holds."""
     lakehouse = Snapshot(spark, data_dir).lakehouse(BRONZE_CATALOG)
-    refresh_silver(lakehouse, CLOCK, entities=[])
+    refresh_silver(lakehouse, clock(spark), entities=[])
     gold.refresh_gold(lakehouse, [gold.COMPLIANT])
     return inventory(lakehouse.data_layers)
 

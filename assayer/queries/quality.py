@@ -14,7 +14,7 @@ from assayer.operators.cleansing import cleanse, latest_versions, narrowed
 from assayer.operators.frames import stack
 from assayer.operators.rules import rule_metrics
 from assayer.queries import dialect as sql
-from assayer.queries.snapshot import CLOCK, Snapshot
+from assayer.queries.snapshot import Snapshot, clock
 from assayer.standards.entities import (
     CODED_COLUMNS,
     CUSTOMERS,
@@ -230,7 +230,7 @@ DUPLICATE_CONFLICTS_SQL = sql.union_all(
 def customer_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the customer versions that cleansing discards, with their validity periods."""
     snapshot = Snapshot(spark, data_dir)
-    history = versions.version_history(snapshot.bronze(CUSTOMERS), CUSTOMERS.as_of(CLOCK.run_date))
+    history = versions.version_history(snapshot.bronze(CUSTOMERS), CUSTOMERS)
     history = history.drop("created_date", "last_name", "phone", "received_at")
     silver, table = snapshot.lakehouse().silver, "customer_version_history"
     silver.replace(table, history, "One row per customer and day of change, valid until the next.")
@@ -256,7 +256,7 @@ def quarantine_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def movements(entity: Entity) -> DataFrame:
         known_then = snapshot.bronze(entity).where(f"received_at < {literal(EARLIER_RUN)}")
-        before = cleanse(narrowed(known_then, entity), entity, CLOCK)
+        before = cleanse(narrowed(known_then, entity), entity, clock(spark))
         return versions.quarantine_movements(before, snapshot.slim_silver(entity), entity.key)
 
     return snapshot.per_entity(QUARANTINED_ENTITIES, movements)

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from assayer.model import Entity
 from assayer.plans.silver import refresh_silver
 from assayer.queries import dialect as sql
-from assayer.queries.snapshot import CLOCK, Snapshot
+from assayer.queries.snapshot import Snapshot, clock
 from assayer.standards.catalog import BRONZE_CATALOG, SILVER_CATALOG
 from assayer.standards.entities import BILLING, CUSTOMERS, ORDERS, PAYMENTS, PRODUCTS
 
 
 def _publish(spark: SparkSession, data_dir: str, entity: Entity, quarantine: bool) -> DataFrame:
     lakehouse = Snapshot(spark, data_dir).lakehouse(entity.bronze_table)
-    refresh_silver(lakehouse, CLOCK, [entity], catalog=False, quarantines=quarantine)
+    refresh_silver(lakehouse, clock(spark), [entity], catalog=False, quarantines=quarantine)
     return lakehouse.silver.read(entity.quarantine_table if quarantine else entity.silver_table)
 
 
@@ -61,7 +61,7 @@ SILVER_BILLING_TRANSACTIONS_SQL = sql.BILLING.silver()
 def silver_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every catalog row, assessed against the eight compliance elements."""
     lakehouse = Snapshot(spark, data_dir).lakehouse(BRONZE_CATALOG)
-    refresh_silver(lakehouse, CLOCK, entities=[])
+    refresh_silver(lakehouse, clock(spark), entities=[])
     return lakehouse.silver.read(SILVER_CATALOG)
 
 

@@ -1,4 +1,4 @@
-"""Reading a snapshot folder, and a place of its own for each query that writes."""
+"""The data that a named query reads, the moment it is judged at, and a place for it to write."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ from assayer.operators.frames import stack
 from assayer.session import run_concurrently
 from assayer.sources.filesystem import SharedPath
 from assayer.sources.landing import unpack_source
-from assayer.sources.layers import Lakehouse
+from assayer.sources.layers import Lakehouse, committed_folder
 from assayer.sources.scratch import Scratch, unique_name
 from assayer.standards.catalog import BRONZE_CATALOG
 from assayer.standards.deliveries import LAYOUTS
@@ -25,24 +25,35 @@ from assayer.streaming.runner import parquet_stream
 
 T = TypeVar("T")
 
-# Snapshots are judged at a fixed moment, so that a query gives the same rows on any day.
-CLOCK = RunClock.at(datetime(2025, 1, 1))
+AS_OF_SETTING = "spark.assayer.asOf"
+DEFAULT_AS_OF = "2025-01-01 00:00:00"
 
 BRONZE_TABLES = (*(entity.bronze_table for entity in ENTITIES), BRONZE_CATALOG)
 PRIOR_CATALOG = "prior_metadata"
 LANDING_TABLE = "landing_records"
 
 
+def clock(spark: SparkSession) -> RunClock:
+    """The moment in ``spark.assayer.asOf``. Its default is fixed, so that results repeat."""
+    return RunClock.at(datetime.fromisoformat(spark.conf.get(AS_OF_SETTING, DEFAULT_AS_OF)))
+
+
 class Snapshot:
-    """The tables of a snapshot folder, and the silver rows that follow from them."""
+    """The tables of a data folder, and the silver rows that follow from them.
+
+    The folder holds ``<table>.parquet`` files or folders, or it is the folder of a bronze layer.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
+        folder = SharedPath(spark, str(data_dir))
         self._spark = spark
-        self._folder = SharedPath(spark, str(data_dir)).qualified()
+        self._folder = folder.qualified()
+        self._clock = clock(spark)
         self._tables: dict[str, DataFrame] = {}
 
     def path(self, table: str) -> str:
-        return f"{self._folder}/{table}.parquet"
+        in_layer = committed_folder(self._spark, f"{self._folder}/{table}")
+        return in_layer or f"{self._folder}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
         """A table as it is. Its files are listed once, however often it is asked for."""
@@ -52,22 +63,23 @@ class Snapshot:
 
     def stream(self, table: str) -> DataFrame:
         """A table as a stream. Spark streams a single file only if a glob names it."""
-        return parquet_stream(self._spark, f"{self._folder}/{{{table}.parquet}}")
+        parent, name = self.path(table).rsplit("/", 1)
+        return parquet_stream(self._spark, f"{parent}/{{{name}}}")
 
     def bronze(self, entity: Entity) -> DataFrame:
         return self.read(entity.bronze_table)
 
     def silver(self, entity: Entity) -> DataFrame:
         """An entity's silver rows, computed on the fly."""
-        return cleanse(self.bronze(entity), entity, CLOCK)
+        return cleanse(self.bronze(entity), entity, self._clock)
 
     def slim_silver(self, entity: Entity, *needed: str) -> DataFrame:
         """The same rows for less work, if only the checked and the ``needed`` columns are used."""
-        return cleanse(narrowed(self.bronze(entity), entity, *needed), entity, CLOCK)
+        return cleanse(narrowed(self.bronze(entity), entity, *needed), entity, self._clock)
 
     def catalog(self, table: str = BRONZE_CATALOG) -> DataFrame:
         """The silver rows of a catalog extract, computed on the fly."""
-        return assess_metadata(self.read(table), CLOCK.loaded_at)
+        return assess_metadata(self.read(table), self._clock.loaded_at)
 
     def lakehouse(self, *bronze_tables: str) -> Lakehouse:
         """New, empty layers, with the named tables attached as bronze rather than copied."""
@@ -89,7 +101,8 @@ class Snapshot:
         self, entities: Iterable[Entity], report: Callable[[Entity], DataFrame]
     ) -> DataFrame:
         """One report for each entity, judged at the snapshot's date, under ``entity``."""
-        return self.stacked("entity", {e.name: e.as_of(CLOCK.run_date) for e in entities}, report)
+        dated = {entity.name: entity.as_of(self._clock.run_date) for entity in entities}
+        return self.stacked("entity", dated, report)
 
     def per_bronze_table(self, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """One report on the rows of each of the six bronze tables, under ``table_name``."""

@@ -14,7 +14,7 @@ from assayer.plans import gold, validation
 from assayer.plans.silver import refresh_silver
 from assayer.queries import dialect as sql
 from assayer.queries.jobs import GOLD_STATEMENTS, GOLD_VALIDATION_SQL, SILVER_VALIDATION_SQL
-from assayer.queries.snapshot import CLOCK, Snapshot
+from assayer.queries.snapshot import Snapshot, clock
 from assayer.standards.entities import (
     CUSTOMERS,
     ENTITIES,
@@ -101,7 +101,7 @@ def audit_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored quarantine table's size against the failed rows of its stored silver table."""
     snapshot = Snapshot(spark, data_dir)
     lakehouse = snapshot.lakehouse(*(entity.bronze_table for entity in QUARANTINED_ENTITIES))
-    refresh_silver(lakehouse, CLOCK, QUARANTINED_ENTITIES, catalog=False)
+    refresh_silver(lakehouse, clock(spark), QUARANTINED_ENTITIES, catalog=False)
     read = lakehouse.silver.read
     return snapshot.per_entity(
         QUARANTINED_ENTITIES,

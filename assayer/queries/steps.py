@@ -8,7 +8,7 @@ from assayer.functions import checks
 from assayer.model import Entity, Rule
 from assayer.operators import cleansing, compliance, rules
 from assayer.queries import dialect as sql
-from assayer.queries.snapshot import CLOCK, Snapshot
+from assayer.queries.snapshot import Snapshot, clock
 from assayer.standards.catalog import BRONZE_CATALOG
 from assayer.standards.entities import (
     BILLING,
@@ -43,7 +43,7 @@ COLUMN_METADATA_SQL = f"SELECT {', '.join(sql.CATALOG_COLUMNS)} FROM ({sql.CATAL
 
 def load_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw products, stamped with the load time."""
-    return cleansing.stamp(Snapshot(spark, data_dir).bronze(PRODUCTS), CLOCK.loaded_at)
+    return cleansing.stamp(Snapshot(spark, data_dir).bronze(PRODUCTS), clock(spark).loaded_at)
 
 
 LOAD_STAMP_SQL = f"SELECT *, {sql.LOADED_AT} FROM bronze_products"
@@ -122,7 +122,7 @@ RULE_VALID_DATE_SQL = _verdicts_sql(sql.PAYMENTS, "payment_date", "payment_date_
 
 def rule_not_future(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each raw order's date, if any, is no later than the run date."""
-    in_time = checks.not_future("order_date", CLOCK.run_date)
+    in_time = checks.not_future("order_date", clock(spark).run_date)
     return _verdicts(spark, data_dir, ORDERS, "order_date", in_time)
 
 

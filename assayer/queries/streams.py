@@ -8,7 +8,7 @@ from assayer.plans.entity_upsert import ARRIVAL_MONTH
 from assayer.queries import dialect as sql
 from assayer.queries.gold import GOLD_ENRICHED_METADATA_SQL
 from assayer.queries.ingest import loaded_sql
-from assayer.queries.snapshot import CLOCK, Snapshot
+from assayer.queries.snapshot import Snapshot, clock
 from assayer.standards.catalog import BRONZE_CATALOG
 from assayer.standards.deliveries import LAYOUTS
 from assayer.standards.entities import BILLING, ORDERS, PAYMENTS
@@ -33,7 +33,7 @@ def stream_silver_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the silver and quarantine payments as new, corrected and late versions arrive."""
     snapshot = Snapshot(spark, data_dir)
     lakehouse, payments = snapshot.lakehouse(), snapshot.stream(PAYMENTS.bronze_table)
-    cleansing.start_upserts(payments, lakehouse, PAYMENTS, CLOCK).awaitTermination()
+    cleansing.start_upserts(payments, lakehouse, PAYMENTS, clock(spark)).awaitTermination()
     return lakehouse.silver.read(PAYMENTS.silver_table).drop(ARRIVAL_MONTH)
 
 
@@ -44,7 +44,8 @@ def stream_order_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route each arriving order row, and return the quarantined ones with their reasons."""
     snapshot = Snapshot(spark, data_dir)
     lakehouse, orders = snapshot.lakehouse(), snapshot.stream(ORDERS.bronze_table)
-    cleansing.start_routing(orders, lakehouse, ORDERS.as_of(CLOCK.run_date)).awaitTermination()
+    query = cleansing.start_routing(orders, lakehouse, ORDERS.as_of(clock(spark).run_date))
+    query.awaitTermination()
     return lakehouse.silver.read("quarantined_orders").drop(BATCH_ID)
 
 

@@ -9,7 +9,8 @@ class SharedPath:
     """A path resolved through Hadoop, with the session's file system settings."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self) -> str:
@@ -19,13 +20,16 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def entries(self) -> dict[str, float]:
-        """The names in this folder with their modification times in seconds; none if missing."""
-        if not self.exists():
+    def entries(self, pattern: str = "*") -> dict[str, float]:
+        """The matching names in this folder, if it is one, with modification times in seconds.
+
+        The JVM applies the pattern, so a folder of a million data files is not sent to Python.
+        """
+        if not self._fs.isDirectory(self._path):
             return {}
         return {
             entry.getPath().getName(): entry.getModificationTime() / 1000
-            for entry in self._fs.listStatus(self._path)
+            for entry in self._fs.listStatus(self._path, self._hadoop.GlobFilter(pattern))
         }
 
     def make_folder(self) -> None:

@@ -92,6 +92,8 @@ class Layer:
     def attach(self, table: str, path: str) -> None:
         """Register existing Parquet data as a table, without copying it."""
         self.spark.sql(f"CREATE TABLE {self.name(table)} USING parquet LOCATION {literal(path)}")
+        if _has_partitions(SharedPath(self.spark, path)):
+            self.spark.catalog.recoverPartitions(self.name(table))
 
     def replace(
         self,
@@ -131,10 +133,9 @@ class Layer:
                 raise ValueError(f"{self.name(table)} exists with other columns than this job's")
             return
         folder = SharedPath(self.spark, self.path(table))
-        has_files = bool(folder.entries())
         folder.make_folder()
         self._create(table, self.path(table), schema, comment, properties, partition_by)
-        if partition_by and has_files:
+        if _has_partitions(folder):
             self.spark.catalog.recoverPartitions(self.name(table))
 
     def append(self, table: str, rows: DataFrame) -> None:
@@ -187,24 +188,15 @@ class Layer:
             self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS {specs}")
 
     def _adopt(self, table: str) -> None:
-        """Register what the last finished write left in a table's folder, if there was one."""
-        root = self.path(table)
-        entries = SharedPath(self.spark, root).entries()
-        slots = (f"{root}/{slot}" for slot in _SLOTS if slot in entries)
-        finished = {s: SharedPath(self.spark, s).entries().get(_BATCH_MARKER, 0) for s in slots}
-        partitioned = any("=" in entry for entry in entries)
-        if any(finished.values()):
-            self.attach(table, max(finished, key=finished.get))
-        elif partitioned or _BATCH_MARKER in entries or _STREAM_MARKER in entries:
-            try:
-                self.attach(table, root)
-            except AnalysisException as error:
-                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                    raise
-                logger.info("%s holds no data yet and is left to its job", root)
-                return
-            if partitioned:
-                self.spark.catalog.recoverPartitions(self.name(table))
+        folder = committed_folder(self.spark, self.path(table))
+        if not folder:
+            return
+        try:
+            self.attach(table, folder)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            logger.info("%s holds no data yet and is left to its job", folder)
 
 
 @dataclass(frozen=True)
@@ -229,3 +221,24 @@ class Lakehouse:
     @property
     def data_layers(self) -> dict[str, Layer]:
         return {"bronze": self.bronze, "silver": self.silver, "gold": self.gold}
+
+
+def committed_folder(spark: SparkSession, table_folder: str) -> str | None:
+    """Where the last finished write left a table's rows, judging by its files alone."""
+    folder = SharedPath(spark, table_folder)
+    if not folder.exists():
+        return None
+    slots = (f"{table_folder}/{slot}" for slot in _SLOTS)
+    finished = [
+        (moment, slot)
+        for slot in slots
+        for moment in SharedPath(spark, slot).entries(_BATCH_MARKER).values()
+    ]
+    if finished:
+        return max(finished)[1]
+    marked = folder.entries(_BATCH_MARKER) or folder.entries(_STREAM_MARKER)
+    return table_folder if marked or _has_partitions(folder) else None
+
+
+def _has_partitions(folder: SharedPath) -> bool:
+    return bool(folder.entries("*=*"))

@@ -8,16 +8,21 @@ import pytest
 
 from assayer import Lakehouse
 from assayer.cli import main
+from assayer.plans.inventory import inventory
+from assayer.queries import layers
 from assayer.queries.registry import all_queries
 from assayer.queries.snapshot import Snapshot
 from assayer.sources.scratch import unique_name
-from tests.comparing import values
+from tests.comparing import bag, values
 
 
-def test_load_refresh_and_validate_across_sessions(spark, small_dir, tmp_path, capsys):
-    def run(*args: str) -> int:
-        return main([*args, "--root", str(tmp_path), "--prefix", unique_name("cli") + "_"])
+@pytest.fixture
+def run(spark, tmp_path):
+    """Run a command under new schema names, as if each call had a session of its own."""
+    return lambda *args: main([*args, "--root", str(tmp_path), "--prefix", unique_name("cli")])
 
+
+def test_load_refresh_and_validate(spark, run, small_dir, tmp_path, capsys):
     delivery = Snapshot(spark, small_dir).delivery()["orders"].removesuffix("/orders")
     assert run("load", "--delivery", delivery, "--retries", "0") == 0
     assert "gold_quality_metrics" in capsys.readouterr().out
@@ -28,16 +33,46 @@ def test_load_refresh_and_validate_across_sessions(spark, small_dir, tmp_path, c
     assert set(values(scores, "_silver_loaded_at")) == {datetime(2024, 6, 1, 6)}
     assert run("validate") == 0
 
+    sizes = layers.table_listing(spark, str(tmp_path / "bronze"))
+    assert bag(sizes) == bag(inventory({"bronze": lakehouse.bronze}))
+
     products = lakehouse.silver.read("silver_products")
     lakehouse.silver.replace("silver_products", products.unionAll(products))
     assert run("validate") == 1
     assert "DUPLICATES!" in capsys.readouterr().out
 
 
-def test_a_query_can_be_written_to_a_folder(spark, small_dir, tmp_path):
+def test_a_merge_is_applied_once(run, small_dir, capsys):
+    products, catalog = (f"{small_dir}/bronze_{name}.parquet" for name in ("products", "metadata"))
+    for _ in range(2):
+        run("merge", "products", products, "--batch-id", "monday")
+        run("merge-catalog", catalog, "--loaded-at", "2025-01-01")
+    assert capsys.readouterr().out.splitlines() == ["merged"] * 2 + ["already merged"] * 2
+
+
+def test_streams_fill_their_tables(spark, run, awkward_dir, tmp_path):
+    snapshot = Snapshot(spark, awkward_dir)
+    orders, payments = snapshot.path("bronze_orders"), snapshot.path("bronze_payments")
+    run("stream-files", "products", snapshot.delivery(["products"])["products"])
+    run("stream-entity", "alert", "orders", orders)
+    run("stream-catalog", snapshot.path("bronze_metadata"))
+    run("stream-matching", orders, payments)
+
+    lakehouse = Lakehouse.open(spark, str(tmp_path), unique_name("cli"))
+    filled = inventory({"bronze": lakehouse.bronze, "audit": lakehouse.audit})
+    assert set(values(filled.where("record_count > 0"), "table_name")) >= {
+        "bronze_products",
+        "orders_quality_alerts",
+        "catalog_compliance",
+        "unmatched_payments",
+    }
+
+
+def test_a_query_is_judged_at_the_given_moment(spark, small_dir, tmp_path):
     output = str(tmp_path / "result")
-    assert main(["query", "threshold_sensitivity", "--data", small_dir, "--output", output]) == 0
-    assert spark.read.parquet(output).count() == 6
+    options = ["--data", small_dir, "--as-of", "2020-02-02", "--output", output]
+    assert main(["query", "rule_not_future", *options]) == 0
+    assert set(values(spark.read.parquet(output).where("_dq_passed = 1"), "order_date")) == {None}
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
