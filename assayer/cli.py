@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from assayer.model import RunClock
 from assayer.plans import refresh, validation
-from assayer.plans.catalog_merge import merge_catalog
+from assayer.plans.catalog_merge import DEFAULT_BUCKETS, merge_catalog
 from assayer.plans.entity_upsert import EntityUpsert
 from assayer.plans.promotion import promote
 from assayer.queries.registry import all_queries
@@ -87,7 +87,7 @@ def _merge_catalog(args: Namespace) -> None:
     """Merge a full Parquet extract of the catalog into the silver catalog and the gold tables."""
     lakehouse = _lakehouse(args)
     extract = lakehouse.spark.read.parquet(args.extract)
-    _report_merge(merge_catalog(lakehouse, extract, _clock(args).loaded_at))
+    _report_merge(merge_catalog(lakehouse, extract, _clock(args).loaded_at, args.buckets))
 
 
 def _stream_files(args: Namespace) -> None:
@@ -163,6 +163,7 @@ def _parser() -> ArgumentParser:
 
     add = command("merge-catalog", _merge_catalog, _lakehouse_options, _clock_options)
     add("extract")
+    add("--buckets", type=int, default=DEFAULT_BUCKETS, help="partitions to sort systems into")
 
     add = command("stream-files", _stream_files, _lakehouse_options, _trigger_options)
     add("source", choices=LAYOUTS)

@@ -41,8 +41,9 @@ def order_anomaly_scores(
     - ``total_factor``: the total against quantity times unit price.
 
     ``anomaly_score`` is the largest log factor, measured in its signal's usual spread across all
-    orders. From ``threshold`` on, ``is_anomaly`` is 1 and ``reason`` names that signal. Medians
-    and percentiles are used throughout, so the errors do not shift what counts as normal.
+    orders. From ``threshold`` on, ``is_anomaly`` is 1 and ``reason`` names the first signal that
+    reaches it, since a wrong price or quantity also makes the total look wrong. Medians and
+    percentiles are used throughout, so the errors do not shift what counts as normal.
     """
     with Scratch(orders.sparkSession, "passing_orders") as scratch:
         passing = orders.where(f"{DQ_PASSED} = 1").select(
@@ -56,18 +57,13 @@ def order_anomaly_scores(
         *(f"percentile_approx({signal}, 0.9) AS {signal}" for signal in SIGNALS),
     ).first()
     spreads = {signal: max((usual[signal] or 0) / _NORMAL_P90, _MIN_SPREAD) for signal in SIGNALS}
-    worst = F.greatest(
-        *(
-            F.struct((deviations[s] / spreads[s]).alias("score"), F.lit(s).alias("signal"))
-            for s in SIGNALS
-        )
-    )
-    score = F.coalesce(worst["score"], F.lit(0.0))
+    scores = {signal: deviations[signal] / spreads[signal] for signal in SIGNALS}
+    reason = F.coalesce(*(F.when(score >= threshold, signal) for signal, score in scores.items()))
     return factors.withColumns(
         {
-            "anomaly_score": score,
-            "is_anomaly": (score >= threshold).cast("int"),
-            "reason": F.when(score >= threshold, worst["signal"]),
+            "anomaly_score": F.greatest(*scores.values(), F.lit(0.0)),
+            "is_anomaly": reason.isNotNull().cast("int"),
+            "reason": reason,
         }
     )
 

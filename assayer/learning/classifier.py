@@ -17,7 +17,9 @@ from assayer.learning.holdout import IS_TRAIN, with_split
 from assayer.standards.catalog import SECURITY_CLASSES
 
 # The model has a weight for this many of the commonest words and texts, however large the catalog.
+# The least share of rows that a token needs keeps the list of contenders short as well.
 _VOCABULARY_SIZE = 1 << 16
+_MIN_TOKEN_SHARE = 1e-5
 
 # The L2 penalty, in training rows. It keeps a word that was seen once from deciding a label.
 _PRIOR_ROWS = 4.0
@@ -89,7 +91,11 @@ def fit(catalog: DataFrame, task: LabelTask) -> PipelineModel:
     classes, train_size = sorted(class_sizes), sum(class_sizes.values())
     class_index = F.array_position(F.lit(classes), F.col("label")) - 1
     vectorizer = CountVectorizer(
-        inputCol="_tokens", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True
+        inputCol="_tokens",
+        outputCol="features",
+        vocabSize=_VOCABULARY_SIZE,
+        minDF=_MIN_TOKEN_SHARE,
+        binary=True,
     )
     regression = LogisticRegression(
         labelCol="_class",

@@ -20,13 +20,14 @@ from assayer.sources.table_group import Rewrite, TableGroup
 from assayer.standards.catalog import SILVER_CATALOG
 
 SYSTEM_BUCKET = "system_bucket"
+DEFAULT_BUCKETS = 8
 
 
 def merge_catalog(
     lakehouse: Lakehouse,
     extract: DataFrame,
     loaded_at: datetime,
-    buckets: int = 8,
+    buckets: int = DEFAULT_BUCKETS,
     gold_tables: Sequence[DerivedTable] = GOLD_TABLES,
 ) -> bool:
     """Merge a full extract, identified by its load time, unless it was merged; say if it was new.
@@ -36,7 +37,8 @@ def merge_catalog(
     table. The first call builds the tables.
 
     The tables are partitioned into ``buckets`` by source system, because that is how edits
-    cluster. A bucket without changes is not rewritten.
+    cluster. A bucket without changes is not rewritten, so a large estate wants more buckets than
+    it has systems. The number may be changed between merges.
     """
     bucket = F.pmod(F.xxhash64("system_id"), buckets).cast("int")
     fresh = assess_metadata(extract, loaded_at).withColumn(SYSTEM_BUCKET, bucket)

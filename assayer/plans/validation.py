@@ -64,15 +64,12 @@ def validate_silver(lakehouse: Lakehouse) -> DataFrame:
     silver = lakehouse.silver
     customers = silver.read(CUSTOMERS.silver_table)
     reasons = non_compliance_reasons(silver.read(SILVER_CATALOG))
-    names = [(name,) for name in silver.tables()]
-    _store_evidence(
-        lakehouse,
-        {
-            "preview_silver_customers": audits.preview(customers, 10, CUSTOMER_PREVIEW_COLUMNS),
-            "preview_non_compliance": audits.preview(reasons, 20),
-            "silver_tables": small_frame(lakehouse.spark, names, "table_name string"),
-        },
-    )
+    names = small_frame(lakehouse.spark, [(name,) for name in silver.tables()], "table_name string")
+    previews = {
+        "silver_customers": audits.preview(customers, 10, CUSTOMER_PREVIEW_COLUMNS),
+        "non_compliance": audits.preview(reasons, 20),
+    }
+    _store_evidence(lakehouse, previews, silver_tables=names)
     return union_all(_silver_checks(lakehouse))
 
 
@@ -82,9 +79,9 @@ def validate_gold(lakehouse: Lakehouse) -> DataFrame:
     The report has the columns ``table_name``, ``measure``, ``label`` and ``record_count``.
     """
     read = cache(lakehouse.gold.read)
-    previews = {f"preview_{t.name}": audits.preview(read(t.name)) for t in _PREVIEWED_TABLES}
+    previews = {table.name: audits.preview(read(table.name)) for table in _PREVIEWED_TABLES}
     listing = read(gold.CLASSIFIED.name).select(*CLASSIFICATION_COLUMNS)
-    _store_evidence(lakehouse, {**previews, "classification_listing": listing})
+    _store_evidence(lakehouse, previews, classification_listing=listing)
 
     def measure(table: str, name: str, counts: DataFrame, label: str = "NULL") -> DataFrame:
         return counts.selectExpr(
@@ -152,6 +149,20 @@ def _check(
     )
 
 
-def _store_evidence(lakehouse: Lakehouse, evidence: Mapping[str, DataFrame]) -> None:
+def _store_evidence(
+    lakehouse: Lakehouse, previews: Mapping[str, DataFrame], **listings: DataFrame
+) -> None:
     store = partial(lakehouse.audit.replace, comment="Evidence from the last validation.")
-    run_concurrently(lakehouse.spark, (partial(store, *item) for item in evidence.items()))
+
+    def store_preview(name: str, preview: DataFrame) -> None:
+        # Fetching a few rows stops at the first file; writing them directly would open every file.
+        rows = small_frame(lakehouse.spark, preview.collect(), preview.schema.toDDL())
+        store(f"preview_{name}", rows)
+
+    run_concurrently(
+        lakehouse.spark,
+        [
+            *(partial(store_preview, *item) for item in previews.items()),
+            *(partial(store, *item) for item in listings.items()),
+        ],
+    )

@@ -8,7 +8,7 @@ Parquet has no row updates and no transactions, so a batch replaces whole partit
 4. The journal records the batch as ``applied``.
 
 A stop before step 2 has changed nothing. After it, the next call repeats step 3, which is
-harmless, before it reads any table. A group has one writer at a time, and while step 3 runs a
+harmless, before it reads any table. A lock admits one writer at a time. While step 3 runs, a
 reader can see one table ahead of another.
 """
 
@@ -26,6 +26,7 @@ from assayer.model import DerivedTable, RunClock
 from assayer.operators.frames import small_frame, union_all
 from assayer.session import run_concurrently
 from assayer.sources.layers import Layer
+from assayer.sources.run_lock import exclusive_run
 from assayer.sources.scratch import Scratch
 
 _JOURNAL_SCHEMA = (
@@ -95,20 +96,28 @@ class TableGroup:
 
         ``plan`` is called once the tables are known to be whole, and may read them.
         """
-        self.create()
-        if self._settle(batch_id):
-            return False
-        partitions, rows = plan()
+        with exclusive_run(self._spark, f"{self._audit.location}/_{self._journal}_lock"):
+            self.create()
+            is_new = not self._settle(batch_id)
+            if is_new:
+                self._rewrite(batch_id, *plan())
+            return is_new
+
+    def _rewrite(self, batch_id: str, partitions: list[int], rows: DataFrame) -> None:
         if not partitions:
             self._log(_Batch(batch_id, None, partitions), "applied")
-            return True
+            return
         staging = Scratch(self._spark, self._journal, parent=f"{self._audit.location}/_staging")
-        self._stage(rows, partitions, staging.path)
+        try:
+            self._stage(rows, partitions, staging.path)
+        except Exception:
+            staging.discard()
+            raise
+        # From here on, a failure must leave the staged rows for the next call.
         batch = _Batch(batch_id, staging.path, partitions)
         self._log(batch, "staged")
         self._publish(batch)
         staging.discard()
-        return True
 
     def _settle(self, batch_id: str) -> bool:
         """Finish a batch that a stop interrupted, and say whether ``batch_id`` is now applied."""
@@ -137,11 +146,11 @@ class TableGroup:
     def _publish(self, batch: _Batch) -> None:
         staged = self._spark.read.schema(self._schema).parquet(batch.staged_path)
 
-        def rewrite(layer: Layer, table: DerivedTable) -> None:
+        def write(layer: Layer, table: DerivedTable) -> None:
             rows = table.derive(staged)
             layer.replace_partitions(table.name, rows, self._column, batch.partitions)
 
-        run_concurrently(self._spark, (partial(rewrite, *member) for member in self._members))
+        run_concurrently(self._spark, (partial(write, *member) for member in self._members))
         self._log(batch, "applied")
 
     def _log(self, batch: _Batch, state: str) -> None:

@@ -136,6 +136,7 @@ def test_planted_order_errors_are_found_and_explained(small_hot_keys):
         (order(product=4, price_factor=100), "price"),
         (order(price_factor=0), "price"),
         (order(quantity=999), "quantity"),
+        (order(quantity=999, total_factor=0.002), "quantity"),
         (order(total_factor=100), "total"),
         (order(total_factor=math.nan), "total"),
     ]

@@ -15,6 +15,7 @@ from assayer.plans.catalog_merge import SYSTEM_BUCKET, merge_catalog
 from assayer.plans.entity_upsert import ARRIVAL_MONTH, EntityUpsert
 from assayer.plans.silver import refresh_silver
 from assayer.queries.snapshot import Snapshot
+from assayer.sources.run_lock import RunInProgressError, exclusive_run
 from assayer.sources.table_group import Rewrite, TableGroup
 from assayer.standards.entities import ORDERS
 from tests.comparing import bag, lookup, values
@@ -106,6 +107,16 @@ def test_a_new_session_finishes_an_interrupted_batch_first(lakehouse, monkeypatc
     assert_equals_rebuild(restarted, batches["first"], batches["interrupted"], batches[next_batch])
 
 
+def test_a_merge_holds_the_lock_while_it_plans(spark, lakehouse, tmp_path):
+    def plan() -> Rewrite:
+        (folder,) = tmp_path.glob("lakehouse/audit/_*_lock")
+        with pytest.raises(RunInProgressError), exclusive_run(spark, str(folder), wait_seconds=0):
+            pass
+        return Rewrite([], spark.range(0))
+
+    assert upsert(lakehouse).tables.apply("empty", plan)
+
+
 def test_a_table_from_a_full_refresh_is_not_merged_into(loaded):
     refresh_silver(loaded, CLOCK, [ORDERS], catalog=False)
     with pytest.raises(ValueError, match="silver_orders"):
@@ -157,7 +168,7 @@ def test_only_changed_columns_get_a_new_load_time(lakehouse, small_hot_keys):
     )
     halves = [gold.COMPLIANT, gold.NON_COMPLIANT]
     merge_catalog(lakehouse, prior, DAYS[0], gold_tables=halves)
-    merge_catalog(lakehouse, current, DAYS[1], gold_tables=halves)
+    merge_catalog(lakehouse, current, DAYS[1], buckets=101, gold_tables=halves)
 
     compliant, failing = (
         bag(lakehouse.gold.read(half.name).selectExpr("column_id", "day(_silver_loaded_at)"))

@@ -13,10 +13,10 @@ from assayer import Layer
 from assayer.operators.frames import union_all
 from assayer.plans import refresh, validation
 from assayer.plans.promotion import promote
-from assayer.plans.run_lock import RunInProgressError, exclusive_run
 from assayer.plans.silver import refresh_silver
 from assayer.queries import catalog, jobs, quality
 from assayer.queries.snapshot import BRONZE_TABLES, Snapshot
+from assayer.sources.run_lock import RunInProgressError, exclusive_run
 from assayer.standards.entities import ORDERS, PRODUCTS
 from tests.comparing import assert_matches_sql, bag, lookup, values
 from tests.rows import CLOCK, frame
