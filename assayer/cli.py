@@ -119,7 +119,7 @@ def _query(args: Namespace) -> None:
     """Run a named query over a bronze layer or a snapshot folder."""
     spark = build_session()
     with overridden(spark, {AS_OF_SETTING: args.as_of.isoformat()}):
-        result = all_queries()[args.name](spark, args.data)
+        result = all_queries()[args.name](spark, args.data, **dict(args.set))
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -185,6 +185,7 @@ def _parser() -> ArgumentParser:
     add("name", choices=sorted(all_queries()), metavar="name")
     add("--data", required=True, help="<root>/bronze, or a folder of <table>.parquet files")
     add("--as-of", type=datetime.fromisoformat, default=RunClock.now().loaded_at)
+    add("--set", nargs=2, action="append", default=[], metavar=("PARAMETER", "VALUE"))
     add("--output", help="new folder for the result, instead of printing its start")
 
     command("list", _list)

@@ -7,12 +7,16 @@ schema, because logs are no place for customer data.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import logging
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
 from functools import cache, partial
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 from assayer.functions.sql_text import literal
+from assayer.model import Entity
 from assayer.operators import audits
 from assayer.operators.catalog_reports import non_compliance_reasons
 from assayer.operators.cleansing import LOADED_AT
@@ -31,6 +35,8 @@ from assayer.standards.entities import (
     QUARANTINED_ENTITIES,
 )
 
+logger = logging.getLogger(__name__)
+
 CUSTOMER_PREVIEW_COLUMNS = ("customer_id", "first_name", "email", "status", DQ_PASSED, LOADED_AT)
 CLASSIFICATION_COLUMNS = ("column_name", "table_name", "data_classification")
 UNCLASSIFIED = "security_classification IS NULL"
@@ -59,18 +65,24 @@ def validate_silver(lakehouse: Lakehouse) -> DataFrame:
     """Store the silver previews and table list, and return the report of the checks.
 
     The report has the columns ``check_name``, ``table_name``, ``observed``, ``compared`` and
-    ``status``. Checks without a status are for information: warn rules keep their rows.
+    ``status``. Checks without a status are for information: warn rules keep their rows. A check
+    whose table or column is missing has the status UNREADABLE!.
     """
     silver = lakehouse.silver
-    customers = silver.read(CUSTOMERS.silver_table)
-    reasons = non_compliance_reasons(silver.read(SILVER_CATALOG))
+
+    def customers() -> DataFrame:
+        return audits.preview(silver.read(CUSTOMERS.silver_table), 10, CUSTOMER_PREVIEW_COLUMNS)
+
+    def gaps() -> DataFrame:
+        return audits.preview(non_compliance_reasons(silver.read(SILVER_CATALOG)), 20)
+
     names = small_frame(lakehouse.spark, [(name,) for name in silver.tables()], "table_name string")
-    previews = {
-        "silver_customers": audits.preview(customers, 10, CUSTOMER_PREVIEW_COLUMNS),
-        "non_compliance": audits.preview(reasons, 20),
-    }
-    _store_evidence(lakehouse, previews, silver_tables=names)
-    return union_all(_silver_checks(lakehouse))
+    previews = {"silver_customers": _if_readable(customers), "non_compliance": _if_readable(gaps)}
+    readable = {name: preview for name, preview in previews.items() if preview is not None}
+    _store_evidence(lakehouse, readable, silver_tables=names)
+
+    read = cache(silver.read)
+    return union_all(check.report(lakehouse.spark, read) for check in _silver_checks(lakehouse))
 
 
 def validate_gold(lakehouse: Lakehouse) -> DataFrame:
@@ -104,49 +116,67 @@ def validate_gold(lakehouse: Lakehouse) -> DataFrame:
     return union_all([*sizes, unclassified, *distributions])
 
 
-def _silver_checks(lakehouse: Lakehouse) -> Iterator[DataFrame]:
-    read = cache(lakehouse.silver.read)
+@dataclass(frozen=True)
+class _Check:
+    """A one-row audit of a table. The last three fields name columns of the audit's result."""
+
+    name: str
+    table: str
+    audit: Callable[[DataFrame], DataFrame]
+    observed: str = "record_count"
+    compared: str = "NULL"
+    status: str = "NULL"
+
+    def report(self, spark: SparkSession, read: Callable[[str], DataFrame]) -> DataFrame:
+        result = _if_readable(lambda: self.audit(read(self.table)))
+        if result is None:
+            return self._row(spark.range(1), "NULL", "NULL", "'UNREADABLE!'")
+        return self._row(result, self.observed, self.compared, self.status)
+
+    def _row(self, result: DataFrame, observed: str, compared: str, status: str) -> DataFrame:
+        return result.selectExpr(
+            f"{literal(self.name)} AS check_name",
+            f"{literal(self.table)} AS table_name",
+            f"bigint({observed}) AS observed",
+            f"bigint({compared}) AS compared",
+            f"string({status}) AS status",
+        )
+
 
-    table = CUSTOMERS.silver_table
-    yield _check("untrimmed", table, audits.untrimmed_count(read(table), ["first_name", "email"]))
-    yield _check("null_keys", table, audits.null_count(read(table), CUSTOMERS.key))
-    sizes = audits.layer_counts(lakehouse.bronze.read(CUSTOMERS.bronze_table), read(table))
-    yield _check("row_count", table, sizes, "silver_rows", "bronze_rows")
+def _silver_checks(lakehouse: Lakehouse) -> Iterator[_Check]:
+    def against_bronze(silver: DataFrame) -> DataFrame:
+        return audits.layer_counts(lakehouse.bronze.read(CUSTOMERS.bronze_table), silver)
 
-    table = PAYMENTS.silver_table
-    unlisted = audits.domain_violations(read(table), "payment_method", PAYMENT_METHODS)
-    yield _check("method_domain", table, unlisted)
+    def against_silver(entity: Entity, quarantined: DataFrame) -> DataFrame:
+        return audits.reconcile_quarantine(lakehouse.silver.read(entity.silver_table), quarantined)
 
-    table = ORDERS.silver_table
-    yield _check("unparseable_dates", table, audits.unparseable_dates(read(table), "order_date"))
+    padded = partial(audits.untrimmed_count, columns=["first_name", "email"])
+    keyless = partial(audits.null_count, column=CUSTOMERS.key)
+    unlisted = partial(audits.domain_violations, column="payment_method", allowed=PAYMENT_METHODS)
+    undated = partial(audits.unparseable_dates, column=ORDERS.date_column)
+    yield _Check("untrimmed", CUSTOMERS.silver_table, padded)
+    yield _Check("null_keys", CUSTOMERS.silver_table, keyless)
+    yield _Check("row_count", CUSTOMERS.silver_table, against_bronze, "silver_rows", "bronze_rows")
+    yield _Check("method_domain", PAYMENTS.silver_table, unlisted)
+    yield _Check("unparseable_dates", ORDERS.silver_table, undated)
 
     for entity in ENTITIES:
-        table = entity.silver_table
-        keys = audits.key_uniqueness(read(table), entity.key)
-        yield _check("unique_keys", table, keys, "record_count", "distinct_keys", "status")
+        audit = partial(audits.key_uniqueness, key=entity.key)
+        figures = ("record_count", "distinct_keys", "status")
+        yield _Check("unique_keys", entity.silver_table, audit, *figures)
 
     for entity in QUARANTINED_ENTITIES:
-        table = entity.quarantine_table
-        sizes = audits.reconcile_quarantine(read(entity.silver_table), read(table))
-        yield _check("quarantine_count", table, sizes, "quarantine_rows", "failed_rows", "status")
-
-
-def _check(
-    name: str,
-    table: str,
-    audit: DataFrame,
-    observed: str = "record_count",
-    compared: str = "NULL",
-    status: str = "NULL",
-) -> DataFrame:
-    """A one-row audit as a report row. The last three arguments name columns of the audit."""
-    return audit.selectExpr(
-        f"{literal(name)} AS check_name",
-        f"{literal(table)} AS table_name",
-        f"{observed} AS observed",
-        f"bigint({compared}) AS compared",
-        f"string({status}) AS status",
-    )
+        audit = partial(against_silver, entity)
+        figures = ("quarantine_rows", "failed_rows", "status")
+        yield _Check("quarantine_count", entity.quarantine_table, audit, *figures)
+
+
+def _if_readable(build: Callable[[], DataFrame]) -> DataFrame | None:
+    try:
+        return build()
+    except AnalysisException as error:
+        logger.warning("cannot validate: %s", error.getMessage())
+        return None
 
 
 def _store_evidence(

@@ -23,10 +23,10 @@ from assayer.standards.entities import (
     QUARANTINED_ENTITIES,
 )
 
-PROPOSED_ORDER_RULES = (
-    Rule("total_matches_price", "abs(quantity * unit_price - total_amount) < 0.005"),
-    Rule("product_id_not_null", "product_id IS NOT NULL"),
-)
+PROPOSED_ORDER_RULES = {
+    "total_matches_price": "abs(quantity * unit_price - total_amount) < 0.005",
+    "product_id_not_null": "product_id IS NOT NULL",
+}
 EARLIER_RUN = datetime(2024, 7, 1)
 
 
@@ -112,10 +112,11 @@ UNPARSEABLE_DATE_SHAPES_SQL = sql.union_all(
 )
 
 
-def proposed_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver orders that two proposed rules would fail, were they adopted."""
+def proposed_rule_impact(spark: SparkSession, data_dir: str, **conditions: str) -> DataFrame:
+    """The silver orders that proposed rules, given as names with SQL conditions, would fail."""
+    rules = [Rule(*proposal) for proposal in (conditions or PROPOSED_ORDER_RULES).items()]
     orders = Snapshot(spark, data_dir).silver(ORDERS)
-    return violations.proposed_rule_impact(orders, ORDERS.key, PROPOSED_ORDER_RULES)
+    return violations.proposed_rule_impact(orders, ORDERS.key, rules)
 
 
 PROPOSED_RULE_IMPACT_SQL = f"""

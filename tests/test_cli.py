@@ -75,6 +75,12 @@ def test_a_query_is_judged_at_the_given_moment(spark, small_dir, tmp_path):
     assert set(values(spark.read.parquet(output).where("_dq_passed = 1"), "order_date")) == {None}
 
 
+def test_rules_can_be_proposed_on_the_command_line(spark, small_dir, capsys):
+    main(["query", "proposed_rule_impact", "--data", small_dir, "--set", "single", "quantity = 1"])
+    shown = capsys.readouterr().out
+    assert "single" in shown and "total_matches_price" not in shown
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())

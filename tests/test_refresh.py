@@ -157,13 +157,14 @@ def test_validation_reports_damage_without_stopping(refreshed, lakehouse):
     for table in refreshed.silver.tables():
         if table in damage:
             lakehouse.silver.replace(table, damage[table])
-        else:
+        elif table != "quarantine_products":
             lakehouse.silver.attach(table, refreshed.silver.live_folder(table))
 
     report = validation.validate_silver(replace(lakehouse, bronze=refreshed.bronze))
     assert lookup(report.where("status <> 'OK'"), "table_name", "status") == {
         "silver_billing_transactions": "DUPLICATES!",
         "quarantine_customers": "MISMATCH!",
+        "quarantine_products": "UNREADABLE!",
     }
     observed = lookup(report.where("table_name = 'silver_customers'"), "check_name", "observed")
     assert observed["untrimmed"] == observed["null_keys"] == 1
