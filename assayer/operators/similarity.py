@@ -37,7 +37,7 @@ def redundant_table_pairs(
     min_names: int = MIN_TABLE_COLUMNS,
     miss_rate: float = 0.001,
 ) -> DataFrame:
-    """The pairs of tables whose sets of column names have a Jaccard similarity of ``threshold``.
+    """The pairs of tables whose sets of column names reach a Jaccard similarity ``threshold``.
 
     Returns ``(table_id_a, table_id_b, shared_names, similarity)`` for tables with at least
     ``min_names`` names. A pair right at the threshold is missed with probability ``miss_rate``,

@@ -19,8 +19,11 @@ from assayer.functions.sql_text import quoted
 # Field names with their SQL types, in file order.
 Layout = Mapping[str, str]
 
+# Quotes are escaped by doubling. The parser gives up on a record with more than maxColumns fields,
+# and a long text that lost its quotes can exceed the default.
+DIALECT = {"escape": '"', "maxColumns": "500000"}
+
 _MISSHAPEN = "_misshapen_record"
-_DIALECT = {"header": True, "escape": '"'}
 
 
 @dataclass(frozen=True)
@@ -47,7 +50,8 @@ class CsvRecords:
         """
         parsed = (
             reader.schema(", ".join(f"{quoted(name)} string" for name in (*fields, _MISSHAPEN)))
-            .options(**_DIALECT, multiLine=multi_line, columnNameOfCorruptRecord=_MISSHAPEN)
+            .options(**DIALECT, header=True, multiLine=multi_line)
+            .option("columnNameOfCorruptRecord", _MISSHAPEN)
             # A parser that skips unused fields does not notice extra ones.
             .option("columnPruning", False)
             .csv(path)
@@ -101,7 +105,7 @@ class CsvRecords:
 
 def header_fields(spark: SparkSession, path: str) -> list[str]:
     """The field names in the header line of the files at the path."""
-    fields = spark.read.options(**_DIALECT).csv(path).columns
+    fields = spark.read.options(**DIALECT, header=True).csv(path).columns
     if not fields:
         raise ValueError(f"{path} has no header line to take field names from")
     return fields

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from assayer.functions import parsing
 from assayer.functions.sql_text import literal, quoted
 from assayer.operators.frames import small_frame, union_all
-from assayer.sources.csv_files import Layout
+from assayer.sources.csv_files import DIALECT, Layout
 
 # monotonically_increasing_id() numbers a task's rows in its lower 33 bits.
 _ROWS_PER_TASK = 1 << 33
@@ -59,7 +59,7 @@ def _violations(records: DataFrame, layout: Layout) -> DataFrame:
         "file_name",
         "record_no",
         F.expr(f"{parsing.field_count('record_text')} - {len(layout)}").alias("surplus"),
-        F.from_csv("record_text", as_text, {"escape": '"'}).alias("fields"),
+        F.from_csv("record_text", as_text, DIALECT).alias("fields"),
     )
     findings = split.select("file_name", "record_no", F.inline(_findings(layout)))
     return findings.where("problem IS NOT NULL")

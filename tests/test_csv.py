@@ -56,6 +56,15 @@ def test_short_records_are_padded_and_long_ones_rejected(spark, csv_file, multi_
     assert rejected == {"2,b,1.5,": 4, "3,c,2,x,y": 5}
 
 
+def test_a_record_of_very_many_fields_does_not_fail_the_load(spark, csv_file):
+    lines = ["id,note,price", "," * 49_999, "1,a,2"]
+    records = CsvRecords.read(spark.read, csv_file(*lines), LAYOUT)
+    assert values(records.accepted(LAYOUT), "id") == [1]
+    assert values(records.rejected(), "field_count") == [50_000]
+    found = schema_violations(landed(*lines), {"items": LAYOUT})
+    assert values(found, "problem") == ["too_many_fields"]
+
+
 def test_null_tokens_count_only_as_the_whole_field(spark, csv_file):
     fields = [*NULL_TOKENS, '"NA"', '""', " NA", "Null"]
     rows = read_csv(spark, csv_file("id,note,price", *(f"1,{f},1" for f in fields)), LAYOUT)

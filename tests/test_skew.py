@@ -58,6 +58,17 @@ def test_a_key_with_a_third_of_the_rows_is_spread(spark, no_shortcuts, columns):
     assert busiest_share(salted_join(left, right, "key")) < 0.2
 
 
+def test_a_lost_task_is_recomputed_with_the_same_salts(spark, no_shortcuts):
+    left = spark.range(4000).selectExpr("id % 2 AS key", "id % 50 AS n").repartition(6, "n")
+    joined = salted_join(left, spark.range(2).toDF("key"), "key", hot=[0, 1])
+    placed = joined.withColumn("task", F.spark_partition_id())
+    first_run = placed.collect()
+
+    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    tracker.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+    assert bag(placed.collect()) == bag(first_run)
+
+
 def test_a_blocked_join_equals_a_plain_join(spark, small_hot_keys):
     left = frame(list(enumerate([1] * 11 + [2] * 7 + [3, 4, None])), "a int, key int")
     right = frame(list(enumerate([1] * 8 + [3] * 5 + [2, 4, None])), "b int, key int")
