@@ -125,7 +125,8 @@ def predict(catalog: DataFrame, task: LabelTask, model: PipelineModel) -> DataFr
     kept = ("column_id", "column_name", "label", "split")
     rows = with_split(catalog, task.label()).select(*kept, _tokens(task.texts))
     if model.stages:
-        confidence = F.array_max(vector_to_array(F.col("probability")))
+        # Further digits depend on the order in which training added up its gradients.
+        confidence = F.round(F.array_max(vector_to_array(F.col("probability"))), 6)
         scored = model.transform(rows).withColumn("confidence", confidence)
     else:
         scored = rows.selectExpr("*", "string(NULL) AS predicted", "double(NULL) AS confidence")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayer.operators.frames import fan_out
+from assayer.frames import fan_out
 
 IS_TRAIN = "split = 'train'"
 IS_TEST = "split = 'test'"

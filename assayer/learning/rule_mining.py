@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from assayer.frames import fan_out, small_frame
 from assayer.functions import checks
 from assayer.functions.sql_text import literal, quoted
 from assayer.model import Entity, Rule
 from assayer.operators.cleansing import trim_strings
-from assayer.operators.frames import fan_out, small_frame
 from assayer.operators.rules import rule_metrics
 from assayer.operators.skew import sketch
 

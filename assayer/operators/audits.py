@@ -7,10 +7,10 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assayer.frames import fan_out, stack
 from assayer.functions import checks
 from assayer.functions.sql_text import literal, quoted
 from assayer.operators.cleansing import quarantine
-from assayer.operators.frames import fan_out, stack
 
 
 def record_count(df: DataFrame, condition: Column | str = "true") -> DataFrame:

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assayer.frames import stack
 from assayer.functions.sql_text import literal, quoted
 from assayer.operators.cleansing import dedup_latest, trim_strings
-from assayer.operators.frames import stack
 
 
 def catalog_drift(prior: DataFrame, current: DataFrame) -> DataFrame:

@@ -7,10 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assayer.frames import fan_out
 from assayer.functions.numeric import commonest
 from assayer.functions.sql_text import literal, quoted
 from assayer.functions.text import folded
-from assayer.operators.frames import fan_out
 from assayer.operators.governance import is_pii, is_sensitive, policy_label
 from assayer.standards.catalog import CLASSIFICATION, DETERMINED_BY_ID
 

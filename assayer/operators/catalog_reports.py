@@ -10,13 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from assayer.frames import fan_out
 from assayer.functions.numeric import commonest
 from assayer.functions.sql_text import literal, quoted
 from assayer.functions.text import contains_any
 from assayer.model import Element
 from assayer.operators import governance
 from assayer.operators.audits import distribution
-from assayer.operators.frames import fan_out
 from assayer.operators.governance import is_compliant, is_pii
 from assayer.standards.catalog import (
     ELEMENTS,

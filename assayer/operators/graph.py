@@ -12,7 +12,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayer.operators.frames import fan_out, union_all
+from assayer.frames import fan_out, union_all
 from assayer.operators.skew import blocked_join, find_hot_keys, salted_join
 from assayer.sources.scratch import Scratch, Stored, materialize
 

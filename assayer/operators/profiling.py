@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assayer.frames import fan_out, small_frame
 from assayer.functions.numeric import is_finite
 from assayer.functions.sql_text import literal, literals, quoted
-from assayer.operators.frames import fan_out, small_frame
 from assayer.operators.skew import frequent_items, sketch
 
 

@@ -7,10 +7,10 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from assayer.frames import fan_out
 from assayer.functions.sql_text import literal, quoted
 from assayer.model import Entity
 from assayer.operators.cleansing import dedup_latest, latest_versions, narrowed, trim_strings
-from assayer.operators.frames import fan_out
 from assayer.operators.rules import DQ_PASSED, failed_rules, flag_rows, passes_all
 from assayer.operators.skew import salted_join
 

@@ -7,12 +7,12 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from assayer.frames import fan_out, stack
 from assayer.functions import checks
 from assayer.functions.sql_text import literal, quoted
 from assayer.functions.text import shape
 from assayer.model import Entity, Rule
 from assayer.operators.cleansing import quarantine
-from assayer.operators.frames import fan_out, stack
 from assayer.operators.rules import DQ_PASSED, failed_rules, failing_rows, validate_rules
 from assayer.standards.entities import FAILURE_RATE_LIMIT
 

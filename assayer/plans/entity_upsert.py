@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
+from assayer.frames import union_all
 from assayer.functions.sql_text import literal, quoted
 from assayer.model import DerivedTable, Entity, RunClock
 from assayer.operators.cleansing import dedup_latest, trim_strings
-from assayer.operators.frames import union_all
 from assayer.operators.rules import passes_all
 from assayer.plans.silver import quarantine_table, silver_table
 from assayer.sources.layers import Lakehouse

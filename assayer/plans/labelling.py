@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
+from assayer.frames import small_frame
 from assayer.learning import classifier
 from assayer.learning.classifier import LabelTask
 from assayer.learning.glossary import suggest_terms
 from assayer.learning.holdout import accuracy_report, class_report
-from assayer.operators.frames import small_frame
 from assayer.session import run_concurrently
 from assayer.sources.layers import Lakehouse
 from assayer.sources.scratch import unique_name

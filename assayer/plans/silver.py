@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import partial
 
+from assayer.frames import small_frame
 from assayer.model import DerivedTable, Entity, RunClock
 from assayer.operators.cleansing import apply_rules, latest_versions, quarantine
 from assayer.operators.compliance import assess_metadata
-from assayer.operators.frames import small_frame
 from assayer.operators.rules import RULE_COUNT_SCHEMA, RuleCount, RuleMeter
 from assayer.session import run_concurrently
 from assayer.sources.layers import Lakehouse

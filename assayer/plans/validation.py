@@ -15,12 +15,12 @@ from functools import cache, partial
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from assayer.frames import small_frame, union_all
 from assayer.functions.sql_text import literal
 from assayer.model import Entity
 from assayer.operators import audits
 from assayer.operators.catalog_reports import non_compliance_reasons
 from assayer.operators.cleansing import LOADED_AT
-from assayer.operators.frames import small_frame, union_all
 from assayer.operators.rules import DQ_PASSED
 from assayer.plans import gold
 from assayer.session import run_concurrently

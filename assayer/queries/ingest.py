@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assayer.operators.frames import stack
+from assayer.frames import stack
 from assayer.plans import bronze
 from assayer.plans.inventory import describe_tables
 from assayer.queries import dialect as sql

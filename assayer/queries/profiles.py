@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from assayer.frames import stack
 from assayer.operators import profiling
-from assayer.operators.frames import stack
 from assayer.queries import dialect as sql
 from assayer.queries.snapshot import Snapshot
 from assayer.standards.entities import BILLING, ORDERS, PAYMENTS, RANGE_CHECKED_COLUMNS

@@ -6,12 +6,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from assayer.frames import stack
 from assayer.functions.sql_text import literal
 from assayer.model import Entity, Rule
 from assayer.operators import versions, violations
 from assayer.operators.audits import key_uniqueness
 from assayer.operators.cleansing import cleanse, latest_versions, narrowed
-from assayer.operators.frames import stack
 from assayer.operators.rules import rule_metrics
 from assayer.queries import dialect as sql
 from assayer.queries.snapshot import Snapshot, clock

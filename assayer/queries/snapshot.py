@@ -9,10 +9,10 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from assayer.frames import stack
 from assayer.model import Entity, RunClock
 from assayer.operators.cleansing import cleanse, narrowed
 from assayer.operators.compliance import assess_metadata
-from assayer.operators.frames import stack
 from assayer.session import run_concurrently
 from assayer.sources.filesystem import SharedPath
 from assayer.sources.landing import unpack_source

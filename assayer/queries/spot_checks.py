@@ -6,10 +6,10 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from assayer.frames import stack
 from assayer.model import DerivedTable
 from assayer.operators import audits
 from assayer.operators.cleansing import quarantine
-from assayer.operators.frames import stack
 from assayer.plans import gold, validation
 from assayer.plans.silver import refresh_silver
 from assayer.queries import dialect as sql

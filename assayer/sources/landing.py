@@ -11,9 +11,9 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assayer.frames import small_frame, union_all
 from assayer.functions import parsing
 from assayer.functions.sql_text import literal, quoted
-from assayer.operators.frames import small_frame, union_all
 from assayer.sources.csv_files import DIALECT, Layout
 
 # monotonically_increasing_id() numbers a task's rows in its lower 33 bits.

@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from assayer.frames import small_frame, union_all
 from assayer.model import DerivedTable, RunClock
-from assayer.operators.frames import small_frame, union_all
 from assayer.session import run_concurrently
 from assayer.sources.layers import Layer
 from assayer.sources.run_lock import exclusive_run

@@ -26,6 +26,9 @@ BATCH_ID = "batch_id"
 # A backlog is taken in steps of this size, so a failure repeats one step and not all of it.
 _BYTES_PER_BATCH = 256 << 30
 
+# By default Spark silently skips a file that is dated a week before the newest one it has seen.
+_ANY_FILE_AGE = "36500d"
+
 # A summary has few groups. One state store per shuffle partition of a large cluster would cost
 # more in checkpoint files than the aggregation itself.
 _SUMMARY_PARTITIONS = 4
@@ -35,9 +38,10 @@ _STARTING = threading.Lock()
 
 def file_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader for a growing folder. Batches are limited by size, or else by number of files."""
+    reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
     if files_per_batch:
-        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return spark.readStream.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
 
 
 def parquet_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from assayer import Lakehouse, RunClock
-from assayer.operators.frames import small_frame
+from assayer.frames import small_frame
 from assayer.sources.scratch import unique_name
 from assayer.standards.catalog import STANDARD_FIELDS
 from assayer.standards.deliveries import LAYOUTS

@@ -56,6 +56,16 @@ def test_short_records_are_padded_and_long_ones_rejected(spark, csv_file, multi_
     assert rejected == {"2,b,1.5,": 4, "3,c,2,x,y": 5}
 
 
+def test_misshapen_records_are_told_apart_across_read_buffers(spark, csv_file):
+    rng = random.Random(9)
+    notes = [",\n" * rng.randrange(1, 300) for _ in range(20_000)] + ["é," * 1_200_000] * 2
+    lines = [f'{n},"{note}"' + ",1,extra" * (n % 2) for n, note in enumerate(notes)]
+    spaced = (line + "\n" * rng.randrange(3) for line in lines)
+    records = CsvRecords.read(spark.read, csv_file("id,note,price", *spaced), LAYOUT)
+    assert values(records.accepted(LAYOUT), "note") == notes[::2]
+    assert values(records.rejected(), "record_text") == lines[1::2]
+
+
 def test_a_record_of_very_many_fields_does_not_fail_the_load(spark, csv_file):
     lines = ["id,note,price", "," * 49_999, "1,a,2"]
     records = CsvRecords.read(spark.read, csv_file(*lines), LAYOUT)

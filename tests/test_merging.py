@@ -7,9 +7,9 @@ from datetime import datetime
 import pytest
 
 from assayer import DerivedTable, Layer
+from assayer.frames import union_all
 from assayer.operators.cleansing import cleanse, quarantine
 from assayer.operators.compliance import assess_metadata
-from assayer.operators.frames import union_all
 from assayer.plans import gold
 from assayer.plans.catalog_merge import SYSTEM_BUCKET, merge_catalog
 from assayer.plans.entity_upsert import ARRIVAL_MONTH, EntityUpsert

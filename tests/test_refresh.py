@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from assayer import Layer
-from assayer.operators.frames import union_all
+from assayer.frames import union_all
 from assayer.plans import refresh, validation
 from assayer.plans.promotion import promote
 from assayer.plans.silver import refresh_silver

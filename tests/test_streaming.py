@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
@@ -25,25 +26,26 @@ from tests.rows import CLOCK, reopened, table
 def run_with_stop(lakehouse, tmp_path):
     """Run a job on each feed's first file, lose its commit, and restart it on all files.
 
-    The restart uses new schemas over the same folders. Returns the lakehouse that it wrote to.
+    The later files carry much older timestamps. The restart uses new schemas over the same
+    folders. Returns the lakehouse that it wrote to.
     """
 
     def run(start: Callable, *feeds: Sequence[Path]):
         inboxes = [tmp_path / f"inbox_{number}" for number in range(len(feeds))]
 
-        def deliver_and_drain(target, files: slice) -> None:
+        def deliver_and_drain(target, files: slice, written: datetime) -> None:
             for inbox, feed in zip(inboxes, feeds):
                 inbox.mkdir(exist_ok=True)
                 for file in feed[files]:
-                    shutil.copy(file, inbox)
+                    os.utime(shutil.copy(file, inbox), (0, written.timestamp()))
             start(target, *map(str, inboxes)).awaitTermination()
 
-        deliver_and_drain(lakehouse, slice(1))
+        deliver_and_drain(lakehouse, slice(1), datetime(2024, 6, 1))
         (commits,) = tmp_path.glob("lakehouse/audit/_checkpoints/*/commits")
         for commit in commits.iterdir():
             commit.unlink()
         restarted = reopened(lakehouse)
-        deliver_and_drain(restarted, slice(1, None))
+        deliver_and_drain(restarted, slice(1, None), datetime(2020, 6, 1))
         return restarted
 
     return run
