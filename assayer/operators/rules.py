@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import replace
 from functools import reduce
 from typing import NamedTuple
 
@@ -70,9 +71,8 @@ def rule_metrics(df: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -
     )
     per_rule = F.expr(f"array({rows})").cast(f"array<struct<{RULE_COUNT_SCHEMA}>>")
     # Outcomes get a step of their own, as a stream allows no current_date() inside an aggregate.
-    outcomes = {f"_outcome_{index}": _condition(rule) for index, rule in enumerate(rules)}
-    counts = df.withColumns(outcomes).groupBy(*by).agg(*_counters(outcomes))
-    return counts.select(*by, F.inline(per_rule))
+    judged, outcomes = _with_outcomes(df, rules)
+    return judged.groupBy(*by).agg(*_counters(outcomes)).select(*by, F.inline(per_rule))
 
 
 class RuleMeter:
@@ -85,8 +85,19 @@ class RuleMeter:
         self._rules = rules
         self._observation = Observation()
 
-    def watch(self, df: DataFrame) -> DataFrame:
-        return df.observe(self._observation, *_counters(map(_condition, self._rules)))
+    def watch(
+        self,
+        df: DataFrame,
+        then: Callable[[DataFrame, tuple[Rule, ...]], DataFrame] = lambda rows, _: rows,
+    ) -> DataFrame:
+        """The rows, counted as they pass.
+
+        A step that applies the same rules goes in ``then``. It gets the rows, and versions of the
+        rules that reuse the counted outcomes instead of evaluating them again.
+        """
+        judged, outcomes = _with_outcomes(df, self._rules)
+        counted = judged.observe(self._observation, *_counters(outcomes))
+        return then(counted, outcomes).drop(*(outcome.condition for outcome in outcomes))
 
     def counts(self) -> list[RuleCount]:
         seen = self._observation.get
@@ -121,6 +132,13 @@ def _condition(rule: Rule) -> Column:
     return F.expr(rule.condition) if isinstance(rule.condition, str) else rule.condition
 
 
-def _counters(outcomes: Iterable[Column | str]) -> list[Column]:
-    passed = (F.count_if(ok).alias(f"passed_{index}") for index, ok in enumerate(outcomes))
+def _with_outcomes(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, tuple[Rule, ...]]:
+    """The rows with a column per rule, and the rules with those columns as their conditions."""
+    outcomes = tuple(replace(rule, condition=f"_outcome_{n}") for n, rule in enumerate(rules))
+    columns = {outcome.condition: _condition(rule) for outcome, rule in zip(outcomes, rules)}
+    return df.withColumns(columns), outcomes
+
+
+def _counters(rules: Sequence[Rule]) -> list[Column]:
+    passed = (F.count_if(_condition(rule)).alias(f"passed_{n}") for n, rule in enumerate(rules))
     return [F.count("*").alias("total"), *passed]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from assayer.frames import small_frame
@@ -64,9 +65,12 @@ def refresh_silver(
 def _refresh_entity(
     lakehouse: Lakehouse, entity: Entity, clock: RunClock, with_quarantine: bool
 ) -> list[RuleCount]:
-    meter = RuleMeter(entity.as_of(clock.run_date).rules)
-    versions = latest_versions(lakehouse.bronze.read(entity.bronze_table), entity)
-    lakehouse.silver.publish(silver_table(entity, clock), meter.watch(versions))
+    table, meter = silver_table(entity, clock), RuleMeter(entity.as_of(clock.run_date).rules)
+    rows = meter.watch(
+        latest_versions(lakehouse.bronze.read(entity.bronze_table), entity),
+        then=lambda versions, rules: apply_rules(versions, replace(entity, rules=rules), clock),
+    )
+    lakehouse.silver.replace(table.name, rows, table.comment, table.properties)
     if with_quarantine and entity.warn_rules:
         stored = lakehouse.silver.read(entity.silver_table)
         lakehouse.silver.publish(quarantine_table(entity), stored)
