@@ -1,0 +1,39 @@
+"""Running totals in which no task holds a whole group."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from assayer.sources.scratch import Scratch
+
+
+def with_sum_before(
+    df: DataFrame, groups: Sequence[str], order: Sequence[str], value: str, scratch: Scratch
+) -> DataFrame:
+    """Add ``before``: the sum of ``value`` over the rows of the group that come earlier.
+
+    The rows are dealt into sorted ranges, so a large group spans many tasks. Each range is summed
+    on its own and shifted by the totals of the ranges before it. The ranges are stored first,
+    because Spark samples their bounds and a second run could draw others.
+
+    ``groups`` must not be null, and ``order`` must tell the rows of a group apart.
+    """
+    ranges = scratch.keep(
+        df.repartitionByRange(*groups, *order)
+        .sortWithinPartitions(*groups, *order)
+        .withColumn("_range", F.spark_partition_id())
+    )
+    cell = [*groups, "_range"]
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    across = Window.partitionBy(F.lit(0), *groups).orderBy("_range").rowsBetween(*so_far)
+    within = Window.partitionBy(*cell).orderBy(*order).rowsBetween(*so_far)
+    offsets = (
+        ranges.groupBy(*cell)
+        .agg(F.sum(value).alias("_total"))
+        .select(*cell, (F.sum("_total").over(across) - F.col("_total")).alias("_offset"))
+    )
+    before = F.col("_offset") + F.sum(value).over(within) - F.col(value)
+    return ranges.join(offsets, cell).withColumn("before", before).drop("_range", "_offset")
