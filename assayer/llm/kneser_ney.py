@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayer.llm.arrays import letters_only, values_of, word_pieces
+from assayer.llm.arrays import letters_only, run_starts, values_of, word_pieces
 from assayer.sources.scratch import Scratch
 
 # The most bigrams, words and stems that a model keeps: about 28 MB in all.
@@ -47,6 +47,10 @@ _SPELLINGS = 1 << 12
 _BOUNDARY = 0
 _WORDS_AT_ONCE = 1 << 19
 
+# A bigram's occurrences, and its evidence: the texts of either class that have it.
+_HASHES = ["stem", "word", "previous"]
+_COUNTS = ["n", "yes", "no"]
+
 
 class Words(NamedTuple):
     """Words by their 32-bit hashes, each with the index of its text, its stem and its forerunner."""
@@ -109,9 +113,9 @@ def fit_model_pair(examples: DataFrame, max_entries: int = MAX_ENTRIES) -> Model
     with Scratch(examples.sparkSession, "ngrams") as scratch:
         bigrams = scratch.keep(
             examples.select("text", "label")
-            .mapInArrow(_count_bigrams, "stem int, word int, previous int, yes int, no int")
-            .groupBy("stem", "word", "previous")
-            .agg(F.sum("yes").alias("yes"), F.sum("no").alias("no"))
+            .mapInArrow(_count_bigrams, ", ".join(f"{name} int" for name in _HASHES + _COUNTS))
+            .groupBy(*_HASHES)
+            .agg(*(F.sum(name).alias(name) for name in _COUNTS))
         )
         # Continuation counts, which a text that is repeated does not raise.
         words = scratch.keep(
@@ -120,7 +124,7 @@ def fit_model_pair(examples: DataFrame, max_entries: int = MAX_ENTRIES) -> Model
                 F.count("*").alias("n"),
                 F.count_if(F.col("yes") > 0).alias("yes"),
                 F.count_if(F.col("no") > 0).alias("no"),
-                F.sum(F.col("yes") + F.col("no")).alias("uses"),
+                F.sum("n").alias("uses"),
             )
         )
         stems = scratch.keep(
@@ -129,8 +133,8 @@ def fit_model_pair(examples: DataFrame, max_entries: int = MAX_ENTRIES) -> Model
             )
         )
         totals = words.selectExpr("count(*)", "sum(n)", "sum(yes)", "sum(no)").fillna(0).first()
-        tables = bigrams.selectExpr("previous", "word", "yes", "no", "yes + no AS n"), words, stems
-        return _estimate(*(_most_frequent(table, max_entries) for table in tables), *totals)
+        kept = [_most_frequent(table, max_entries) for table in (bigrams, words, stems)]
+    return _estimate(*kept, *totals)
 
 
 def _ended(pieces: Iterator[list[bytes]]) -> Iterator[list[bytes]]:
@@ -148,12 +152,16 @@ def _count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for read in read_words(values_of(batch["text"])):
             # In this order the rows of one word are neighbours, and compress well in the shuffle.
             pairs = read.words << 32 | read.previous
-            _, first, which = np.unique(pairs, return_index=True, return_inverse=True)
-            marked = labels[read.texts]
-            counts = [np.bincount(which[kept], minlength=len(first)) for kept in (marked, ~marked)]
-            columns = read.stems[first], read.words[first], read.previous[first], *counts
-            names = ["stem", "word", "previous", "yes", "no"]
-            yield pa.record_batch([column.astype(np.int32) for column in columns], names)
+            order = np.argsort(pairs, kind="stable")
+            starts, texts = run_starts(pairs[order]), read.texts[order]
+            new_text = np.zeros(len(order), bool)
+            new_text[starts] = new_text[run_starts(texts)] = True
+            counted = np.ones_like(new_text), new_text & labels[texts], new_text & ~labels[texts]
+            columns = (
+                *(hashes[order[starts]] for hashes in (read.stems, read.words, read.previous)),
+                *(np.add.reduceat(flags, starts, dtype=np.int32) for flags in counted),
+            )
+            yield pa.record_batch([part.astype(np.int32) for part in columns], _HASHES + _COUNTS)
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> pd.DataFrame:
@@ -162,7 +170,7 @@ def _most_frequent(counts: DataFrame, limit: int) -> pd.DataFrame:
     sizes = counts.groupBy(grade.alias("grade")).count().toArrow().to_pandas().set_index("grade")
     fitting = sizes["count"].sort_index(ascending=False).cumsum() <= limit
     kept = counts.where(grade.isin(fitting.index[fitting].tolist())).toArrow().to_pandas()
-    hashes = kept.columns.intersection(["previous", "word", "stem"]).tolist()
+    hashes = kept.columns.intersection(_HASHES).tolist()
     kept[hashes] = kept[hashes].astype(np.int64) & 0xFFFFFFFF
     return kept.sort_values(hashes, ignore_index=True)
 

@@ -134,10 +134,13 @@ def _originals(examples: DataFrame) -> DataFrame:
 
 def _calibrate(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     """The slope and intercept of a logistic regression with a weak ridge, by Newton's method."""
-    positives, negatives = toxic.sum(), len(toxic) - toxic.sum()
-    if not positives or not negatives or not margins.std():
-        return 0.0, float(np.log((positives + 0.5) / (negatives + 1)))
-    features = np.c_[margins / margins.std(), np.ones(len(margins))]
+    typical = [np.median(side) for side in (margins[~toxic], margins[toxic]) if len(side)]
+    gap = typical[-1] - typical[0] if typical else 0
+    if gap <= 0:
+        return 0.0, float(np.log((toxic.sum() + 0.5) / ((~toxic).sum() + 1)))
+    # Margins far beyond either class's median are pulled in, lest a few of them tilt the curve.
+    middle = np.mean(typical)
+    features = np.c_[np.clip((margins - middle) / gap, -1, 1), np.ones(len(margins))]
     ridge, weights = 0.01 * np.eye(2), np.zeros(2)
 
     def loss(weights: np.ndarray) -> float:
@@ -151,5 +154,5 @@ def _calibrate(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
         while np.abs(step).max() > 1e-6 and loss(weights + step) >= loss(weights):
             step /= 2
         if np.abs(step).max() <= 1e-6:
-            return float(weights[0] / margins.std()), float(weights[1])
+            return float(weights[0] / gap), float(weights[1] - weights[0] * middle / gap)
         weights += step
