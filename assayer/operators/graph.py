@@ -7,13 +7,11 @@ Joins on a node are salted, since one hub may touch most of the edges.
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayer.frames import fan_out, union_all
-from assayer.operators.skew import blocked_join, find_hot_keys, salted_join
+from assayer.operators.skew import HotKeys, salted_join
 from assayer.sources.scratch import Scratch, Stored, materialize
 
 # Shortcuts around a ring would double for ever. No shortest path is anywhere near this long.
@@ -32,8 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         remaining = scratch.keep_counted(edges.select("a", "b").where("a <> b"))
         levels: list[Stored] = []
         while remaining.size or not levels:
-            hot = find_hot_keys(remaining.rows, ["a", "b"], remaining.size)
-            hubs = {*hot["a"], *hot["b"]}
+            hubs = HotKeys(remaining.rows, ["a", "b"], remaining.size)
             levels.append(scratch.keep_counted(_leaders(remaining.rows, hubs, seed=len(levels))))
             remaining = scratch.keep_counted(_contract(remaining.rows, levels[-1].rows, hubs))
 
@@ -51,7 +48,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return salted_join(labels, components, "leader", size=levels[0].size).drop("leader")
 
 
-def _leaders(edges: DataFrame, hubs: Collection, seed: int) -> DataFrame:
+def _leaders(edges: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
     """The ``leader`` that each ``node`` merges into.
 
     A node picks the smallest hash among itself and its neighbours, but a leaf always picks its
@@ -72,7 +69,7 @@ def _leaders(edges: DataFrame, hubs: Collection, seed: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, leaders: DataFrame, hubs: Collection) -> DataFrame:
+def _contract(edges: DataFrame, leaders: DataFrame, hubs: HotKeys) -> DataFrame:
     """The edges between different leaders."""
     joined = edges
     for end in ("a", "b"):
@@ -90,144 +87,52 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     ``edges`` are distinct ``(source, target)`` pairs, and ``origins`` distinct ``node`` values,
     which reach themselves at 0 hops. Returns ``(node, hops, origin)``.
 
-    Labels are relaxed along the edges until none improves. Meanwhile an edge from a node with
-    just one way in is replaced by a shortcut from that way in. This doubles the reach of each
-    step along chains and, unlike a transitive closure, never adds an edge.
+    Labels are relaxed along the edges until none improves. An edge is used up once it has passed
+    on a final label, or if nothing leads to its source. A node whose edges are gone is settled
+    and leaves the loop, so each step works on less. Meanwhile an edge from a node with just one way
+    in is replaced by a shortcut from that way in, which doubles the reach of a step along chains.
     """
     inbound = edges.selectExpr("target AS node", "source AS via", "1L AS steps")
     starts = origins.selectExpr("node", "struct(0L AS hops, node AS origin) AS best")
     feeding = starts.join(edges.selectExpr("source AS node").distinct(), "node", "left_semi")
-    ways = salted_join(inbound, origins, "node", "left_anti").unionByName(
-        feeding, allowMissingColumns=True
-    )
+    ways = union_all([salted_join(inbound, origins, "node", "left_anti"), feeding], pad=True)
 
     with Scratch(edges.sparkSession, "relaxation") as scratch:
-        state = scratch.keep_counted(ways)
-        while state.matching:
-            state = scratch.keep_counted(_relax(state), F.col("improved"))
-        labelled = state.rows.where("best.hops > 0").groupBy("node")
+        states = [scratch.keep_counted(ways.withColumn("settled", F.lit(False)))]
+        while states[-1].matching:
+            states.append(scratch.keep_counted(_relax(states[-1]), F.col("improved")))
+        parts = [*(state.rows.where("settled") for state in states[1:-1]), states[-1].rows]
+        labelled = union_all(parts).where("best.hops > 0").groupBy("node")
         reached = materialize(labelled.agg(F.min("best").alias("best")), "origins")
     return reached.unionByName(starts).selectExpr("node", "int(best.hops) AS hops", "best.origin")
 
 
 def _relax(state: Stored) -> DataFrame:
-    """One step on the ways into the nodes: ``node`` lies ``steps`` after ``via``."""
-    upstream = (
-        state.rows.groupBy("node")
-        .agg(
-            F.min("best").alias("known"),
-            F.expr("if(count(*) = 1, max(via), NULL) AS only_via"),
-            F.max("steps").alias("only_steps"),
-        )
-        .withColumnRenamed("node", "via")
+    """One step. A row says that ``node`` lies ``steps`` after ``via``, or is just a label for it."""
+    rows = state.rows.where("NOT settled")
+    edges = rows.where("via IS NOT NULL")
+    sources = edges.selectExpr("via AS node", "true AS feeds")
+    by_node = union_all([rows, sources], pad=True).groupBy("node")
+    nodes = by_node.agg(
+        F.count("feeds").alias("feeds"),
+        F.min("best").alias("known"),
+        F.count("via").alias("ways"),
+        F.max("via").alias("only_via"),
+        F.expr("max(steps) FILTER (WHERE via IS NOT NULL) AS only_steps"),
+        F.expr("min(best) FILTER (WHERE via IS NULL) AS fixed"),
     )
+    # A node that still feeds an edge stays, as a shortcut may be about to lead to it.
+    labels = nodes.selectExpr("node", "fixed AS best", "ways + feeds = 0 AS settled")
+
     offer = "if(known IS NULL, NULL, struct(known.hops + steps AS hops, known.origin))"
-    shortcut = f"only_via IS NOT NULL AND steps + only_steps < {_MAX_SHORTCUT}"
-    return salted_join(state.rows, upstream, "via", "left", size=state.size).selectExpr(
+    shortcut = f"ways = 1 AND steps + only_steps < {_MAX_SHORTCUT}"
+    upstream = nodes.withColumnRenamed("node", "via")
+    ways = salted_join(edges, upstream, "via", size=state.size).selectExpr(
         "node",
-        f"if({shortcut}, only_via, via) AS via",
+        f"CASE WHEN {shortcut} THEN only_via WHEN ways > 0 THEN via END AS via",
         f"if({shortcut}, steps + only_steps, steps) AS steps",
         f"least(best, {offer}) AS best",
         f"NOT least(best, {offer}) <=> best AS improved",
+        "false AS settled",
     )
-
-
-def descendant_counts(edges: DataFrame) -> DataFrame:
-    """Exact reach of every source of the distinct, loop-free ``(source, target)`` edges.
-
-    Returns ``(node, children, descendants, max_hops)``: the other nodes one step away, all other
-    nodes reached, and the greatest of their shortest distances.
-
-    Listing every ancestor and descendant pair would be quadratic in the length of a chain. But a
-    tree that can be entered only at its root just adds its size and height to the node it hangs
-    from. Pairs are needed only in the core that remains, where paths rejoin or form rings and a
-    descendant could be counted twice.
-    """
-    with Scratch(edges.sparkSession, "descendants") as scratch:
-        subtrees = _subtrees(edges, scratch).withColumnRenamed("node", "target")
-        branches = scratch.keep(salted_join(edges, subtrees, "target"))
-        folded = branches.groupBy("source").agg(
-            F.count("*").alias("children"),
-            F.expr("sum(if(is_tree, size, 0)) AS weight"),
-            F.expr("max(if(is_tree, height + 1, 0)) AS depth"),
-        )
-        core = _distances(branches.where("NOT is_tree").select("source", "target"), scratch)
-        hanging = folded.selectExpr("source AS target", "weight", "depth")
-        beyond = salted_join(core.rows, hanging, "target", "left", size=core.size).selectExpr(
-            "source",
-            "0L AS children",
-            "1 + coalesce(weight, 0) AS weight",
-            "hops + coalesce(depth, 0) AS depth",
-        )
-        totals = (
-            folded.unionByName(beyond)
-            .groupBy(F.col("source").alias("node"))
-            .agg(
-                F.sum("children").alias("children"),
-                F.sum("weight").alias("descendants"),
-                F.max("depth").cast("int").alias("max_hops"),
-            )
-        )
-        return materialize(totals, "reach")
-
-
-def _subtrees(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """``(node, is_tree, size, height)`` by pointer doubling, with one row per node throughout.
-
-    ``is_tree`` holds if the node and all below it have one parent each and form no ring. While
-    the loop runs, a node's figures cover what lies less than ``span`` below it, and ``up`` is
-    its ancestor exactly ``span`` above.
-    """
-    ends = edges.selectExpr("target AS node", "source AS parent", "0L AS child").unionByName(
-        edges.selectExpr("source AS node", "1L AS child"), allowMissingColumns=True
-    )
-    state = scratch.keep_counted(
-        ends.groupBy("node").agg(
-            F.expr("count(parent) = 1 AS one_parent"),
-            F.expr("if(count(parent) = 1, max(parent), NULL) AS up"),
-            F.expr("1L AS size"),
-            F.expr("0L AS height"),
-            F.sum("child").alias("edges"),
-        )
-    )
-    span = 1
-    while state.matching:
-        # A finite height that is still cut off implies a node below it with this exact height.
-        state = scratch.keep_counted(_double(state, span), F.col("height") == 2 * span - 2)
-        span *= 2
-    # Only a ring stays cut off, and a tree has one edge fewer than it has nodes.
-    is_tree = f"one_parent AND height < {span - 1} AND edges = size - 1"
-    return state.rows.selectExpr("node", f"{is_tree} AS is_tree", "size", "height")
-
-
-def _double(state: Stored, span: int) -> DataFrame:
-    below = state.rows.where("up IS NOT NULL")
-    further = below.selectExpr("node AS up", "up AS further")
-    parts = (
-        state.rows.drop("up"),
-        salted_join(below, further, "up", size=state.size).selectExpr("node", "further AS up"),
-        below.selectExpr("up AS node", "size", f"height + {span} AS height", "edges"),
-    )
-    return (
-        union_all(parts, pad=True)
-        .groupBy("node")
-        .agg(
-            *(F.max(name).alias(name) for name in ("one_parent", "up", "height")),
-            *(F.sum(name).alias(name) for name in ("size", "edges")),
-        )
-    )
-
-
-def _distances(edges: DataFrame, scratch: Scratch) -> Stored:
-    """The shortest ``hops`` from each ``source`` to each other ``target``, by path doubling."""
-    pairs = scratch.keep_counted(edges.withColumn("hops", F.lit(1)))
-    span = 1
-    while pairs.matching:
-        longest = pairs.rows.where(F.col("hops") == span).selectExpr("source", "target AS middle")
-        onward = pairs.rows.selectExpr("source AS middle", "target", f"hops + {span} AS hops")
-        longer = blocked_join(longest, onward, "middle").where("source <> target").drop("middle")
-        known = pairs.rows.unionByName(longer)
-        shortest = known.groupBy("source", "target").agg(F.min("hops").alias("hops"))
-        span *= 2
-        pairs = scratch.keep_counted(shortest, F.col("hops") == span)
-    return pairs
+    return union_all([ways, labels], pad=True).where("via IS NOT NULL OR best IS NOT NULL")

@@ -6,8 +6,6 @@ to one row per parent before a join wherever the result allows it, and salted wh
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +14,7 @@ from assayer.functions.sql_text import quoted
 from assayer.model import ForeignKey
 from assayer.operators.cleansing import trim_strings
 from assayer.operators.rules import DQ_PASSED
-from assayer.operators.skew import find_hot_keys, salted_join
+from assayer.operators.skew import HotKeys, salted_join
 from assayer.standards.entities import SETTLED_STATUSES
 
 ORDER_REFERENCES = ("customer_id", "product_id")
@@ -51,7 +49,7 @@ def trusted_orders(
     orders: DataFrame,
     customers: DataFrame,
     products: DataFrame,
-    hot: Mapping[str, Collection] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """The silver orders that pass every rule, as do their customer and their product.
 
@@ -65,11 +63,11 @@ def trusted_orders(
         "quantity",
         "total_amount",
     )
-    hot = hot or find_hot_keys(orders, ORDER_REFERENCES)
+    hot = hot or HotKeys(orders, ORDER_REFERENCES)
     customers = customers.where(_PASSED).select("customer_id", "country")
     products = products.where(_PASSED).select("product_id", "product_name")
-    trusted = salted_join(orders, customers, "customer_id", hot=hot["customer_id"])
-    trusted = salted_join(trusted, products, "product_id", hot=hot["product_id"])
+    trusted = salted_join(orders, customers, "customer_id", hot=hot)
+    trusted = salted_join(trusted, products, "product_id", hot=hot)
     return trusted.select(*orders.columns, "country", "product_name")
 
 

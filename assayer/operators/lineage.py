@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayer.functions.text import folded
+from assayer.operators.descendants import descendant_counts
 from assayer.operators.governance import is_pii
-from assayer.operators.graph import descendant_counts, nearest_origins
+from assayer.operators.graph import nearest_origins
 from assayer.operators.skew import salted_join
 from assayer.sources.scratch import materialize
 
@@ -29,16 +30,17 @@ class Lineage:
 
     @classmethod
     def of(cls, catalog: DataFrame) -> Lineage:
-        """Build and store the graph of trimmed catalog rows.
+        """Build and store the graph of trimmed catalog rows, from one scan of them.
 
         Rows with an incomplete path are ignored, and so are tags that name no listed column.
         """
         parts = F.array(*map(folded, PATH_FIELDS))
-        rows = catalog.where(" AND ".join(f"{field} <> ''" for field in PATH_FIELDS)).select(
+        narrow = catalog.where(" AND ".join(f"{field} <> ''" for field in PATH_FIELDS)).select(
             F.array_join(parts, ".").alias("target"),
             F.when(folded("tag_name") == COPY_TAG, folded("tag_value")).alias("source"),
             is_pii().alias("flagged"),
         )
+        rows = materialize(narrow, "paths")
         claims = rows.where("source <> target").select("source", "target")
         listed = rows.selectExpr("target AS source").distinct()
         copies = salted_join(claims, listed, "source", "left_semi").distinct()

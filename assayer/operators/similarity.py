@@ -57,7 +57,7 @@ def redundant_table_pairs(
         entries = _split_crowds(buckets, names, threshold, scratch)
         candidates = scratch.keep(_candidates(entries, threshold))
         similar = _with_shared_names(candidates, names).where(F.col("similarity") >= threshold)
-        set_pairs = lasting.keep(_set_pairs(similar, sets))
+        set_pairs = lasting.keep(_set_pairs(scratch.keep(similar), sets))
     return _expand(set_pairs, tables.rows)
 
 
@@ -120,7 +120,7 @@ def _split_crowds(
 
     crowded = entries.rows.where(is_crowded)
     members = salted_join(names, crowded.select("table_id", "size").distinct(), "table_id")
-    split = crowded.join(_rarest_names(members, threshold), "table_id")
+    split = salted_join(scratch.keep(_rarest_names(members, threshold)), crowded, "table_id")
     split = split.withColumn("bucket", F.xxhash64("bucket", "name")).drop("name")
     return scratch.keep(roomy.unionByName(split))
 
@@ -171,7 +171,7 @@ def _set_pairs(similar: DataFrame, sets: DataFrame) -> DataFrame:
     """The similar pairs by fingerprint, and each set that has copies paired with itself."""
     for side in "ab":
         renamed = sets.selectExpr(f"table_id AS {side}", f"fingerprint AS set_{side}")
-        similar = similar.join(renamed, side)
+        similar = salted_join(similar, renamed, side)
     equal = sets.where("copies > 1").selectExpr(
         "fingerprint AS set_a", "fingerprint AS set_b", "size AS shared_names", "1D AS similarity"
     )

@@ -6,21 +6,27 @@ shuffle. Here one side is usually a deduplication or an aggregate, so hot keys a
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayer.functions.sql_text import literals, quoted
+from assayer.functions.sql_text import quoted
 from assayer.sources.scratch import materialize
 
-# A key is hot if it holds this share of the rows and is large enough to hold up a task. The
-# share bounds the number of hot keys at 1,000 per column, whatever the size of the table.
-HOT_SHARE = 0.001
-MIN_HOT_ROWS = 100_000
+# A key is hot if it has more rows than this, however small a share of the table that is.
+TASK_ROWS = 100_000
 
-# Lanes are hashed to tasks, so it takes more lanes than a few tasks to load them evenly.
-_MIN_LANES = 256
+# Hot keys are counted in a sample that holds about this many of every TASK_ROWS rows.
+_SAMPLED_ROWS = 200
+
+# The table of hot keys is broadcast, at 12 bytes a key. Beyond this many, the largest are spread.
+_MAX_HOT_KEYS = 1 << 20
+
+# Lanes are hashed to tasks, so it takes many lanes per task to load them evenly.
+_LANES_PER_TASK = 64
 
 # Floating-point columns stay out of the salt: a recomputed sum can differ in its last bits.
 _SALT_TYPES = ("int", "bigint", "string", "date", "timestamp", "timestamp_ntz")
@@ -46,22 +52,43 @@ def frequent_items(value: str, share: float) -> str:
     return f"filter(approx_top_k({value}, {slots}, {6 * slots}), seen -> seen.item IS NOT NULL)"
 
 
-def find_hot_keys(
-    df: DataFrame, columns: Sequence[str], size: int | None = None
-) -> dict[str, list]:
-    """The hot values of each column, ``None`` for null. A known small ``size`` saves the pass."""
-    if size is not None and size < MIN_HOT_ROWS:
-        return {column: [] for column in columns}
-    summaries = (
-        f"struct(count_if({name} IS NULL), {frequent_items(name, HOT_SHARE)})"
-        for name in map(quoted, columns)
-    )
-    total, *per_column = sketch(df, "count(*)", *summaries).first()
-    limit = max(total * HOT_SHARE, MIN_HOT_ROWS)
-    return {
-        column: [value for value, count in [(None, nulls), *items] if count >= limit]
-        for column, (nulls, items) in zip(columns, per_column)
-    }
+@dataclass(frozen=True, eq=False)
+class HotKeys:
+    """The values of some columns that have too many rows for one task.
+
+    They are looked for when a join first needs them. A known small ``size`` saves that pass.
+    """
+
+    rows: DataFrame
+    columns: Sequence[str]
+    size: int | None = None
+
+    @cached_property
+    def lanes(self) -> DataFrame | None:
+        """The hash of each ``_hot`` value with its ``_lanes``, which follow its rows; or None."""
+        if self.size is not None and self.size < TASK_ROWS:
+            return None
+        fraction = min(1.0, _SAMPLED_ROWS / TASK_ROWS)
+        hashes = F.array(*(F.xxhash64(quoted(name)) for name in self.columns))
+        tasks = F.least(F.col("count") / (fraction * TASK_ROWS), F.lit(_shuffle_width(self.rows)))
+        found = (
+            self.rows.sample(fraction, seed=0)
+            .select(F.explode(hashes).alias("_hot"))
+            .groupBy("_hot")
+            .count()
+            .where(tasks >= 1)
+            .orderBy(F.desc("count"))
+            .limit(_MAX_HOT_KEYS)
+            .select("_hot", (tasks * _LANES_PER_TASK).cast("int").alias("_lanes"))
+            .toArrow()
+        )
+        return self.rows.sparkSession.createDataFrame(found) if len(found) else None
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether Spark's estimate of the frame's size is within the session's broadcast limit."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
 def salted_join(
@@ -69,14 +96,15 @@ def salted_join(
     right: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    hot: Collection | None = None,
+    hot: HotKeys | None = None,
     size: int | None = None,
 ) -> DataFrame:
     """Join a skewed left side to a right side with few rows per key.
 
-    The left rows of a hot value of the first join column are spread over many tasks, and its
-    right rows are copied to each of them. The result is that of a plain join. Unless ``hot`` is
-    given, it is found by a pass over the left side, which a known small ``size`` saves.
+    The left rows of a hot value of the first join column are spread over lanes, and its right rows
+    are copied to each of them. The result is that of a plain join, which is also what runs if
+    Spark will broadcast the right side. Unless ``hot`` is given, the hot values are looked for in
+    the left side, of which the ``size`` may be known.
 
     The salt hashes the row together with the number of its input partition, which also separates
     exact copies. Unlike a random number, it is the same when a lost task runs again.
@@ -84,23 +112,23 @@ def salted_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied right rows")
     keys = [on] if isinstance(on, str) else list(on)
-    if hot is None:
-        hot = find_hot_keys(left, keys[:1], size)[keys[0]]
-    if not hot:
+    hot = hot or HotKeys(left, keys[:1], size)
+    if fits_broadcast(right) or hot.lanes is None:
         return left.join(right, keys, how)
 
-    key = quoted(keys[0])
-    lanes = max(_shuffle_width(left), _MIN_LANES)
-    is_hot = f"{key} IN ({literals(hot)})"
+    key = F.col(quoted(keys[0]))
+    # Equal numbers of different widths have different hashes.
+    is_hot = F.xxhash64(key.try_cast(left.schema[keys[0]].dataType)) == F.col("_hot")
+
+    def in_lanes(side: DataFrame, condition: Column, lane: str) -> DataFrame:
+        marked = side.join(F.broadcast(hot.lanes), condition, "left")
+        return marked.withColumn("_lane", F.expr(lane)).drop("_hot", "_lanes")
+
     stable = [quoted(name) for name, data_type in left.dtypes if data_type in _SALT_TYPES]
-    salt = f"pmod(hash({', '.join(['spark_partition_id()', *stable])}), {lanes})"
-    one_lane = F.expr(f"if({key} IS NULL OR {is_hot}, {salt}, 0)")
-    all_lanes = F.expr(f"explode(sequence(0, if({is_hot}, {lanes - 1}, 0)))")
-    return (
-        left.withColumn("_lane", one_lane)
-        .join(right.withColumn("_lane", all_lanes), [*keys, "_lane"], how)
-        .drop("_lane")
-    )
+    salt = f"hash({', '.join(['spark_partition_id()', *stable])})"
+    spread = in_lanes(left, is_hot, f"if(_lanes IS NULL, 0, pmod({salt}, _lanes))")
+    copied = in_lanes(right, is_hot & key.isNotNull(), "explode(sequence(0, nvl(_lanes, 1) - 1))")
+    return spread.join(copied, [*keys, "_lane"], how).drop("_lane")
 
 
 def blocked_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from assayer.model import ForeignKey
 from assayer.operators import integrity
 from assayer.operators.identity import identity_clusters
-from assayer.operators.skew import find_hot_keys
+from assayer.operators.skew import HotKeys
 from assayer.queries import dialect as sql
 from assayer.queries.snapshot import Snapshot
 from assayer.standards.entities import BILLING, CUSTOMERS, FOREIGN_KEYS, ORDERS, PAYMENTS, PRODUCTS
@@ -48,7 +48,7 @@ ORPHAN_REFERENCES_SQL = sql.union_all(
 def trusted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the orders fit for reporting: they, their customer and product pass every rule."""
     snapshot = Snapshot(spark, data_dir)
-    hot = find_hot_keys(snapshot.bronze(ORDERS), integrity.ORDER_REFERENCES)
+    hot = HotKeys(snapshot.bronze(ORDERS), integrity.ORDER_REFERENCES)
     silver = (snapshot.slim_silver(e, "product_id") for e in (ORDERS, CUSTOMERS, PRODUCTS))
     trusted = integrity.trusted_orders(*silver, hot)
     gold, table = snapshot.lakehouse().gold, "trusted_orders"

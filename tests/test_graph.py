@@ -8,7 +8,8 @@ from itertools import pairwise
 
 import pytest
 
-from assayer.operators.graph import connected_components, descendant_counts, nearest_origins
+from assayer.operators.descendants import descendant_counts
+from assayer.operators.graph import connected_components, nearest_origins
 from assayer.sources.scratch import Scratch
 from tests.comparing import bag
 from tests.rows import frame
@@ -37,6 +38,12 @@ def edges() -> list[tuple[int, int]]:
         [*((source, 0) for source in range(1, 6)), *((0, leaf) for leaf in range(6, 12))],
         *([(rng.randrange(node), node) for node in range(1, 25)] for _ in range(3)),
         *([tuple(rng.sample(range(14), 2)) for _ in range(size)] for size in range(6, 30)),
+        # Trees that hang from a plain ring, and some with a few more edges.
+        *(
+            [((node + rng.randrange(1, 20)) % 20, node) for node in range(20)]
+            + [tuple(rng.sample(range(20), 2)) for _ in range(number % 3)]
+            for number in range(36)
+        ),
     ]
     names = defaultdict(iter(rng.sample(range(-5000, 5000), 2000)).__next__)
     return sorted({(names[n, a], names[n, b]) for n, shape in enumerate(shapes) for a, b in shape})
@@ -96,7 +103,7 @@ def test_nearest_origins(edges):
     assert bag(found) == bag([(node, *min(options)) for node, options in offers.items()])
 
 
-def test_descendant_counts(edges):
+def assert_counts_descendants(edges: list[tuple[int, int]]) -> None:
     expected = [
         (node, list(steps.values()).count(1), len(steps) - 1, max(steps.values()))
         for node, steps in distances(edges).items()
@@ -105,6 +112,28 @@ def test_descendant_counts(edges):
     assert bag(descendant_counts(frame(edges, "source bigint, target bigint"))) == bag(expected)
 
 
+def test_descendant_counts(edges):
+    assert_counts_descendants(edges)
+
+
+def test_long_chains_that_end_in_a_merge_a_diamond_or_a_ring_list_no_pairs(step_sizes):
+    endings = [[(-1, 999)], [(997, -1), (-1, 999)], [(0, 999)], [(999, 990)], [(999, 0)]]
+    shapes = enumerate(chain(1000) + ending for ending in endings)
+    links = [(a + 2000 * n, b + 2000 * n) for n, shape in shapes for a, b in shape]
+    assert_counts_descendants(links)
+    assert len(step_sizes) < 30 and max(step_sizes) <= len(links) + len(endings)
+
+
+def test_settled_nodes_leave_the_loop(step_sizes):
+    levels, width = 8, 10
+    nodes = range(width, levels * width)
+    links = [((n // width - 1) * width + (n + side) % width, n) for n in nodes for side in (0, 1, 2)]
+    starts = frame([(node,) for node in range(width)], "node bigint")
+    found = nearest_origins(frame(links, "source bigint, target bigint"), starts)
+    assert bag(found.drop("origin")) == bag([(n, n // width) for n in range(levels * width)])
+    assert step_sizes == sorted(step_sizes, reverse=True) and step_sizes[-1] <= 2 * width
+
+
 def test_a_long_chain_takes_few_steps_and_no_pairs(step_sizes):
     length = 1000
     links = frame(chain(length), "source bigint, target bigint")

@@ -5,11 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from assayer.operators.skew import blocked_join, find_hot_keys, salted_join
+from assayer.operators.skew import HotKeys, blocked_join, salted_join
 from assayer.queries import copies, quality, relations
 from assayer.queries.registry import statement_of
 from assayer.session import overridden
-from tests.comparing import assert_matches_sql, bag, values
+from tests.comparing import assert_matches_sql, bag, lookup, values
 from tests.rows import frame
 
 
@@ -30,7 +30,19 @@ def test_hot_keys_are_found_among_many_rare_ones(spark):
     rows = spark.range(900_000).selectExpr(
         "CASE id % 6 WHEN 0 THEN -1 WHEN 1 THEN -1 WHEN 2 THEN NULL ELSE id END AS key", "id"
     )
-    assert find_hot_keys(rows, ["key", "id"]) == {"key": [None, -1], "id": []}
+    lanes = lookup(HotKeys(rows, ["key", "id"]).lanes, "_hot", "_lanes")
+    third, sixth = spark.sql("SELECT xxhash64(-1L), xxhash64(NULL)").first()
+    assert lanes.keys() == {third, sixth} and lanes[third] / lanes[sixth] == pytest.approx(2, 0.25)
+    assert HotKeys(rows, ["id"]).lanes is None
+
+
+def test_a_key_too_large_for_a_task_is_spread_however_small_its_share(
+    spark, no_shortcuts, monkeypatch
+):
+    monkeypatch.setattr("assayer.operators.skew.TASK_ROWS", 200)
+    left = spark.range(1_000_000).selectExpr("if(id < 500, 0, id) AS key", "id")
+    joined = salted_join(left, spark.range(1).selectExpr("int(id) AS key"), "key")
+    assert joined.count() == 500 and busiest_share(joined) < 0.3
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -58,9 +70,9 @@ def test_a_key_with_a_third_of_the_rows_is_spread(spark, no_shortcuts, columns):
     assert busiest_share(salted_join(left, right, "key")) < 0.2
 
 
-def test_a_lost_task_is_recomputed_with_the_same_salts(spark, no_shortcuts):
+def test_a_lost_task_is_recomputed_with_the_same_salts(spark, no_shortcuts, small_hot_keys):
     left = spark.range(4000).selectExpr("id % 2 AS key", "id % 50 AS n").repartition(6, "n")
-    joined = salted_join(left, spark.range(2).toDF("key"), "key", hot=[0, 1])
+    joined = salted_join(left, spark.range(2).toDF("key"), "key")
     placed = joined.withColumn("task", F.spark_partition_id())
     first_run = placed.collect()
 
