@@ -9,37 +9,37 @@ from pyspark.sql import functions as F
 
 from assayer.functions.numeric import is_finite
 from assayer.operators.rules import DQ_PASSED
-from assayer.operators.skew import find_hot_keys, salted_join, sketch
+from assayer.operators.skew import HotKeys, salted_join, sketch
 from assayer.sources.scratch import Scratch, Stored, materialize
 
 SIGNALS = ("price", "quantity", "total")
 
-# A median is trusted from this many orders on.
-_MIN_HISTORY = 5
-
 # Nine in ten values of a normal distribution lie within this many standard deviations.
 _NORMAL_P90 = 1.645
 
 # Prices and totals are mostly exact. Without a floor on their spread, a cent would be an outlier.
 _MIN_SPREAD = math.log(1.1)
 
-# A zero is infinitely far off on a log scale; this keeps its score a number.
+# A zero is infinitely far off on a log scale; this keeps its score, though not its factor, finite.
 _MAX_FACTOR = 1e6
 
 
 def order_anomaly_scores(
-    orders: DataFrame, products: DataFrame, threshold: float = 5.0
+    orders: DataFrame, products: DataFrame, threshold: float = 5.0, min_history: int = 5
 ) -> DataFrame:
     """Score every silver order that passes its rules by how unusual its numbers are.
 
     Three factors compare a number with what it should be:
 
-    - ``price_factor``: the unit price against the product's median price, or its list price
-      while it has few orders;
-    - ``quantity_factor``: the quantity against the customer's median, or the product's, or that
-      of all orders. Only unusually large quantities count;
+    - ``price_factor``: the unit price against the product's median price;
+    - ``quantity_factor``: the quantity against the customer's median. Only large ones count;
     - ``total_factor``: the total against quantity times unit price.
 
+    A median is preferred once it rests on ``min_history`` orders. ``price_basis`` says what was
+    used: ``history``, else ``list_price``, else a ``short_history`` of two orders or more, else
+    ``none``, and then the price is unchecked. ``quantity_basis`` is likewise ``customer``,
+    ``product``, ``all_orders`` or ``none``.
+
     ``anomaly_score`` is the largest log factor, measured in its signal's usual spread across all
     orders. From ``threshold`` on, ``is_anomaly`` is 1 and ``reason`` names the first signal that
     reaches it, since a wrong price or quantity also makes the total look wrong. Medians and
@@ -49,7 +49,8 @@ def order_anomaly_scores(
         passing = orders.where(f"{DQ_PASSED} = 1").select(
             "order_id", "customer_id", "product_id", "quantity", "unit_price", "total_amount"
         )
-        factors = materialize(_with_factors(scratch.keep_counted(passing), products), "factors")
+        compared = _with_factors(scratch.keep_counted(passing), products, min_history)
+        factors = materialize(compared, "factors")
 
     deviations = {signal: _deviation(signal) for signal in SIGNALS}
     usual = sketch(
@@ -68,17 +69,21 @@ def order_anomaly_scores(
     )
 
 
-def _with_factors(orders: Stored, products: DataFrame) -> DataFrame:
+def _with_factors(orders: Stored, products: DataFrame, min_history: int) -> DataFrame:
     def usable(column: str) -> Column:
         return F.when(is_finite(column) & (F.col(column) > 0), F.col(column).cast("double"))
 
-    def median(column: str) -> Column:
-        enough = F.count(usable(column)) >= _MIN_HISTORY
+    def median(column: str, fewest: int = min_history) -> Column:
+        enough = F.count(usable(column)) >= fewest
         return F.when(enough, F.percentile_approx(usable(column), 0.5, 200))
 
     per_product = (
         orders.rows.groupBy("product_id")
-        .agg(median("unit_price").alias("paid_price"), median("quantity").alias("product_quantity"))
+        .agg(
+            median("unit_price").alias("history"),
+            median("unit_price", fewest=2).alias("short_history"),
+            median("quantity").alias("product"),
+        )
         .join(
             products.select("product_id", usable("unit_price").alias("list_price")),
             "product_id",
@@ -86,38 +91,48 @@ def _with_factors(orders: Stored, products: DataFrame) -> DataFrame:
         )
     )
     per_customer = (
-        orders.rows.groupBy("customer_id").agg(median("quantity").alias("own_quantity")).dropna()
+        orders.rows.groupBy("customer_id").agg(median("quantity").alias("customer")).dropna()
     )
     (overall_quantity,) = sketch(orders.rows, "double(percentile_approx(quantity, 0.5))").first()
 
-    hot = find_hot_keys(orders.rows, ["product_id", "customer_id"], orders.size)
-    known = salted_join(orders.rows, per_product, "product_id", "left", hot["product_id"])
-    known = salted_join(known, per_customer, "customer_id", "left", hot["customer_id"])
+    hot = HotKeys(orders.rows, ["product_id", "customer_id"], orders.size)
+    known = salted_join(orders.rows, per_product, "product_id", "left", hot)
+    known = salted_join(known, per_customer, "customer_id", "left", hot)
 
-    usual_price = F.coalesce("paid_price", "list_price")
-    usual_quantity = F.coalesce("own_quantity", "product_quantity", F.lit(overall_quantity))
+    prices = {basis: F.col(basis) for basis in ("history", "list_price", "short_history")}
+    quantities = {basis: F.col(basis) for basis in ("customer", "product")}
+    quantities["all_orders"] = F.lit(overall_quantity)
+    usual_price, usual_quantity = F.coalesce(*prices.values()), F.coalesce(*quantities.values())
     return known.select(
         *orders.rows.columns,
         usual_price.alias("usual_price"),
+        _first_known(prices).alias("price_basis"),
         usual_quantity.alias("usual_quantity"),
+        _first_known(quantities).alias("quantity_basis"),
         _factor("unit_price", usual_price).alias("price_factor"),
         _factor("quantity", usual_quantity).alias("quantity_factor"),
         _factor("total_amount", F.expr("double(quantity) * unit_price")).alias("total_factor"),
     )
 
 
+def _first_known(bases: dict[str, Column]) -> Column:
+    names = (F.when(value.isNotNull(), basis) for basis, value in bases.items())
+    return F.coalesce(*names, F.lit("none"))
+
+
 def _factor(column: str, expected: Column) -> Column:
-    """Actual over expected, null if either is unknown, and extreme where no ratio exists."""
+    """Actual over expected, null if either is unknown, and infinite where no ratio exists."""
     actual = F.col(column).cast("double")
     return (
         F.when(actual.isNull() | expected.isNull(), None)
-        .when(~is_finite(actual) | ~is_finite(expected), _MAX_FACTOR)
+        .when(~is_finite(actual) | ~is_finite(expected), math.inf)
         .when(actual == expected, 1.0)
-        .otherwise(F.least(F.try_divide(actual, expected), F.lit(_MAX_FACTOR)))
+        .otherwise(F.coalesce(F.try_divide(actual, expected), F.lit(math.inf)))
     )
 
 
 def _deviation(signal: str) -> Column:
     factor = F.col(f"{signal}_factor")
     floor = 1.0 if signal == "quantity" else 1 / _MAX_FACTOR
-    return F.when(factor.isNotNull(), F.abs(F.log(F.greatest(factor, F.lit(floor)))))
+    bounded = F.least(F.greatest(factor, F.lit(floor)), F.lit(_MAX_FACTOR))
+    return F.when(factor.isNotNull(), F.abs(F.log(bounded)))

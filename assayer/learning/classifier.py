@@ -1,34 +1,47 @@
-"""Predicting a label with few classes, such as the PII flag, from a catalog row's texts."""
+"""Predicting a label with few classes, such as the PII flag, from a catalog row's texts.
+
+A logistic regression on hashed words learns what carries over from one column to another. A fixed
+number of weights cannot remember every name of a large catalog, so a table does that: for each
+column name, how much more or less often it had each label than the regression expected.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, IndexToString
+from pyspark.ml.feature import HashingTF, IndexToString
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayer.frames import small_frame
 from assayer.functions.text import folded, words
 from assayer.learning.holdout import IS_TRAIN, with_split
+from assayer.operators.skew import salted_join
+from assayer.sources.scratch import materialize
 from assayer.standards.catalog import SECURITY_CLASSES
 
-# The model has a weight for this many of the commonest words and texts, however large the catalog.
-# The least share of rows that a token needs keeps the list of contenders short as well.
-_VOCABULARY_SIZE = 1 << 16
-_MIN_TOKEN_SHARE = 1e-5
+# Tokens are hashed to about one weight per training row, within these powers of two.
+_FEWEST_BITS, _MOST_BITS = 12, 20
 
 # The L2 penalty, in training rows. It keeps a word that was seen once from deciding a label.
 _PRIOR_ROWS = 4.0
-_MAX_ITERATIONS = 12
+
+# Fitting ends when the loss has settled to this tolerance. The limit only guards against a loop.
+_TOLERANCE = 1e-2
+_MAX_ITERATIONS = 1000
 
 # Every task sends a whole gradient in every iteration, so tasks should be neither tiny nor many.
 _MIN_ROWS_PER_TASK = 10_000
 _MAX_TASKS = 20_000
 
+# The weight, in training rows, that the regression has against a name's own labels.
+_NAME_PRIOR_ROWS = 1.0
+_NAMES_SCHEMA = "name string, factors array<double>"
+
 
 @dataclass(frozen=True)
 class LabelTask:
@@ -45,6 +58,22 @@ class LabelTask:
     verdict: str
 
 
+@dataclass(frozen=True)
+class LabelModel:
+    """The regression, and the table of ``factors`` by which each ``name`` corrects its odds."""
+
+    pipeline: PipelineModel
+    names: DataFrame
+
+    def save(self, path: str) -> None:
+        self.pipeline.save(f"{path}/pipeline")
+        self.names.write.parquet(f"{path}/names")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LabelModel:
+        return cls(PipelineModel.load(f"{path}/pipeline"), spark.read.parquet(f"{path}/names"))
+
+
 def _pii_label() -> Column:
     flag = folded(F.col("pii_flag").cast("string"))
     return F.when(flag == "true", 1).when(flag == "false", 0)
@@ -77,60 +106,94 @@ SECURITY_CLASS = LabelTask(
 )
 
 
-def fit(catalog: DataFrame, task: LabelTask) -> PipelineModel:
-    """Fit a logistic regression on the words of the training rows.
+def fit(catalog: DataFrame, task: LabelTask) -> LabelModel:
+    """Learn from every word and every name of the training rows.
 
     Equal rows are merged into one weighted row first. Without training rows the model is empty.
     """
+    spark = catalog.sparkSession
     train = with_split(catalog, task.label()).where(IS_TRAIN)
     train = train.withColumn("label", F.col("label").cast("string"))
     class_sizes = dict(train.groupBy("label").count().collect())
     if not class_sizes:
-        return PipelineModel([])
+        return LabelModel(PipelineModel([]), small_frame(spark, [], _NAMES_SCHEMA))
 
     classes, train_size = sorted(class_sizes), sum(class_sizes.values())
     class_index = F.array_position(F.lit(classes), F.col("label")) - 1
-    vectorizer = CountVectorizer(
-        inputCol="_tokens",
-        outputCol="features",
-        vocabSize=_VOCABULARY_SIZE,
-        minDF=_MIN_TOKEN_SHARE,
-        binary=True,
-    )
+    bits = min(max(train_size.bit_length(), _FEWEST_BITS), _MOST_BITS)
+    hashing = HashingTF(inputCol="_tokens", outputCol="features", numFeatures=2**bits, binary=True)
     regression = LogisticRegression(
         labelCol="_class",
         weightCol="count",
         regParam=_PRIOR_ROWS / train_size,
         standardization=False,
         maxIter=_MAX_ITERATIONS,
+        tol=_TOLERANCE,
     )
-    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=classes)
 
-    merged = train.groupBy(*task.texts, class_index.alias("_class")).count()
+    merged = train.groupBy(*task.texts, _name(), class_index.alias("_class")).count()
     merged = merged.coalesce(min(train_size // _MIN_ROWS_PER_TASK + 1, _MAX_TASKS))
     # Fitting reads its input several times, and splitting the texts into words is the costly part.
-    examples = merged.select("_class", "count", _tokens(task.texts)).persist()
+    tokenized = merged.select("name", "_class", "count", _tokens(task.texts))
+    examples = hashing.transform(tokenized).drop("_tokens").persist()
     try:
-        model = Pipeline(stages=[vectorizer, regression, naming]).fit(examples)
+        fitted = regression.fit(examples)
+        # The training summary holds the session, which Spark 4.1 cannot ship to executors once it
+        # has observed metrics. With the summary attached, the model could not score anything.
+        fitted._java_obj.setSummary(spark._jvm.scala.Option.empty())
+        names = materialize(_name_factors(fitted.transform(examples), len(classes)), "names")
     finally:
         examples.unpersist()
-    # The training summary holds the session, which Spark 4.1 cannot ship to executors once it has
-    # observed metrics. With the summary attached, the model could not score anything.
-    model.stages[1]._java_obj.setSummary(catalog.sparkSession._jvm.scala.Option.empty())
-    return model
+    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=classes)
+    return LabelModel(PipelineModel([hashing, fitted, naming]), names)
 
 
-def predict(catalog: DataFrame, task: LabelTask, model: PipelineModel) -> DataFrame:
-    """Every row's id, name, label and split, with the task's outputs. Nothing is shuffled."""
+def predict(catalog: DataFrame, task: LabelTask, model: LabelModel) -> DataFrame:
+    """Every row's id, name, label and split, with the task's outputs."""
     kept = ("column_id", "column_name", "label", "split")
-    rows = with_split(catalog, task.label()).select(*kept, _tokens(task.texts))
-    if model.stages:
-        # Further digits depend on the order in which training added up its gradients.
-        confidence = F.round(F.array_max(vector_to_array(F.col("probability"))), 6)
-        scored = model.transform(rows).withColumn("confidence", confidence)
-    else:
-        scored = rows.selectExpr("*", "string(NULL) AS predicted", "double(NULL) AS confidence")
-    return scored.selectExpr(*kept, *task.outputs)
+    rows = with_split(catalog, task.label()).select(*kept, _name(), _tokens(task.texts))
+    if not model.pipeline.stages:
+        unknown = rows.selectExpr("*", "string(NULL) AS predicted", "double(NULL) AS confidence")
+        return unknown.selectExpr(*kept, *task.outputs)
+
+    hashing, regression, naming = model.pipeline.stages
+    classes, hashed = len(naming.getLabels()), hashing.transform(rows)
+    by_words = regression.transform(hashed).select(*kept, "name", _chances(classes))
+    odds = "coalesce(zip_with(chances, factors, (chance, factor) -> chance * factor), chances)"
+    corrected = (
+        salted_join(by_words, model.names, "name", "left")
+        .selectExpr(*kept, f"{odds} AS odds")
+        .selectExpr(
+            *kept,
+            "array_position(odds, array_max(odds)) - 1D AS prediction",
+            # Further digits depend on the order in which training added up its gradients.
+            "round(array_max(odds) / aggregate(odds, 0D, (sum, x) -> sum + x), 6) AS confidence",
+        )
+    )
+    return naming.transform(corrected).selectExpr(*kept, *task.outputs)
+
+
+def _name_factors(scored: DataFrame, classes: int) -> DataFrame:
+    """For each name and class, its rows over those that were expected, pulled towards 1."""
+
+    def factor(index: int) -> str:
+        seen, expected = f"sum(if(_class = {index}, count, 0))", f"sum(count * chances[{index}])"
+        prior = f"{_NAME_PRIOR_ROWS}D"
+        return f"({seen} * sum(count) / {expected} + {prior}) / (sum(count) + {prior})"
+
+    factors = F.expr(f"array({', '.join(map(factor, range(classes)))}) AS factors")
+    counted = scored.select("name", "_class", F.col("count").cast("double"), _chances(classes))
+    return counted.groupBy("name").agg(factors)
+
+
+def _chances(classes: int) -> Column:
+    """The regression's probability of each class, never quite zero."""
+    each = F.slice(vector_to_array(F.col("probability")), 1, classes)
+    return F.transform(each, lambda chance: chance + 1e-9).alias("chances")
+
+
+def _name() -> Column:
+    return F.coalesce(folded("column_name"), F.lit("")).alias("name")
 
 
 def _tokens(texts: Sequence[str]) -> Column:

@@ -2,115 +2,124 @@
 
 The glossary grows with the catalog, so there are far too many classes for a classifier. Instead,
 the model is a table: for each clue, the term that training rows with that clue most often have.
+Rows with the same texts are one *case*, which is examined once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assayer.frames import union_all
 from assayer.functions.numeric import commonest
-from assayer.functions.sql_text import literals
 from assayer.functions.text import folded, singular, words
 from assayer.learning.holdout import IS_TRAIN, with_split
-from assayer.operators.skew import find_hot_keys, salted_join
-from assayer.sources.scratch import Scratch
+from assayer.operators.skew import salted_join
+from assayer.sources.scratch import Scratch, materialize
+
+_TEXTS = ("column_name", "column_desc", "table_name")
+_KINDS = ("meaning", "full_name", "name")
 
-_CLUES = ("meaning", "full_name", "name")
-_MAX_FILLER_WORDS = 200
+# A word is filler if it is used this often, yet is part of the row's term no more often than this.
 _MIN_FILLER_USES = 5
 _MAX_FILLER_SHARE_IN_TERMS = 0.05
 
+# A case, with the term that it teaches if it is a training case, and its number of rows.
+_CASE = ("case_id", "lesson", "n")
+
 
 def suggest_terms(catalog: DataFrame) -> DataFrame:
     """Every row's id, name, label and split, with a ``suggested_term`` and a ``score`` up to 1.
 
-    A row has three clues: the telling words of its description, its name qualified by its
-    table's subject, and its name alone. Each proposes one term, with a confidence that grows with
-    its support; clues that agree reinforce each other. A row with no known clue gets null.
+    A row has three kinds of clue: the telling words of its description, its name qualified by a
+    telling word of its table's name, and its name alone. The surest clue of each kind proposes one
+    term, and those that agree reinforce each other. A row with no known clue gets null.
     """
-    scratch = Scratch(catalog.sparkSession, "glossary")
-    labelled = with_split(catalog, folded("term_name"))
-    kept = ("column_id", "column_name", "label", "split")
-    rows = scratch.keep_counted(
-        _with_clues(labelled, _filler_words(labelled.where(IS_TRAIN))).select(
-            *kept, *_CLUES, "term_meaning"
+    rows = with_split(catalog, folded("term_name"))
+    rows = rows.withColumn("lesson", F.expr(f"if({IS_TRAIN}, label, NULL)"))
+    rows = rows.withColumn("case_id", F.unhex(F.md5(F.to_json(F.struct(*_TEXTS, "lesson")))))
+    with Scratch(catalog.sparkSession, "glossary") as scratch:
+        cases = scratch.keep(
+            rows.groupBy("case_id", "lesson", *_TEXTS)
+            .agg(F.count("*").alias("n"))
+            .select(*_CASE, words("lesson").alias("term"), *(words(t).alias(t) for t in _TEXTS))
         )
-    )
-    model = scratch.keep(_best_term_per_clue(rows.rows.where(IS_TRAIN)))
-
-    hot = find_hot_keys(rows.rows, _CLUES, rows.size)
-    voted = rows.rows
-    for clue in _CLUES:
-        votes = model.toDF(clue, f"{clue}_term", f"{clue}_confidence")
-        voted = salted_join(voted, votes, clue, "left", hot[clue])
-    return voted.select(*kept, _strongest_vote().alias("best")).select(
+        clues = scratch.keep(_clues(cases, scratch))
+        model = scratch.keep(_best_term_per_clue(clues.where("lesson IS NOT NULL")))
+        surest = (f"max(struct(confidence, term)) FILTER (WHERE kind = '{k}') {k}" for k in _KINDS)
+        suggestions = materialize(
+            salted_join(clues.where(F.col("kind").isin(*_KINDS)), model, "clue")
+            .groupBy("case_id")
+            .agg(*map(F.expr, surest))
+            .select("case_id", _strongest_vote().alias("best")),
+            "terms",
+        )
+    kept = ("column_id", "column_name", "label", "split")
+    return salted_join(rows.select(*kept, "case_id"), suggestions, "case_id", "left").select(
         *kept, "best.suggested_term", "best.score"
     )
 
 
-def _filler_words(train: DataFrame) -> list[str]:
-    """The commonest words of descriptions that are hardly ever part of the row's term."""
-    uses = train.select(
-        words("label").alias("term_words"), F.array_distinct(words("column_desc")).alias("text")
-    ).selectExpr("term_words", "explode(text) AS word")
-    filler = (
-        uses.groupBy("word")
-        .agg(F.count("*").alias("n"), F.expr("avg(int(array_contains(term_words, word))) AS share"))
-        .where(f"n >= {_MIN_FILLER_USES} AND share <= {_MAX_FILLER_SHARE_IN_TERMS}")
-        .orderBy(F.desc("n"), "word")
-    )
-    return [row.word for row in filler.take(_MAX_FILLER_WORDS)]
-
-
-def _with_clues(rows: DataFrame, filler: Collection[str]) -> DataFrame:
-    """Append the clues as hashes, null where there are no words.
+def _clues(cases: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``kind`` and the hash of each ``clue`` of each case.
 
     A term's own words count as a description of it, and both name clues share one key space, so
     ``status`` in ``orders`` learns from ``order_status`` anywhere.
     """
 
-    def clue(kind: str, parts: Column) -> Column:
-        return F.nullif(F.xxhash64(F.lit(kind), parts), F.xxhash64(F.lit(kind)))
-
-    def meaning(text: str) -> Column:
-        stock = F.expr(f"array({literals(filler)})").cast("array<string>")
-        return clue("meaning", F.sort_array(F.array_except(words(text), stock)))
-
-    name = F.col("name_words")
-    subject = F.array(singular(F.get(words("table_name"), 0)))
-    return rows.withColumn("name_words", words("column_name")).withColumns(
-        {
-            "meaning": meaning("column_desc"),
-            "term_meaning": F.when(F.expr(IS_TRAIN), meaning("label")),
-            "full_name": F.when(F.size(name) > 0, clue("name", F.array_union(subject, name))),
-            "name": clue("name", name),
-        }
+    def each_word(text: Column | str) -> DataFrame:
+        return cases.select("*", F.explode(F.array_distinct(text)).alias("word"))
+
+    def meaning(uses: DataFrame, filler: DataFrame) -> DataFrame:
+        telling = salted_join(uses.select(*_CASE, "word"), filler, "word", "left_anti")
+        return telling.groupBy(*_CASE).agg(F.expr("bit_xor(xxhash64('meaning', word)) AS clue"))
+
+    described = each_word("column_desc")
+    placed = each_word(F.transform("table_name", singular)).where("size(column_name) > 0")
+    prose, affixes = (scratch.keep(_filler_words(uses)) for uses in (described, placed))
+    subjects = salted_join(placed.select(*_CASE, "word", "column_name"), affixes, "word", "left_anti")
+    qualified = "xxhash64('name', array_union(array(word), column_name)) AS clue"
+    kinds = {
+        "meaning": meaning(described, prose),
+        "term": meaning(each_word("term"), prose),
+        "full_name": subjects.selectExpr(*_CASE, qualified),
+        "name": cases.where("size(column_name) > 0").selectExpr(
+            *_CASE, "xxhash64('name', column_name) AS clue"
+        ),
+    }
+    return union_all(found.withColumn("kind", F.lit(kind)) for kind, found in kinds.items())
+
+
+def _filler_words(uses: DataFrame) -> DataFrame:
+    """Every ``word`` that training rows use often, but hardly ever have in their term."""
+    return (
+        uses.where("lesson IS NOT NULL")
+        .groupBy("word")
+        .agg(F.sum("n").alias("uses"), F.expr("sum(n * int(array_contains(term, word))) AS hits"))
+        .where(f"uses >= {_MIN_FILLER_USES} AND hits <= uses * {_MAX_FILLER_SHARE_IN_TERMS}")
+        .select("word")
     )
 
 
 def _best_term_per_clue(train: DataFrame) -> DataFrame:
     """``(clue, term, confidence)``. An imagined dissenter keeps one example from certainty."""
-    clues = F.explode(F.array_distinct(F.array(*_CLUES, "term_meaning")))
     return (
-        train.select(clues.alias("clue"), "label")
-        .where("clue IS NOT NULL")
-        .groupBy("clue", "label")
-        .agg(F.count("*").alias("n"))
+        train.drop("kind")
+        .distinct()
+        .groupBy("clue", "lesson")
+        .agg(F.sum("n").alias("n"))
         .groupBy("clue")
-        .agg(commonest("label", "n").alias("term"), F.expr("max(n) / (sum(n) + 1) AS confidence"))
+        .agg(commonest("lesson", "n").alias("term"), F.expr("max(n) / (sum(n) + 1) AS confidence"))
     )
 
 
 def _strongest_vote() -> Column:
     """The proposed term that is least likely to have all its supporting clues wrong."""
     votes = []
-    for clue in _CLUES:
+    for kind in _KINDS:
         all_wrong = " * ".join(
-            f"if({other}_term = {clue}_term, 1 - {other}_confidence, 1)" for other in _CLUES
+            f"if({other}.term = {kind}.term, 1 - {other}.confidence, 1)" for other in _KINDS
         )
-        vote = f"struct(1 - {all_wrong} AS score, {clue}_term AS suggested_term)"
-        votes.append(F.expr(f"if({clue}_term IS NULL, NULL, {vote})"))
+        vote = f"struct(1 - {all_wrong} AS score, {kind}.term AS suggested_term)"
+        votes.append(F.expr(f"if({kind} IS NULL, NULL, {vote})"))
     return F.greatest(*votes)

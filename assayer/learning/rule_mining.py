@@ -1,8 +1,8 @@
 """Proposing quality rules from what nearly all values of a column already look like.
 
-Candidates come from a bounded summary of each column: its fill rate, and its percentiles or its
-commonest values and shapes. Each candidate's failures are then counted exactly. The conditions
-are SQL, ready for ``Rule`` and ``proposed_rule_impact``.
+Candidates come from a summary of each column: its fill rate, and its percentiles or the values
+and shapes that between them cover its rows. Each candidate's failures are then counted exactly. The
+conditions are SQL, ready for ``Rule`` and ``proposed_rule_impact``.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -24,17 +25,9 @@ from assayer.model import Entity, Rule
 from assayer.operators.cleansing import trim_strings
 from assayer.operators.rules import rule_metrics
 from assayer.operators.skew import sketch
+from assayer.sources.scratch import Scratch
 
-# Fewer values than this are no evidence of anything.
-_MIN_VALUES = 50
-
-# A value or shape is part of the norm from this share and count on; anything rarer is dirt.
-_NORMAL_SHARE = 0.01
-_NORMAL_COUNT = 3
-
-# A longer list or a pattern with more alternatives would describe the data, not constrain it.
-_MAX_ALLOWED_VALUES = 50
-_MAX_SHAPES = 6
+SKIPPED = "skipped"
 
 # How far beyond its 1st and 99th percentile a number may lie, in multiples of their distance.
 _RANGE_MARGIN = 2
@@ -43,62 +36,106 @@ _RANGE_MARGIN = 2
 _RUNS = {"a": r"\p{L}+", "9": "[0-9]+"}
 
 
+@dataclass(frozen=True)
+class Evidence:
+    """What it takes for a habit of the data to be proposed as a rule.
+
+    A column's *norm* is its commonest values, or shapes of values, taken in turn until they make up
+    ``coverage`` of its filled cells, ties included. One seen fewer than ``min_count`` times is
+    never part of it. A norm becomes a rule if ``min_support`` of the rows pass, and if it has at
+    most ``max_values`` values or ``max_shapes`` shapes: a longer rule would describe the data, not
+    constrain it. A column needs ``min_cells`` filled cells to be judged at all.
+    """
+
+    min_support: float = 0.95
+    coverage: float = 0.9995
+    min_count: int = 3
+    max_values: int = 1000
+    max_shapes: int = 30
+    min_cells: int = 50
+
+
 class Candidate(NamedTuple):
+    """A rule to be measured or, without a condition, the ``reason`` why a column has none."""
+
     column: str
     kind: str
-    condition: str
+    condition: str | None
+    reason: str | None = None
 
     @property
     def name(self) -> str:
         return f"{self.column}_{self.kind}"
 
 
+class _Norm(NamedTuple):
+    """How many traits a norm has, how many cells they cover, and the traits if few enough."""
+
+    size: int = 0
+    cells: int = 0
+    traits: Sequence[str] = ()
+
+
 def suggest_rules(
     bronze: DataFrame,
     entity: Entity,
-    min_support: float = 0.95,
+    evidence: Evidence = Evidence(),
     ignore: Collection[str] = ("received_at",),
 ) -> DataFrame:
-    """Candidate rules that at least ``min_support`` of the trimmed raw rows already pass.
+    """Candidate rules that nearly all of the trimmed raw rows already pass.
 
-    ``kind`` is required, allowed_values, valid_date, pattern or range. ``column_has_rule`` is 0
-    for the columns that the entity does not check yet, where a new rule gains most.
+    ``kind`` is required, allowed_values, valid_date, pattern or range. A column whose values gave
+    no rule has a row of the kind ``skipped``, with the ``reason``. ``column_has_rule`` is 0 for the
+    columns that the entity does not check yet, where a new rule gains most.
     """
     rows = trim_strings(bronze).drop(*ignore)
-    candidates = list(_candidates(rows, min_support))
+    candidates = list(_candidates(rows, evidence))
     described = small_frame(
         bronze.sparkSession,
         [(c.name, *c, int(entity.checks(c.column))) for c in candidates],
-        "rule string, column_name string, kind string, condition string, column_has_rule int",
+        "rule string, column_name string, kind string, condition string, reason string, "
+        "column_has_rule int",
     )
-    measured = rule_metrics(rows, [Rule(c.name, c.condition) for c in candidates])
+    measured = rule_metrics(rows, [Rule(c.name, c.condition) for c in candidates if c.condition])
+    weak = F.col("support") < evidence.min_support
     return (
-        described.join(measured.drop("severity"), "rule")
+        described.join(measured.drop("severity"), "rule", "left")
         .withColumn("support", F.expr("try_divide(passed, passed + failed)"))
-        .where(F.col("support") >= min_support)
+        .withColumn("kind", F.when(weak, SKIPPED).otherwise(F.col("kind")))
+        .withColumn("reason", F.when(weak, "too many rows would fail").otherwise(F.col("reason")))
     )
 
 
-def _candidates(rows: DataFrame, min_support: float) -> Iterator[Candidate]:
+def _candidates(rows: DataFrame, evidence: Evidence) -> Iterator[Candidate]:
     total, *summaries = sketch(rows, "count(*)", *map(_summary, rows.schema)).first()
-    traits = _common_traits(rows)
+    texts = [name for name, data_type in rows.dtypes if data_type == "string"]
+    norms = _norms(rows, texts, evidence) if texts else {}
     for column, (filled, percentiles) in zip(rows.columns, summaries):
-        if filled < _MIN_VALUES:
+        if filled < evidence.min_cells:
+            yield Candidate(column, SKIPPED, None, f"only {filled} cells are filled")
             continue
-        if filled >= min_support * total:
-            check = checks.present if column in traits else checks.not_null
+        if filled >= evidence.min_support * total:
+            check = checks.present if column in texts else checks.not_null
             yield Candidate(column, "required", check(column))
 
         if percentiles:
             yield Candidate(column, "range", checks.between(column, *_bounds(*percentiles)))
-        elif column in traits:
-            norm = {kind: _norm(seen, filled, min_support) for kind, seen in traits[column].items()}
-            if norm.get("date"):
-                yield Candidate(column, "valid_date", checks.valid_date(column))
-            elif norm["value"]:
-                yield Candidate(column, "allowed_values", checks.one_of(column, norm["value"]))
-            elif norm["shape"]:
-                yield Candidate(column, "pattern", checks.matches(column, _pattern(norm["shape"])))
+        elif column in texts:
+            yield _text_candidate(column, norms[column], evidence.min_support * filled)
+        else:
+            yield Candidate(column, SKIPPED, None, "its values are neither text nor measures")
+
+
+def _text_candidate(column: str, norms: Mapping[str, _Norm], enough: float) -> Candidate:
+    date, value, shape = (norms.get(kind, _Norm()) for kind in ("date", "value", "shape"))
+    if date.cells >= enough:
+        return Candidate(column, "valid_date", checks.valid_date(column))
+    if value.cells >= enough and value.traits:
+        return Candidate(column, "allowed_values", checks.one_of(column, value.traits))
+    if shape.cells >= enough and shape.traits:
+        return Candidate(column, "pattern", checks.matches(column, _pattern(shape.traits)))
+    reason = f"{value.size} values cover {value.cells} cells, and {shape.size} shapes {shape.cells}"
+    return Candidate(column, SKIPPED, None, reason)
 
 
 def _summary(field: T.StructField) -> str:
@@ -113,14 +150,11 @@ def _summary(field: T.StructField) -> str:
     return f"struct(count({name}), percentile_approx({ordinary}, array(0.01, 0.05, 0.99)))"
 
 
-def _common_traits(rows: DataFrame) -> dict[str, dict[str, dict[str, int]]]:
-    """Per text column and kind of trait (value, shape or date), the commonest with their counts.
+def _trait_counts(rows: DataFrame, texts: Sequence[str]) -> DataFrame:
+    """The ``n`` cells of each column ``name`` with each ``trait``: a value, shape or being a date.
 
     Cells are counted by value first, so that each distinct text is examined only once.
     """
-    texts = [name for name, data_type in rows.dtypes if data_type == "string"]
-    if not texts:
-        return {}
     shape = "text"
     for symbol, run in _RUNS.items():
         shape = f"regexp_replace({shape}, {literal(run)}, '{symbol}')"
@@ -129,8 +163,7 @@ def _common_traits(rows: DataFrame) -> dict[str, dict[str, dict[str, int]]]:
         "shape": shape,
         "date": "if(contains(text, '-') AND try_to_date(text) IS NOT NULL, 'date', NULL)",
     }
-    by_count = Window.partitionBy("name", "kind").orderBy(F.desc("n"), "trait")
-    common = (
+    return (
         rows.select(fan_out({"name": literal(name), "text": quoted(name)} for name in texts))
         .where("text <> ''")
         .groupBy("name", "text")
@@ -139,20 +172,41 @@ def _common_traits(rows: DataFrame) -> dict[str, dict[str, dict[str, int]]]:
         .where("trait IS NOT NULL")
         .groupBy("name", "kind", "trait")
         .agg(F.sum("count").alias("n"))
-        .withColumn("rank", F.row_number().over(by_count))
-        .where(f"rank <= {_MAX_ALLOWED_VALUES} AND (kind <> 'shape' OR rank <= {_MAX_SHAPES})")
     )
-    found = defaultdict(lambda: defaultdict(dict))
-    for row in common.collect():
-        found[row.name][row.kind][row.trait] = row.n
-    return found
 
 
-def _norm(counts: Mapping[str, int], filled: int, min_support: float) -> list[str]:
-    """The common traits, provided that together they cover nearly all values."""
-    enough = max(_NORMAL_SHARE * filled, _NORMAL_COUNT)
-    common = {trait: count for trait, count in counts.items() if count >= enough}
-    return sorted(common) if sum(common.values()) >= min_support * filled else []
+def _norms(rows: DataFrame, texts: Sequence[str], evidence: Evidence) -> dict[str, dict]:
+    """The norm of each text column for each kind of trait.
+
+    Traits that are equally common are added up together, so the running total goes over the
+    distinct counts and not the distinct values: a million rows at most for 10^12 cells.
+    """
+    group = ["name", "kind"]
+    whole = Window.partitionBy(*group)
+    before = F.sum("cells").over(whole.orderBy(F.desc("n"))) - F.col("cells")
+    longest = F.when(F.col("kind") == "shape", evidence.max_shapes).otherwise(evidence.max_values)
+    with Scratch(rows.sparkSession, "traits") as scratch:
+        counts = scratch.keep(_trait_counts(rows, texts))
+        limits = (
+            counts.groupBy(*group, "n")
+            .agg(F.count("*").alias("size"), F.sum("n").alias("cells"))
+            .withColumn("needed", before < evidence.coverage * F.sum("cells").over(whole))
+            .where(F.col("needed") & (F.col("n") >= evidence.min_count))
+            .groupBy(*group)
+            .agg(F.min("n").alias("rarest"), *(F.sum(c).alias(c) for c in ("size", "cells")))
+        )
+        # There are three limits to a column.
+        listed = (
+            counts.join(F.broadcast(limits), group)
+            .where("n >= rarest")
+            .groupBy(*group, "size", "cells")
+            .agg(F.sort_array(F.collect_list(F.when(F.col("size") <= longest, F.col("trait")))))
+            .collect()
+        )
+    norms = defaultdict(dict)
+    for name, kind, *norm in listed:
+        norms[name][kind] = _Norm(*norm)
+    return norms
 
 
 def _pattern(shapes: Sequence[str]) -> str:

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from assayer.frames import small_frame
 from assayer.learning import classifier
-from assayer.learning.classifier import LabelTask
+from assayer.learning.classifier import LabelModel, LabelTask
 from assayer.learning.glossary import suggest_terms
 from assayer.learning.holdout import accuracy_report, class_report
 from assayer.session import run_concurrently
@@ -45,7 +44,7 @@ def learn_labels(lakehouse: Lakehouse, catalog: DataFrame, task: LabelTask) -> D
 def apply_labels(lakehouse: Lakehouse, extract: DataFrame, task: LabelTask) -> DataFrame:
     """Score a later extract with the model that ``learn_labels`` stored last."""
     path = lakehouse.audit.read(f"{task.name}_model").first().model_path
-    return classifier.predict(extract, task, PipelineModel.load(path))
+    return classifier.predict(extract, task, LabelModel.load(lakehouse.spark, path))
 
 
 def learn_terms(lakehouse: Lakehouse, catalog: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from statistics import mean
 
 import pytest
+from pyspark.sql import functions as F
 
 from assayer import Rule
 from assayer.learning import classifier
@@ -20,6 +21,7 @@ from assayer.operators.cleansing import cleanse, trim_strings
 from assayer.operators.rules import failing_rows
 from assayer.plans.labelling import apply_labels, learn_labels, learn_terms
 from assayer.queries.snapshot import Snapshot
+from assayer.standards.catalog import STANDARD_FIELDS
 from assayer.standards.entities import ORDERS, PRODUCTS
 from tests.comparing import bag, lookup, values
 from tests.rows import table
@@ -56,6 +58,12 @@ def f1(labels: list, guesses: list) -> float:
     return 2 * list(zip(labels, guesses)).count((1, 1)) / (labels.count(1) + guesses.count(1))
 
 
+def generated(spark, size: int, **columns: str):
+    """Catalog rows numbered by ``id``. Columns are given as SQL, and the others are null."""
+    blank = {name: F.lit(None).cast(data_type) for name, data_type in STANDARD_FIELDS.items()}
+    return spark.range(size).withColumns(blank | {n: F.expr(sql) for n, sql in columns.items()})
+
+
 def test_pii_flags_beat_the_name_lookup_and_the_stored_model_agrees(lakehouse, catalog):
     predictions = learn_labels(lakehouse, catalog, PII_FLAG)
     rows = predictions.collect()
@@ -92,6 +100,41 @@ def test_terms_beat_the_name_lookup_and_come_from_training_rows(lakehouse, catal
     assert report.accuracy == pytest.approx(accuracy(labels, guesses))
 
 
+@pytest.mark.parametrize("task", [PII_FLAG, SECURITY_CLASS], ids=lambda task: task.name)
+def test_a_hundred_thousand_names_are_all_remembered(spark, task):
+    rows = generated(
+        spark,
+        200_000,
+        column_name="concat('c', id DIV 2)",
+        table_id="id % 2",
+        pii_flag="string(pmod(hash(id DIV 2), 5) = 0)",
+        security_classification="elt(1 + pmod(hash(id DIV 2), 3), 'public', 'internal', 'restricted')",
+    )
+    tested = classifier.predict(rows, task, classifier.fit(rows, task)).where("split = 'test'")
+    assert tested.selectExpr("count(*)", f"count_if(label <> {task.verdict})").first() == (10**5, 0)
+
+
+def test_terms_are_found_behind_table_prefixes_and_among_many_filler_words(spark):
+    by_table = generated(
+        spark,
+        300,
+        table_id="id DIV 30",
+        table_name="concat(if(id DIV 30 % 5 = 0, 'stg_', 'raw_'), 'topic', id % 30, 's')",
+        column_name="'status'",
+        term_name="concat('topic', id % 30, ' status')",
+    )
+    by_description = generated(
+        spark,
+        6000,
+        table_id="id DIV 600",
+        column_name="concat('c', id)",
+        column_desc="concat('filler', id % 599, ' thing', id % 40)",
+        term_name="concat('thing', id % 40)",
+    )
+    tested = suggest_terms(by_table.unionByName(by_description)).where("split = 'test'")
+    assert tested.selectExpr("count(*)", "count_if(label = suggested_term)").first() == (1260, 1260)
+
+
 def test_nothing_is_learned_from_held_out_tables(small_hot_keys):
     rows = table(
         "metadata",
@@ -156,6 +199,38 @@ def test_planted_order_errors_are_found_and_explained(small_hot_keys):
     assert len(all_scores) == len(planted) + len(ordinary) and all(map(math.isfinite, all_scores))
 
 
+def test_an_order_says_what_its_price_was_compared_with():
+    prices = {1: [5.0] * 3, 2: [5.0], 3: [5.0, 5e9], 4: [5.0]}
+    rows = [{"product_id": key, "unit_price": price} for key in prices for price in prices[key]]
+    products = cleanse(table("products", {"product_id": 2, "unit_price": 2.5}), PRODUCTS)
+    scores = order_anomaly_scores(cleanse(table("orders", *rows), ORDERS), products, min_history=3)
+    assert bag(scores.select("product_id", "price_basis", "price_factor")) == {
+        (1, "history", 1): 3,
+        (2, "list_price", 2): 1,
+        (3, "short_history", 1): 1,
+        (3, "short_history", 1e9): 1,
+        (4, "none", None): 1,
+    }
+
+
+def test_long_lists_and_rare_codes_are_kept_and_skipped_columns_are_named(spark):
+    rows = spark.range(60_000).selectExpr(
+        "concat('code', id % 200) AS wide",
+        "if(id < 300, 'rare', if(id = 300, 'typo', 'usual')) AS lopsided",
+        "if(id < 10, 'x', NULL) AS sparse",
+        "translate(string(id), '0123456789', '!#$%&()*+,') AS free",
+    )
+    suggested = suggest_rules(rows, PRODUCTS).where("kind <> 'required'")
+    assert bag(suggested.selectExpr("column_name", "kind", "failed", "reason IS NOT NULL")) == bag(
+        [
+            ("wide", "allowed_values", 0, False),
+            ("lopsided", "allowed_values", 1, False),
+            ("sparse", "skipped", None, True),
+            ("free", "skipped", None, True),
+        ]
+    )
+
+
 def test_suggested_rules_catch_exactly_the_planted_dirt():
     rng = random.Random(7)
     dirt = [
@@ -176,7 +251,7 @@ def test_suggested_rules_catch_exactly_the_planted_dirt():
         for _ in range(400)
     ]
     products = table("products", *({**row, **flaw} for row, flaw in zip(clean, dirt)), *clean)
-    suggested = suggest_rules(products, PRODUCTS)
+    suggested = suggest_rules(products, PRODUCTS).where("kind <> 'skipped'")
 
     rules = [Rule(*rule) for rule in lookup(suggested, "rule", "condition").items()]
     assert lookup(failing_rows(trim_strings(products), rules), "product_id", "failed_rules") == {
@@ -218,6 +293,18 @@ def test_subjects_lead_to_existing_or_new_owners(small_hot_keys):
     }
 
 
+def test_three_hundred_subjects_give_three_hundred_clusters(spark):
+    rows = generated(
+        spark,
+        9000,
+        table_id="id DIV 3",
+        table_name="concat('topic', id DIV 30, '_', elt(int(1 + id DIV 3 % 2), 'log', 'copy'))",
+        column_name="elt(int(1 + id % 3), 'id', 'status', 'amount')",
+    )
+    clusters = subject_clusters(rows).selectExpr("table_id DIV 10", "subject", "proposed_owner")
+    assert bag(clusters) == {(n, f"topic{n}", f"Topic{n} Data Owner"): 10 for n in range(300)}
+
+
 def test_subjects_agree_with_business_areas_that_clustering_never_saw(catalog):
     clusters = subject_clusters(trim_strings(catalog))
     stated = catalog.select("table_id", "term_subdomain").dropna().distinct()
