@@ -22,7 +22,7 @@ from assayer.llm.arrays import values_of
 from assayer.llm.columns import url_host, whole_text
 from assayer.llm.markup import Page
 from assayer.llm.page_layout import Layout, main_text
-from assayer.operators.skew import find_hot_keys, salted_join
+from assayer.operators.skew import HotKeys, salted_join
 from assayer.sources.scratch import materialize
 
 # A class is frequent if it occurs on this share of the host's pages, and on two at least.
@@ -68,7 +68,7 @@ def deduce_templates(pages: DataFrame, min_support: float = MIN_SUPPORT) -> Data
         F.col("members.prose").alias("prose"),
     )
     return (
-        salted_join(vectors, sizes, "host", hot=find_hot_keys(hosted, ["host"])["host"])
+        salted_join(vectors, sizes, "host", hot=HotKeys(hosted, ["host"]))
         .where(F.col("pages") >= min_support * F.col("host_pages"))
         .groupBy("host", "pages", "occurrences", "vector")
         .agg(members.alias("members"), F.max("markup").alias("markup"))

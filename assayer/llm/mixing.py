@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from assayer.llm.columns import row_key, whole_text
 from assayer.llm.prefix_sums import with_sum_before
-from assayer.operators.skew import find_hot_keys, salted_join
+from assayer.operators.skew import HotKeys, salted_join
 from assayer.sources.scratch import Scratch
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -99,7 +99,7 @@ class _Mix:
     def __init__(self, docs: DataFrame, recipe: Recipe) -> None:
         self._results = Scratch(docs.sparkSession, "mix")
         self.sized = self._results.keep_counted(_sized(docs, recipe, F.struct("doc_id", "source")))
-        self._hot = find_hot_keys(self.sized.rows, ["pool"], self.sized.size)["pool"]
+        self._hot = HotKeys(self.sized.rows, ["pool"], self.sized.size)
 
         with Scratch(docs.sparkSession, "budgets") as scratch:
             budgets = scratch.keep(_budgets(self.sized.rows, recipe, scratch))
