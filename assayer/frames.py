@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from assayer.functions.sql_text import literal
+from assayer.functions.sql_text import literal, quoted
 
 
 def union_all(frames: Iterable[DataFrame], pad: bool = False) -> DataFrame:
@@ -40,3 +40,11 @@ def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
     struct = StructType.fromDDL(schema)
     columns = {name: [row[index] for row in rows] for index, name in enumerate(struct.names)}
     return spark.createDataFrame(pa.table(columns), struct).coalesce(1)
+
+
+def conformed(df: DataFrame, schema: StructType) -> DataFrame:
+    """The rows with exactly the schema's columns. One they lack is null; one too many is an error."""
+    if lost := [name for name in df.columns if name not in schema.names]:
+        raise ValueError(f"the column(s) {', '.join(lost)} would be lost")
+    values = {name: F.col(quoted(name)) for name in df.columns}
+    return df.select(*(values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema))

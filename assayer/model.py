@@ -37,8 +37,9 @@ class Rule:
             raise ValueError(f"rule {self.name} has the unknown severity {self.severity!r}")
 
     def mentions(self, column: str) -> bool:
-        """Whether the column's name occurs in the condition."""
-        return bool(re.search(rf"(?<!\w){re.escape(column)}(?!\w)", str(self.condition), re.I))
+        """Whether the column's name occurs in the condition, outside its text literals."""
+        code = re.sub(r"'(?:[^'\\]|\\.)*'", "''", str(self.condition))
+        return bool(re.search(rf"(?<!\w){re.escape(column)}(?![\w(])", code, re.I))
 
     def as_of(self, run_date: date) -> Rule:
         """This rule with ``current_date()`` in its SQL pinned to the given day."""

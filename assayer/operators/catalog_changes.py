@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,16 +70,3 @@ def compliance_transitions(prior: DataFrame, current: DataFrame) -> DataFrame:
         .groupBy("system_id", "state_before", "state_after")
         .agg(F.count("*").alias("column_count"))
     )
-
-
-def differing_rows(old: DataFrame, new: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """The distinct rows, reduced to ``fields``, that the two frames hold in different numbers."""
-    names = [quoted(name) for name in fields]
-    return (
-        old.selectExpr(*names, "-1 AS _balance")
-        .unionByName(new.selectExpr(*names, "1 AS _balance"))
-        .groupBy(*names)
-        .agg(F.sum("_balance").alias("_balance"))
-        .where("_balance <> 0")
-        .drop("_balance")
-    )

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import datetime
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,6 +15,7 @@ from assayer.model import Entity, RunClock
 from assayer.operators.rules import DQ_PASSED, drop_failing, flag_rows
 
 LOADED_AT = "_silver_loaded_at"
+RECEIVED_AT = "received_at"
 
 
 def trim_strings(df: DataFrame) -> DataFrame:
@@ -33,6 +34,28 @@ def stamp(df: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
     return df.withColumn(LOADED_AT, F.expr(literal(loaded_at or RunClock.now().loaded_at)))
 
 
+def stamp_arrival(df: DataFrame, received_at: datetime | None) -> DataFrame:
+    """Append ``received_at``, if a time is given and the rows do not bring their own."""
+    if received_at is None or RECEIVED_AT in df.columns:
+        return df
+    return df.withColumn(RECEIVED_AT, F.expr(literal(received_at)))
+
+
+def latest_first(
+    df: DataFrame,
+    keys: Sequence[str],
+    date_column: str | None = None,
+    tie_breakers: Sequence[str] | None = None,
+) -> list[Column]:
+    """The order in which ``dedup_latest`` prefers the versions of a record."""
+    if tie_breakers is None:
+        tie_breakers = [f.name for f in df.schema if f.name not in keys and _sortable(f.dataType)]
+    order = [F.asc_nulls_last(quoted(name)) for name in tie_breakers or keys]
+    if date_column in df.columns:
+        order.insert(0, F.try_to_date(quoted(date_column)).desc_nulls_last())
+    return order
+
+
 def dedup_latest(
     df: DataFrame,
     key: str | Sequence[str],
@@ -49,11 +72,7 @@ def dedup_latest(
     fills the table sends only one row per input partition.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    if tie_breakers is None:
-        tie_breakers = [f.name for f in df.schema if f.name not in keys and _sortable(f.dataType)]
-    order = [F.asc_nulls_last(quoted(name)) for name in tie_breakers or keys]
-    if date_column in df.columns:
-        order.insert(0, F.try_to_date(quoted(date_column)).desc_nulls_last())
+    order = latest_first(df, keys, date_column, tie_breakers)
     preference = F.row_number().over(Window.partitionBy(*map(quoted, keys)).orderBy(*order))
     return df.withColumn("_preference", preference).where("_preference = 1").drop("_preference")
 

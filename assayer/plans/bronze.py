@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from dataclasses import replace
+from datetime import datetime
 from functools import partial
 
+from pyspark.sql import SparkSession
+
 from assayer.operators.audits import describe_schema
+from assayer.operators.cleansing import stamp_arrival
 from assayer.operators.compliance import standardize_metadata
 from assayer.session import run_concurrently
-from assayer.sources.csv_files import CsvRecords, Layout, header_fields
+from assayer.sources.csv_files import CsvRecords, Headers, Layout
 from assayer.sources.layers import Lakehouse
+from assayer.sources.scratch import Scratch
+from assayer.standards.catalog import STANDARD_FIELDS
 from assayer.standards.deliveries import LAYOUTS
 
 RAW_CATALOG = "table_metadata"
@@ -22,29 +29,79 @@ def rejects_table(table: str) -> str:
     return f"{table}_rejects"
 
 
+def read_by_position(
+    spark: SparkSession,
+    paths: Mapping[str, str],
+    layouts: Mapping[str, Layout] = LAYOUTS,
+    multi_line: bool = True,
+) -> dict[str, CsvRecords]:
+    """Each source's records, taken to have the fields of its layout whatever its headers say."""
+    return {
+        source: CsvRecords.read(spark.read, path, layouts[source], multi_line=multi_line)
+        for source, path in paths.items()
+    }
+
+
+def read_by_header(
+    spark: SparkSession,
+    paths: Mapping[str, str],
+    required: Mapping[str, Collection[str]],
+    layouts: Mapping[str, Layout] = LAYOUTS,
+    multi_line: bool = True,
+) -> dict[str, CsvRecords]:
+    """Each source's records, with the fields that each file's own header names.
+
+    The layout's fields come first, null in files without them, and then new ones by name. A file
+    that lacks a ``required`` field raises ``MissingFieldError``.
+    """
+
+    def read(source: str) -> CsvRecords:
+        headers, known = Headers.read(spark, paths[source]), layouts.get(source, {})
+        headers.require(required.get(source, ()))
+        fields = [*known, *sorted(set(headers.fields) - set(known))]
+        return headers.records(fields, multi_line=multi_line)
+
+    return dict(zip(paths, run_concurrently(spark, (partial(read, source) for source in paths))))
+
+
 def load_table(
     lakehouse: Lakehouse,
     table: str,
-    path: str,
-    layout: Layout,
-    infer_types: bool = False,
-    multi_line: bool = True,
+    records: CsvRecords,
+    types: Layout,
+    received_at: datetime | None = None,
 ) -> None:
-    """Replace a bronze table with the records at a path, untrimmed and with their repeats.
+    """Replace a bronze table with records, untrimmed and with their repeats.
 
-    With ``infer_types`` the layout gives only the field names, and the values decide the types.
+    The values decide the type of a field that ``types`` does not name. If an arrival time is given,
+    every row gets it as ``received_at``, which merges and trend reports go by.
     """
-    records = CsvRecords.read(lakehouse.spark.read, path, layout, multi_line=multi_line)
+    with Scratch(lakehouse.spark, "parsed") as scratch:
+        if untyped := [name for name in records.fields if name not in types]:
+            # With a third use of the records, it pays to parse them only once.
+            records = replace(records, parsed=scratch.keep(records.parsed))
+            types = {**types, **records.infer_layout(untyped)}
+        accepted = stamp_arrival(records.accepted(types), received_at)
+        comment = f"Records with more fields than {table} has columns."
+        store = partial(lakehouse.bronze.replace, table, accepted, "Records as delivered.")
+        set_aside = partial(lakehouse.audit.replace, rejects_table(table), records.rejected())
+        writes = [partial(store, {"layer": "bronze"}), partial(set_aside, comment)]
+        run_concurrently(lakehouse.spark, writes)
 
-    def store_accepted() -> None:
-        rows = records.accepted(records.infer_layout() if infer_types else layout)
-        lakehouse.bronze.replace(table, rows, "Records as delivered.", {"layer": "bronze"})
 
-    def store_rejected() -> None:
-        comment = f"Records with more fields than {table} has columns."
-        lakehouse.audit.replace(rejects_table(table), records.rejected(), comment)
+def load_sources(
+    lakehouse: Lakehouse,
+    sources: Mapping[str, CsvRecords],
+    layouts: Mapping[str, Layout] = LAYOUTS,
+    received_at: datetime | None = None,
+) -> None:
+    """Replace the table ``bronze_<source>`` for each source with its records."""
+
+    def load(source: str) -> None:
+        types = layouts.get(source, {})
+        load_table(lakehouse, f"bronze_{source}", sources[source], types, received_at)
 
-    run_concurrently(lakehouse.spark, [store_accepted, store_rejected])
+    run_concurrently(lakehouse.spark, (partial(load, source) for source in sources))
 
 
 def load_bronze(
@@ -52,34 +109,31 @@ def load_bronze(
     paths: Mapping[str, str],
     layouts: Mapping[str, Layout] = LAYOUTS,
     infer_types: bool = False,
-    multi_line: bool = True,
 ) -> None:
-    """Replace the table ``bronze_<source>`` for each source from the path of its CSV files."""
-    load = partial(load_table, lakehouse, infer_types=infer_types, multi_line=multi_line)
-    run_concurrently(
-        lakehouse.spark,
-        [partial(load, f"bronze_{name}", path, layouts[name]) for name, path in paths.items()],
-    )
+    """Load each source's CSV files by position. With ``infer_types``, layouts give only names."""
+    sources = read_by_position(lakehouse.spark, paths, layouts)
+    load_sources(lakehouse, sources, {} if infer_types else layouts)
 
 
-def snapshot_catalog(lakehouse: Lakehouse, path: str) -> None:
-    """Store a catalog export as ``table_metadata``, with whichever fields its header names.
+def snapshot_catalog(lakehouse: Lakehouse, path: str) -> Headers:
+    """Store a catalog export as ``table_metadata``, with whichever fields its headers name.
 
     The stored schema is reported in the audit table ``table_metadata_schema``.
     """
-    known_types = LAYOUTS["metadata"]
-    fields = header_fields(lakehouse.spark, path)
-    load_table(lakehouse, RAW_CATALOG, path, {f: known_types.get(f, "string") for f in fields})
+    headers = Headers.read(lakehouse.spark, path)
+    types = {name: LAYOUTS["metadata"].get(name, "string") for name in headers.fields}
+    load_table(lakehouse, RAW_CATALOG, headers.records(), types)
     report = describe_schema(lakehouse.bronze.read(RAW_CATALOG))
     lakehouse.audit.replace(RAW_CATALOG_REPORT, report, f"The columns of {RAW_CATALOG}.")
+    return headers
 
 
 def standardize_catalog(lakehouse: Lakehouse, path: str) -> None:
     """Snapshot a catalog export, then publish its 26 standard fields as ``column_metadata``.
 
-    An export that lacks one raises ``ValueError`` and leaves the published table as it was. The
+    A file that lacks one raises ``MissingFieldError`` and leaves the published table as it was. The
     snapshot stays, to show what arrived.
     """
-    snapshot_catalog(lakehouse, path)
+    snapshot_catalog(lakehouse, path).require(STANDARD_FIELDS)
     standard = standardize_metadata(lakehouse.bronze.read(RAW_CATALOG))
     lakehouse.bronze.replace(STANDARD_CATALOG, standard, "The catalog in the standard schema.")

@@ -9,69 +9,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayer.model import DerivedTable
-from assayer.operators.catalog_changes import differing_rows
 from assayer.operators.compliance import assess_metadata
+from assayer.operators.differences import changed_keys
 from assayer.operators.skew import salted_join
 from assayer.plans.gold import GOLD_TABLES
 from assayer.plans.silver import CATALOG_COMMENT, SILVER_PROPERTIES
 from assayer.sources.layers import Lakehouse
 from assayer.sources.scratch import Scratch
-from assayer.sources.table_group import Rewrite, TableGroup
+from assayer.sources.segments import SEGMENT
+from assayer.sources.table_group import LEAVING, TableGroup, arriving
 from assayer.standards.catalog import SILVER_CATALOG
 
-SYSTEM_BUCKET = "system_bucket"
-DEFAULT_BUCKETS = 8
+# Catalog rows are wide, and each is stored in up to ten tables.
+CATALOG_SEGMENT_ROWS = 100_000
 
 
 def merge_catalog(
     lakehouse: Lakehouse,
     extract: DataFrame,
     loaded_at: datetime,
-    buckets: int = DEFAULT_BUCKETS,
+    segment_rows: int = CATALOG_SEGMENT_ROWS,
     gold_tables: Sequence[DerivedTable] = GOLD_TABLES,
 ) -> bool:
     """Merge a full extract, identified by its load time, unless it was merged; say if it was new.
 
     A column id whose rows are the same as before keeps them, so ``_silver_loaded_at`` tells when
     a column last changed. The rows of any other id are replaced, in silver and in every gold
-    table. The first call builds the tables.
+    table. Rows without an id form one group. The first call builds the tables, or adopts them.
 
-    The tables are partitioned into ``buckets`` by source system, because that is how edits
-    cluster. A bucket without changes is not rewritten, so a large estate wants more buckets than
-    it has systems. The number may be changed between merges.
+    The extract is compared with silver by row digests. A changed column then rewrites its one
+    segment, and only in the tables that hold it before or afterwards.
     """
-    bucket = F.pmod(F.xxhash64("system_id"), buckets).cast("int")
-    fresh = assess_metadata(extract, loaded_at).withColumn(SYSTEM_BUCKET, bucket)
+    fresh = assess_metadata(extract, loaded_at)
     silver = DerivedTable(SILVER_CATALOG, CATALOG_COMMENT, lambda rows: rows, SILVER_PROPERTIES)
-    members = [(lakehouse.silver, silver), *((lakehouse.gold, table) for table in gold_tables)]
-    tables = TableGroup(lakehouse.audit, SILVER_CATALOG, fresh.schema, SYSTEM_BUCKET, members)
-
-    with Scratch(lakehouse.spark, "catalog_merge") as scratch:
-
-        def plan() -> Rewrite:
-            stored = lakehouse.silver.read(SILVER_CATALOG)
-            if stored.isEmpty():
-                return Rewrite(tables.partitions_of(fresh), fresh)
-            return _replace_changed_ids(tables, stored, fresh, extract.columns, scratch)
-
-        return tables.apply(loaded_at.isoformat(), plan)
-
-
-def _replace_changed_ids(
-    tables: TableGroup, stored: DataFrame, fresh: DataFrame, fields: Sequence[str], scratch: Scratch
-) -> Rewrite:
-    # Rows without an id form one group. As '' it joins, and is salted, like any other.
-    group = F.expr("coalesce(string(column_id), '') AS _group")
-    changed = scratch.keep(differing_rows(stored, fresh, fields).select(group).distinct())
-
-    both = stored.select("*", group, F.lit(False).alias("_fresh")).unionByName(
-        fresh.select("*", group, F.lit(True).alias("_fresh"))
+    tables = TableGroup(
+        lakehouse.audit,
+        fresh.schema,
+        "column_id",
+        holders=[(lakehouse.silver, silver)],
+        others=[(lakehouse.gold, table) for table in gold_tables],
+        segment_rows=segment_rows,
     )
-    places = both.select("_group", SYSTEM_BUCKET).distinct()
-    touched = tables.partitions_of(places.join(changed, "_group", "left_semi"))
 
-    marked = salted_join(
-        tables.within(both, touched), changed.withColumn("_changed", F.lit(True)), "_group", "left"
-    )
-    current = marked.where("_fresh = (_changed IS NOT NULL)").drop("_group", "_fresh", "_changed")
-    return Rewrite(touched, current)
+    def plan(scratch: Scratch) -> DataFrame:
+        if tables.is_empty():
+            return arriving(fresh)
+        differing = changed_keys(tables.stored(), fresh, "column_id", extract.columns, SEGMENT)
+        changed = scratch.keep(differing)
+        # Inside a struct, a null id joins and is salted like any other.
+        group = F.struct("column_id").alias("_group")
+        added = salted_join(fresh.select("*", group), changed.select(group, SEGMENT), "_group")
+        leaving = tables.stored_under(changed).withColumn(LEAVING, F.lit(True))
+        return leaving.unionByName(added.drop("_group").withColumn(LEAVING, F.lit(False)))
+
+    return tables.apply(loaded_at.isoformat(), plan)

@@ -5,34 +5,41 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import StructType
 
-from assayer.frames import union_all
+from assayer.frames import conformed, small_frame
 from assayer.functions.sql_text import literal, quoted
 from assayer.model import DerivedTable, Entity, RunClock
-from assayer.operators.cleansing import dedup_latest, trim_strings
-from assayer.operators.rules import passes_all
+from assayer.operators.cleansing import (
+    RECEIVED_AT,
+    dedup_latest,
+    latest_first,
+    latest_versions,
+    stamp,
+)
+from assayer.operators.rules import flag_rows, passes_all
 from assayer.plans.silver import quarantine_table, silver_table
 from assayer.sources.layers import Lakehouse
-from assayer.sources.table_group import Rewrite, TableGroup
-
-ARRIVAL_MONTH = "arrival_month"
+from assayer.sources.scratch import Scratch
+from assayer.sources.segments import SEGMENT
+from assayer.sources.table_group import LEAVING, SEGMENT_ROWS, TableGroup, arriving
 
 
 class EntityUpsert:
     """Merges bronze batches so that the tables equal a full rebuild over all rows so far.
 
-    The tables are partitioned by the month in which the kept version arrived. A batch rewrites
-    only its own months and those that hold an earlier version of one of its keys. Corrections
-    mostly concern recent records, so the cost follows the batch and not the history. The rewritten
-    months are judged and stamped by ``clock``; the others keep the verdicts of their last merge.
+    Only the batch's keys are looked up and deduplicated. A new record is appended, a correction
+    rewrites the one segment that holds its record, and a stale or repeated version changes nothing.
+    A version is judged and stamped by ``clock`` when it wins, and keeps that verdict afterwards.
 
     A winning version that fails a drop rule is kept in the audit table ``dropped_<entity>``, so
-    that an older version arriving later cannot bring the record back.
+    that an older version arriving later cannot bring the record back. Tables that a refresh built
+    are adopted by the next merge, which takes those versions from the bronze table.
     """
 
     def __init__(
@@ -41,59 +48,77 @@ class EntityUpsert:
         entity: Entity,
         bronze_schema: StructType,
         clock: RunClock | None = None,
-        arrival_column: str = "received_at",
+        segment_rows: int = SEGMENT_ROWS,
     ) -> None:
         self._lakehouse = lakehouse
-        self._entity = entity
-        self._arrival = quoted(arrival_column)
-        self._dropped_table = f"dropped_{entity.name}"
-        schema = bronze_schema.toNullable().add(ARRIVAL_MONTH, IntegerType())
-        self._columns = [quoted(name) for name in schema.names]
+        self._clock = clock or RunClock.now()
+        self._entity = entity.as_of(self._clock.run_date)
+        self._no_versions = small_frame(lakehouse.spark, [], bronze_schema.toNullable().toDDL())
 
-        silver = silver_table(entity, clock or RunClock.now())
+        usable = passes_all(self._entity.drop_rules)
+        silver = replace(silver_table(entity, self._clock), derive=lambda rows: rows.where(usable))
         dropped = DerivedTable(
-            self._dropped_table,
+            f"dropped_{entity.name}",
             f"The latest versions of {entity.name} that a drop rule keeps out of silver.",
-            lambda versions: versions.where(~passes_all(entity.drop_rules)),
+            lambda rows: rows.where(~usable),
+        )
+        failing = quarantine_table(entity)
+        quarantined = replace(failing, derive=lambda rows: failing.derive(rows.where(usable)))
+        self.tables = TableGroup(
+            lakehouse.audit,
+            self._judged(self._no_versions).schema,
+            entity.key,
+            holders=[(lakehouse.silver, silver), (lakehouse.audit, dropped)],
+            others=[(lakehouse.silver, quarantined)] if entity.warn_rules else [],
+            segment_rows=segment_rows,
         )
-        members = [(lakehouse.silver, silver), (lakehouse.audit, dropped)]
-        if entity.warn_rules:
-            failing = quarantine_table(entity)
-            from_versions = replace(failing, derive=lambda v: failing.derive(silver.derive(v)))
-            members.append((lakehouse.silver, from_versions))
-        self.tables = TableGroup(lakehouse.audit, silver.name, schema, ARRIVAL_MONTH, members)
 
     def merge(self, batch_id: str, batch: DataFrame) -> bool:
         """Merge a batch of bronze rows, unless that id was merged before; say if it was new."""
-        return self.tables.apply(batch_id, lambda: self._plan(batch))
+        return self.tables.apply(batch_id, partial(self._plan, batch), self._with_dropped_versions)
 
     def backfill(self, bronze: DataFrame, boundaries: Sequence[datetime]) -> None:
         """Merge a finished history in slices of arrival time. A rerun skips the finished slices."""
         for start, end in pairwise([None, *sorted(boundaries), None]):
             batch = bronze
             if start:
-                batch = batch.where(f"{self._arrival} >= {literal(start)}")
+                batch = batch.where(f"{RECEIVED_AT} >= {literal(start)}")
             if end:
-                batch = batch.where(f"{self._arrival} < {literal(end)}")
+                batch = batch.where(f"({RECEIVED_AT} >= {literal(end)}) IS NOT TRUE")
             self.merge(f"{start or 'start'} to {end or 'end'}", batch)
 
-    def _plan(self, batch: DataFrame) -> Rewrite:
-        key = self._entity.key
-        incoming = (
-            trim_strings(batch)
-            .where(F.isnotnull(quoted(key)))
-            .withColumn(ARRIVAL_MONTH, F.year(self._arrival) * 100 + F.month(self._arrival))
+    def _judged(self, bronze: DataFrame) -> DataFrame:
+        """The latest version of each record, with its verdict and stamp even if it is dropped."""
+        keyed = conformed(bronze, self._no_versions.schema).where(
+            F.isnotnull(quoted(self._entity.key))
         )
-        stored = union_all(
-            table.select(*self._columns)
-            for table in (
-                self._lakehouse.silver.read(self._entity.silver_table),
-                self._lakehouse.audit.read(self._dropped_table),
-            )
+        flagged = flag_rows(latest_versions(keyed, self._entity), self._entity.warn_rules)
+        return stamp(flagged, self._clock.loaded_at)
+
+    def _plan(self, batch: DataFrame, scratch: Scratch) -> DataFrame:
+        offered = arriving(self._judged(batch))
+        if self.tables.is_empty():
+            return offered
+        offered = scratch.keep(offered)
+        held = self.tables.stored_under(offered).withColumn(LEAVING, F.lit(True))
+
+        # A key has two rows at most. If they tie, the stored one wins and neither is a change.
+        record = Window.partitionBy(quoted(self._entity.key))
+        order = latest_first(self._no_versions, [self._entity.key], self._entity.date_column)
+        wins = F.row_number().over(record.orderBy(*order, F.desc(LEAVING))) == 1
+        return (
+            held.unionByName(offered)
+            .withColumns({"_wins": wins, SEGMENT: F.max(SEGMENT).over(record)})
+            .where(F.col("_wins") != F.col(LEAVING))
+            .drop("_wins")
         )
-        touched = [incoming]
-        if not stored.isEmpty():
-            touched.append(stored.join(incoming.select(quoted(key)).distinct(), key, "left_semi"))
-        months = self.tables.partitions_of(*touched)
-        contenders = self.tables.within(stored, months).unionByName(incoming)
-        return Rewrite(months, dedup_latest(contenders, key, self._entity.date_column))
+
+    def _with_dropped_versions(self, stored: DataFrame) -> DataFrame:
+        entity, bronze = self._entity, self._lakehouse.bronze
+        usable = passes_all(entity.drop_rules)
+        versions = stored
+        if bronze.has(entity.bronze_table):
+            versions = stored.unionByName(self._judged(bronze.read(entity.bronze_table)))
+        silver = stored.where(usable)
+        dropped = dedup_latest(versions.where(~usable), entity.key, entity.date_column)
+        return silver.unionByName(dropped.join(silver, entity.key, "left_anti"))

@@ -7,8 +7,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from assayer.plans import gold
-from assayer.plans.catalog_merge import SYSTEM_BUCKET, merge_catalog
-from assayer.plans.entity_upsert import ARRIVAL_MONTH, EntityUpsert
+from assayer.plans.catalog_merge import merge_catalog
+from assayer.plans.entity_upsert import EntityUpsert
 from assayer.queries import dialect as sql
 from assayer.queries.gold import GOLD_QUALITY_METRICS_SQL
 from assayer.queries.snapshot import PRIOR_CATALOG, Snapshot, clock
@@ -23,7 +23,7 @@ def silver_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     lakehouse, bronze = snapshot.lakehouse(), snapshot.bronze(ORDERS)
     EntityUpsert(lakehouse, ORDERS, bronze.schema, clock(spark)).backfill(bronze, BATCH_BOUNDARIES)
-    return lakehouse.silver.read(ORDERS.silver_table).drop(ARRIVAL_MONTH)
+    return lakehouse.silver.read(ORDERS.silver_table)
 
 
 SILVER_ORDERS_UPSERT_SQL = sql.ORDERS.silver()
@@ -35,7 +35,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     lakehouse, today = snapshot.lakehouse(), clock(spark).loaded_at
     merge_catalog(lakehouse, snapshot.read(PRIOR_CATALOG), today - timedelta(days=1))
     merge_catalog(lakehouse, snapshot.read(BRONZE_CATALOG), today)
-    return lakehouse.gold.read(gold.QUALITY_METRICS.name).drop(SYSTEM_BUCKET)
+    return lakehouse.gold.read(gold.QUALITY_METRICS.name)
 
 
 GOLD_INCREMENTAL_REFRESH_SQL = f"""

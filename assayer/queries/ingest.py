@@ -9,8 +9,9 @@ from assayer.plans import bronze
 from assayer.plans.inventory import describe_tables
 from assayer.queries import dialect as sql
 from assayer.queries.snapshot import LANDING_TABLE, Snapshot
-from assayer.sources.csv_files import CsvRecords, read_csv
+from assayer.sources.csv_files import read_csv
 from assayer.sources.landing import schema_violations
+from assayer.sources.scratch import materialize
 from assayer.standards.catalog import BRONZE_CATALOG
 from assayer.standards.deliveries import LAYOUTS
 
@@ -60,14 +61,16 @@ def loaded_sql(source: str) -> str:
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered products, with names taken from the header and types from the values."""
-    return read_csv(spark, Snapshot(spark, data_dir).delivery(["products"])["products"])
+    with Snapshot(spark, data_dir).delivery(["products"], by_header=True) as paths:
+        return materialize(read_csv(spark, paths["products"]), "products")
 
 
 def metadata_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the catalog's CSV files as the bronze catalog table, and return its rows."""
     snapshot = Snapshot(spark, data_dir)
     lakehouse = snapshot.lakehouse()
-    bronze.load_bronze(lakehouse, snapshot.delivery(["metadata"]))
+    with snapshot.delivery(["metadata"]) as paths:
+        bronze.load_bronze(lakehouse, paths)
     return lakehouse.bronze.read(BRONZE_CATALOG)
 
 
@@ -78,7 +81,8 @@ def table_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the catalog's CSV files with every field that their header names."""
     snapshot = Snapshot(spark, data_dir)
     lakehouse = snapshot.lakehouse()
-    bronze.snapshot_catalog(lakehouse, snapshot.delivery(["metadata"])["metadata"])
+    with snapshot.delivery(["metadata"], by_header=True) as paths:
+        bronze.snapshot_catalog(lakehouse, paths["metadata"])
     return lakehouse.bronze.read(bronze.RAW_CATALOG)
 
 
@@ -89,7 +93,8 @@ def metadata_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the catalog's CSV files as they are, then publish and return the 26 standard fields."""
     snapshot = Snapshot(spark, data_dir)
     lakehouse = snapshot.lakehouse()
-    bronze.standardize_catalog(lakehouse, snapshot.delivery(["metadata"])["metadata"])
+    with snapshot.delivery(["metadata"], by_header=True) as paths:
+        bronze.standardize_catalog(lakehouse, paths["metadata"])
     return lakehouse.bronze.read(bronze.STANDARD_CATALOG)
 
 
@@ -100,7 +105,8 @@ def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all six sources with inferred types, and describe each column that was written."""
     snapshot = Snapshot(spark, data_dir)
     lakehouse = snapshot.lakehouse()
-    bronze.load_bronze(lakehouse, snapshot.delivery(), infer_types=True)
+    with snapshot.delivery() as paths:
+        bronze.load_bronze(lakehouse, paths, infer_types=True)
     return describe_tables(lakehouse.bronze).drop("nullable")
 
 
@@ -124,11 +130,10 @@ BRONZE_LOAD_SQL = sql.union_all(map(_inferred_columns_sql, LAYOUTS))
 
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that a load would set aside for their extra fields, to return to the source."""
-    rejects = {
-        source: CsvRecords.read(spark.read, folder, LAYOUTS[source]).rejected()
-        for source, folder in Snapshot(spark, data_dir).delivery().items()
-    }
-    return stack("source_name", rejects).drop("file_path")
+    with Snapshot(spark, data_dir).delivery() as paths:
+        sources = bronze.read_by_position(spark, paths)
+        rejects = {source: records.rejected() for source, records in sources.items()}
+        return materialize(stack("source_name", rejects).drop("file_path"), "rejects")
 
 
 REJECTED_RECORDS_SQL = sql.union_all(

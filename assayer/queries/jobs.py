@@ -20,10 +20,10 @@ from assayer.standards.catalog import BRONZE_CATALOG, SILVER_CATALOG
 from assayer.standards.deliveries import LAYOUTS
 
 # Someone is waiting for a query, so it does not pause for minutes as a scheduled run does.
-_RETRY = refresh.RetryPolicy(pause_seconds=1)
+QUICK_RETRY = refresh.RetryPolicy(pause_seconds=1)
 
 
-def _silver_statements(bronze: Callable[[str], str]) -> dict[str, str]:
+def silver_statements(bronze: Callable[[str], str]) -> dict[str, str]:
     """The SQL of the ten silver-layer tables, given that of each source's bronze rows."""
     tables = {f"silver_{e.name}": e.silver(bronze(e.name)) for e in sql.ENTITIES}
     for name in (entity.name for entity in sql.QUARANTINED):
@@ -31,7 +31,7 @@ def _silver_statements(bronze: Callable[[str], str]) -> dict[str, str]:
     return {**tables, "silver_metadata": sql.assessed(bronze("metadata"))}
 
 
-SILVER_STATEMENTS = _silver_statements("bronze_{}".format)
+SILVER_STATEMENTS = silver_statements("bronze_{}".format)
 GOLD_STATEMENTS = gold.statements()
 
 
@@ -85,7 +85,7 @@ GOLD_REFRESH_SQL = f"""
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job, silver and then gold, and count the rows of its twenty tables."""
     lakehouse = Snapshot(spark, data_dir).lakehouse(*BRONZE_TABLES)
-    return refresh.daily_refresh(lakehouse, clock(spark), _RETRY)
+    return refresh.daily_refresh(lakehouse, clock(spark), QUICK_RETRY)
 
 
 def _row_counts_sql(**layers: dict[str, str]) -> str:
@@ -99,13 +99,14 @@ DAILY_REFRESH_SQL = _row_counts_sql(silver=SILVER_STATEMENTS, gold=GOLD_STATEMEN
 def files_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the landed delivery through all three layers, and count the rows of its 26 tables."""
     snapshot = Snapshot(spark, data_dir)
-    return refresh.files_to_gold(snapshot.lakehouse(), snapshot.delivery(), clock(spark), _RETRY)
+    with snapshot.delivery() as paths:
+        return refresh.files_to_gold(snapshot.lakehouse(), paths, clock(spark), QUICK_RETRY)
 
 
 _LOADED = ", ".join(f"loaded_{source} AS ({loaded_sql(source)})" for source in LAYOUTS)
 FILES_TO_GOLD_SQL = f"WITH {_LOADED} " + _row_counts_sql(
     bronze={f"bronze_{source}": f"FROM loaded_{source}" for source in LAYOUTS},
-    silver=_silver_statements("(SELECT *, 0 AS received_at FROM loaded_{})".format),
+    silver=silver_statements("(SELECT *, 0 AS received_at FROM loaded_{})".format),
     gold=gold.statements(sql.assessed("loaded_metadata")),
 )
 

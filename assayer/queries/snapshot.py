@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
 from functools import partial
 from typing import TypeVar
@@ -15,9 +16,10 @@ from assayer.operators.cleansing import cleanse, narrowed
 from assayer.operators.compliance import assess_metadata
 from assayer.session import run_concurrently
 from assayer.sources.filesystem import SharedPath
-from assayer.sources.landing import unpack_source
+from assayer.sources.landing import unpack_as_delivered, unpack_source
 from assayer.sources.layers import Lakehouse, committed_folder
 from assayer.sources.scratch import Scratch, unique_name
+from assayer.sources.segments import SEGMENT
 from assayer.standards.catalog import BRONZE_CATALOG
 from assayer.standards.deliveries import LAYOUTS
 from assayer.standards.entities import ENTITIES
@@ -41,30 +43,40 @@ def clock(spark: SparkSession) -> RunClock:
 class Snapshot:
     """The tables of a data folder, and the silver rows that follow from them.
 
-    The folder holds ``<table>.parquet`` files or folders, or it is the folder of a bronze layer.
+    The folder holds ``<table>.parquet`` files or folders. Or it is the folder of one layer, or the
+    root of all layers, whose silver and gold tables the audits then check as they are stored.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         folder = SharedPath(spark, str(data_dir))
         self._spark = spark
         self._folder = folder.qualified()
+        self._layers = [f"{self._folder}/{name}" for name in folder.entries("{bronze,silver,gold}")]
         self._clock = clock(spark)
         self._tables: dict[str, DataFrame] = {}
 
     def path(self, table: str) -> str:
-        in_layer = committed_folder(self._spark, f"{self._folder}/{table}")
-        return in_layer or f"{self._folder}/{table}.parquet"
+        folders = (f"{layer}/{table}" for layer in self._layers or [self._folder])
+        in_layers = (committed_folder(self._spark, folder) for folder in folders)
+        return next(filter(None, in_layers), f"{self._folder}/{table}.parquet")
+
+    def has(self, table: str) -> bool:
+        return SharedPath(self._spark, self.path(table)).exists()
+
+    def stored(self, table: str, otherwise: Callable[[], DataFrame]) -> DataFrame:
+        """A derived table as it is stored or, if it is not, as it would be."""
+        return self.read(table) if self.has(table) else otherwise()
 
     def read(self, table: str) -> DataFrame:
         """A table as it is. Its files are listed once, however often it is asked for."""
         if table not in self._tables:
-            self._tables[table] = self._spark.read.parquet(self.path(table))
+            self._tables[table] = self._spark.read.parquet(self.path(table)).drop(SEGMENT)
         return self._tables[table]
 
     def stream(self, table: str) -> DataFrame:
         """A table as a stream. Spark streams a single file only if a glob names it."""
         parent, name = self.path(table).rsplit("/", 1)
-        return parquet_stream(self._spark, f"{parent}/{{{name}}}")
+        return parquet_stream(self._spark, f"{parent}/{{{name}}}").drop(SEGMENT)
 
     def bronze(self, entity: Entity) -> DataFrame:
         return self.read(entity.bronze_table)
@@ -89,13 +101,23 @@ class Snapshot:
         run_concurrently(self._spark, (partial(attach, t, self.path(t)) for t in bronze_tables))
         return lakehouse
 
-    def delivery(self, sources: Iterable[str] = LAYOUTS) -> dict[str, str]:
-        """Unpack sources of the landed delivery to CSV files, and return the folder of each."""
-        root = Scratch(self._spark, "delivery").path
-        folders = {source: f"{root}/{source}" for source in sources}
-        unpack = partial(unpack_source, self.read(LANDING_TABLE))
-        run_concurrently(self._spark, (partial(unpack, s, LAYOUTS[s], folders[s]) for s in folders))
-        return folders
+    @contextmanager
+    def delivery(
+        self,
+        sources: Iterable[str] = LAYOUTS,
+        by_header: bool = False,
+        landing: DataFrame | None = None,
+    ) -> Iterator[dict[str, str]]:
+        """Sources of the landed delivery as CSV files, a folder for each, while the block lasts.
+
+        With ``by_header`` the files have the headers that were delivered, else the standard ones.
+        """
+        landing = self.read(LANDING_TABLE) if landing is None else landing
+        unpack = partial(unpack_as_delivered if by_header else unpack_source, landing)
+        with Scratch(self._spark, "delivery") as root:
+            paths = {source: f"{root.path}/{source}" for source in sources}
+            run_concurrently(self._spark, (partial(unpack, s, LAYOUTS[s], paths[s]) for s in paths))
+            yield paths
 
     def per_entity(
         self, entities: Iterable[Entity], report: Callable[[Entity], DataFrame]

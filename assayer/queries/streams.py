@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assayer.plans.entity_upsert import ARRIVAL_MONTH
 from assayer.queries import dialect as sql
 from assayer.queries.gold import GOLD_ENRICHED_METADATA_SQL
 from assayer.queries.ingest import loaded_sql
@@ -14,16 +13,15 @@ from assayer.standards.deliveries import LAYOUTS
 from assayer.standards.entities import BILLING, ORDERS, PAYMENTS
 from assayer.streaming import cleansing, matching, monitors
 from assayer.streaming.ingest import start_bronze_ingest
-from assayer.streaming.runner import BATCH_ID
 
 
 def stream_bronze_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append order records to the bronze table as their CSV files land."""
     snapshot = Snapshot(spark, data_dir)
-    lakehouse, folder = snapshot.lakehouse(), snapshot.delivery(["orders"])["orders"]
-    query = start_bronze_ingest(lakehouse, ORDERS.bronze_table, folder, LAYOUTS["orders"])
-    query.awaitTermination()
-    return lakehouse.bronze.read(ORDERS.bronze_table).drop(BATCH_ID)
+    lakehouse, table = snapshot.lakehouse(), ORDERS.bronze_table
+    with snapshot.delivery(["orders"]) as paths:
+        start_bronze_ingest(lakehouse, table, paths["orders"], LAYOUTS["orders"]).awaitTermination()
+    return lakehouse.bronze.read(table)
 
 
 STREAM_BRONZE_ORDERS_SQL = loaded_sql("orders")
@@ -34,7 +32,7 @@ def stream_silver_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     lakehouse, payments = snapshot.lakehouse(), snapshot.stream(PAYMENTS.bronze_table)
     cleansing.start_upserts(payments, lakehouse, PAYMENTS, clock(spark)).awaitTermination()
-    return lakehouse.silver.read(PAYMENTS.silver_table).drop(ARRIVAL_MONTH)
+    return lakehouse.silver.read(PAYMENTS.silver_table)
 
 
 STREAM_SILVER_PAYMENTS_SQL = sql.PAYMENTS.silver()
@@ -46,7 +44,7 @@ def stream_order_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     lakehouse, orders = snapshot.lakehouse(), snapshot.stream(ORDERS.bronze_table)
     query = cleansing.start_routing(orders, lakehouse, ORDERS.as_of(clock(spark).run_date))
     query.awaitTermination()
-    return lakehouse.silver.read("quarantined_orders").drop(BATCH_ID)
+    return lakehouse.silver.read("quarantined_orders")
 
 
 STREAM_ORDER_QUARANTINE_SQL = f"""
@@ -103,7 +101,7 @@ def stream_unmatched_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     lakehouse = snapshot.lakehouse()
     orders, payments = snapshot.stream(ORDERS.bronze_table), snapshot.stream(PAYMENTS.bronze_table)
     matching.start_payment_matching(orders, payments, lakehouse).awaitTermination()
-    return lakehouse.audit.read(matching.UNMATCHED_PAYMENTS).drop(matching.PERIOD)
+    return lakehouse.audit.read(matching.UNMATCHED_PAYMENTS)
 
 
 STREAM_UNMATCHED_PAYMENTS_SQL = """

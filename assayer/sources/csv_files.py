@@ -1,18 +1,23 @@
 """Reading CSV exports so that no record fails the load and none disappears unnoticed.
 
-Fields are matched by position. A short record is padded with nulls. A record with extra fields is
-rejected, as its values may have slipped into the wrong columns. A value that does not fit its
-type becomes null.
+Fields are named by a given layout, or by each file's own header. A short record is padded with
+nulls. A record with extra fields is rejected, as its values may have slipped into the wrong
+columns. A value that does not fit its type becomes null.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+import csv
+import re
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from assayer.frames import union_all
 from assayer.functions.parsing import NULL_TOKENS, SPELLINGS, field_count, null_if_missing, parse_as
 from assayer.functions.sql_text import quoted
 
@@ -24,6 +29,11 @@ Layout = Mapping[str, str]
 DIALECT = {"escape": '"', "maxColumns": "500000"}
 
 _MISSHAPEN = "_misshapen_record"
+_REJECTED = "_rejected_record"
+
+
+class MissingFieldError(ValueError):
+    """A file's header lacks a field that the job cannot do without."""
 
 
 @dataclass(frozen=True)
@@ -38,7 +48,7 @@ class CsvRecords:
     def read(
         cls,
         reader: DataFrameReader | DataStreamReader,
-        path: str,
+        path: str | list[str],
         fields: Collection[str],
         null_tokens: Collection[str] = NULL_TOKENS,
         multi_line: bool = True,
@@ -56,7 +66,14 @@ class CsvRecords:
             .option("columnPruning", False)
             .csv(path)
         )
-        return cls(parsed.selectExpr("*", "_metadata.file_path AS _file"), (*fields,), null_tokens)
+        # Spark keeps the text of every record that is too short or too long, but refuses a scan
+        # of that column alone. Appending an empty piece of a field keeps count() working.
+        names = [quoted(name) for name in fields]
+        text = f"concat_ws('', {_MISSHAPEN}, left({names[0]}, 0))"
+        too_long = f"{_MISSHAPEN} IS NOT NULL AND {field_count(text)} > {len(names)}"
+        rejected = f"if({too_long}, {_MISSHAPEN}, NULL) AS {_REJECTED}"
+        judged = parsed.selectExpr(*names, rejected, "_metadata.file_path AS _file")
+        return cls(judged, (*fields,), null_tokens)
 
     def accepted(self, layout: Layout) -> DataFrame:
         """The records without extra fields, typed by the layout."""
@@ -66,19 +83,19 @@ class CsvRecords:
 
     def rejected(self) -> DataFrame:
         """The records with extra fields: ``file_path``, ``field_count`` and ``record_text``."""
-        return self.parsed.where(self._too_long()).selectExpr(
+        return self.parsed.where(f"{_REJECTED} IS NOT NULL").selectExpr(
             "_file AS file_path",
-            f"{field_count(_MISSHAPEN)} AS field_count",
-            f"{_MISSHAPEN} AS record_text",
+            f"{field_count(_REJECTED)} AS field_count",
+            f"{_REJECTED} AS record_text",
         )
 
-    def infer_layout(self) -> dict[str, str]:
+    def infer_layout(self, fields: Sequence[str]) -> dict[str, str]:
         """Give each field the narrowest type that all its values fit, in one pass over all files.
 
         Dates stay text, so that the quality rules can see the malformed ones.
         """
         per_field = []
-        for name in map(quoted, self.fields):
+        for name in map(quoted, fields):
             fits = (
                 f"bool_and({parse_as(name, data_type)} IS NOT NULL)"
                 f" FILTER (WHERE {name} IS NOT NULL) AS {data_type}"
@@ -88,27 +105,75 @@ class CsvRecords:
         verdicts = self._accepted_text().selectExpr(*per_field).first()
         return {
             name: next((data_type for data_type in SPELLINGS if fits[data_type]), "string")
-            for name, fits in zip(self.fields, verdicts)
+            for name, fits in zip(fields, verdicts)
         }
 
     def _accepted_text(self) -> DataFrame:
-        return self.parsed.where(f"NOT {self._too_long()}").selectExpr(
+        return self.parsed.where(f"{_REJECTED} IS NULL").selectExpr(
             *(f"{null_if_missing(f, self.null_tokens)} AS {f}" for f in map(quoted, self.fields))
         )
 
-    def _too_long(self) -> str:
-        # Spark keeps the text of every record that is too short or too long, but refuses a scan
-        # of that column alone. Appending an empty piece of a field keeps count() working.
-        text = f"concat_ws('', {_MISSHAPEN}, left({quoted(self.fields[0])}, 0))"
-        return f"({_MISSHAPEN} IS NOT NULL AND {field_count(text)} > {len(self.fields)})"
 
+@dataclass(frozen=True)
+class Headers:
+    """The CSV files at a path, grouped by the field names in their first lines.
+
+    Names are trimmed and lower-cased. One that is blank or repeated becomes ``field_<position>``,
+    but commas at the end of a header name nothing. Empty files are left out.
+    """
+
+    spark: SparkSession
+    path: str
+    files: Mapping[tuple[str, ...], list[str]]
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> Headers:
+        """Executors find the first lines. What is collected is no more than the list of files."""
+        lines = (
+            spark.read.text(path)
+            .where("_metadata.file_block_start = 0 AND value <> ''")
+            .selectExpr("value", "_metadata.file_path", "monotonically_increasing_id() AS place")
+            .groupBy("file_path")
+            .agg(F.min_by("value", "place").alias("line"))
+            .groupBy("line")
+            .agg(F.sort_array(F.collect_list("file_path")))
+        )
+        files: dict[tuple[str, ...], list[str]] = {}
+        for line, addresses in sorted(lines.collect()):
+            files.setdefault(_field_names(line), []).extend(map(unquote, addresses))
+        if not files:
+            raise ValueError(f"{path} has no header line to take field names from")
+        return cls(spark, path, files)
+
+    @property
+    def fields(self) -> list[str]:
+        """Every name that some file has, once."""
+        return list(dict.fromkeys(name for names in self.files for name in names))
+
+    def require(self, fields: Iterable[str]) -> None:
+        """Raise ``MissingFieldError``, naming file and fields, if a file lacks any of these."""
+        for names, files in self.files.items():
+            if missing := [name for name in fields if name not in names]:
+                raise MissingFieldError(f"{files[0]} lacks the field(s) {', '.join(missing)}")
+
+    def records(
+        self,
+        fields: Sequence[str] | None = None,
+        null_tokens: Collection[str] = NULL_TOKENS,
+        multi_line: bool = True,
+    ) -> CsvRecords:
+        """The records of all files, with the given fields or all. Those a file lacks are null."""
+        fields = tuple(fields or self.fields)
+
+        def part(names: tuple[str, ...], files: list[str]) -> DataFrame:
+            no_globs = [re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in files]
+            paths = no_globs if len(self.files) > 1 else self.path
+            parsed = CsvRecords.read(self.spark.read, paths, names, null_tokens, multi_line).parsed
+            absent = (f"string(NULL) AS {quoted(name)}" for name in fields if name not in names)
+            return parsed.selectExpr("*", *absent)
 
-def header_fields(spark: SparkSession, path: str) -> list[str]:
-    """The field names in the header line of the files at the path."""
-    fields = spark.read.options(**DIALECT, header=True).csv(path).columns
-    if not fields:
-        raise ValueError(f"{path} has no header line to take field names from")
-    return fields
+        parts = (part(*group) for group in self.files.items())
+        return CsvRecords(union_all(parts, pad=True), fields, null_tokens)
 
 
 def read_csv(
@@ -119,6 +184,15 @@ def read_csv(
     multi_line: bool = True,
 ) -> DataFrame:
     """The accepted records at a path. Without a layout, names and types come from the files."""
-    fields = layout or header_fields(spark, path)
-    records = CsvRecords.read(spark.read, path, fields, null_tokens, multi_line)
-    return records.accepted(layout or records.infer_layout())
+    if layout:
+        return CsvRecords.read(spark.read, path, layout, null_tokens, multi_line).accepted(layout)
+    records = Headers.read(spark, path).records(null_tokens=null_tokens, multi_line=multi_line)
+    return records.accepted(records.infer_layout(records.fields))
+
+
+def _field_names(header: str) -> tuple[str, ...]:
+    names: list[str] = []
+    for position, spelt in enumerate(next(csv.reader([header.rstrip(", ")])) or [""], 1):
+        name = spelt.strip().lower()
+        names.append(name if name and name not in names else f"field_{position}")
+    return tuple(names)

@@ -15,26 +15,49 @@ from assayer.frames import small_frame, union_all
 from assayer.functions import parsing
 from assayer.functions.sql_text import literal, quoted
 from assayer.sources.csv_files import DIALECT, Layout
+from assayer.sources.scratch import Scratch
 
 # monotonically_increasing_id() numbers a task's rows in its lower 33 bits.
 _ROWS_PER_TASK = 1 << 33
 
 
 def unpack_source(landing: DataFrame, source: str, fields: Iterable[str], folder: str) -> None:
-    """Write one source's records to a new folder as CSV files that the loaders can read.
+    """Write one source's records to a new folder as CSV files, under a header of the ``fields``.
 
     Each task writes its share under a header line of its own. Nothing is shuffled, and a huge
     landed file comes out in pieces that load in parallel. A record that leaves a quote open gets
     it closed, or it would swallow the records after it.
     """
-    header = ",".join(fields)
+    _write_files(_records_of(landing, source), ",".join(fields), folder)
+
+
+def unpack_as_delivered(
+    landing: DataFrame, source: str, fields: Iterable[str], folder: str
+) -> None:
+    """Like ``unpack_source``, but every record stays under the header that it came with.
+
+    The ``fields`` stand in only for a header that is missing. Each distinct header takes one pass.
+    """
+    records = _records_of(landing, source)
+    usual = ",".join(fields)
+    first_line = F.coalesce(F.expr("max(record_text) FILTER (WHERE record_no = 0)"), F.lit(usual))
+    with Scratch(landing.sparkSession, "headers") as scratch:
+        files = scratch.keep(records.groupBy("file_name").agg(first_line.alias("header")))
+        headers = [row.header for row in files.select("header").distinct().collect()]
+        for header in headers or [usual]:
+            alike = files.where(F.col("header") == header)
+            share = records.join(alike, "file_name", "left_semi") if len(headers) > 1 else records
+            _write_files(share, header, folder)
+
+
+def _write_files(records: DataFrame, header: str, folder: str) -> None:
     text = F.expr(f"""record_text || if({parsing.ends_inside_quotes("record_text")}, '"', '')""")
     starts_file = F.monotonically_increasing_id() % _ROWS_PER_TASK == 0
     line = F.concat(F.when(starts_file, header + "\n").otherwise(""), text)
-    lines = _records_of(landing, source).where("record_no <> 0").select(line.alias("line"))
+    lines = records.where("record_no <> 0").select(line.alias("line"))
     # One file holds only the header, so that a source without records still shows its fields.
-    header_only = small_frame(landing.sparkSession, [(header,)], "line string")
-    lines.unionByName(header_only).write.option("maxRecordsPerFile", 0).text(folder)
+    header_only = small_frame(records.sparkSession, [(header,)], "line string")
+    lines.unionByName(header_only).write.mode("append").option("maxRecordsPerFile", 0).text(folder)
 
 
 def schema_violations(landing: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:

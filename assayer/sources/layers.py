@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -17,17 +18,22 @@ from assayer.sources.filesystem import SharedPath
 
 logger = logging.getLogger(__name__)
 
-# The two subfolders that a replaced table alternates between.
-_SLOTS = ("blue", "green")
+# A replaced table alternates between two folders, and one that is merged into has a third. They
+# lie beside the folder of the table's name, which the catalog deletes if it manages the table.
+_SLOTS = (".blue", ".green")
+SEGMENTED = ".segments"
 
 # What Spark leaves in a folder once a batch write or a streaming write has committed.
-_BATCH_MARKER = "_SUCCESS"
+BATCH_MARKER = "_SUCCESS"
 _STREAM_MARKER = "_spark_metadata"
 
+# Reads the files of all subfolders, without making a column of the subfolders' names.
+_WITH_SUBFOLDERS = "('recursiveFileLookup' = 'true')"
+
 
 @dataclass(frozen=True)
 class Layer:
-    """A catalog schema whose tables live in the folders ``<location>/<table>``.
+    """A catalog schema whose tables live in folders under ``location``.
 
     A table is either rebuilt as a whole with ``replace``, or set up with ``declare`` and then
     written piece by piece.
@@ -48,7 +54,7 @@ class Layer:
         folder = SharedPath(spark, location)
         layer = cls(spark, schema, folder.qualified())
         if not spark.catalog.databaseExists(quoted(schema)):
-            found = folder.entries()
+            found = {name.partition(".")[0] for name in folder.entries()}
             where = literal(layer.location)
             spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} LOCATION {where}")
             for table in found:
@@ -84,15 +90,20 @@ class Layer:
         properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect()
         return self.spark.catalog.getTable(self.name(table)).description, dict(properties)
 
+    def has_columns(self, table: str, schema: StructType) -> bool:
+        """Whether the table has just these columns, in this order and with these types."""
+        return self.spark.table(self.name(table)).schema.simpleString() == schema.simpleString()
+
     def live_folder(self, table: str) -> str:
-        """The folder that the catalog reads the table from at present."""
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").collect()
-        return {row.col_name: row.data_type for row in details}["Location"]
+        """The folder that the catalog reads the table from at present; '' if there is none."""
+        return self._details(table).get("location", "").rstrip("/")
 
     def attach(self, table: str, path: str) -> None:
         """Register existing Parquet data as a table, without copying it."""
-        self.spark.sql(f"CREATE TABLE {self.name(table)} USING parquet LOCATION {literal(path)}")
-        if _has_partitions(SharedPath(self.spark, path)):
+        options = f"OPTIONS {_WITH_SUBFOLDERS}" if path.endswith(SEGMENTED) else ""
+        source = f"USING parquet {options} LOCATION {literal(path)}"
+        self.spark.sql(f"CREATE TABLE {self.name(table)} {source}")
+        if not options and _has_partitions(SharedPath(self.spark, path)):
             self.spark.catalog.recoverPartitions(self.name(table))
 
     def replace(
@@ -102,18 +113,54 @@ class Layer:
         comment: str | None = None,
         properties: Mapping[str, str] | None = None,
     ) -> None:
-        """Make the table hold exactly these rows, whatever it held before.
+        """Make the table hold exactly these rows, whatever it held and whoever created it.
 
-        The rows go to the idle one of two subfolders, and only then is the catalog switched. So
+        The rows go to the idle one of two folders, and only then is the catalog switched. So
         readers keep the old rows during a long write, and after a failed one.
         """
-        live = self.live_folder(table) if self.has(table) else ""
-        idle = next(slot for slot in _SLOTS if not live.endswith(f"/{slot}"))
-        folder = f"{self.path(table)}/{idle}"
-        rows.write.parquet(folder, mode="overwrite")
-        if live:
-            self.spark.sql(f"DROP TABLE {self.name(table)}")
-        self._create(table, folder, rows.schema, comment, properties)
+        live = self.live_folder(table)
+        folder = self.path(table) + next(slot for slot in _SLOTS if not live.endswith(slot))
+        written = Observation()
+        counted = rows.observe(written, F.count("*").alias("rows")) if live else rows
+        counted.write.parquet(folder, mode="overwrite")
+        self.switch(table, folder, rows.schema, comment, properties)
+        if live and self.read(table).count() != written.get.get("rows", 0):
+            raise RuntimeError(f"{self.name(table)} does not read back the rows in {folder}")
+
+    def switch(
+        self,
+        table: str,
+        folder: str,
+        schema: StructType,
+        comment: str | None = None,
+        properties: Mapping[str, str] | None = None,
+    ) -> None:
+        """Let the table be the Parquet files of a folder, with just this comment and properties.
+
+        A plain Parquet table with the same columns is repointed in one step, so no reader finds it
+        missing. Any other has to be dropped and created again.
+        """
+        old, name = self._details(table), self.name(table)
+        laid_out = {"partition_columns", "bucket_columns"} & old.keys()
+        plain = old.get("provider", "").lower() == "parquet" and not laid_out
+        if not (plain and self.has_columns(table, schema)):
+            if old:
+                self.spark.sql(f"DROP {'VIEW' if old['type'] == 'VIEW' else 'TABLE'} {name}")
+            self._create(table, folder, schema, comment, properties)
+            return
+
+        changes = [f"SET LOCATION {literal(folder)}"]
+        if folder.endswith(SEGMENTED):
+            changes.insert(0, f"SET SERDEPROPERTIES {_WITH_SUBFOLDERS}")
+        had = {**old.get("table_properties", {}), "comment": old.get("comment")}
+        wanted = {**(properties or {}), "comment": comment}
+        for key in had | wanted:
+            if wanted.get(key) is None and had.get(key) is not None:
+                changes.append(f"UNSET TBLPROPERTIES IF EXISTS ({literal(key)})")
+            elif wanted.get(key) != had.get(key):
+                changes.append(f"SET TBLPROPERTIES ({literal(key)} = {literal(wanted[key])})")
+        for change in changes:
+            self.spark.sql(f"ALTER TABLE {name} {change}")
 
     def publish(self, table: DerivedTable, upstream: DataFrame) -> None:
         """Replace a derived table with what it derives from the upstream rows."""
@@ -142,26 +189,17 @@ class Layer:
         """Add rows to a declared table without partitions."""
         rows.write.parquet(self.path(table), mode="append")
 
-    def replace_partition(self, table: str, rows: DataFrame, column: str, value: int) -> None:
-        """Make one partition hold exactly these rows, which lack the partition column."""
-        rows.write.parquet(f"{self.path(table)}/{column}={value:d}", mode="overwrite")
-        self._register_partitions(table, column, [value])
+    def replace_partitions(self, table: str, rows: DataFrame, column: str) -> None:
+        """Replace the partitions of a declared table that the rows fall into."""
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path(table), mode="overwrite", partitionBy=column)
+        self.spark.catalog.recoverPartitions(self.name(table))
 
-    def replace_partitions(
-        self, table: str, rows: DataFrame, column: str, values: Collection[int] = ()
-    ) -> None:
-        """Replace the partitions that the rows fall into, and empty the other ``values``."""
-        seen = Observation()
-        (
-            rows.observe(seen, F.collect_set(column).alias("partitions"))
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path(table), mode="overwrite", partitionBy=column)
-        )
-        written = set(seen.get["partitions"])
-        self._register_partitions(table, column, written)
-        for value in set(values) - written:
-            if SharedPath(self.spark, f"{self.path(table)}/{column}={value:d}").exists():
-                self.replace_partition(table, rows.drop(column).limit(0), column, value)
+    def _details(self, table: str) -> dict:
+        """What the catalog knows about the table; nothing if there is none."""
+        if not self.has(table):
+            return {}
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name(table)} AS JSON").first()[0])
 
     def _create(
         self,
@@ -175,6 +213,8 @@ class Layer:
         clauses = [f"({schema.toNullable().toDDL()}) USING parquet LOCATION {literal(folder)}"]
         if partition_by:
             clauses.append(f"PARTITIONED BY ({quoted(partition_by)})")
+        if folder.endswith(SEGMENTED):
+            clauses.append(f"OPTIONS {_WITH_SUBFOLDERS}")
         if comment:
             clauses.append(f"COMMENT {literal(comment)}")
         if properties:
@@ -182,11 +222,6 @@ class Layer:
             clauses.append(f"TBLPROPERTIES ({', '.join(pairs)})")
         self.spark.sql(f"CREATE TABLE {self.name(table)} {' '.join(clauses)}")
 
-    def _register_partitions(self, table: str, column: str, values: Collection) -> None:
-        if values:
-            specs = " ".join(f"PARTITION ({quoted(column)} = {literal(v)})" for v in values)
-            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS {specs}")
-
     def _adopt(self, table: str) -> None:
         folder = committed_folder(self.spark, self.path(table))
         if not folder:
@@ -225,19 +260,19 @@ class Lakehouse:
 
 def committed_folder(spark: SparkSession, table_folder: str) -> str | None:
     """Where the last finished write left a table's rows, judging by its files alone."""
-    folder = SharedPath(spark, table_folder)
-    if not folder.exists():
-        return None
-    slots = (f"{table_folder}/{slot}" for slot in _SLOTS)
+    parent, table = table_folder.rsplit("/", 1)
+    present = SharedPath(spark, parent).entries(f"{table}*")
     finished = [
-        (moment, slot)
-        for slot in slots
-        for moment in SharedPath(spark, slot).entries(_BATCH_MARKER).values()
+        (moment, table_folder + suffix)
+        for suffix in ("", *_SLOTS, SEGMENTED)
+        if table + suffix in present
+        for moment in SharedPath(spark, table_folder + suffix).entries(BATCH_MARKER).values()
     ]
     if finished:
         return max(finished)[1]
-    marked = folder.entries(_BATCH_MARKER) or folder.entries(_STREAM_MARKER)
-    return table_folder if marked or _has_partitions(folder) else None
+    folder = SharedPath(spark, table_folder)
+    written = table in present and (folder.entries(_STREAM_MARKER) or _has_partitions(folder))
+    return table_folder if written else None
 
 
 def _has_partitions(folder: SharedPath) -> bool:

@@ -3,16 +3,25 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from assayer.functions.sql_text import quoted
+from assayer.session import overridden
 from assayer.sources.filesystem import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_WORKSPACE_SETTING = "spark.assayer.workspace"
+_MAKING_LOCAL_ROOT = threading.Lock()
+
 
 class Stored(NamedTuple):
     """Rows read back from a working folder, with what was counted while they were written."""
@@ -23,18 +32,24 @@ class Stored(NamedTuple):
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that the cluster shares for checkpoints.
+    """The open workspace, or else the folder that the cluster shares for checkpoints.
 
-    Only a local session falls back to a temporary folder, as no other machine could read it.
+    Only a local session falls back to a temporary folder, as no other machine could read it. That
+    one is removed when the process ends.
     """
     context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root:
+    settings = (spark.conf.get(key, None) for key in (_WORKSPACE_SETTING, CHECKPOINT_SETTING))
+    if root := next(filter(None, settings), None) or context.getCheckpointDir():
         return root
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="assayer-"))
-    return context.getCheckpointDir()
+    with _MAKING_LOCAL_ROOT:
+        return _local_root().name
+
+
+@cache
+def _local_root() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="assayer-", ignore_cleanup_errors=True)
 
 
 def unique_name(purpose: str) -> str:
@@ -83,3 +98,20 @@ class Scratch:
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Store rows in a working folder of their own that stays for as long as they may be read."""
     return Scratch(df.sparkSession, purpose).keep(df)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[None]:
+    """Release, when the block ends, all working data and throwaway schemas that it has made.
+
+    Results are lazy and may read such data, so write or collect them inside the block. It applies
+    to everything that the session does meanwhile.
+    """
+    with Scratch(spark, "workspace") as folder, overridden(spark, {_WORKSPACE_SETTING: folder.path}):
+        try:
+            yield
+        finally:
+            own_name = folder.path.rpartition("/")[2]
+            for schema in spark.catalog.listDatabases():
+                if own_name in schema.locationUri.split("/"):
+                    spark.sql(f"DROP SCHEMA {quoted(schema.name)} CASCADE")

@@ -1,10 +1,15 @@
 """Changing several Parquet tables together, batch by batch, so that a stop loses nothing.
 
-Parquet has no row updates and no transactions, so a batch replaces whole partitions:
+Parquet has no row updates, so the tables are kept in segments of bounded size, each with a known
+range of keys. New keys go into new segments. An old segment is read only if its range holds a key
+of the batch, and rewritten only if one of its rows changes. The cost of a batch is therefore its
+own size plus one segment per changed old row at most, however long the history is.
 
-1. The new content of the partitions it touches is written to a staging folder.
+Parquet has no transactions either, so a batch goes through four steps:
+
+1. Its changes, and the other rows of the segments that they touch, go to a staging folder.
 2. A journal table records the batch as ``staged``.
-3. Every table replaces those partitions from the staged rows.
+3. Every table that a change reaches replaces those segments from the staged rows.
 4. The journal records the batch as ``applied``.
 
 A stop before step 2 has changed nothing. After it, the next call repeats step 3, which is
@@ -14,109 +19,161 @@ reader can see one table ahead of another.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from assayer.frames import small_frame, union_all
+from assayer.frames import conformed, small_frame, stack, union_all
+from assayer.functions.sql_text import literal, quoted
 from assayer.model import DerivedTable, RunClock
 from assayer.session import run_concurrently
 from assayer.sources.layers import Layer
 from assayer.sources.run_lock import exclusive_run
-from assayer.sources.scratch import Scratch
+from assayer.sources.scratch import Scratch, unique_name
+from assayer.sources.segments import SEGMENT, SegmentedTable
+
+# True on the stored rows that a change removes, and false on those that it adds.
+LEAVING = "_leaving"
+
+# The most rows that a new segment gets: some tens of megabytes.
+SEGMENT_ROWS = 500_000
 
 _JOURNAL_SCHEMA = (
-    "batch_id string, staged_path string, partitions array<int>, "
+    "batch_id string, staged_path string, segments array<bigint>, "
     "state string, logged_at timestamp_ntz"
 )
 
 
-class Rewrite(NamedTuple):
-    """The partitions that a batch touches, and all the rows that they hold afterwards."""
-
-    partitions: list[int]
-    rows: DataFrame
-
-
 class _Batch(NamedTuple):
+    """``segments`` are the old ones that the batch touches; None stands for all of them."""
+
     batch_id: str
     staged_path: str | None
-    partitions: list[int]
+    segments: list[int] | None
+
+
+def arriving(rows: DataFrame) -> DataFrame:
+    """The change that adds these rows, in new segments."""
+    return rows.withColumns({SEGMENT: F.lit(None).cast("bigint"), LEAVING: F.lit(False)})
 
 
 class TableGroup:
-    """Tables that are partitioned alike and are each derived, row by row, from the same rows.
+    """Tables that are each derived, row by row, from the same rows.
 
-    ``schema`` is that of the shared rows, and includes the integer ``partition_column``.
+    The ``holders`` split those rows among them and keep all their columns, which ``schema`` lists.
+    The ``others`` may filter and extend them. What a table derives must depend on the row alone.
     """
 
     def __init__(
         self,
         audit: Layer,
-        name: str,
         schema: StructType,
-        partition_column: str,
-        members: Sequence[tuple[Layer, DerivedTable]],
+        key: str,
+        holders: Sequence[tuple[Layer, DerivedTable]],
+        others: Sequence[tuple[Layer, DerivedTable]] = (),
+        segment_rows: int = SEGMENT_ROWS,
     ) -> None:
         self._audit = audit
         self._spark = audit.spark
+        self._key = quoted(key)
+        self._segment_rows = segment_rows
+        self._template = small_frame(self._spark, [], schema.toNullable().toDDL())
+
+        def stored_as(layer: Layer, table: DerivedTable) -> SegmentedTable:
+            return SegmentedTable(layer, table, table.derive(self._template).schema)
+
+        self._members = [stored_as(*member) for member in (*holders, *others)]
+        self._holders = self._members[: len(holders)]
+        name, kind = holders[0][1].name, schema[key].dataType.simpleString()
         self._journal = f"{name}_batches"
-        self._schema = schema
-        self._column = partition_column
-        self._members = members
+        self._ranges = SegmentedTable(
+            audit,
+            DerivedTable(f"{name}_key_ranges", "The keys that each segment may hold.", self._span),
+            StructType.fromDDL(f"segment bigint, low {kind}, high {kind}, nulls boolean"),
+        )
 
-    def create(self) -> None:
-        """Create the journal and the tables that are missing, empty."""
+    def create(self) -> bool:
+        """Register the journal and the tables that hold no rows yet.
+
+        Says False, and leaves the tables alone, if they must be adopted first.
+        """
         comment = "When each batch was staged and applied."
         self._audit.declare(self._journal, StructType.fromDDL(_JOURNAL_SCHEMA), comment)
-        template = self._spark.createDataFrame([], self._schema)
-        for layer, table in self._members:
-            columns = table.derive(template).schema
-            layer.declare(table.name, columns, table.comment, table.properties, self._column)
+        tables = [*self._members, self._ranges]
+        if any(table.exists() for table in tables) and not all(table.is_live() for table in tables):
+            return False
+        unlisted = (table for table in tables if not table.layer.has(table.table.name))
+        run_concurrently(self._spark, [table.make_live for table in unlisted])
+        return True
 
     def journal(self) -> DataFrame:
         """One row for each time that a batch was staged or applied."""
         return self._audit.read(self._journal)
 
-    def partitions_of(self, *frames: DataFrame) -> list[int]:
-        """The partitions that the rows of the frames lie in."""
-        values = union_all(df.select(self._column) for df in frames).distinct()
-        return sorted(row[0] for row in values.collect())
+    def is_empty(self) -> bool:
+        """Whether no row was ever stored."""
+        return not self._ranges.read().inputFiles()
+
+    def stored(self, segments: Collection[int] | None = None) -> DataFrame:
+        """The rows of some or all segments, with their ``SEGMENT``."""
+        return union_all(holder.read(segments) for holder in self._holders)
 
-    def within(self, df: DataFrame, partitions: Collection[int]) -> DataFrame:
-        """The rows in the given partitions. On a stored table, no others are read."""
-        return df.where(F.col(self._column).isin(*partitions))
+    def stored_under(self, keyed: DataFrame) -> DataFrame:
+        """The stored rows that have the key of one of these rows. Null is a key."""
+        return self._matching(self.stored(self._segments_near(keyed)), keyed, "left_semi")
 
-    def apply(self, batch_id: str, plan: Callable[[], Rewrite]) -> bool:
+    def apply(
+        self,
+        batch_id: str,
+        plan: Callable[[Scratch], DataFrame],
+        complete: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> bool:
         """Apply a batch unless the journal shows it as applied; say whether it was new.
 
-        ``plan`` is called once the tables are known to be whole, and may read them.
+        ``plan`` gets a working folder, may read the tables, and returns the change: rows with
+        ``LEAVING`` and ``SEGMENT``. The stored rows of a key leave together. A row that is added
+        takes the segment of those it replaces, or null for a new one.
+
+        Tables that a refresh or another job has written are adopted first, at the cost of one
+        rewrite. ``complete`` may then add to their rows what that job did not store.
         """
         with exclusive_run(self._spark, f"{self._audit.location}/_{self._journal}_lock"):
-            self.create()
+            in_step = self.create()
             is_new = not self._settle(batch_id)
+            if not in_step:
+                self._adopt(complete)
             if is_new:
-                self._rewrite(batch_id, *plan())
+                with Scratch(self._spark, "merge") as scratch:
+                    self._commit(batch_id, plan(scratch))
             return is_new
 
-    def _rewrite(self, batch_id: str, partitions: list[int], rows: DataFrame) -> None:
-        if not partitions:
-            self._log(_Batch(batch_id, None, partitions), "applied")
-            return
+    def _adopt(self, complete: Callable[[DataFrame], DataFrame]) -> None:
+        present = (holder for holder in self._holders if holder.layer.has(holder.table.name))
+        parts = (conformed(h.layer.read(h.table.name), self._template.schema) for h in present)
+        rows = complete(union_all([self._template, *parts]))
+        self._commit(unique_name("adoption"), arriving(rows), replaces_all=True)
+        run_concurrently(self._spark, [table.make_live for table in (*self._members, self._ranges)])
+
+    def _commit(self, batch_id: str, change: DataFrame, replaces_all: bool = False) -> None:
         staging = Scratch(self._spark, self._journal, parent=f"{self._audit.location}/_staging")
         try:
-            self._stage(rows, partitions, staging.path)
+            size, touched = self._stage(change, staging.path)
         except Exception:
             staging.discard()
             raise
-        # From here on, a failure must leave the staged rows for the next call.
-        batch = _Batch(batch_id, staging.path, partitions)
-        self._log(batch, "staged")
-        self._publish(batch)
+        if size or replaces_all:
+            # From here on, a failure must leave the staged rows for the next call.
+            batch = _Batch(batch_id, staging.path, None if replaces_all else touched)
+            self._log(batch, "staged")
+            self._publish(batch)
+        else:
+            self._log(_Batch(batch_id, None, []), "applied")
         staging.discard()
 
     def _settle(self, batch_id: str) -> bool:
@@ -133,26 +190,89 @@ class TableGroup:
                 self._publish(_Batch(*batch))
         return any(entry.batch_id == batch_id for entry in entries)
 
-    def _stage(self, rows: DataFrame, partitions: Collection[int], path: str) -> None:
-        # Rebalancing gives each partition few files of even size, and splits a large partition.
-        balanced = rows.hint("rebalance", self._column)
+    def _stage(self, change: DataFrame, path: str) -> tuple[int, list[int]]:
+        """Store a change; return its size and the old segments it touches. Only it is shuffled."""
+        place = f"monotonically_increasing_id() % {1 << 33} DIV {self._segment_rows:d}"
+        new_segment = _segment_id(literal(path), "spark_partition_id()", place)
         seen = Observation()
-        balanced.observe(seen, F.collect_set(self._column).alias("partitions")).write.parquet(path)
-        strays = set(seen.get["partitions"]) - set(partitions)
-        if strays:
-            # Publishing these rows would wipe out stored rows that the plan never read.
-            raise RuntimeError(f"the batch changed while it was read: it now touches {strays}")
+        (
+            # The input partition splits a key that holds many of the rows.
+            change.withColumn("_task", F.spark_partition_id())
+            .orderBy(self._key, "_task")
+            .drop("_task")
+            .observe(seen, F.count("*").alias("size"), F.collect_set(SEGMENT).alias("touched"))
+            .withColumn("_new", F.expr(new_segment))
+            .withColumn(SEGMENT, F.coalesce(SEGMENT, "_new"))
+            .drop("_new")
+            .write.parquet(f"{path}/change")
+        )
+        touched = sorted(seen.get["touched"])
+        if touched:
+            leaving = self._spark.read.parquet(f"{path}/change").where(LEAVING)
+            self._matching(self.stored(touched), leaving, "left_anti").write.parquet(f"{path}/rest")
+        return seen.get["size"], touched
 
     def _publish(self, batch: _Batch) -> None:
-        staged = self._spark.read.schema(self._schema).parquet(batch.staged_path)
+        change = self._spark.read.parquet(f"{batch.staged_path}/change")
+        rows = added = change.where(~F.col(LEAVING)).drop(LEAVING)
+        touched, reached = set(batch.segments or ()), {}
+        if touched:
+            rows = added.unionByName(self._spark.read.parquet(f"{batch.staged_path}/rest"))
+            reached = self._reached(change.where(F.col(SEGMENT).isin(*touched)))
 
-        def write(layer: Layer, table: DerivedTable) -> None:
-            rows = table.derive(staged)
-            layer.replace_partitions(table.name, rows, self._column, batch.partitions)
+        def write(member: SegmentedTable, content: DataFrame) -> None:
+            if batch.segments is None:
+                member.replace_all(content)
+            else:
+                own = reached.get(member.table.name, ())
+                member.replace(content.where(~F.col(SEGMENT).isin(*touched.difference(own))), own)
 
-        run_concurrently(self._spark, (partial(write, *member) for member in self._members))
+        ranges = self._span(added.where(~F.col(SEGMENT).isin(*touched)))
+        ranges = ranges.withColumn(SEGMENT, F.expr(_segment_id(literal(batch.staged_path))))
+        writes = [partial(write, member, member.table.derive(rows)) for member in self._members]
+        run_concurrently(self._spark, [*writes, partial(write, self._ranges, ranges)])
         self._log(batch, "applied")
 
+    def _reached(self, change: DataFrame) -> dict[str, list[int]]:
+        """For each table, the segments in which it loses or gains a row."""
+        parts = {m.table.name: m.table.derive(change).select(SEGMENT) for m in self._members}
+        return dict(stack("name", parts).groupBy("name").agg(F.collect_set(SEGMENT)).collect())
+
+    def _span(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(F.col(SEGMENT).alias("segment")).agg(
+            F.min(self._key).alias("low"),
+            F.max(self._key).alias("high"),
+            F.bool_or(F.isnull(self._key)).alias("nulls"),
+        )
+
+    def _segments_near(self, keyed: DataFrame) -> list[int]:
+        """The segments whose range holds a key of the rows.
+
+        There is one range per segment, so they take less room than a listing of the files would.
+        """
+        known = self._ranges.read().toArrow()
+        with_nulls = known.filter(known["nulls"])["segment"].to_numpy()
+        segments, lows, highs = (known.drop_null()[c].to_numpy() for c in ("segment", "low", "high"))
+
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            hit, nulls = np.zeros(len(segments), bool), 0
+            for batch in batches:
+                keys = np.sort(batch[0].drop_null().to_numpy(zero_copy_only=False))
+                hit |= np.searchsorted(keys, highs, "right") > np.searchsorted(keys, lows)
+                nulls += batch[0].null_count
+            yield pa.record_batch([np.r_[segments[hit], with_nulls[: None if nulls else 0]]], ["id"])
+
+        found = keyed.select(self._key).mapInArrow(find, "id bigint").distinct()
+        return [row.id for row in found.collect()]
+
+    def _matching(self, rows: DataFrame, keyed: DataFrame, how: str) -> DataFrame:
+        keys = keyed.select(F.col(self._key).alias("_key"))
+        return rows.join(keys, F.col(self._key).eqNullSafe(F.col("_key")), how)
+
     def _log(self, batch: _Batch, state: str) -> None:
         entry = (*batch, state, RunClock.now().loaded_at)
         self._audit.append(self._journal, small_frame(self._spark, [entry], _JOURNAL_SCHEMA))
+
+
+def _segment_id(*parts: str) -> str:
+    return f"shiftrightunsigned(xxhash64({', '.join(parts)}), 1)"

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from assayer.standards.catalog import STANDARD_FIELDS
+from collections.abc import Iterable, Mapping
+
+from assayer.model import Entity
+from assayer.standards.catalog import CATALOG_RULES, STANDARD_FIELDS
 
 LAYOUTS = {
     "metadata": {"export_row": "bigint", **STANDARD_FIELDS, "data_type": "string"},
@@ -48,3 +51,18 @@ LAYOUTS = {
         "amount": "double",
     },
 }
+
+# Besides what its rules check, the catalog's key and the fields that its rate and labels come from.
+_CATALOG_INPUTS = ("column_id", "column_name", "total_record_count", "invalid_record_count")
+
+
+def required_fields(
+    entities: Iterable[Entity], layouts: Mapping[str, Iterable[str]] = LAYOUTS
+) -> dict[str, list[str]]:
+    """For each source, the fields that a key or a rule needs, which no file may leave out."""
+    checked = [name for name in STANDARD_FIELDS if any(r.mentions(name) for r in CATALOG_RULES)]
+    required = {"metadata": [*_CATALOG_INPUTS, *checked]}
+    for entity in entities:
+        needed = [entity.key, entity.date_column, *filter(entity.checks, layouts.get(entity.name, ()))]
+        required[entity.name] = list(dict.fromkeys(filter(None, needed)))
+    return required

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from assayer.model import DerivedTable
+from assayer.model import DerivedTable, RunClock
+from assayer.operators.cleansing import stamp_arrival
 from assayer.plans.bronze import rejects_table
 from assayer.sources.csv_files import CsvRecords, Layout
 from assayer.sources.layers import Lakehouse
@@ -20,18 +22,22 @@ def start_bronze_ingest(
     layout: Layout,
     trigger: Trigger = AVAILABLE_NOW,
     files_per_batch: int | None = None,
+    multi_line: bool = True,
+    stamp_arrivals: bool = False,
 ) -> StreamingQuery:
     """Load each new file of a folder once, by the same rules as the batch load.
 
-    Records with extra fields go to the audit table ``<table>_rejects`` with their text.
+    Records with extra fields go to the audit table ``<table>_rejects`` with their text. With
+    ``stamp_arrivals``, each row gets the time of its micro-batch as ``received_at``.
     """
-    records = CsvRecords.read(file_reader(lakehouse.spark, files_per_batch), folder, layout)
-    accepted = DerivedTable(
-        table,
-        "Records as delivered.",
-        lambda parsed: replace(records, parsed=parsed).accepted(layout),
-        {"layer": "bronze"},
-    )
+    reader = file_reader(lakehouse.spark, files_per_batch)
+    records = CsvRecords.read(reader, folder, layout, multi_line=multi_line)
+
+    def typed(parsed: DataFrame) -> DataFrame:
+        rows = replace(records, parsed=parsed).accepted(layout)
+        return stamp_arrival(rows, RunClock.now().loaded_at if stamp_arrivals else None)
+
+    accepted = DerivedTable(table, "Records as delivered.", typed, {"layer": "bronze"})
     rejected = DerivedTable(
         rejects_table(table),
         f"Records with more fields than {table} has columns.",

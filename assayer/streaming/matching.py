@@ -12,7 +12,9 @@ was sent a million times is never paired with each of its payments.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -20,27 +22,21 @@ from pyspark.sql.types import StructType
 from assayer.model import DerivedTable
 from assayer.operators.skew import salted_join
 from assayer.sources.layers import Lakehouse
-from assayer.sources.table_group import Rewrite, TableGroup
+from assayer.sources.scratch import Scratch
+from assayer.sources.table_group import LEAVING, TableGroup, arriving
 from assayer.streaming.runner import AVAILABLE_NOW, Trigger, start_merging
 
 UNMATCHED_PAYMENTS = "unmatched_payments"
-PERIOD = "period"
 
-_PAYMENT_COLUMNS = ("payment_id", "order_id", "received_at", PERIOD)
-_ARRIVAL_COLUMNS = ("order_id", "last_in_period", "first_in_next", PERIOD)
-_SCHEMA = (
-    "payment_id bigint, order_id bigint, received_at timestamp_ntz, "
-    f"last_in_period timestamp_ntz, first_in_next timestamp_ntz, {PERIOD} int"
-)
 _UNMATCHED = DerivedTable(
-    UNMATCHED_PAYMENTS,
-    "Payments for which no order has arrived in time.",
-    lambda rows: rows.where("payment_id IS NOT NULL").select(*_PAYMENT_COLUMNS),
+    UNMATCHED_PAYMENTS, "Payments for which no order has arrived in time.", lambda rows: rows
 )
 _ARRIVALS = DerivedTable(
-    "order_arrivals",
-    "When each order arrived, as far as matching payments needs to know.",
-    lambda rows: rows.where("payment_id IS NULL").select(*_ARRIVAL_COLUMNS),
+    "order_arrivals", "When orders arrived, as far as matching needs to know.", lambda rows: rows
+)
+_PAYMENT_SCHEMA = "payment_id bigint, order_id bigint, received_at timestamp_ntz"
+_ARRIVAL_SCHEMA = (
+    "order_id bigint, period int, last_in_period timestamp_ntz, first_in_next timestamp_ntz"
 )
 
 
@@ -64,62 +60,71 @@ def start_payment_matching(
         .where("order_id IS NOT NULL")
     )
     matcher = _Matcher(lakehouse, days_before, days_after)
-    matcher.tables.create()
+    matcher.unmatched.create()
     return start_merging(events, lakehouse, UNMATCHED_PAYMENTS, matcher.merge, trigger)
 
 
 class _Matcher:
-    """Merges batches of events into both tables. An event without a payment id is an order."""
+    """Merges batches of events into both tables. An event without a payment id is an order.
+
+    Arrivals are only ever appended. A batch looks up its own order ids in both tables, and
+    rewrites only the segments of the unmatched payments that it finds there.
+    """
 
     def __init__(self, lakehouse: Lakehouse, days_before: int, days_after: int) -> None:
-        self._audit = lakehouse.audit
+        def by_order(table: DerivedTable, schema: str) -> TableGroup:
+            audit = lakehouse.audit
+            return TableGroup(audit, StructType.fromDDL(schema), "order_id", [(audit, table)])
+
         self._before = days_before
         self._after = days_after
-        members = [(self._audit, _UNMATCHED), (self._audit, _ARRIVALS)]
-        schema = StructType.fromDDL(_SCHEMA)
-        self.tables = TableGroup(self._audit, UNMATCHED_PAYMENTS, schema, PERIOD, members)
-
-    def merge(self, batch_id: str, events: DataFrame) -> bool:
-        return self.tables.apply(batch_id, lambda: self._plan(events))
-
-    def _plan(self, events: DataFrame) -> Rewrite:
-        incoming = self._by_period(events)
-        periods = self.tables.partitions_of(incoming)
+        self._arrivals = by_order(_ARRIVALS, _ARRIVAL_SCHEMA)
+        self.unmatched = by_order(_UNMATCHED, _PAYMENT_SCHEMA)
+
+    def merge(self, batch_id: str, events: DataFrame) -> None:
+        """Each table skips a batch it has, so a stop between the two repeats only the second."""
+        self._arrivals.apply(batch_id, lambda _: arriving(self._summarized(events)))
+        self.unmatched.apply(batch_id, partial(self._judge, events))
+
+    def _summarized(self, events: DataFrame) -> DataFrame:
+        """The batch's orders, each filed in its own period and in the one before."""
+        return (
+            events.where("payment_id IS NULL")
+            .selectExpr("*", f"explode(array(0, {self._before + self._after:d})) AS back")
+            .groupBy("order_id", self._period("back"))
+            .agg(
+                F.expr("max(received_at) FILTER (WHERE back = 0) AS last_in_period"),
+                F.expr("min(received_at) FILTER (WHERE back > 0) AS first_in_next"),
+            )
+        )
 
-        def stored_and_new(table: DerivedTable) -> DataFrame:
-            stored = self.tables.within(self._audit.read(table.name), periods)
-            # The join adds this filter to one use of the arrivals. With it on both, they share
-            # one shuffle.
-            keyed = f"order_id IS NOT NULL AND {PERIOD} IS NOT NULL"
-            return stored.unionByName(table.derive(incoming)).where(keyed)
+    def _judge(self, events: DataFrame, scratch: Scratch) -> DataFrame:
+        """Judge the new payments, and again those that wait for one of the batch's orders."""
+        payments = arriving(events.where("payment_id IS NOT NULL").distinct())
+        if not self.unmatched.is_empty():
+            waiting = self.unmatched.stored_under(events.select("order_id").distinct())
+            payments = payments.unionByName(waiting.withColumn(LEAVING, F.lit(True)))
+        open_cases = scratch.keep_counted(payments)
 
         arrivals = (
-            stored_and_new(_ARRIVALS)
-            .groupBy("order_id", PERIOD)
-            .agg(
-                F.max("last_in_period").alias("last_in_period"),
-                F.min("first_in_next").alias("first_in_next"),
-            )
+            self._arrivals.stored_under(open_cases.rows)
+            .groupBy("order_id", "period")
+            .agg(F.max("last_in_period").alias("last"), F.min("first_in_next").alias("first"))
         )
         in_time = (
-            f"last_in_period >= received_at - INTERVAL {self._before:d} DAYS"
-            f" OR first_in_next <= received_at + INTERVAL {self._after:d} DAYS"
+            f"last >= received_at - INTERVAL {self._before:d} DAYS"
+            f" OR first <= received_at + INTERVAL {self._after:d} DAYS"
         )
+        # A payment is filed in the period in which its window starts.
+        filed = open_cases.rows.select(*events.columns, self._period(f"{self._before:d}"))
         unmatched = (
-            salted_join(stored_and_new(_UNMATCHED), arrivals, ["order_id", PERIOD], "left")
+            salted_join(filed, arrivals, ["order_id", "period"], "left", size=open_cases.size)
             .where(f"({in_time}) IS NOT TRUE")
-            .select(*_PAYMENT_COLUMNS)
+            .select(*events.columns)
             .distinct()
         )
-        return Rewrite(periods, unmatched.unionByName(arrivals, allowMissingColumns=True))
-
-    def _by_period(self, events: DataFrame) -> DataFrame:
-        """File a payment where its window starts, and an order in its period and the one before."""
-        length = self._before + self._after
-        days_back = f"if(payment_id IS NULL, array(0, {length:d}), array({self._before:d}))"
-        return events.selectExpr("*", f"explode({days_back}) AS back").selectExpr(
-            *events.columns,
-            "if(back = 0, received_at, NULL) AS last_in_period",
-            "if(back > 0, received_at, NULL) AS first_in_next",
-            f"int(floor((unix_date(date(received_at)) - back) / {length:d})) AS {PERIOD}",
-        )
+        return arriving(unmatched).unionByName(open_cases.rows.where(LEAVING))
+
+    def _period(self, days_back: str) -> Column:
+        day = f"unix_date(date(received_at)) - {days_back}"
+        return F.expr(f"int(floor(({day}) / {self._before + self._after:d})) AS period")

@@ -5,15 +5,16 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from hashlib import sha256
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from assayer.model import DerivedTable
 from assayer.session import overridden, run_concurrently
 from assayer.sources.layers import Lakehouse, Layer
+from assayer.sources.segments import SegmentedTable
 
 # The arguments of DataStreamWriter.trigger, such as {"processingTime": "5 minutes"}.
 Trigger = Mapping[str, object]
@@ -21,8 +22,6 @@ Trigger = Mapping[str, object]
 # Work through everything that has arrived, in as many micro-batches as it takes, then stop.
 AVAILABLE_NOW: Trigger = MappingProxyType({"availableNow": True})
 
-BATCH_ID = "batch_id"
-
 # A backlog is taken in steps of this size, so a failure repeats one step and not all of it.
 _BYTES_PER_BATCH = 256 << 30
 
@@ -104,22 +103,24 @@ def start_appending(
 ) -> StreamingQuery:
     """Append to several tables what each derives from the stream, exactly once.
 
-    A micro-batch owns the partition ``batch_id`` of each table, so one that comes again after a
-    stop overwrites its own rows instead of doubling them. Each table reads the batch's files for
-    itself, which is cheaper than caching them.
+    A micro-batch owns one segment of each table, so one that comes again after a stop overwrites
+    its own rows instead of doubling them. Under a new checkpoint the batches get other segments:
+    files that are still there are read again, but no stored row is lost. Neither are those that a
+    batch load put there. Each table reads the batch's files for itself, which beats caching them.
     """
-    for layer, table in outputs:
-        schema = table.derive(stream).withColumn(BATCH_ID, F.lit(0)).schema
-        layer.declare(table.name, schema, table.comment, table.properties, BATCH_ID)
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        writes = (
-            partial(layer.replace_partition, table.name, table.derive(batch), BATCH_ID, batch_id)
-            for layer, table in outputs
-        )
-        run_concurrently(batch.sparkSession, writes)
-
-    return checkpointed(stream, lakehouse, name, trigger).foreachBatch(append).start()
+    tables = [SegmentedTable(layer, table, table.derive(stream).schema) for layer, table in outputs]
+    run_concurrently(lakehouse.spark, [table.open for table in tables])
+
+    def append(batch_id: str, batch: DataFrame) -> None:
+        segment = int.from_bytes(sha256(batch_id.encode()).digest()[:8]) >> 1
+
+        def write(target: SegmentedTable) -> None:
+            target.open()
+            target.replace_one(segment, target.table.derive(batch))
+
+        run_concurrently(batch.sparkSession, (partial(write, table) for table in tables))
+
+    return start_merging(stream, lakehouse, name, append, trigger)
 
 
 def start_summary(

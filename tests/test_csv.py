@@ -10,8 +10,9 @@ import pytest
 from assayer.functions.parsing import NULL_TOKENS
 from assayer.plans import bronze
 from assayer.queries import ingest
-from assayer.sources.csv_files import CsvRecords, read_csv
+from assayer.sources.csv_files import CsvRecords, MissingFieldError, read_csv
 from assayer.sources.landing import schema_violations, unpack_source
+from assayer.sources.scratch import unique_name
 from assayer.standards.catalog import STANDARD_FIELDS
 from tests.comparing import assert_matches_sql, bag, lookup, values
 from tests.rows import frame
@@ -129,6 +130,50 @@ def test_an_export_without_a_standard_field_leaves_the_published_table(lakehouse
     assert list(report) == fields and report["column_id"] == "bigint"
 
 
+def test_each_file_is_read_by_its_own_header(lakehouse, tmp_path):
+    files = {
+        "a [1] {x}%20.csv": '\ufeff"price",zone, ID ,\n1.5,7,1\n1,2,3,4\n',
+        "b*.csv": "\nid,note,extra,note\n2,first,true,second\n",
+        "empty.csv": "",
+    }
+    (tmp_path / "items").mkdir()
+    for name, content in files.items():
+        (tmp_path / "items" / name).write_text(content, encoding="utf-8")
+    paths, layouts = {"items": str(tmp_path / "items")}, {"items": LAYOUT}
+
+    sources = bronze.read_by_header(lakehouse.spark, paths, {"items": ["id"]}, layouts)
+    bronze.load_sources(lakehouse, sources, layouts)
+    stored = lakehouse.bronze.read("bronze_items")
+    assert stored.columns == [*LAYOUT, "extra", "field_4", "zone"]
+    assert bag(stored) == bag([(1, None, 1.5, None, None, 7), (2, "first", None, True, "second", None)])
+    assert values(lakehouse.audit.read("bronze_items_rejects"), "record_text") == ["1,2,3,4"]
+    with pytest.raises(MissingFieldError, match=r"b\*\.csv lacks the field\(s\) price"):
+        bronze.read_by_header(lakehouse.spark, paths, {"items": ["id", "price"]}, layouts)
+
+
+def test_the_queries_go_by_the_delivered_header(spark, tmp_path):
+    def delivered(source: str, *files: tuple[str, ...]) -> str:
+        rows = [(f"{n}.csv", i, source, t) for n, f in enumerate(files) for i, t in enumerate(f)]
+        folder = tmp_path / unique_name("snapshot")
+        frame(rows, landed().schema.toDDL()).write.parquet(str(folder / "landing_records.parquet"))
+        return str(folder)
+
+    reordered = ("category,product_name,colour", "toys,kite,red"), ("product_name", "ball")
+    products = ingest.csv_ingest(spark, delivered("products", *reordered))
+    named = products.select("product_name", "category", "colour")
+    assert bag(named) == bag([("kite", "toys", "red"), ("ball", None, None)])
+
+    wider = delivered("metadata", (",".join(["remark", *reversed(STANDARD_FIELDS)]), "hi,draft"))
+    assert values(ingest.table_metadata(spark, wider), "remark") == ["hi"]
+    assert ingest.metadata_standardize(spark, wider).first() == (*[None] * 25, "draft")
+
+    fewer = [name for name in STANDARD_FIELDS if name != "column_desc"]
+    narrower = delivered("metadata", (",".join(STANDARD_FIELDS),), (",".join(fewer), "1,a,Term"))
+    assert values(ingest.table_metadata(spark, narrower), "term_name") == ["Term"]
+    with pytest.raises(MissingFieldError, match="column_desc"):
+        ingest.metadata_standardize(spark, narrower)
+
+
 def test_unpacking_gives_every_file_a_header_and_contains_broken_quotes(spark, tmp_path):
     texts = ["wrong header", '0,"never closed', *(f"{n},ok,1" for n in range(1, 40))]
     unpack_source(landed(*texts).repartition(4), "items", LAYOUT, str(tmp_path / "items"))

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 
-from assayer import Layer
+from assayer import DerivedTable, Layer
 from assayer.plans.inventory import inventory
-from assayer.sources.scratch import Scratch, shared_root
+from assayer.queries import ingest
+from assayer.sources.scratch import Scratch, shared_root, workspace
+from assayer.sources.segments import SEGMENT, SegmentedTable
 from tests.comparing import bag, values
 from tests.rows import frame, reopened
 
@@ -68,7 +71,7 @@ def test_a_table_can_be_rebuilt_from_itself_under_a_running_reader(spark, lakeho
 def test_a_new_session_finds_only_the_finished_tables(spark, lakehouse, tmp_path):
     lakehouse.silver.replace("finished", spark.range(3))
     fail_to_replace(lakehouse.silver, "unfinished")
-    (slot,) = (tmp_path / "lakehouse/silver/unfinished").iterdir()
+    (slot,) = tmp_path.glob("lakehouse/silver/unfinished*")
     (slot / "part-0.parquet").write_text("made-up half of a file")
 
     silver = reopened(lakehouse).silver
@@ -77,16 +80,57 @@ def test_a_new_session_finds_only_the_finished_tables(spark, lakehouse, tmp_path
     assert silver.read("unfinished").count() == 2
 
 
-def test_only_the_named_partitions_are_replaced_or_emptied(lakehouse):
-    layer, schema = lakehouse.silver, "value string, part int"
-    first = frame([("a", -1), ("b", 2), ("c", 3)], schema)
-    layer.declare("t", first.schema, partition_by="part")
-    layer.replace_partitions("t", first, "part")
-    layer.replace_partitions("t", frame([("B", 2), ("D", 4)], schema), "part", [-1, 2, 4, 5])
-
-    expected = bag([("B", 2), ("c", 3), ("D", 4)])
-    assert bag(layer.read("t")) == expected
-    assert bag(reopened(lakehouse).silver.read("t")) == expected
+@pytest.mark.parametrize(
+    "definition",
+    [
+        "TABLE {} USING parquet COMMENT 'Theirs.' TBLPROPERTIES ('team' = 'x') AS SELECT 7L AS id",
+        "TABLE {} USING parquet AS SELECT 'other' AS columns",
+        "TABLE {} USING parquet PARTITIONED BY (part) AS SELECT 7L AS id, 1 AS part",
+        "TABLE {} USING parquet CLUSTERED BY (id) INTO 2 BUCKETS AS SELECT 7L AS id",
+        "TABLE {} USING json AS SELECT 7L AS id",
+        "VIEW {} AS SELECT 7L AS id",
+    ],
+)
+def test_a_table_that_plain_spark_manages_is_replaced_in_full(spark, lakehouse, definition):
+    layer = lakehouse.silver
+    spark.sql("CREATE " + definition.format(layer.name("t")))
+    for rows in (spark.range(3), spark.range(4), spark.range(5).toDF("renamed")):
+        layer.replace("t", rows, properties={"layer": "silver"})
+        assert bag(layer.read("t")) == bag(reopened(lakehouse).silver.read("t")) == bag(rows)
+        assert layer.annotations("t") == (None, {"layer": "silver"})
+
+
+def test_a_reader_never_misses_a_table_whose_columns_stay(spark, lakehouse):
+    layer, reader = lakehouse.silver, spark.newSession()
+    layer.replace("t", spark.range(1))
+    with ThreadPoolExecutor(1) as pool:
+        writer = pool.submit(lambda: [layer.replace("t", spark.range(n), "New.") for n in range(6)])
+        while not writer.done():
+            assert reader.catalog.tableExists(layer.name("t"))
+    assert writer.result() and layer.read("t").count() == 5
+
+
+def test_only_the_named_segments_are_replaced_or_emptied(lakehouse):
+    layer, schema = lakehouse.silver, f"value string, {SEGMENT} bigint"
+    first = frame([("a", 1), ("b", 2), ("c", 3)], schema)
+    table = SegmentedTable(layer, DerivedTable("t", "Test rows.", None), first.drop(SEGMENT).schema)
+    table.open()
+    table.replace(first)
+    table.replace(frame([("B", 2), ("D", 4)], schema), [1, 2, 4, 5])
+
+    assert bag(table.read()) == bag([("B", 2), ("c", 3), ("D", 4)])
+    assert bag(table.read([1, 3, 9])) == bag([("c", 3)]) and table.read([9]).isEmpty()
+    published = bag([("B",), ("c",), ("D",)])
+    assert bag(layer.read("t")) == bag(reopened(lakehouse).silver.read("t")) == published
+
+
+def test_a_workspace_releases_what_queries_leave_behind(spark, small_dir):
+    schemas = spark.catalog.listDatabases()
+    with workspace(spark):
+        root = Path(shared_root(spark))
+        assert ingest.metadata_ingest(spark, small_dir).count()
+        assert [folder.name.split("_")[0] for folder in root.iterdir()] == ["lakehouse"]
+    assert not root.exists() and spark.catalog.listDatabases() == schemas
 
 
 def test_a_scratch_folder_lies_in_the_checkpoint_folder_and_removes_only_itself(spark):

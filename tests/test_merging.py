@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from assayer import DerivedTable, Layer
+from assayer import Lakehouse
 from assayer.frames import union_all
 from assayer.operators.cleansing import cleanse, quarantine
 from assayer.operators.compliance import assess_metadata
+from assayer.operators.differences import changed_keys
 from assayer.plans import gold
-from assayer.plans.catalog_merge import SYSTEM_BUCKET, merge_catalog
-from assayer.plans.entity_upsert import ARRIVAL_MONTH, EntityUpsert
+from assayer.plans.catalog_merge import merge_catalog
+from assayer.plans.entity_upsert import EntityUpsert
 from assayer.plans.silver import refresh_silver
 from assayer.queries.snapshot import Snapshot
 from assayer.sources.run_lock import RunInProgressError, exclusive_run
-from assayer.sources.table_group import Rewrite, TableGroup
+from assayer.sources.scratch import materialize, unique_name
+from assayer.sources.segments import SEGMENT, SegmentedTable
+from assayer.sources.table_group import arriving
 from assayer.standards.entities import ORDERS
 from tests.comparing import bag, lookup, values
-from tests.rows import CLOCK, frame, reopened, table
+from tests.rows import CLOCK, reopened, table
 
 DAYS = [datetime(2025, 1, day) for day in (1, 2, 3)]
 
@@ -36,20 +42,47 @@ def upsert(lakehouse) -> EntityUpsert:
 def assert_equals_rebuild(lakehouse, *batches) -> None:
     silver = cleanse(union_all(batches), ORDERS, CLOCK)
     read = lakehouse.silver.read
-    assert bag(read("silver_orders").drop(ARRIVAL_MONTH)) == bag(silver)
-    assert bag(read("quarantine_orders").drop(ARRIVAL_MONTH)) == bag(quarantine(silver))
+    assert bag(read("silver_orders")) == bag(silver)
+    assert bag(read("quarantine_orders")) == bag(quarantine(silver))
+
+
+def numbered(source: str, size: int):
+    """Valid rows with the keys from 0 on."""
+    (key, *others), row = table(source).columns, table(source, {})
+    return row.select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(size - 1))).alias(key), *others)
 
 
 def stop_while_publishing(monkeypatch, broken_table: str) -> None:
-    """Stop at the worst moment: the table's old partitions are gone and the new are not there."""
-    real = Layer.replace_partitions
+    """Stop at the worst moment: the table's old segments are gone and the new are not there."""
+    real = SegmentedTable.replace
 
-    def wipe_and_stop(layer, name, rows, *args):
-        real(layer, name, rows.where("false") if name == broken_table else rows, *args)
-        if name == broken_table:
+    def wipe_and_stop(target, rows, *args):
+        broken = target.table.name == broken_table
+        real(target, rows.where("false") if broken else rows, *args)
+        if broken:
             raise OSError("stopped")
 
-    monkeypatch.setattr(Layer, "replace_partitions", wipe_and_stop)
+    monkeypatch.setattr(SegmentedTable, "replace", wipe_and_stop)
+
+
+def rows_moved(monkeypatch, merge) -> tuple[Counter, Counter]:
+    """Per table, the rows in the segments that a merge opens, and the rows that it writes."""
+    opened, written = Counter(), Counter()
+    real_read, real_replace = SegmentedTable.read, SegmentedTable.replace
+
+    def read(target, *args):
+        opened[target.table.name] += real_read(target, *args).count()
+        return real_read(target, *args)
+
+    def replace(target, rows, *args):
+        written[target.table.name] += rows.count()
+        real_replace(target, rows, *args)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(SegmentedTable, "read", read)
+        patch.setattr(SegmentedTable, "replace", replace)
+        merge()
+    return +opened, +written
 
 
 def test_every_step_equals_a_rebuild_in_any_order_of_batches(spark, lakehouse, awkward_dir):
@@ -66,9 +99,9 @@ def test_every_step_equals_a_rebuild_in_any_order_of_batches(spark, lakehouse, a
     assert sorted(values(applied, "batch_id")) == ["0", "1", "2", "resent"]
 
 
-def test_corrections_release_removals_last_and_other_months_are_not_rewritten(lakehouse):
+def test_corrections_release_removals_last_and_stale_versions_rewrite_nothing(lakehouse):
     def files():
-        return {f for f in lakehouse.silver.read("silver_orders").inputFiles() if "202401" in f}
+        return set(lakehouse.silver.read("silver_orders").inputFiles())
 
     first = table(
         "orders",
@@ -77,16 +110,16 @@ def test_corrections_release_removals_last_and_other_months_are_not_rewritten(la
         order(3, 2, "2024-02-15"),
     )
     upsert(lakehouse).merge("first", first)
-    january = files()
     second = table("orders", order(2, 3, "2024-03-15"), order(3, 3, "2024-03-15", customer_id=None))
     upsert(lakehouse).merge("second", second)
+    corrected = files()
     stale = table("orders", order(2, 4, "2024-01-01", quantity=0), order(3, 4, "2024-01-01"))
     upsert(lakehouse).merge("stale", stale)
 
     silver = lakehouse.silver.read("silver_orders")
     assert lookup(silver, "order_id", "order_date") == {1: "2024-01-15", 2: "2024-03-15"}
     assert lakehouse.silver.read("quarantine_orders").isEmpty()
-    assert january and files() == january
+    assert corrected and files() == corrected
 
 
 @pytest.mark.parametrize("next_batch", ["interrupted", "later"])
@@ -108,28 +141,75 @@ def test_a_new_session_finishes_an_interrupted_batch_first(lakehouse, monkeypatc
 
 
 def test_a_merge_holds_the_lock_while_it_plans(spark, lakehouse, tmp_path):
-    def plan() -> Rewrite:
+    def plan(scratch):
         (folder,) = tmp_path.glob("lakehouse/audit/_*_lock")
         with pytest.raises(RunInProgressError), exclusive_run(spark, str(folder), wait_seconds=0):
             pass
-        return Rewrite([], spark.range(0))
+        return arriving(upsert(lakehouse).tables.stored().drop(SEGMENT))
 
     assert upsert(lakehouse).tables.apply("empty", plan)
 
 
-def test_a_table_from_a_full_refresh_is_not_merged_into(loaded):
-    refresh_silver(loaded, CLOCK, [ORDERS], catalog=False)
-    with pytest.raises(ValueError, match="silver_orders"):
-        upsert(loaded).merge("any", table("orders", {}))
-
-
-def test_rows_outside_the_planned_partitions_are_never_published(lakehouse):
-    rows = frame([("a", 1), ("b", 2)], "value string, part int")
-    member = (lakehouse.silver, DerivedTable("t", "Test rows.", lambda df: df))
-    group = TableGroup(lakehouse.audit, "t", rows.schema, "part", [member])
-    with pytest.raises(RuntimeError, match="changed while it was read"):
-        group.apply("moving", lambda: Rewrite([1], rows))
-    assert lakehouse.silver.read("t").isEmpty() and group.journal().isEmpty()
+@pytest.mark.parametrize("history", [400, 4000])
+def test_a_batch_costs_the_same_whatever_the_history(lakehouse, monkeypatch, history):
+    orders = EntityUpsert(lakehouse, ORDERS, table("orders").schema, CLOCK, segment_rows=100)
+    orders.merge("history", numbered("orders", history))
+    corrections = [order(key, 2, "2024-02-01", quantity=0) for key in (5, 250)]
+    new = [order(10_000 + key, 2, "2024-02-01") for key in range(20)]
+    batch = table("orders", *corrections, order(350, 2, "2020-01-01"), *new)
+
+    opened, written = rows_moved(monkeypatch, lambda: orders.merge("day", batch))
+    # Three segments are searched, and the two with a correction are read again to be rewritten.
+    assert opened["silver_orders"] <= 500
+    assert written["silver_orders"] <= 220 and written["quarantine_orders"] == 2
+    assert_equals_rebuild(lakehouse, numbered("orders", history), batch)
+
+
+def test_refreshes_and_merges_take_turns_on_the_same_tables(lakehouse):
+    history = table("orders", order(1, 1, "2024-01-15"), order(2, 1, "2024-01-15", customer_id=None))
+    batch = table("orders", order(1, 2, "2024-02-01", quantity=0), order(2, 2, "2023-01-01"))
+    lakehouse.bronze.replace("bronze_orders", history)
+    for layers in (lakehouse, reopened(lakehouse)):
+        refresh_silver(layers, CLOCK, [ORDERS], catalog=False)
+        assert_equals_rebuild(reopened(layers), history)
+        assert upsert(layers).merge(unique_name("batch"), batch)
+        assert_equals_rebuild(layers, history, batch)
+        assert_equals_rebuild(reopened(layers), history, batch)
+
+
+def test_a_batch_may_add_a_column_but_not_lose_one(lakehouse):
+    upsert(lakehouse).merge("first", table("orders", order(1, 1, "2024-01-01")))
+    wider = table("orders", order(2, 1, "2024-01-01")).withColumn("note", F.lit("new"))
+    EntityUpsert(lakehouse, ORDERS, wider.schema, CLOCK).merge("wider", wider)
+    with pytest.raises(ValueError, match="note would be lost"):
+        upsert(lakehouse).merge("narrower", table("orders", {}))
+    assert lookup(lakehouse.silver.read("silver_orders"), "order_id", "note") == {1: None, 2: "new"}
+
+
+def test_one_edit_rewrites_one_segment_of_the_tables_that_hold_it(lakehouse, monkeypatch):
+    def extract(edited: int):
+        return numbered("metadata", 1000).withColumns(
+            {
+                "pii_flag": F.expr("string(column_id % 2 = 0)"),
+                "column_desc": F.expr(f"if(column_id = {edited}, 'Edited.', 'Plain.')"),
+            }
+        )
+
+    merge_catalog(lakehouse, extract(-1), DAYS[0], segment_rows=100)
+    _, written = rows_moved(monkeypatch, lambda: merge_catalog(lakehouse, extract(333), DAYS[1]))
+    assert max(written.values()) <= 100 and gold.PII.name not in written
+    edited = lakehouse.gold.read(gold.TAGS.name).where("day(_silver_loaded_at) = 2")
+    assert lookup(edited, "column_id", "column_desc") == {333: "Edited."}
+    assert lakehouse.gold.read(gold.PII.name).count() == 500
+
+
+def test_comparing_extracts_shuffles_no_text(spark, capsys):
+    old, new = (materialize(numbered("metadata", size), "test") for size in (3, 5))
+    changed = changed_keys(old.withColumn("place", F.lit(1)), new, "column_id", new.columns, "place")
+    changed.explain("formatted")
+    shuffled = re.findall(r"Exchange\s+Input \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and not re.search("_desc|_name", "".join(shuffled))
+    assert bag(changed) == bag([(3, None), (4, None)])
 
 
 def test_the_catalog_equals_a_rebuild_after_a_stop(spark, lakehouse, awkward_dir, monkeypatch):
@@ -140,7 +220,7 @@ def test_the_catalog_equals_a_rebuild_after_a_stop(spark, lakehouse, awkward_dir
         merge_catalog(lakehouse, current, DAYS[1])
     merge_catalog(lakehouse, current, DAYS[1])
 
-    rebuilt, ignored = assess_metadata(current), ["_silver_loaded_at", SYSTEM_BUCKET]
+    rebuilt, ignored = assess_metadata(current), ["_silver_loaded_at"]
     stored = lakehouse.silver.read("silver_metadata")
     assert bag(stored.drop(*ignored)) == bag(rebuilt.drop(*ignored))
     for view in gold.GOLD_TABLES:
@@ -168,7 +248,7 @@ def test_only_changed_columns_get_a_new_load_time(lakehouse, small_hot_keys):
     )
     halves = [gold.COMPLIANT, gold.NON_COMPLIANT]
     merge_catalog(lakehouse, prior, DAYS[0], gold_tables=halves)
-    merge_catalog(lakehouse, current, DAYS[1], buckets=101, gold_tables=halves)
+    merge_catalog(lakehouse, current, DAYS[1], segment_rows=2, gold_tables=halves)
 
     compliant, failing = (
         bag(lakehouse.gold.read(half.name).selectExpr("column_id", "day(_silver_loaded_at)"))

@@ -97,6 +97,14 @@ def test_a_failed_silver_stage_is_named_and_gold_stays_as_it_was(spark, loaded,
     assert refresh.daily_refresh(loaded, CLOCK, NO_PAUSE, [PRODUCTS]).count() == 13
 
 
+def test_a_refresh_reports_only_its_own_tables(spark, loaded):
+    spark.range(3).write.saveAsTable(loaded.gold.name("trusted_orders"))
+    spark.range(3).write.saveAsTable(loaded.silver.name("silver_metadata"))
+    sizes = lookup(refresh.daily_refresh(loaded, CLOCK, NO_PAUSE), "table_name", "record_count")
+    assert len(sizes) == 20 and loaded.gold.read("trusted_orders").count() == 3
+    assert sizes["gold_metadata_tags"] == loaded.bronze.read("bronze_metadata").count()
+
+
 def test_a_failed_load_starts_no_later_layer(lakehouse, tmp_path):
     with pytest.raises(refresh.StageFailedError, match="bronze"):
         refresh.files_to_gold(lakehouse, {"orders": str(tmp_path / "missing")}, CLOCK, NO_PAUSE)

@@ -5,21 +5,25 @@ from __future__ import annotations
 import os
 import shutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from assayer import Layer
 from assayer.operators.cleansing import trim_strings
 from assayer.queries import dialect, silver, streams
 from assayer.queries.snapshot import Snapshot
+from assayer.sources.scratch import unique_name
 from assayer.standards.entities import BILLING, ORDERS, PAYMENTS
 from assayer.streaming import cleansing, matching, monitors
 from assayer.streaming.ingest import start_bronze_ingest
 from assayer.streaming.runner import parquet_stream
 from tests.comparing import assert_matches_sql, bag, values
-from tests.rows import CLOCK, reopened, table
+from tests.rows import CLOCK, frame, reopened, table
 
 
 @pytest.fixture
@@ -68,10 +72,24 @@ def test_csv_files_are_loaded_once(run_with_stop, tmp_path):
 
     result = run_with_stop(start, files)
     stored = result.bronze.read("items")
-    assert bag(stored.drop("batch_id")) == bag([(1, "a\nb"), (2, None), (2, None), (None, "c")])
+    assert bag(stored) == bag([(1, "a\nb"), (2, None), (2, None), (None, "c")])
     assert values(result.audit.read("items_rejects"), "record_text") == ["1,x,extra"]
 
 
+def test_neither_a_new_checkpoint_nor_a_loaded_table_loses_rows(lakehouse, tmp_path):
+    lakehouse.bronze.replace("items", frame([(0,)], "id bigint"))
+    for number in (1, 2):
+        inbox = tmp_path / f"inbox_{number}"
+        inbox.mkdir()
+        (inbox / "items.csv").write_text(f"id\n{number}\n")
+        # Checkpoints lie in the audit layer, so each round has one of its own.
+        audit = Layer.open(lakehouse.spark, unique_name("audit"), str(tmp_path / f"audit_{number}"))
+        start = partial(start_bronze_ingest, replace(lakehouse, audit=audit), stamp_arrivals=True)
+        start("items", str(inbox), {"id": "bigint"}).awaitTermination()
+    stored = lakehouse.bronze.read("items").selectExpr("id", "received_at IS NOT NULL")
+    assert bag(stored) == bag([(0, False), (1, True), (2, True)])
+
+
 def test_every_order_is_routed_once(spark, run_with_stop, parts, awkward_dir):
     def start(target, inbox):
         orders = ORDERS.as_of(CLOCK.run_date)
@@ -91,7 +109,7 @@ def test_every_order_is_routed_once(spark, run_with_stop, parts, awkward_dir):
         ),
     ]
     for stored, statement in expectations:
-        assert_matches_sql(stored.drop("batch_id"), statement, awkward_dir)
+        assert_matches_sql(stored, statement, awkward_dir)
 
 
 def test_streamed_payments_equal_a_rebuild(spark, run_with_stop, parts, awkward_dir):
@@ -103,7 +121,7 @@ def test_streamed_payments_equal_a_rebuild(spark, run_with_stop, parts, awkward_
         ("silver_payments", silver.SILVER_PAYMENTS_SQL),
         ("quarantine_payments", silver.QUARANTINE_PAYMENTS_SQL),
     ]:
-        assert_matches_sql(result.silver.read(name).drop("arrival_month"), statement, awkward_dir)
+        assert_matches_sql(result.silver.read(name), statement, awkward_dir)
     journal = result.audit.read("silver_payments_batches")
     applied = values(journal.where("state = 'applied'"), "batch_id")
     assert len(applied) == 3 and not any(batch.startswith("None") for batch in applied)
@@ -147,7 +165,7 @@ def start_matching(target, *inboxes):
 
 def test_matching_does_not_depend_on_the_batches(run_with_stop, parts, awkward_dir, small_hot_keys):
     result = run_with_stop(start_matching, parts("orders"), parts("payments"))
-    unmatched = result.audit.read("unmatched_payments").drop("period")
+    unmatched = result.audit.read("unmatched_payments")
     assert_matches_sql(unmatched, streams.STREAM_UNMATCHED_PAYMENTS_SQL, awkward_dir)
 
 
