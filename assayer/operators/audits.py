@@ -7,10 +7,12 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayer.frames import fan_out, stack
+from assayer.frames import fan_out, stack, union_all
 from assayer.functions import checks
 from assayer.functions.sql_text import literal, quoted
+from assayer.model import Rule
 from assayer.operators.cleansing import quarantine
+from assayer.operators.rules import DQ_PASSED, passes_all
 
 
 def record_count(df: DataFrame, condition: Column | str = "true") -> DataFrame:
@@ -30,6 +32,14 @@ def row_counts(tables: Mapping[str, DataFrame], **conditions: str) -> DataFrame:
     )
 
 
+def subset_sizes(df: DataFrame, subsets: Mapping[str, Column]) -> DataFrame:
+    """Like ``row_counts`` for tables that would each be a filter of the frame, in one pass."""
+    counts = df.select(*(F.count_if(kept).alias(name) for name, kept in subsets.items()))
+    return counts.select(
+        fan_out({"table_name": literal(name), "record_count": quoted(name)} for name in subsets)
+    )
+
+
 def layer_counts(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """One row with ``bronze_rows`` and ``silver_rows``: how much of a table cleansing kept."""
     return _counts_side_by_side(bronze_rows=bronze, silver_rows=silver)
@@ -52,9 +62,14 @@ def preview(
     return df.limit(n).selectExpr(*map(quoted, columns or df.columns))
 
 
+def is_untrimmed(columns: Iterable[str]) -> str:
+    """SQL for whether one of the columns has outer spaces."""
+    return " OR ".join(f"{name} <> trim({name})" for name in map(quoted, columns))
+
+
 def untrimmed_count(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Count the rows in which one of the columns has outer spaces."""
-    return record_count(df, " OR ".join(f"{c} <> trim({c})" for c in map(quoted, columns)))
+    return record_count(df, is_untrimmed(columns))
 
 
 def null_count(df: DataFrame, column: str) -> DataFrame:
@@ -94,6 +109,56 @@ def reconcile_quarantine(silver: DataFrame, quarantined: DataFrame) -> DataFrame
     return _with_status(counts, "quarantine_rows = failed_rows", "MISMATCH!")
 
 
+def key_findings(silver: DataFrame, key: str, quarantined: DataFrame | None = None) -> DataFrame:
+    """Every key that is doubled in a silver table, or is not in quarantine as often as it fails.
+
+    Returns ``record_key`` as text, ``silver_rows``, ``failed_rows``, ``quarantine_rows``,
+    ``key_status`` and ``quarantine_status``. Null is one key. Without a quarantine table, its two
+    columns are null. Both tables are counted per key before the one shuffle.
+    """
+    name = f"{quoted(key)} AS record_key"
+    sides = [silver.selectExpr(name, f"{DQ_PASSED} = 0 AS failed", "false AS held")]
+    if quarantined is not None:
+        sides.append(quarantined.selectExpr(name, "false AS failed", "true AS held"))
+    held = F.lit(None).cast("bigint") if quarantined is None else F.count_if("held")
+    mismatch = F.col("failed_rows") != F.col("quarantine_rows")
+    return (
+        union_all(sides)
+        .groupBy("record_key")
+        .agg(
+            F.expr("count_if(NOT held) AS silver_rows"),
+            F.count_if("failed").alias("failed_rows"),
+            held.alias("quarantine_rows"),
+        )
+        .where((F.col("silver_rows") > 1) | mismatch)
+        .withColumns(
+            {
+                "record_key": F.col("record_key").cast("string"),
+                "key_status": F.expr("if(silver_rows > 1, 'DUPLICATES!', 'OK')"),
+                "quarantine_status": F.when(mismatch, "MISMATCH!").when(~mismatch, "OK"),
+            }
+        )
+    )
+
+
+def invalid_counts(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """One row per column: its type, the table's rows, and those that fail a rule on that column."""
+    failing = (
+        F.count_if(~passes_all(rule for rule in rules if rule.mentions(name))).alias(f"invalid_{n}")
+        for n, name in enumerate(df.columns)
+    )
+    per_column = fan_out(
+        {
+            "column_name": literal(field.name),
+            "data_type": literal(field.dataType.simpleString()),
+            "total_record_count": "total",
+            "invalid_record_count": f"invalid_{index}",
+        }
+        for index, field in enumerate(df.schema)
+    )
+    return df.select(F.count("*").alias("total"), *failing).select(per_column)
+
+
 def describe_schema(df: DataFrame) -> DataFrame:
     """One row per column: its position, type and nullability, and how often it really is null."""
     filled = (f"count({quoted(name)}) AS filled_{index}" for index, name in enumerate(df.columns))

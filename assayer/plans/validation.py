@@ -2,21 +2,25 @@
 
 Everything is measured on the tables as they are stored, so damage done after a refresh shows. A
 failed check is a row of the report and not an exception. Previews go to tables in the audit
-schema, because logs are no place for customer data.
+schema, because logs are no place for customer data. A report scans each table once, however
+many of its checks concern that table.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import cache, partial
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from assayer.frames import small_frame, union_all
-from assayer.functions.sql_text import literal
+from assayer.frames import fan_out, small_frame, stack, union_all
+from assayer.functions import checks
+from assayer.functions.sql_text import literal, quoted
 from assayer.model import Entity
 from assayer.operators import audits
 from assayer.operators.catalog_reports import non_compliance_reasons
@@ -24,7 +28,7 @@ from assayer.operators.cleansing import LOADED_AT
 from assayer.operators.rules import DQ_PASSED
 from assayer.plans import gold
 from assayer.session import run_concurrently
-from assayer.sources.layers import Lakehouse
+from assayer.sources.layers import Lakehouse, Layer
 from assayer.standards.catalog import SILVER_CATALOG
 from assayer.standards.entities import (
     CUSTOMERS,
@@ -81,8 +85,25 @@ def validate_silver(lakehouse: Lakehouse) -> DataFrame:
     readable = {name: preview for name, preview in previews.items() if preview is not None}
     _store_evidence(lakehouse, readable, silver_tables=names)
 
-    read = cache(silver.read)
-    return union_all(check.report(lakehouse.spark, read) for check in _silver_checks(lakehouse))
+    by_table = defaultdict(list)
+    for figure in _silver_figures():
+        by_table[figure.layer, figure.table].append(figure)
+    measures = (
+        partial(_measure, lakehouse.data_layers[layer], table, figures)
+        for (layer, table), figures in by_table.items()
+    )
+    status = """CASE WHEN unreadable THEN 'UNREADABLE!' WHEN complaint IS NULL THEN NULL
+                     WHEN observed = compared THEN 'OK' ELSE complaint END AS status"""
+    sides = ("observed", "compared")
+    return (
+        union_all(run_concurrently(lakehouse.spark, measures))
+        .groupBy("check_name", "table_name", "complaint")
+        .agg(
+            *(F.expr(f"max(value) FILTER (WHERE side = '{side}') AS {side}") for side in sides),
+            F.expr("bool_or(value IS NULL) AS unreadable"),
+        )
+        .selectExpr("check_name", "table_name", *sides, status)
+    )
 
 
 def validate_gold(lakehouse: Lakehouse) -> DataFrame:
@@ -95,80 +116,120 @@ def validate_gold(lakehouse: Lakehouse) -> DataFrame:
     listing = read(gold.CLASSIFIED.name).select(*CLASSIFICATION_COLUMNS)
     _store_evidence(lakehouse, previews, classification_listing=listing)
 
-    def measure(table: str, name: str, counts: DataFrame, label: str = "NULL") -> DataFrame:
-        return counts.selectExpr(
-            f"{literal(table)} AS table_name",
-            f"{literal(name)} AS measure",
-            f"string({label}) AS label",
-            "record_count",
+    # Per table: the measures that count rows meeting a condition, and those that count labels.
+    totals = {table.name: {"rows": "true"} for table in COUNTED_TABLES}
+    totals[gold.PII.name]["pii_missing_security_classification"] = UNCLASSIFIED
+
+    def tallies(table: str) -> DataFrame:
+        measures = [(name, "NULL", counted) for name, counted in totals.get(table, {}).items()]
+        if column := _LABEL_COLUMNS.get(table):
+            measures.append((column, column, "true"))
+        each = fan_out(
+            {"measure": literal(name), "label": f"string({label})", "n": f"int({counted})"}
+            for name, label, counted in measures
         )
-
-    sizes = [measure(t.name, "rows", audits.record_count(read(t.name))) for t in COUNTED_TABLES]
-    unclassified = measure(
-        gold.PII.name,
-        "pii_missing_security_classification",
-        audits.record_count(read(gold.PII.name), UNCLASSIFIED),
+        return read(table).select(F.lit(table).alias("table_name"), each)
+
+    zeros = [(table, measure, None, 0) for table in totals for measure in totals[table]]
+    schema = "table_name string, measure string, label string, n int"
+    return (
+        union_all([small_frame(lakehouse.spark, zeros, schema), *map(tallies, totals | _LABEL_COLUMNS)])
+        .groupBy("table_name", "measure", "label")
+        .agg(F.sum("n").alias("record_count"))
     )
-    distributions = [
-        measure(table, column, audits.distribution(read(table), column), label=column)
-        for table, column in _LABEL_COLUMNS.items()
-    ]
-    return union_all([*sizes, unclassified, *distributions])
 
 
-@dataclass(frozen=True)
-class _Check:
-    """A one-row audit of a table. The last three fields name columns of the audit's result."""
+def audit_stored_keys(silver: Layer, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
+    """Every key of an ``entity`` that is doubled or wrongly quarantined in the stored tables.
 
-    name: str
-    table: str
-    audit: Callable[[DataFrame], DataFrame]
-    observed: str = "record_count"
-    compared: str = "NULL"
-    status: str = "NULL"
-
-    def report(self, spark: SparkSession, read: Callable[[str], DataFrame]) -> DataFrame:
-        result = _if_readable(lambda: self.audit(read(self.table)))
-        if result is None:
-            return self._row(spark.range(1), "NULL", "NULL", "'UNREADABLE!'")
-        return self._row(result, self.observed, self.compared, self.status)
-
-    def _row(self, result: DataFrame, observed: str, compared: str, status: str) -> DataFrame:
-        return result.selectExpr(
-            f"{literal(self.name)} AS check_name",
-            f"{literal(self.table)} AS table_name",
-            f"bigint({observed}) AS observed",
-            f"bigint({compared}) AS compared",
-            f"string({status}) AS status",
-        )
+    Nothing is rebuilt or changed, and tables fresh from a refresh give no row.
+    """
 
+    def findings(entity: Entity) -> DataFrame:
+        held = silver.read(entity.quarantine_table) if entity.warn_rules else None
+        return audits.key_findings(silver.read(entity.silver_table), entity.key, held)
 
-def _silver_checks(lakehouse: Lakehouse) -> Iterator[_Check]:
-    def against_bronze(silver: DataFrame) -> DataFrame:
-        return audits.layer_counts(lakehouse.bronze.read(CUSTOMERS.bronze_table), silver)
+    return stack("entity", {entity.name: findings(entity) for entity in entities})
 
-    def against_silver(entity: Entity, quarantined: DataFrame) -> DataFrame:
-        return audits.reconcile_quarantine(lakehouse.silver.read(entity.silver_table), quarantined)
 
-    padded = partial(audits.untrimmed_count, columns=["first_name", "email"])
-    keyless = partial(audits.null_count, column=CUSTOMERS.key)
-    unlisted = partial(audits.domain_violations, column="payment_method", allowed=PAYMENT_METHODS)
-    undated = partial(audits.unparseable_dates, column=ORDERS.date_column)
-    yield _Check("untrimmed", CUSTOMERS.silver_table, padded)
-    yield _Check("null_keys", CUSTOMERS.silver_table, keyless)
-    yield _Check("row_count", CUSTOMERS.silver_table, against_bronze, "silver_rows", "bronze_rows")
-    yield _Check("method_domain", PAYMENTS.silver_table, unlisted)
-    yield _Check("unparseable_dates", ORDERS.silver_table, undated)
+def doubled_keys(layer: Layer, table: str, key: str) -> DataFrame:
+    """``(record_key, record_count)`` for the keys that any stored table has more than once."""
+    keys = layer.read(table).selectExpr(f"string({quoted(key)}) AS record_key")
+    return audits.distribution(keys, "record_key").where("record_count > 1")
+
+
+def quarantine_mismatches(layer: Layer, table: str, quarantine_table: str, key: str) -> DataFrame:
+    """``(record_key, failed_rows, quarantine_rows)`` where two stored tables disagree."""
+    findings = audits.key_findings(layer.read(table), key, layer.read(quarantine_table))
+    counts = findings.select("record_key", "failed_rows", "quarantine_rows")
+    return counts.where("failed_rows <> quarantine_rows")
+
+
+class _Figure(NamedTuple):
+    """One ``side`` of a check: a table's rows that meet a condition, or else its distinct keys."""
+
+    check_name: str
+    table_name: str
+    complaint: str | None
+    side: str
+    table: str
+    condition: str = "true"
+    key: str | None = None
+    layer: str = "silver"
+
+    def reported(self, value: str) -> dict[str, str]:
+        labels = {name: f"string({literal(getattr(self, name))})" for name in self._fields[:4]}
+        return {**labels, "value": f"bigint({value})"}
+
+
+def _silver_figures() -> Iterator[_Figure]:
+    customers = CUSTOMERS.silver_table
+    counts = {
+        "untrimmed": (customers, audits.is_untrimmed(["first_name", "email"])),
+        "null_keys": (customers, f"NOT ({checks.not_null(CUSTOMERS.key)})"),
+        "row_count": (customers, "true"),
+        "method_domain": (
+            PAYMENTS.silver_table,
+            f"NOT ({checks.one_of('payment_method', PAYMENT_METHODS)})",
+        ),
+        "unparseable_dates": (ORDERS.silver_table, f"NOT ({checks.valid_date('order_date')})"),
+    }
+    for name, (table, condition) in counts.items():
+        yield _Figure(name, table, None, "observed", table, condition)
+    yield _Figure("row_count", customers, None, "compared", CUSTOMERS.bronze_table, layer="bronze")
 
     for entity in ENTITIES:
-        audit = partial(audits.key_uniqueness, key=entity.key)
-        figures = ("record_count", "distinct_keys", "status")
-        yield _Check("unique_keys", entity.silver_table, audit, *figures)
+        figure = partial(_Figure, "unique_keys", entity.silver_table, "DUPLICATES!")
+        yield figure("observed", entity.silver_table)
+        yield figure("compared", entity.silver_table, key=quoted(entity.key))
 
     for entity in QUARANTINED_ENTITIES:
-        audit = partial(against_silver, entity)
-        figures = ("quarantine_rows", "failed_rows", "status")
-        yield _Check("quarantine_count", entity.quarantine_table, audit, *figures)
+        figure = partial(_Figure, "quarantine_count", entity.quarantine_table, "MISMATCH!")
+        yield figure("observed", entity.quarantine_table)
+        yield figure("compared", entity.silver_table, f"{DQ_PASSED} = 0")
+
+
+def _measure(layer: Layer, table: str, figures: Sequence[_Figure]) -> DataFrame:
+    """The ``value`` of each figure of one table, or null if its table or column is missing."""
+    rows = _if_readable(lambda: layer.read(table))
+
+    def counted(known: Sequence[_Figure]) -> DataFrame:
+        values = {figure: "NULL" for figure in figures}
+        totals = layer.spark.range(1)
+        if known:
+            per_key = rows.groupBy(*(figure.key for figure in known if figure.key)).agg(
+                *(F.expr(f"count_if({f.condition}) AS n_{n}") for n, f in enumerate(known))
+            )
+            sums = ("count(*)" if f.key else f"coalesce(sum(n_{n}), 0)" for n, f in enumerate(known))
+            totals = per_key.selectExpr(f"array({', '.join(sums)}) AS totals")
+            values |= {figure: f"totals[{n}]" for n, figure in enumerate(known)}
+        return totals.select(fan_out(figure.reported(value) for figure, value in values.items()))
+
+    if rows is None:
+        return counted([])
+    return _if_readable(partial(counted, figures)) or counted(
+        [figure for figure in figures if _if_readable(partial(counted, [figure]))]
+    )
 
 
 def _if_readable(build: Callable[[], DataFrame]) -> DataFrame | None:

@@ -1,20 +1,25 @@
-"""The acceptance checks one at a time, each computing no more of the layers than it needs."""
+"""The acceptance checks one at a time.
+
+Each reads the silver or gold tables as they are stored in the data folder, so that damage shows.
+Only a table that is not there is derived from bronze, and no further than the check needs.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from assayer.frames import stack
-from assayer.model import DerivedTable
-from assayer.operators import audits
+from assayer.frames import stack, union_all
+from assayer.model import DerivedTable, Entity
+from assayer.operators import audits, governance
 from assayer.operators.cleansing import quarantine
 from assayer.plans import gold, validation
-from assayer.plans.silver import refresh_silver
 from assayer.queries import dialect as sql
 from assayer.queries.jobs import GOLD_STATEMENTS, GOLD_VALIDATION_SQL, SILVER_VALIDATION_SQL
-from assayer.queries.snapshot import Snapshot, clock
+from assayer.queries.snapshot import Snapshot
+from assayer.standards.catalog import SILVER_CATALOG
 from assayer.standards.entities import (
     CUSTOMERS,
     ENTITIES,
@@ -25,6 +30,14 @@ from assayer.standards.entities import (
 )
 
 
+def _silver(snapshot: Snapshot, entity: Entity) -> DataFrame:
+    return snapshot.stored(entity.silver_table, lambda: snapshot.slim_silver(entity))
+
+
+def _quarantine(snapshot: Snapshot, entity: Entity) -> DataFrame:
+    return snapshot.stored(entity.quarantine_table, lambda: quarantine(_silver(snapshot, entity)))
+
+
 def _check_sql(name: str, columns: str = "observed AS record_count") -> str:
     return f"SELECT {columns} FROM ({SILVER_VALIDATION_SQL}) WHERE check_name = '{name}'"
 
@@ -32,7 +45,7 @@ def _check_sql(name: str, columns: str = "observed AS record_count") -> str:
 def audit_untrimmed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers with outer spaces in their first name or address, before and after cleansing."""
     snapshot = Snapshot(spark, data_dir)
-    layers = {"bronze": snapshot.bronze(CUSTOMERS), "silver": snapshot.silver(CUSTOMERS)}
+    layers = {"bronze": snapshot.bronze(CUSTOMERS), "silver": _silver(snapshot, CUSTOMERS)}
     columns = ["first_name", "email"]
     return stack("layer", {name: audits.untrimmed_count(layers[name], columns) for name in layers})
 
@@ -52,7 +65,7 @@ AUDIT_UNTRIMMED_SQL = _customers_per_layer_sql(
 def audit_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers without an id, before and after cleansing."""
     snapshot = Snapshot(spark, data_dir)
-    layers = {"bronze": snapshot.bronze(CUSTOMERS), "silver": snapshot.silver(CUSTOMERS)}
+    layers = {"bronze": snapshot.bronze(CUSTOMERS), "silver": _silver(snapshot, CUSTOMERS)}
     return stack("layer", {name: audits.null_count(layers[name], CUSTOMERS.key) for name in layers})
 
 
@@ -60,21 +73,29 @@ AUDIT_NULL_KEYS_SQL = _customers_per_layer_sql("customer_id IS NULL")
 
 
 def audit_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows against distinct keys in each of the five silver entities."""
-    snapshot = Snapshot(spark, data_dir)
-    keys = {e.silver_table: audits.key_uniqueness(snapshot.silver(e), e.key) for e in ENTITIES}
+    """Rows against distinct keys in each of the five entities, before and after cleansing."""
+    snapshot, keys = Snapshot(spark, data_dir), {}
+    for entity in ENTITIES:
+        silver = _silver(snapshot, entity.without_warn_rules())
+        keys[entity.bronze_table] = audits.key_uniqueness(snapshot.bronze(entity), entity.key)
+        keys[entity.silver_table] = audits.key_uniqueness(silver, entity.key)
     return stack("table_name", keys).select("table_name", "record_count", "distinct_keys", "status")
 
 
-AUDIT_UNIQUE_KEYS_SQL = _check_sql(
-    "unique_keys", "table_name, observed AS record_count, compared AS distinct_keys, status"
+AUDIT_UNIQUE_KEYS_SQL = sql.union_all(
+    f"""SELECT '{layer}_{entity.name}' AS table_name, count(*) AS record_count,
+            count(DISTINCT [{entity.key}]) AS distinct_keys,
+            if(record_count = distinct_keys, 'OK', 'DUPLICATES!') AS status
+        FROM ({rows})"""
+    for entity in sql.ENTITIES
+    for layer, rows in [("bronze", f"FROM bronze_{entity.name}"), ("silver", entity.silver())]
 )
 
 
 def audit_layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of customer rows in bronze and in silver."""
     snapshot = Snapshot(spark, data_dir)
-    return audits.layer_counts(snapshot.bronze(CUSTOMERS), snapshot.silver(CUSTOMERS))
+    return audits.layer_counts(snapshot.bronze(CUSTOMERS), _silver(snapshot, CUSTOMERS))
 
 
 AUDIT_LAYER_COUNTS_SQL = _check_sql("row_count", "compared AS bronze_rows, observed AS silver_rows")
@@ -82,7 +103,7 @@ AUDIT_LAYER_COUNTS_SQL = _check_sql("row_count", "compared AS bronze_rows, obser
 
 def audit_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of silver payments with an unlisted method."""
-    payments = Snapshot(spark, data_dir).silver(PAYMENTS)
+    payments = _silver(Snapshot(spark, data_dir), PAYMENTS)
     return audits.domain_violations(payments, "payment_method", PAYMENT_METHODS)
 
 
@@ -91,21 +112,18 @@ AUDIT_DOMAIN_SQL = _check_sql("method_domain")
 
 def audit_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of silver orders whose date does not parse."""
-    return audits.unparseable_dates(Snapshot(spark, data_dir).silver(ORDERS), "order_date")
+    return audits.unparseable_dates(_silver(Snapshot(spark, data_dir), ORDERS), "order_date")
 
 
 AUDIT_DATES_SQL = _check_sql("unparseable_dates")
 
 
 def audit_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored quarantine table's size against the failed rows of its stored silver table."""
+    """Each quarantine table's size against the failed rows of its silver table."""
     snapshot = Snapshot(spark, data_dir)
-    lakehouse = snapshot.lakehouse(*(entity.bronze_table for entity in QUARANTINED_ENTITIES))
-    refresh_silver(lakehouse, clock(spark), QUARANTINED_ENTITIES, catalog=False)
-    read = lakehouse.silver.read
     return snapshot.per_entity(
         QUARANTINED_ENTITIES,
-        lambda e: audits.reconcile_quarantine(read(e.silver_table), read(e.quarantine_table)),
+        lambda e: audits.reconcile_quarantine(_silver(snapshot, e), _quarantine(snapshot, e)),
     )
 
 
@@ -119,7 +137,7 @@ def quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each of the four quarantine tables."""
     snapshot = Snapshot(spark, data_dir)
     return audits.row_counts(
-        {e.quarantine_table: quarantine(snapshot.silver(e)) for e in QUARANTINED_ENTITIES}
+        {e.quarantine_table: _quarantine(snapshot, e) for e in QUARANTINED_ENTITIES}
     )
 
 
@@ -128,7 +146,7 @@ QUARANTINE_COUNTS_SQL = _check_sql("quarantine_count", "table_name, observed AS
 
 def silver_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten silver customers with the smallest ids."""
-    customers = Snapshot(spark, data_dir).silver(CUSTOMERS)
+    customers = _silver(Snapshot(spark, data_dir), CUSTOMERS)
     return audits.preview(customers, 10, validation.CUSTOMER_PREVIEW_COLUMNS, [CUSTOMERS.key])
 
 
@@ -139,12 +157,28 @@ SILVER_PREVIEW_SQL = f"""
 
 
 def _gold(spark: SparkSession, data_dir: str, table: DerivedTable) -> DataFrame:
-    return table.derive(Snapshot(spark, data_dir).catalog())
+    snapshot = Snapshot(spark, data_dir)
+    return snapshot.stored(
+        table.name, lambda: table.derive(snapshot.stored(SILVER_CATALOG, snapshot.catalog))
+    )
 
 
-def _gold_sizes(spark: SparkSession, data_dir: str, tables: Iterable[DerivedTable]) -> DataFrame:
-    catalog = Snapshot(spark, data_dir).catalog()
-    return audits.row_counts({table.name: table.derive(catalog) for table in tables})
+def _gold_sizes(spark: SparkSession, data_dir: str, tables: Sequence[DerivedTable]) -> DataFrame:
+    """Stored tables are counted from their footers, and all others in one pass over the catalog."""
+    snapshot = Snapshot(spark, data_dir)
+    stored = {t.name: snapshot.read(t.name) for t in tables if snapshot.has(t.name)}
+    parts = [audits.row_counts(stored)] if stored else []
+    holds = {
+        gold.COMPLIANT.name: governance.is_compliant(),
+        gold.NON_COMPLIANT.name: ~governance.is_compliant(),
+        gold.SENSITIVE.name: governance.is_sensitive(),
+        gold.CLASSIFIED.name: F.lit(True),
+        gold.PII.name: governance.is_pii(),
+    }
+    if derived := {t.name: holds[t.name] for t in tables if t.name not in stored}:
+        catalog = snapshot.stored(SILVER_CATALOG, snapshot.catalog)
+        parts.append(audits.subset_sizes(catalog, derived))
+    return union_all(parts)
 
 
 def _distribution_sql(table: str, column: str) -> str:

@@ -10,7 +10,7 @@ from assayer.operators import governance
 from assayer.operators.cleansing import quarantine
 from assayer.plans.gold import GOLD_TABLES, GOVERNED_CATALOG
 from assayer.plans.silver import refresh_silver
-from assayer.queries import catalog, ingest, profiles, quality, relations
+from assayer.queries import catalog, ingest, jobs, profiles, quality, relations, spot_checks
 from assayer.queries.registry import all_queries
 from assayer.queries.snapshot import Snapshot
 from assayer.session import overridden
@@ -61,6 +61,19 @@ def test_filters_on_stored_flags_reach_the_parquet_scan(loaded, plan_of):
     assert "EqualTo(is_compliant,1)" in plan_of(governance.compliant(read("silver_metadata")))
 
 
+@pytest.mark.parametrize(
+    ("query", "tables"),
+    [
+        (spot_checks.gold_row_counts, 1),
+        (spot_checks.compliance_counts, 1),
+        (jobs.silver_validation, 10),
+        (jobs.gold_validation, 9),
+    ],
+)
+def test_checks_scan_each_table_once(spark, small_dir, plan_of, query, tables):
+    assert plan_of(query(spark, small_dir)).count("FileScan") == tables
+
+
 def test_a_report_reads_only_the_columns_that_it_needs(spark, small_dir, plan_of):
     plan = plan_of(catalog.sensitive_by_table(spark, small_dir))
     assert "ReadSchema: struct<column_name:string,table_name:string>" in plan
