@@ -2,22 +2,33 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from assayer.model import RunClock
+from assayer.operators.cleansing import stamp_arrival
+from assayer.operators.corrections import Corrections
 from assayer.plans import refresh, validation
-from assayer.plans.catalog_merge import DEFAULT_BUCKETS, merge_catalog
+from assayer.plans.catalog_merge import CATALOG_SEGMENT_ROWS, merge_catalog
 from assayer.plans.entity_upsert import EntityUpsert
+from assayer.plans.harvest import harvest_catalog
 from assayer.plans.promotion import promote
+from assayer.plans.release import release_quarantine
+from assayer.plans.takeover import take_over
 from assayer.queries.registry import all_queries
 from assayer.queries.snapshot import AS_OF_SETTING
 from assayer.session import build_session, overridden
 from assayer.sources.layers import Lakehouse, Layer
+from assayer.sources.scratch import workspace
+from assayer.sources.table_group import SEGMENT_ROWS
+from assayer.standards.corrections import CORRECTIONS
 from assayer.standards.deliveries import LAYOUTS
 from assayer.standards.entities import ENTITIES
 from assayer.streaming import cleansing, monitors
@@ -33,6 +44,7 @@ _ENTITY_STREAMS = {
     "alert": monitors.start_quality_alerts,
 }
 _SHOWN_ROWS = 100
+_SEGMENT_HELP = "the most rows that a later change to one record has to rewrite"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -46,15 +58,23 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _load(args: Namespace) -> None:
     """Load a CSV delivery into bronze, then rebuild silver and gold."""
     paths = {source: f"{args.delivery}/{source}" for source in LAYOUTS}
+    clock = _clock(args)
     tables = refresh.files_to_gold(
-        _lakehouse(args), paths, _clock(args), _retry(args), multi_line=not args.single_line
+        _lakehouse(args),
+        paths,
+        clock,
+        _retry(args),
+        multi_line=not args.single_line,
+        by_header=not args.by_position,
+        received_at=clock.loaded_at,
     )
     _show(tables)
 
 
 def _refresh(args: Namespace) -> None:
     """Rebuild silver from bronze and, if that succeeds, gold from silver."""
-    _show(refresh.daily_refresh(_lakehouse(args), _clock(args), _retry(args)))
+    job = take_over if args.report_changes else refresh.daily_refresh
+    _show(job(_lakehouse(args), _clock(args), _retry(args)))
 
 
 def _validate(args: Namespace) -> int:
@@ -68,6 +88,33 @@ def _validate(args: Namespace) -> int:
     return 0 if lakehouse.audit.read("silver_validation").where("status <> 'OK'").isEmpty() else 1
 
 
+def _audit_keys(args: Namespace) -> int:
+    """List the stored keys that are doubled or wrongly quarantined. The exit status is 1 if any."""
+    lakehouse = _lakehouse(args)
+    if args.doubled:
+        findings = validation.doubled_keys(lakehouse.silver, *args.doubled)
+    elif args.quarantine:
+        findings = validation.quarantine_mismatches(lakehouse.silver, *args.quarantine)
+    else:
+        findings = validation.audit_stored_keys(lakehouse.silver)
+    lakehouse.audit.replace("key_findings", findings, "What the last audit of keys found.")
+    _show(lakehouse.audit.read("key_findings"))
+    return 0 if lakehouse.audit.read("key_findings").isEmpty() else 1
+
+
+def _release(args: Namespace) -> None:
+    """Correct the quarantined records, and release those that then pass every rule."""
+    corrections = CORRECTIONS
+    if args.corrections:
+        corrections = Corrections(**json.loads(args.corrections.read_text(encoding="utf-8")))
+    _show(release_quarantine(_lakehouse(args), corrections, _clock(args)))
+
+
+def _harvest(args: Namespace) -> None:
+    """Catalog the columns of the stored silver entities, with measured invalid counts."""
+    _show(harvest_catalog(_lakehouse(args), _clock(args)))
+
+
 def _promote(args: Namespace) -> None:
     """Copy the tables of a working schema into their layers."""
     lakehouse = _lakehouse(args)
@@ -77,9 +124,9 @@ def _promote(args: Namespace) -> None:
 
 def _merge(args: Namespace) -> None:
     """Merge a Parquet batch of an entity's bronze rows into its silver and quarantine tables."""
-    lakehouse = _lakehouse(args)
-    batch = lakehouse.spark.read.parquet(args.batch)
-    upsert = EntityUpsert(lakehouse, _ENTITIES[args.entity], batch.schema, _clock(args))
+    lakehouse, clock = _lakehouse(args), _clock(args)
+    batch = stamp_arrival(lakehouse.spark.read.parquet(args.batch), clock.loaded_at)
+    upsert = EntityUpsert(lakehouse, _ENTITIES[args.entity], batch.schema, clock, args.segment_rows)
     _report_merge(upsert.merge(args.batch_id, batch))
 
 
@@ -87,13 +134,14 @@ def _merge_catalog(args: Namespace) -> None:
     """Merge a full Parquet extract of the catalog into the silver catalog and the gold tables."""
     lakehouse = _lakehouse(args)
     extract = lakehouse.spark.read.parquet(args.extract)
-    _report_merge(merge_catalog(lakehouse, extract, _clock(args).loaded_at, args.buckets))
+    _report_merge(merge_catalog(lakehouse, extract, _clock(args).loaded_at, args.segment_rows))
 
 
 def _stream_files(args: Namespace) -> None:
     """Append the new CSV files of a folder to a source's bronze table."""
     table, layout = f"bronze_{args.source}", LAYOUTS[args.source]
-    query = start_bronze_ingest(_lakehouse(args), table, args.folder, layout, _trigger(args))
+    start = partial(start_bronze_ingest, multi_line=not args.single_line, stamp_arrivals=True)
+    query = start(_lakehouse(args), table, args.folder, layout, _trigger(args))
     query.awaitTermination()
 
 
@@ -116,14 +164,14 @@ def _stream_matching(args: Namespace) -> None:
 
 
 def _query(args: Namespace) -> None:
-    """Run a named query over a bronze layer or a snapshot folder."""
+    """Run a named query over the layers or a snapshot folder."""
     spark = build_session()
-    with overridden(spark, {AS_OF_SETTING: args.as_of.isoformat()}):
+    with workspace(spark), overridden(spark, {AS_OF_SETTING: args.as_of.isoformat()}):
         result = all_queries()[args.name](spark, args.data, **dict(args.set))
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result)
+        if args.output:
+            result.write.parquet(args.output)
+        else:
+            _show(result)
 
 
 def _list(args: Namespace) -> None:
@@ -147,9 +195,20 @@ def _parser() -> ArgumentParser:
     add = command("load", _load, _lakehouse_options, _clock_options, _retry_options)
     add("--delivery", required=True, help="folder with one subfolder per source")
     add("--single-line", action="store_true", help="no field holds a line break")
+    add("--by-position", action="store_true", help="assume the standard layouts, whatever the headers")
+
+    add = command("refresh", _refresh, _lakehouse_options, _clock_options, _retry_options)
+    add("--report-changes", action="store_true", help="count the rows added and removed")
 
-    command("refresh", _refresh, _lakehouse_options, _clock_options, _retry_options)
     command("validate", _validate, _lakehouse_options)
+    command("harvest", _harvest, _lakehouse_options, _clock_options)
+
+    add = command("audit-keys", _audit_keys, _lakehouse_options)
+    add("--doubled", nargs=2, metavar=("TABLE", "KEY"), help="run only this check")
+    add("--quarantine", nargs=3, metavar=("TABLE", "QUARANTINE", "KEY"), help="run only this check")
+
+    add = command("release", _release, _lakehouse_options, _clock_options)
+    add("--corrections", type=Path, help="JSON file with 'values' and 'day_first_dates'")
 
     add = command("promote", _promote, _lakehouse_options)
     add("--schema", required=True, help="name of the working schema")
@@ -160,14 +219,16 @@ def _parser() -> ArgumentParser:
     add("entity", choices=_ENTITIES)
     add("batch")
     add("--batch-id", required=True, help="a batch that was merged under this id is skipped")
+    add("--segment-rows", type=int, default=SEGMENT_ROWS, help=_SEGMENT_HELP)
 
     add = command("merge-catalog", _merge_catalog, _lakehouse_options, _clock_options)
     add("extract")
-    add("--buckets", type=int, default=DEFAULT_BUCKETS, help="partitions to sort systems into")
+    add("--segment-rows", type=int, default=CATALOG_SEGMENT_ROWS, help=_SEGMENT_HELP)
 
     add = command("stream-files", _stream_files, _lakehouse_options, _trigger_options)
     add("source", choices=LAYOUTS)
     add("folder")
+    add("--single-line", action="store_true", help="no field holds a line break")
 
     add = command("stream-entity", _stream_entity, _lakehouse_options, _trigger_options)
     add("job", choices=_ENTITY_STREAMS)
@@ -183,7 +244,7 @@ def _parser() -> ArgumentParser:
 
     add = command("query", _query)
     add("name", choices=sorted(all_queries()), metavar="name")
-    add("--data", required=True, help="<root>/bronze, or a folder of <table>.parquet files")
+    add("--data", required=True, help="the layers' root, or a folder of <table>.parquet files")
     add("--as-of", type=datetime.fromisoformat, default=RunClock.now().loaded_at)
     add("--set", nargs=2, action="append", default=[], metavar=("PARAMETER", "VALUE"))
     add("--output", help="new folder for the result, instead of printing its start")

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from assayer import Lakehouse
 from assayer.cli import main
 from assayer.plans.inventory import inventory
-from assayer.queries import layers
+from assayer.queries import layers, quality
 from assayer.queries.registry import all_queries
 from assayer.queries.snapshot import Snapshot
 from assayer.sources.scratch import unique_name
+from assayer.standards.deliveries import LAYOUTS
 from tests.comparing import bag, values
+from tests.rows import table
 
 
 @pytest.fixture
@@ -23,8 +26,9 @@ def run(spark, tmp_path):
 
 
 def test_load_refresh_and_validate(spark, run, small_dir, tmp_path, capsys):
-    delivery = Snapshot(spark, small_dir).delivery()["orders"].removesuffix("/orders")
-    assert run("load", "--delivery", delivery, "--retries", "0") == 0
+    with Snapshot(spark, small_dir).delivery() as paths:
+        delivery = paths["orders"].removesuffix("/orders")
+        assert run("load", "--delivery", delivery, "--by-position", "--retries", "0") == 0
     assert "gold_quality_metrics" in capsys.readouterr().out
 
     assert run("refresh", "--loaded-at", "2024-06-01T06:00", "--retries", "0") == 0
@@ -42,6 +46,25 @@ def test_load_refresh_and_validate(spark, run, small_dir, tmp_path, capsys):
     assert "DUPLICATES!" in capsys.readouterr().out
 
 
+def test_loaded_tables_can_be_merged_into_and_reported_on(spark, run, tmp_path):
+    for source, layout in LAYOUTS.items():
+        (tmp_path / "delivery" / source).mkdir(parents=True)
+        rows = "\n" + "," * (len(layout) - 1) + "1,new" if source == "products" else ""
+        header = ",".join([*reversed(layout), "note"])
+        (tmp_path / "delivery" / source / "export.csv").write_text(header + rows)
+    run("load", "--delivery", str(tmp_path / "delivery"), "--loaded-at", "2024-06-01")
+
+    batch = table("products", {"product_id": 2}).drop("received_at").withColumn("note", F.lit("x"))
+    batch.write.parquet(str(tmp_path / "batch"))
+    run("merge", "products", str(tmp_path / "batch"), "--batch-id", "1", "--loaded-at", "2024-06-02")
+    silver = Snapshot(spark, str(tmp_path)).read("silver_products")
+    merged = silver.selectExpr("product_id", "note", "day(received_at)", "_dq_passed")
+    assert bag(merged) == bag([(1, "new", 1, 0), (2, "x", 2, 1)])
+
+    trend = quality.daily_quality_trend(spark, str(tmp_path))
+    assert bag(trend) == bag([("products", date(2024, 6, 1), 1, 1, 1.0, 1.0, 1)])
+
+
 def test_a_merge_is_applied_once(run, small_dir, capsys):
     products, catalog = (f"{small_dir}/bronze_{name}.parquet" for name in ("products", "metadata"))
     for _ in range(2):
@@ -53,7 +76,8 @@ def test_a_merge_is_applied_once(run, small_dir, capsys):
 def test_streams_fill_their_tables(spark, run, awkward_dir, tmp_path):
     snapshot = Snapshot(spark, awkward_dir)
     orders, payments = snapshot.path("bronze_orders"), snapshot.path("bronze_payments")
-    run("stream-files", "products", snapshot.delivery(["products"])["products"])
+    with snapshot.delivery(["products"]) as paths:
+        run("stream-files", "products", paths["products"])
     run("stream-entity", "alert", "orders", orders)
     run("stream-catalog", snapshot.path("bronze_metadata"))
     run("stream-matching", orders, payments)
