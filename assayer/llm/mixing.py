@@ -160,11 +160,11 @@ def _weighted(sizes: DataFrame, weights: Mapping | Sequence, scratch: Scratch) -
 
 def _words_per_weight(sources: DataFrame, ceiling: Column, scale: float) -> float:
     """Raise the rate until the sources below their ceiling make up for those that reach it."""
-    rate = 0.0
+    rate, weight = 0.0, F.col("weight")
     while True:
-        full = ceiling <= F.col("weight") * rate
+        full = ceiling <= weight * rate
         unspent = F.sum("source_size") * float(scale) - F.sum(F.when(full, ceiling).otherwise(0))
-        raised = sources.agg(F.try_divide(unspent, F.sum(F.when(~full, F.col("weight"))))).first()[0]
+        (raised,) = sources.agg(F.try_divide(unspent, F.sum(F.when(~full, weight)))).first()
         if raised is None or raised <= rate:
             return rate
         rate = raised

@@ -69,7 +69,8 @@ def main_text(html: str, classes: Sequence[Mapping]) -> str:
     blocks = [block for block in layout.blocks if inside[block.element]]
     filled = [block for block in blocks if block.position not in wording]
     usual = max(template.get(slot.start, (0, 0))[1], layout.prose[slot])
-    fixed = sum(b.prose for b in blocks if b.position in wording and layout.holder[b.element] is slot)
+    repeated = (block for block in blocks if block.position in wording)
+    fixed = sum(block.prose for block in repeated if layout.holder[block.element] is slot)
     if usual - fixed >= _LEAST_SHARE * usual:
         blocks = filled
     if blocks and not any(block.element.tag == "h1" for block in blocks):

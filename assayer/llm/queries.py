@@ -126,7 +126,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The personal data in every document: counts and a digest of the certain kinds, and all spans."""
+    """The personal data in every document: all spans, and counts and a digest of certain ones."""
     kinds = [recognizer.kind for recognizer in pii.CERTAIN]
 
     def of_kinds(*wanted: str) -> Column:

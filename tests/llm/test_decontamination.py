@@ -40,7 +40,8 @@ def leaked(seed):
     words = choice.choice(ITEMS)[1].split()[choice.choice([0, 0, 3]) :]
     rate = choice.choice([0, 0.15, 0.25, 0.35])
     passage = ", ".join("changed" if choice.random() < rate else word.title() for word in words)
-    return f"{prose(seed, choice.choice([0, 20]))} {passage}.\n{prose(-seed, choice.choice([0, 9]))}"
+    before, after = prose(seed, choice.choice([0, 20])), prose(-seed, choice.choice([0, 9]))
+    return f"{before} {passage}.\n{after}"
 
 
 @pytest.mark.parametrize("broadcast_seeds", [0, 10**6])

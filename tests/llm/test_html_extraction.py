@@ -65,7 +65,7 @@ def published(site, n):
 
 
 def test_articles_come_back_exactly(spark, small_hot_keys):
-    made = [(n, f"http://{site}.test/{n}", *published(site, n)) for site in SITES for n in range(12)]
+    made = [(n, f"http://{s}.test/{n}", *published(s, n)) for s in SITES for n in range(12)]
     result = extract_main_text(with_clashes(pages(spark, [row[:3] for row in made])))
     assert ordered(result) == ordered((n, url, text) for n, url, _, text in made)
 
@@ -111,7 +111,7 @@ def test_odd_pages(spark):
 def test_a_line_that_many_articles_share_is_kept(spark):
     texts = [f"{prose(n, 30)}\nA familiar line." if n % 4 else prose(n, 30) for n in range(16)]
     rows = [(n, "x://h", "<div><p>" + text.replace("\n", "<p>")) for n, text in enumerate(texts)]
-    assert dict(extract_main_text(pages(spark, rows)).drop("url").collect()) == dict(enumerate(texts))
+    assert ordered(extract_main_text(pages(spark, rows)).drop("url")) == ordered(enumerate(texts))
 
 
 @pytest.mark.parametrize(
@@ -137,7 +137,8 @@ def test_single_pages(html, text):
 @given(
     st.lists(
         st.sampled_from(
-            "<div> </div> <p> </p> <article> <header> <h1> </h1> <li> <td> <svg> <a|href> < > ' = x "
+            "<div> </div> <p> </p> <article> <header> <h1> </h1> <li> <td> <svg> <a|href> "
+            "< > ' = x "
             "&#; &# <!-- --> <script> </body> <main> <nav> </nav> <p|hidden> <b|class=ad>".split()
         )
     )

@@ -26,7 +26,7 @@ def grams(text, longest):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(n, prose(n, 80, letters), lang) for n in range(10) for lang, letters in LETTERS.items()]
+    rows = [(n, prose(n, 80, LETTERS[lang]), lang) for n in range(10) for lang in LETTERS]
     odd = [(None, None, "ee"), (1, "no label", None), (2, "", "aa"), (2, "", "aa")]
     return fit_language_model(with_clashes(labelled(spark, rows + odd)))
 
@@ -79,7 +79,8 @@ def test_ties_and_empty_tables(spark, model):
     text = documents(spark, [(1, "same")])
     tied = fit_language_model(labelled(spark, [(1, "same", "y"), (2, "same", "x")]))
     assert identify_languages(text, tied).first()[2:] == ("x", 0.5)
-    assert identify_languages(text, fit_language_model(labelled(spark, []))).first()[2:] == ("und", 0)
+    untaught = fit_language_model(labelled(spark, []))
+    assert identify_languages(text, untaught).first()[2:] == ("und", 0)
     assert identify_languages(documents(spark, []), model).collect() == []
 
 

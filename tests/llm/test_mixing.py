@@ -37,7 +37,7 @@ def targets(rows):
     while True:
         left = Fraction(3, 2) * sizes.total() - sum(full.values())
         shares = {source: left * w / sum(weights.values()) for source, w in weights.items()}
-        over = {source: 2 * sizes[source] for source in shares if shares[source] > 2 * sizes[source]}
+        over = {name: 2 * sizes[name] for name in shares if shares[name] > 2 * sizes[name]}
         if not over:
             return full | shares
         full |= over
@@ -57,7 +57,8 @@ def test_running_totals_across_many_ranges(spark):
     values = [("big" if n % 3 else f"g{n % 7}", n, n % 11) for n in range(500)]
     frame = small_frame(spark, values, "name string, place int, value int")
     with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        found = with_sum_before(frame, ["name"], ["place"], "value", Scratch(spark, "test")).collect()
+        summed = with_sum_before(frame, ["name"], ["place"], "value", Scratch(spark, "test"))
+        found = summed.collect()
     for name in {name for name, _, _ in values}:
         group = sorted((row.place, row.value, row.before) for row in found if row.name == name)
         assert [row[2] for row in group] == [0, *accumulate(row[1] for row in group)][:-1]

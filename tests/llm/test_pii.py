@@ -43,7 +43,9 @@ def plain_spans(text):
 @settings(max_examples=1500, deadline=None)
 @given(
     st.lists(
-        st.sampled_from([*"a@.._+-( 01😀", "a@b.c", "1.2", "256", "4111 1111", "11111111", " order "]),
+        st.sampled_from(
+            [*"a@.._+-( 01😀", "a@b.c", "1.2", "256", "4111 1111", "11111111", " order "]
+        ),
         max_size=25,
     )
 )
@@ -82,8 +84,9 @@ def test_long_runs_take_linear_time():
 def test_spans_count_code_points_and_redaction_keeps_the_rest(spark):
     text = "😀 a@b.cc é 4111111111111111@10.0.0.1, +1 (020) 555-0142" + " x" * 100_000 + " 1.2.3.4"
     docs = with_clashes(documents(spark, [*ODD_ROWS, (1, text), (1, text)]))
-    found = [(key, [span[:3] for span in spans]) for key, spans in find_personal_data(docs).collect()]
-    assert ordered(found) == ordered([(key, []) for key, _ in ODD_ROWS] + [(1, plain_spans(text))] * 2)
+    found = ((key, [s[:3] for s in spans]) for key, spans in find_personal_data(docs).collect())
+    expected = [(key, []) for key, _ in ODD_ROWS] + [(1, plain_spans(text))] * 2
+    assert ordered(found) == ordered(expected)
 
     clean = "😀 [EMAIL] é [EMAIL], [PHONE]" + " x" * 100_000 + " [IP]"
     redacted = redact_personal_data(docs)

@@ -40,7 +40,8 @@ def test_each_stage_takes_out_its_own_cases(spark, folder):
     for (_, stage), expected in zip(corpus_pipeline.STAGES, gone):
         kept = materialize(stage(spark, docs, folder), "test")
         assert kept.dtypes == docs.dtypes
-        assert {row[0] for row in docs.select("doc_id").subtract(kept.select("doc_id")).collect()} == expected
+        missing = docs.select("doc_id").subtract(kept.select("doc_id"))
+        assert {row.doc_id for row in missing.collect()} == expected
         docs = kept
     redacted = docs.where("doc_id = 400").first()
     assert redacted.text.endswith(" [EMAIL]") and redacted.n_chars == len(redacted.text)
@@ -53,4 +54,5 @@ def test_each_stage_takes_out_its_own_cases(spark, folder):
 
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_no_rows_in_gives_no_rows_out(spark, folder, stage):
-    assert stage(spark, spark.read.parquet(f"{folder}/documents.parquet").limit(0), folder).isEmpty()
+    nothing = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
+    assert stage(spark, nothing, folder).isEmpty()

@@ -69,7 +69,8 @@ def test_a_tree_finds_exactly_the_nodes_within_the_radius(radius):
     values = clustered(700)
     tree = bk_tree.BKTree.build(np.array(values[::2]))
     found = [pair for level in tree.search(np.array(values), radius) for pair in zip(*level)]
-    assert sorted(found) == [(p, n) for p in values for n in values[::2] if distance(p, n) <= radius]
+    expected = [(p, node) for p in values for node in values[::2] if distance(p, node) <= radius]
+    assert sorted(found) == expected
     edges = zip(tree.parents[1:], bk_tree.hamming(tree.nodes, tree.nodes[tree.parents])[1:])
     assert len(set(edges)) == len(tree.nodes) - 1
 
@@ -101,7 +102,7 @@ def test_groups_equal_all_pairs(spark, rows, small_hot_keys):
 
     def expected(key, value):
         ids = [other for other, theirs in signatures if theirs in group[value]]
-        return key, value, min((other for other in ids if other is not None), default=None), len(ids)
+        return key, value, min(set(ids) - {None}, default=None), len(ids)
 
     found = near_duplicate_groups(with_clashes(documents(spark, rows)))
     assert ordered(found) == ordered(expected(*signature) for signature in signatures)

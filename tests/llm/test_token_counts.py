@@ -51,7 +51,7 @@ def test_every_piece_and_random_runs_of_pieces(assert_exact, vocabulary):
 
 def test_all_short_texts_of_signs_that_tie(assert_exact):
     assert_exact(["".join(signs) for signs in product(" =-a\r", repeat=6)])
-    assert_exact([f"{a}{sign * n}{z}" for n in range(70) for sign in " .*" for a in "x " for z in "t}"])
+    assert_exact([a + sign * n + z for a, sign, n, z in product("x ", " .*", range(70), "t}")])
 
 
 @settings(max_examples=100, deadline=None)

@@ -63,7 +63,8 @@ def test_verdicts_equal_trying_every_rule(spark):
     rules += [*queries.URL_RULES, ("block", "cc", ""), ("allow", "cc", ""), rules[0]]
     urls = [*ODD_URLS, *("https://" + "".join(address()) for _ in range(600))]
     rows = [(n or None, url) for n, url in enumerate(urls)] * 2
-    result = judged(spark, rows, [*rules, (None, "a", "/"), ("block", None, "/"), ("block", "", "")])
+    ignored = [(None, "a", "/"), ("block", None, "/"), ("block", "", "")]
+    result = judged(spark, rows, rules + ignored)
     assert ordered(result) == ordered((n, *expected(url, rules)) for n, url in rows)
     assert "Join" not in plan_of(result)
 
@@ -90,4 +91,5 @@ def test_unusable_lists_are_refused(spark, monkeypatch):
 
 
 def test_the_query_equals_its_sql(spark, medium_dir):
-    assert_matches_sql(queries.url_verdicts(spark, medium_dir), queries.URL_VERDICTS_SQL, medium_dir)
+    verdicts = queries.url_verdicts(spark, medium_dir)
+    assert_matches_sql(verdicts, queries.URL_VERDICTS_SQL, medium_dir)
