@@ -195,7 +195,7 @@ def _parser() -> ArgumentParser:
     add = command("load", _load, _lakehouse_options, _clock_options, _retry_options)
     add("--delivery", required=True, help="folder with one subfolder per source")
     add("--single-line", action="store_true", help="no field holds a line break")
-    add("--by-position", action="store_true", help="assume the standard layouts, whatever the headers")
+    add("--by-position", action="store_true", help="ignore headers and assume the standard layouts")
 
     add = command("refresh", _refresh, _lakehouse_options, _clock_options, _retry_options)
     add("--report-changes", action="store_true", help="count the rows added and removed")

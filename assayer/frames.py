@@ -43,8 +43,9 @@ def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
 
 
 def conformed(df: DataFrame, schema: StructType) -> DataFrame:
-    """The rows with exactly the schema's columns. One they lack is null; one too many is an error."""
+    """The rows with just the schema's columns. One they lack is null; one too many is an error."""
     if lost := [name for name in df.columns if name not in schema.names]:
         raise ValueError(f"the column(s) {', '.join(lost)} would be lost")
     values = {name: F.col(quoted(name)) for name in df.columns}
-    return df.select(*(values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema))
+    typed = (values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema)
+    return df.select(*typed)

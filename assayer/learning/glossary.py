@@ -77,7 +77,8 @@ def _clues(cases: DataFrame, scratch: Scratch) -> DataFrame:
     described = each_word("column_desc")
     placed = each_word(F.transform("table_name", singular)).where("size(column_name) > 0")
     prose, affixes = (scratch.keep(_filler_words(uses)) for uses in (described, placed))
-    subjects = salted_join(placed.select(*_CASE, "word", "column_name"), affixes, "word", "left_anti")
+    named = placed.select(*_CASE, "word", "column_name")
+    subjects = salted_join(named, affixes, "word", "left_anti")
     qualified = "xxhash64('name', array_union(array(word), column_name)) AS clue"
     kinds = {
         "meaning": meaning(described, prose),

@@ -62,7 +62,7 @@ def correct_failing(silver: DataFrame, entity: Entity, corrections: Corrections)
 def correction_outcomes(
     quarantined: DataFrame, entity: Entity, corrections: Corrections
 ) -> DataFrame:
-    """Per record: its ``changes``, the ``failed_rules`` that remain, and 1 if it is ``released``."""
+    """Per record: its ``changes``, the ``failed_rules`` that remain, and 1 if ``released``."""
     corrected = corrections.of(quarantined)
     changes = (
         F.when(new != F.col(quoted(name)), F.concat(F.lit(f"{name}="), new))

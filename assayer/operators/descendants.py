@@ -2,7 +2,7 @@
 
 A node with one parent can be entered only through that parent. So the graph falls into trees, each
 below a *root*: a node with no parent or several, or one chosen node of a plain ring. Every other
-edge is an *exit*, from a *gate* in some tree to a root. A node reaches its own subtree and the whole
+edge is an *exit*, from a *gate* in a tree to a root. A node reaches its own subtree and the whole
 trees of the roots that its exits lead to, and trees never overlap, so their sizes just add up.
 
 Nodes with the same gates below them form an unbranched *run* and reach the same roots. Each run is
@@ -79,7 +79,10 @@ def _smallest_of_rings(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     while moving:
         above = state.rows.selectExpr("node AS up", "up AS further", "least AS least_above")
         doubled = salted_join(state.rows, above, "up", size=state.size).selectExpr(
-            "node", "further AS up", "least(least, least_above) AS least", "least_above < least AS new"
+            "node",
+            "further AS up",
+            "least(least, least_above) AS least",
+            "least_above < least AS new",
         )
         before, state = state.size, scratch.keep_counted(doubled, F.col("new"))
         moving = state.size and (state.matching or state.size < before)
@@ -193,12 +196,12 @@ def _ring_levels(nodes: DataFrame, beyond: DataFrame) -> DataFrame:
     a longest path. The window holds one row per level, however wide the tree is.
     """
     rings = beyond.where("back IS NOT NULL").select("root").distinct()
-    heights = nodes.where("depth = 0").join(rings, "root").selectExpr("root", "height AS tree_height")
+    heights = nodes.where("depth = 0").selectExpr("root", "height AS tree_height")
     rival = """if(count_if(depth + height = tree_height) > 1, tree_height,
                   max(depth + height) FILTER (WHERE depth + height < tree_height))"""
     deepest_rival = F.max("rival").over(Window.partitionBy("root").orderBy("depth"))
     return (
-        salted_join(nodes, heights, "root")
+        salted_join(nodes, heights.join(rings, "root", "left_semi"), "root")
         .groupBy("root", "depth", "tree_height")
         .agg(F.expr(rival).alias("rival"))
         .withColumn("aside", F.greatest(deepest_rival, F.col("depth") - 1))

@@ -108,7 +108,7 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
 
 
 def _relax(state: Stored) -> DataFrame:
-    """One step. A row says that ``node`` lies ``steps`` after ``via``, or is just a label for it."""
+    """One step. A row says that ``node`` lies ``steps`` after ``via``, or only labels it."""
     rows = state.rows.where("NOT settled")
     edges = rows.where("via IS NOT NULL")
     sources = edges.selectExpr("via AS node", "true AS feeds")

@@ -132,8 +132,9 @@ def validate_gold(lakehouse: Lakehouse) -> DataFrame:
 
     zeros = [(table, measure, None, 0) for table in totals for measure in totals[table]]
     schema = "table_name string, measure string, label string, n int"
+    counted = map(tallies, totals | _LABEL_COLUMNS)
     return (
-        union_all([small_frame(lakehouse.spark, zeros, schema), *map(tallies, totals | _LABEL_COLUMNS)])
+        union_all([small_frame(lakehouse.spark, zeros, schema), *counted])
         .groupBy("table_name", "measure", "label")
         .agg(F.sum("n").alias("record_count"))
     )
@@ -220,7 +221,7 @@ def _measure(layer: Layer, table: str, figures: Sequence[_Figure]) -> DataFrame:
             per_key = rows.groupBy(*(figure.key for figure in known if figure.key)).agg(
                 *(F.expr(f"count_if({f.condition}) AS n_{n}") for n, f in enumerate(known))
             )
-            sums = ("count(*)" if f.key else f"coalesce(sum(n_{n}), 0)" for n, f in enumerate(known))
+            sums = ("count(*)" if f.key else f"nvl(sum(n_{n}), 0)" for n, f in enumerate(known))
             totals = per_key.selectExpr(f"array({', '.join(sums)}) AS totals")
             values |= {figure: f"totals[{n}]" for n, figure in enumerate(known)}
         return totals.select(fan_out(figure.reported(value) for figure, value in values.items()))

@@ -34,7 +34,7 @@ def _release_sql(entity: sql.EntitySql) -> str:
     date = entity.date_column
     turned = f"{date}[7:10] || '-' || {date}[4:5] || '-' || {date}[1:2]"
     exists = rf"regexp_full_match({date}, '\d\d/\d\d/\d{{4}}') AND {sql.day(turned)} IS NOT NULL"
-    fixes = {name: f"CASE lower({name}) {cases} ELSE {name} END" for name, cases in _RESPELT.items()}
+    fixes = {c: f"CASE lower({c}) {cases} ELSE {c} END" for c, cases in _RESPELT.items()}
     fixes[date] = f"if({exists}, {turned}, {date})"
     own = [(name, fixes[name]) for name in entity.columns if name in fixes]
     changes = ", ".join(f"if({fix} <> {name}, '{name}=' || {fix}, NULL)" for name, fix in own)

@@ -199,7 +199,8 @@ class Layer:
         """What the catalog knows about the table; nothing if there is none."""
         if not self.has(table):
             return {}
-        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name(table)} AS JSON").first()[0])
+        (described,) = self.spark.sql(f"DESCRIBE EXTENDED {self.name(table)} AS JSON").first()
+        return json.loads(described)
 
     def _create(
         self,

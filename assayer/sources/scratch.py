@@ -107,7 +107,8 @@ def workspace(spark: SparkSession) -> Iterator[None]:
     Results are lazy and may read such data, so write or collect them inside the block. It applies
     to everything that the session does meanwhile.
     """
-    with Scratch(spark, "workspace") as folder, overridden(spark, {_WORKSPACE_SETTING: folder.path}):
+    folder = Scratch(spark, "workspace")
+    with folder, overridden(spark, {_WORKSPACE_SETTING: folder.path}):
         try:
             yield
         finally:

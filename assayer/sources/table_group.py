@@ -252,7 +252,8 @@ class TableGroup:
         """
         known = self._ranges.read().toArrow()
         with_nulls = known.filter(known["nulls"])["segment"].to_numpy()
-        segments, lows, highs = (known.drop_null()[c].to_numpy() for c in ("segment", "low", "high"))
+        bounded = known.drop_null()
+        segments, lows, highs = (bounded[name].to_numpy() for name in ("segment", "low", "high"))
 
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hit, nulls = np.zeros(len(segments), bool), 0
@@ -260,7 +261,8 @@ class TableGroup:
                 keys = np.sort(batch[0].drop_null().to_numpy(zero_copy_only=False))
                 hit |= np.searchsorted(keys, highs, "right") > np.searchsorted(keys, lows)
                 nulls += batch[0].null_count
-            yield pa.record_batch([np.r_[segments[hit], with_nulls[: None if nulls else 0]]], ["id"])
+            near = np.r_[segments[hit], with_nulls] if nulls else segments[hit]
+            yield pa.record_batch([near], ["id"])
 
         found = keyed.select(self._key).mapInArrow(find, "id bigint").distinct()
         return [row.id for row in found.collect()]

@@ -63,6 +63,7 @@ def required_fields(
     checked = [name for name in STANDARD_FIELDS if any(r.mentions(name) for r in CATALOG_RULES)]
     required = {"metadata": [*_CATALOG_INPUTS, *checked]}
     for entity in entities:
-        needed = [entity.key, entity.date_column, *filter(entity.checks, layouts.get(entity.name, ()))]
+        checked = filter(entity.checks, layouts.get(entity.name, ()))
+        needed = [entity.key, entity.date_column, *checked]
         required[entity.name] = list(dict.fromkeys(filter(None, needed)))
     return required

@@ -56,7 +56,8 @@ def test_loaded_tables_can_be_merged_into_and_reported_on(spark, run, tmp_path):
 
     batch = table("products", {"product_id": 2}).drop("received_at").withColumn("note", F.lit("x"))
     batch.write.parquet(str(tmp_path / "batch"))
-    run("merge", "products", str(tmp_path / "batch"), "--batch-id", "1", "--loaded-at", "2024-06-02")
+    options = ["--batch-id", "1", "--loaded-at", "2024-06-02"]
+    run("merge", "products", str(tmp_path / "batch"), *options)
     silver = Snapshot(spark, str(tmp_path)).read("silver_products")
     merged = silver.selectExpr("product_id", "note", "day(received_at)", "_dq_passed")
     assert bag(merged) == bag([(1, "new", 1, 0), (2, "x", 2, 1)])

@@ -145,7 +145,8 @@ def test_each_file_is_read_by_its_own_header(lakehouse, tmp_path):
     bronze.load_sources(lakehouse, sources, layouts)
     stored = lakehouse.bronze.read("bronze_items")
     assert stored.columns == [*LAYOUT, "extra", "field_4", "zone"]
-    assert bag(stored) == bag([(1, None, 1.5, None, None, 7), (2, "first", None, True, "second", None)])
+    expected = [(1, None, 1.5, None, None, 7), (2, "first", None, True, "second", None)]
+    assert bag(stored) == bag(expected)
     assert values(lakehouse.audit.read("bronze_items_rejects"), "record_text") == ["1,2,3,4"]
     with pytest.raises(MissingFieldError, match=r"b\*\.csv lacks the field\(s\) price"):
         bronze.read_by_header(lakehouse.spark, paths, {"items": ["id", "price"]}, layouts)

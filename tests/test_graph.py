@@ -127,7 +127,7 @@ def test_long_chains_that_end_in_a_merge_a_diamond_or_a_ring_list_no_pairs(step_
 def test_settled_nodes_leave_the_loop(step_sizes):
     levels, width = 8, 10
     nodes = range(width, levels * width)
-    links = [((n // width - 1) * width + (n + side) % width, n) for n in nodes for side in (0, 1, 2)]
+    links = [((n // width - 1) * width + (n + side) % width, n) for n in nodes for side in range(3)]
     starts = frame([(node,) for node in range(width)], "node bigint")
     found = nearest_origins(frame(links, "source bigint, target bigint"), starts)
     assert bag(found.drop("origin")) == bag([(n, n // width) for n in range(levels * width)])

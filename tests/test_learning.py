@@ -21,7 +21,7 @@ from assayer.operators.cleansing import cleanse, trim_strings
 from assayer.operators.rules import failing_rows
 from assayer.plans.labelling import apply_labels, learn_labels, learn_terms
 from assayer.queries.snapshot import Snapshot
-from assayer.standards.catalog import STANDARD_FIELDS
+from assayer.standards.catalog import SECURITY_CLASSES, STANDARD_FIELDS
 from assayer.standards.entities import ORDERS, PRODUCTS
 from tests.comparing import bag, lookup, values
 from tests.rows import table
@@ -108,7 +108,7 @@ def test_a_hundred_thousand_names_are_all_remembered(spark, task):
         column_name="concat('c', id DIV 2)",
         table_id="id % 2",
         pii_flag="string(pmod(hash(id DIV 2), 5) = 0)",
-        security_classification="elt(1 + pmod(hash(id DIV 2), 3), 'public', 'internal', 'restricted')",
+        security_classification=f"array{SECURITY_CLASSES}[pmod(hash(id DIV 2), 4)]",
     )
     tested = classifier.predict(rows, task, classifier.fit(rows, task)).where("split = 'test'")
     assert tested.selectExpr("count(*)", f"count_if(label <> {task.verdict})").first() == (10**5, 0)

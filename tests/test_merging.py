@@ -9,7 +9,6 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from assayer import Lakehouse
 from assayer.frames import union_all
 from assayer.operators.cleansing import cleanse, quarantine
 from assayer.operators.compliance import assess_metadata
@@ -49,7 +48,7 @@ def assert_equals_rebuild(lakehouse, *batches) -> None:
 def numbered(source: str, size: int):
     """Valid rows with the keys from 0 on."""
     (key, *others), row = table(source).columns, table(source, {})
-    return row.select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(size - 1))).alias(key), *others)
+    return row.select(F.expr(f"explode(sequence(0L, {size - 1}))").alias(key), *others)
 
 
 def stop_while_publishing(monkeypatch, broken_table: str) -> None:
@@ -166,7 +165,8 @@ def test_a_batch_costs_the_same_whatever_the_history(lakehouse, monkeypatch, his
 
 
 def test_refreshes_and_merges_take_turns_on_the_same_tables(lakehouse):
-    history = table("orders", order(1, 1, "2024-01-15"), order(2, 1, "2024-01-15", customer_id=None))
+    dropped = order(2, 1, "2024-01-15", customer_id=None)
+    history = table("orders", order(1, 1, "2024-01-15"), dropped)
     batch = table("orders", order(1, 2, "2024-02-01", quantity=0), order(2, 2, "2023-01-01"))
     lakehouse.bronze.replace("bronze_orders", history)
     for layers in (lakehouse, reopened(lakehouse)):
@@ -205,7 +205,8 @@ def test_one_edit_rewrites_one_segment_of_the_tables_that_hold_it(lakehouse, mon
 
 def test_comparing_extracts_shuffles_no_text(spark, capsys):
     old, new = (materialize(numbered("metadata", size), "test") for size in (3, 5))
-    changed = changed_keys(old.withColumn("place", F.lit(1)), new, "column_id", new.columns, "place")
+    placed = old.withColumn("place", F.lit(1))
+    changed = changed_keys(placed, new, "column_id", new.columns, "place")
     changed.explain("formatted")
     shuffled = re.findall(r"Exchange\s+Input \[\d+\]: (.*)", capsys.readouterr().out)
     assert shuffled and not re.search("_desc|_name", "".join(shuffled))

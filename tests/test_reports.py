@@ -100,7 +100,7 @@ def test_drift_compares_the_smallest_row_of_each_column(report):
 def test_each_column_makes_one_transition(report):
     names = "column_id system_id term_name"
     prior = rows(names, (1, 1), (2, 1), (3, 1, None), (4, 2), (6, 1))
-    current = rows(names, (1, 1), (1, 1), (2, 9), (2, 3, " "), (3, None), (5, None), (6, 1), (None,))
+    current = rows(names, *[(1, 1)] * 2, (2, 9), (2, 3, " "), (3, None), (5, None), (6, 1), (None,))
     assert bag(report(catalog.compliance_transitions, prior, metadata=current)) == bag(
         [
             (1, "compliant", "compliant", 2),

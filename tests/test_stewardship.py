@@ -70,7 +70,8 @@ def test_audits_name_the_damage_in_stored_tables(stored, tmp_path):
     layer = stored.silver
     assert audit_stored_keys(layer, [ORDERS]).isEmpty()
     silver, held = layer.read("silver_orders"), layer.read("quarantine_orders")
-    layer.replace("silver_orders", silver.where("order_id <> 4").union(silver.where("order_id = 0")))
+    again = silver.where("order_id = 0")
+    layer.replace("silver_orders", silver.where("order_id <> 4").union(again))
     layer.replace("quarantine_orders", held.where("order_id <> 1"))
 
     assert bag(audit_stored_keys(layer, [ORDERS]).drop("entity")) == bag(
@@ -96,7 +97,8 @@ def test_audits_name_the_damage_in_stored_tables(stored, tmp_path):
 def test_a_takeover_counts_repeats_and_a_second_one_changes_nothing(stored):
     stored.bronze.replace("bronze_metadata", table("metadata", {}, {"column_id": 0}))
     silver = stored.silver.read("silver_orders")
-    stored.silver.replace("silver_orders", silver.replace("Shipped", "shipped").union(silver.limit(1)))
+    edited, repeated = silver.replace("Shipped", "shipped"), silver.where("order_id = 2")
+    stored.silver.replace("silver_orders", edited.union(repeated))
 
     def changes():
         report = take_over(stored, CLOCK, NO_PAUSE, [ORDERS]).collect()
@@ -104,6 +106,5 @@ def test_a_takeover_counts_repeats_and_a_second_one_changes_nothing(stored):
 
     first = changes()
     assert first["silver_metadata"] == (0, 2, 2, 0) and first["gold_pii_metadata"] == (0, 0, 0, 0)
-    assert first["silver_orders"][:2] == (6, 5) and first["quarantine_orders"] == (4, 4, 0, 0)
-    assert all(before + added - removed == after for before, after, added, removed in first.values())
+    assert first["silver_orders"] == (6, 5, 1, 2) and first["quarantine_orders"] == (4, 4, 0, 0)
     assert changes() == {name: (after, after, 0, 0) for name, (_, after, _, _) in first.items()}
