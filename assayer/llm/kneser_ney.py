@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayer.llm.arrays import letters_only, run_starts, values_of, word_pieces
+from assayer.llm.arrays import letters_only, lists_of, run_starts, scramble, values_of, word_pieces
 from assayer.sources.scratch import Scratch
 
 # The most bigrams, words and stems that a model keeps: about 28 MB in all.
@@ -46,6 +46,7 @@ _SPELLINGS = 1 << 12
 # The hash of the empty word, which stands before and after every text.
 _BOUNDARY = 0
 _WORDS_AT_ONCE = 1 << 19
+_PARCELS_PER_TASK = 8
 
 # A bigram's occurrences, and its evidence: the texts of either class that have it.
 _HASHES = ["stem", "word", "previous"]
@@ -53,7 +54,7 @@ _COUNTS = ["n", "yes", "no"]
 
 
 class Words(NamedTuple):
-    """Words by their 32-bit hashes, each with the index of its text, its stem and its forerunner."""
+    """Words by their 32-bit hashes, each with its text's index, its stem and its forerunner."""
 
     texts: np.ndarray
     previous: np.ndarray
@@ -111,12 +112,7 @@ def read_words(texts: Iterable[str]) -> Iterator[Words]:
 def fit_model_pair(examples: DataFrame, max_entries: int = MAX_ENTRIES) -> ModelPair:
     """Fit both models to rows with a non-null ``text`` and a boolean ``label``."""
     with Scratch(examples.sparkSession, "ngrams") as scratch:
-        bigrams = scratch.keep(
-            examples.select("text", "label")
-            .mapInArrow(_count_bigrams, ", ".join(f"{name} int" for name in _HASHES + _COUNTS))
-            .groupBy(*_HASHES)
-            .agg(*(F.sum(name).alias(name) for name in _COUNTS))
-        )
+        bigrams = scratch.keep(_count_bigrams(examples))
         # Continuation counts, which a text that is repeated does not raise.
         words = scratch.keep(
             bigrams.groupBy("word").agg(
@@ -146,22 +142,51 @@ def _ended(pieces: Iterator[list[bytes]]) -> Iterator[list[bytes]]:
     yield [*held, b""]
 
 
-def _count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        labels = batch["label"].to_numpy(zero_copy_only=False)
-        for read in read_words(values_of(batch["text"])):
-            # In this order the rows of one word are neighbours, and compress well in the shuffle.
-            pairs = read.words << 32 | read.previous
-            order = np.argsort(pairs, kind="stable")
-            starts, texts = run_starts(pairs[order]), read.texts[order]
-            new_text = np.zeros(len(order), bool)
-            new_text[starts] = new_text[run_starts(texts)] = True
-            counted = np.ones_like(new_text), new_text & labels[texts], new_text & ~labels[texts]
-            columns = (
-                *(hashes[order[starts]] for hashes in (read.stems, read.words, read.previous)),
-                *(np.add.reduceat(flags, starts, dtype=np.int32) for flags in counted),
-            )
-            yield pa.record_batch([part.astype(np.int32) for part in columns], _HASHES + _COUNTS)
+def _count_bigrams(examples: DataFrame) -> DataFrame:
+    """One row for each distinct bigram, with its hashes and counts.
+
+    Tasks add up their own counts, deal them into even parcels by hash, and send each parcel as a
+    few arrays. That takes half the bytes of a shuffled row per bigram.
+    """
+    names = _HASHES + _COUNTS
+    tasks = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parcels = min(_PARCELS_PER_TASK * tasks, 1 << 16)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            labels = batch["label"].to_numpy(zero_copy_only=False)
+            for read in read_words(values_of(batch["text"])):
+                pairs, *columns = _tally(read, labels)
+                parcel = (scramble(pairs.view(np.uint64)) % parcels).astype(np.uint16)
+                order = np.argsort(parcel, kind="stable")
+                used, sizes = np.unique(parcel.astype(np.int32), return_counts=True)
+                lists = (lists_of(pa.array(c[order].astype(np.int32)), sizes) for c in columns)
+                yield pa.record_batch([used, *lists], ["parcel", *names])
+
+    return (
+        examples.select("text", "label")
+        .mapInArrow(count, ", ".join(["parcel int", *(f"{name} array<int>" for name in names)]))
+        .repartition(tasks, "parcel")
+        .selectExpr("*", "explode(sequence(0, size(n) - 1)) AS i")
+        .groupBy("parcel", *(F.expr(f"{name}[i] AS {name}") for name in _HASHES))
+        .agg(*(F.expr(f"sum({name}[i]) AS {name}") for name in _COUNTS))
+        .drop("parcel")
+        .sortWithinPartitions("word")
+    )
+
+
+def _tally(read: Words, labels: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct bigrams of some words, ordered by their second word, with hashes and counts."""
+    pairs = read.words << 32 | read.previous
+    order = np.argsort(pairs, kind="stable")
+    starts, texts = run_starts(pairs[order]), read.texts[order]
+    new_text = np.zeros(len(order), bool)
+    new_text[starts] = new_text[run_starts(texts)] = True
+    counted = np.ones_like(new_text), new_text & labels[texts], new_text & ~labels[texts]
+    return (
+        *(hashes[order[starts]] for hashes in (pairs, read.stems, read.words, read.previous)),
+        *(np.add.reduceat(flags, starts, dtype=np.int32) for flags in counted),
+    )
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> pd.DataFrame:
@@ -195,7 +220,8 @@ def _estimate(
         """The discounted probability of each entry, and the mass that each context has left."""
         shares = np.c_[entries["share"], 1 - entries["share"]]
         surplus = pd.DataFrame((shares - [overall, 1 - overall]) * entries[["n"]].to_numpy())
-        sizes = surplus.groupby(contexts).transform("sum") + np.outer(totals, [overall, 1 - overall])
+        shared = np.outer(totals, [overall, 1 - overall])
+        sizes = surplus.groupby(contexts).transform("sum") + shared
         kept = shares * (entries[["n"]].to_numpy() - DISCOUNT) / sizes
         return kept, 1 - kept.groupby(contexts).sum()
 
