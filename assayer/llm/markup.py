@@ -161,12 +161,14 @@ class Page:
         parent.children[name] += 1
         # Sibling containers that look alike, such as bare divs, differ in role by their order.
         path = f"{name}#{parent.children[name]}" if tag in CONTAINERS else name
+        # HTML marks the comments on an article as articles inside it.
+        is_reply = tag == "article" and self._open[tag] > 0
         self._current = Element(
             tag,
             name,
             _token(path, parent.role),
             parent,
-            furniture=tag in _FURNITURE or not words.isdisjoint(_FURNITURE_WORDS),
+            furniture=is_reply or tag in _FURNITURE or not words.isdisjoint(_FURNITURE_WORDS),
             content=tag in ("article", "main") or "articlebody" in words,
             start=len(self.tokens),
         )

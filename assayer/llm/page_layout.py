@@ -11,6 +11,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from assayer.llm.markup import CONTAINERS, HEADINGS, LISTS, Block, Element, Page
 
@@ -25,6 +26,13 @@ _HEADLINE_WEIGHT = 4
 _LEAST_SHARE = 0.2
 
 
+class Usual(NamedTuple):
+    """On how many pages of the host a token occurs, and the mean prose that it holds there."""
+
+    pages: int
+    prose: float
+
+
 class Layout:
     """A page's blocks outside its declared furniture, and the container that holds each."""
 
@@ -38,7 +46,7 @@ class Layout:
             parent = element.parent
             self.holder[element] = element if _holds_prose(element) else self.holder[parent]
             self.declared[element] = element if element.content else self.declared[parent]
-            excluded[element] = excluded[parent] or element.furniture and element not in wrappers
+            excluded[element] = excluded[parent] or (element.furniture and element not in wrappers)
             if element.tag in HEADINGS and self.declared[element] and "header" in parent.name:
                 excluded[element] = excluded[parent.parent]
         self.blocks = [block for block in page.blocks if not excluded[block.element]]
@@ -52,34 +60,12 @@ def main_text(html: str, classes: Sequence[Mapping]) -> str:
     layout = Layout(Page(html))
     if not layout.blocks:
         return ""
-    template = fit_template(layout.page.tokens, classes)
-    wording = {
-        block.position
-        for block in layout.blocks
-        if template.get(block.position, (0, 0))[0] >= MIN_WORDING_PAGES
-    }
-    headlines = [b for b in layout.blocks if b.element.tag == "h1" and b.position not in wording]
-    slot = _article_slot(layout, template, wording, headlines)
-    region = _region(layout, slot)
-
-    inside = {None: False}
-    menus = _menus(layout, template, slot)
-    for element in layout.page.elements:
-        inside[element] = element in region or inside[element.parent] and element not in menus
-    blocks = [block for block in layout.blocks if inside[block.element]]
-    filled = [block for block in blocks if block.position not in wording]
-    usual = max(template.get(slot.start, (0, 0))[1], layout.prose[slot])
-    repeated = (block for block in blocks if block.position in wording)
-    fixed = sum(block.prose for block in repeated if layout.holder[block.element] is slot)
-    if usual - fixed >= _LEAST_SHARE * usual:
-        blocks = filled
-    if blocks and not any(block.element.tag == "h1" for block in blocks):
-        blocks = [block for block in headlines if block.position < blocks[0].position][-1:] + blocks
+    blocks = _Slots(layout, fit_template(layout.page.tokens, classes)).article()
     return "\n".join(block.text for block in blocks)
 
 
-def fit_template(tokens: Sequence[int], classes: Sequence[Mapping]) -> dict[int, tuple[int, float]]:
-    """The positions that belong to the template, each with its token's pages and mean prose.
+def fit_template(tokens: Sequence[int], classes: Sequence[Mapping]) -> dict[int, Usual]:
+    """The positions that belong to the template, each with what is usual for its token.
 
     Classes come outermost first. One is valid on a page if it is ordered, that is, its tokens occur
     in the same order in every repetition, and if each repetition nests within one slot of the
@@ -89,7 +75,7 @@ def fit_template(tokens: Sequence[int], classes: Sequence[Mapping]) -> dict[int,
     for position, token in enumerate(tokens):
         places[token].append(position)
 
-    template: dict[int, tuple[int, float]] = {}
+    template: dict[int, Usual] = {}
     accepted: list[int] = []
     for group in classes:
         order = group["tokens"]
@@ -100,68 +86,121 @@ def fit_template(tokens: Sequence[int], classes: Sequence[Mapping]) -> dict[int,
         if all(bisect_left(accepted, a) == bisect_left(accepted, z) for a, z in repetitions):
             accepted = sorted(accepted + found)
             for index, position in enumerate(found):
-                template[position] = group["pages"], group["prose"][index % len(order)]
+                template[position] = Usual(group["pages"], group["prose"][index % len(order)])
     return template
 
 
-def _article_slot(
-    layout: Layout, template: Mapping, wording: set[int], headlines: list[Block]
-) -> Element:
-    """The container with the most prose that differs from page to page."""
-    varying = {
-        holder: template[holder.start][1] if holder.start in template else prose
-        for holder, prose in layout.prose.items()
-    }
-    led = None
-    for block in layout.blocks:
-        if block.position in wording:
-            varying[layout.holder[block.element]] -= block.prose
-        elif not led and headlines and block.position > headlines[0].position and block.prose:
-            led = layout.holder[block.element]
-
-    def merit(holder: Element) -> tuple:
-        weight = _HEADLINE_WEIGHT if holder is led else 1
-        return bool(layout.declared[holder]), weight * varying[holder], layout.prose[holder]
-
-    return max(varying, key=merit)
-
-
-def _region(layout: Layout, slot: Element) -> set[Element]:
-    """The ``article`` around the slot, or else the slot with the sections that are like it."""
-    declared = layout.declared[slot]
-    if declared and declared.tag != "main":
-        return {declared}
-    if slot.name.endswith(".") and slot.tag != "section":
-        return {slot}
-    return {e for e in layout.page.elements if e.parent is slot.parent and e.name == slot.name}
-
-
-def _menus(layout: Layout, template: Mapping, slot: Element) -> set[Element]:
-    """The lists and containers of the template that hold little but links."""
-    text: Counter[Element] = Counter()
-    prose: Counter[Element] = Counter()
-    for block in layout.blocks:
-        text[block.element] += len(block.text)
-        prose[block.element] += block.prose
-    for element in reversed(layout.page.elements):
-        if element in text:
-            text[element.parent] += text[element]
-            prose[element.parent] += prose[element]
-    return {
-        element
-        for element in layout.page.elements
-        if prose[element] < _LEAST_SHARE * text[element]
-        and (element.tag in LISTS or layout.holder[element] is element)
-        and element.start in template
-        and not element.holds(slot.start)
-    }
+class _Slots:
+    """The slots that a template leaves on one page, and the choice among them."""
+
+    def __init__(self, layout: Layout, template: Mapping[int, Usual]) -> None:
+        self._layout, self._template = layout, template
+        self._wording = {
+            block.position
+            for block in layout.blocks
+            if block.position in template and template[block.position].pages >= MIN_WORDING_PAGES
+        }
+        self._filled = [block for block in layout.blocks if block.position not in self._wording]
+        self._headlines = [block for block in self._filled if block.element.tag == "h1"]
+
+        # For each container, the prose that differs from page to page.
+        self._varying = {holder: self._usual_prose(holder) for holder in layout.prose}
+        for block in layout.blocks:
+            if block.position in self._wording:
+                self._varying[layout.holder[block.element]] -= block.prose
+
+    def article(self) -> list[Block]:
+        """The blocks of the main slot and of what belongs to it, led by the headline."""
+        layout, slot = self._layout, self._main_slot()
+        region = self._region(slot)
+        foreign = self._menus(slot) | self._neighbours(region, slot)
+        inside = {None: False}
+        for element in layout.page.elements:
+            belongs = inside[element.parent] and element not in foreign
+            inside[element] = belongs or element is region
+
+        are_copies = self._varying[slot] < _LEAST_SHARE * self._usual_prose(slot)
+        blocks = [b for b in (layout.blocks if are_copies else self._filled) if inside[b.element]]
+        if blocks and not any(block.element.tag == "h1" for block in blocks):
+            return [b for b in self._headlines if b.position < blocks[0].position][-1:] + blocks
+        return blocks
+
+    def _usual_prose(self, holder: Element) -> float:
+        usual = self._template.get(holder.start)
+        return usual.prose if usual else self._layout.prose[holder]
+
+    def _main_slot(self) -> Element:
+        """The container with the most varying prose, in the declared article if there is one."""
+        layout = self._layout
+        headline = self._headlines[0].position if self._headlines else None
+        after = (b for b in self._filled if headline and b.position > headline and b.prose)
+        led = next((layout.holder[block.element] for block in after), None)
+
+        def merit(holder: Element) -> tuple:
+            # Teasers and comments are declared as articles too, but follow no headline.
+            declared = layout.declared[holder]
+            trusted = declared and (not headline or declared is layout.declared.get(led, declared))
+            weight = _HEADLINE_WEIGHT if holder is led else 1
+            return bool(trusted), weight * self._varying[holder], layout.prose[holder]
+
+        return max(self._varying, key=merit)
+
+    def _region(self, slot: Element) -> Element:
+        """The ``article`` around the slot, or the container of its fellow sections, or itself."""
+        declared = self._layout.declared[slot]
+        if declared and declared.tag != "main":
+            return declared
+        named = slot.tag == "section" or not slot.name.endswith(".")
+        has_fellows = named and slot.parent and slot.parent.children[slot.name] > 1
+        return slot.parent if has_fellows else slot
+
+    def _neighbours(self, region: Element, slot: Element) -> set[Element]:
+        """Other slots inside an undeclared region: before or after the article's own text.
+
+        One that begins with a heading of its own is a section of the article.
+        """
+        layout = self._layout
+        if region.content and region.tag != "main":
+            return set()
+        first_blocks = {layout.holder[block.element]: block for block in reversed(self._filled)}
+        parts = {
+            holder
+            for holder, first in first_blocks.items()
+            if region.holds(holder.start)
+            and (holder in (region, slot) or first.element.tag in HEADINGS)
+        }
+        if region is slot.parent:
+            parts |= {e for e in first_blocks if e.parent is region and e.name == slot.name}
+        own = [block.position for block in self._filled if layout.holder[block.element] in parts]
+        return {e for e in layout.prose if own and (e.end < own[0] or own[-1] < e.start)}
+
+    def _menus(self, slot: Element) -> set[Element]:
+        """The lists and containers with little but links, if as regular on the host as the slot."""
+        layout = self._layout
+        text: Counter[Element] = Counter()
+        prose: Counter[Element] = Counter()
+        for block in layout.blocks:
+            text[block.element] += len(block.text)
+            prose[block.element] += block.prose
+        for element in reversed(layout.page.elements):
+            if element in text:
+                text[element.parent] += text[element]
+                prose[element.parent] += prose[element]
+        return {
+            element
+            for element in layout.page.elements
+            if prose[element] < _LEAST_SHARE * text[element]
+            and (element.tag in LISTS or layout.holder[element] is element)
+            and (element.start in self._template or slot.start not in self._template)
+            and not element.holds(slot.start)
+        }
 
 
 def _holds_prose(element: Element) -> bool:
     """Whether this is a container, and not one of a row of divs or cells used as paragraphs."""
-    one_block = element.end - element.start <= 2
+    one_block, siblings = element.end - element.start <= 2, element.parent.children
     return element.tag in CONTAINERS and not (
-        one_block and element.parent.children[element.name] > 1
+        one_block and siblings[element.name] > 1 and not siblings["p."]
     )
 
 

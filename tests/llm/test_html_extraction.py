@@ -35,6 +35,14 @@ SITES = {
         "<div><div>{menu}</div><div><p>{terms}</div><div><h2>{title}</h2>{body}</div>"
         "<div>{comments}</div><div>{advert}</div></div>"
     ),
+    "flat": (
+        "<div>{menu}</div><div>{advert}</div><h1>{title}</h1>{body}<div><h3>Said</h3>"
+        "{comments}</div><div>{advert}</div>"
+    ),
+    "teasers": (
+        "<div class=x><h1>{title}</h1>{body}</div><div class=y><article>{advert}</article></div>"
+    ),
+    "replies": "<article><h1>{title}</h1>{body}<article>{comments}</article></article>",
     "table": (
         "<form><TABLE><TR><TD>{menu}<TD><H1>{title}</H1>{body}<TD>{advert}<TR><TD>{terms}</TABLE>"
     ),
@@ -124,10 +132,12 @@ def test_a_line_that_many_articles_share_is_kept(spark):
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d</table></article>", "a\nb\nc\nd"),
         ("<div class=t><div>one</div><div>two</div></div><div class=u>3</div>", "one\ntwo"),
         ("<div class=a><p>tie</p></div><div class=b><p>too</p></div>", "tie"),
+        ("<div><p>a<section><h2>b</h2><p>long</section><section>c<br>d", "a\nb\nlong\nc\nd"),
+        ("<div><p>the story<ul><li><a href=/>more</a></ul></div>", "the story"),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
         ("&#" + "9" * 5000 + "; &#" + "0" * 5000 + "65;", "\ufffd A"),
     ],
-    ids=range(9),
+    ids=range(11),
 )
 def test_single_pages(html, text):
     assert main_text(html, []) == text
