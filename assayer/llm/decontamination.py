@@ -18,13 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayer.llm.columns import row_key, unused_name, whole_text
-from assayer.sources.scratch import Scratch, materialize
+from assayer.operators.skew import salted_join
+from assayer.sources.scratch import Scratch, Stored, materialize
 
 # Up to this many benchmark seeds (about 350 bytes each) are broadcast. More are joined by shuffle.
 MAX_BROADCAST_SEEDS = 100_000
 
-# The screen that corpus seeds pass before the join has at most 2 ** this many 64-bit cells.
-_SCREEN_BITS = 20
+# Corpus seeds pass a broadcast screen before the join. It has a 64-bit cell for every few benchmark
+# seeds, within these powers of two. A full screen lets more seeds through, and loses none.
+_FEWEST_SCREEN_BITS, _MOST_SCREEN_BITS = 20, 23
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -110,11 +112,14 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
         )
         .distinct()
     )
-    hits = (
-        _screened(_seeds(docs, row_key(), rule, padding=1), items.rows)
-        .selectExpr("key", "start", "seed", f"{context} AS found")
-        .join(F.broadcast(items.rows) if items.size <= MAX_BROADCAST_SEEDS else items.rows, "seed")
+    likely = _screened(_seeds(docs, row_key(), rule, padding=1), items).selectExpr(
+        "key", "start", "seed", f"{context} AS found"
     )
+    if items.size <= MAX_BROADCAST_SEEDS:
+        hits = likely.join(F.broadcast(items.rows), "seed")
+    else:
+        # A passage that many documents quote makes its seeds hot.
+        hits = salted_join(materialize(likely, "hits"), items.rows, "seed")
 
     # Bit i of ``equal`` says whether the two contexts agree in word i.
     equal = f"""aggregate(sequence(0, {2 * reach}), 0L,
@@ -162,10 +167,11 @@ def _seeds(texts: DataFrame, key: Column, rule: OverlapRule, padding: int) -> Da
     )
 
 
-def _screened(seeds: DataFrame, known: DataFrame) -> DataFrame:
+def _screened(seeds: DataFrame, known: Stored) -> DataFrame:
     """The seeds that may be known, by a blocked Bloom filter. It never rejects one that is."""
-    cell = f"shiftrightunsigned(seed, {64 - _SCREEN_BITS})"
+    width = min(max(known.size.bit_length() - 2, _FEWEST_SCREEN_BITS), _MOST_SCREEN_BITS)
+    cell = f"shiftrightunsigned(seed, {64 - width})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {at}) & 63))" for at in (0, 6, 12))
-    screen = known.groupBy(F.expr(f"{cell} AS cell")).agg(F.expr(f"bit_or({bits}) AS lit"))
+    screen = known.rows.groupBy(F.expr(f"{cell} AS cell")).agg(F.expr(f"bit_or({bits}) AS lit"))
     passes = F.expr(f"{cell} = cell AND ({bits}) & ~lit = 0")
     return seeds.join(F.broadcast(screen), passes, "left_semi")

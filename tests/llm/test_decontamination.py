@@ -45,7 +45,7 @@ def leaked(seed):
 
 
 @pytest.mark.parametrize("broadcast_seeds", [0, 10**6])
-def test_overlaps_equal_brute_force(spark, monkeypatch, broadcast_seeds):
+def test_overlaps_equal_brute_force(spark, monkeypatch, small_hot_keys, broadcast_seeds):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_SEEDS", broadcast_seeds)
     rows = [*ODD_ROWS, *((seed, leaked(seed)) for seed in range(1, 200)), (300, "la " * 60)]
     items = [*ITEMS, ITEMS[0], (None, ITEMS[1][1]), (20, None), (21, ""), (22, "la " * 20)]
