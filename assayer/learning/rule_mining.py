@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from assayer.frames import fan_out, small_frame
 from assayer.functions import checks
-from assayer.functions.sql_text import literal, quoted
+from assayer.functions.sql_text import literal, literals, quoted
 from assayer.model import Entity, Rule
 from assayer.operators.cleansing import trim_strings
 from assayer.operators.rules import rule_metrics
@@ -29,6 +29,9 @@ from assayer.sources.scratch import Scratch
 
 SKIPPED = "skipped"
 
+# A listed value is pointed out as rare if it has less than this share of an average one's rows.
+_RARE_SHARE = 0.1
+
 # How far beyond its 1st and 99th percentile a number may lie, in multiples of their distance.
 _RANGE_MARGIN = 2
 
@@ -40,15 +43,16 @@ _RUNS = {"a": r"\p{L}+", "9": "[0-9]+"}
 class Evidence:
     """What it takes for a habit of the data to be proposed as a rule.
 
-    A column's *norm* is its commonest values, or shapes of values, taken in turn until they make up
-    ``coverage`` of its filled cells, ties included. One seen fewer than ``min_count`` times is
-    never part of it. A norm becomes a rule if ``min_support`` of the rows pass, and if it has at
-    most ``max_values`` values or ``max_shapes`` shapes: a longer rule would describe the data, not
-    constrain it. A column needs ``min_cells`` filled cells to be judged at all.
+    A column's *norm* is its commonest values, taken in turn until they make up ``value_coverage``
+    of its filled cells, ties included; or likewise the shapes of its values. One seen fewer than
+    ``min_count`` times is never part of it. A norm becomes a rule if ``min_support`` of the rows
+    pass, and if it has at most ``max_values`` values or ``max_shapes`` shapes: a longer rule would
+    describe the data, not constrain it. A column needs ``min_cells`` filled cells to be judged.
     """
 
     min_support: float = 0.95
-    coverage: float = 0.9995
+    value_coverage: float = 0.9995
+    shape_coverage: float = 0.97
     min_count: int = 3
     max_values: int = 1000
     max_shapes: int = 30
@@ -56,12 +60,12 @@ class Evidence:
 
 
 class Candidate(NamedTuple):
-    """A rule to be measured or, without a condition, the ``reason`` why a column has none."""
+    """A rule to be measured or, without a condition, a ``note`` on why a column has none."""
 
     column: str
     kind: str
     condition: str | None
-    reason: str | None = None
+    note: str | None = None
 
     @property
     def name(self) -> str:
@@ -69,11 +73,11 @@ class Candidate(NamedTuple):
 
 
 class _Norm(NamedTuple):
-    """How many traits a norm has, how many cells they cover, and the traits if few enough."""
+    """How many traits a norm has, how many cells they cover, and if few, each with its count."""
 
     size: int = 0
     cells: int = 0
-    traits: Sequence[str] = ()
+    traits: Sequence[tuple[str, int]] = ()
 
 
 def suggest_rules(
@@ -85,15 +89,16 @@ def suggest_rules(
     """Candidate rules that nearly all of the trimmed raw rows already pass.
 
     ``kind`` is required, allowed_values, valid_date, pattern or range. A column whose values gave
-    no rule has a row of the kind ``skipped``, with the ``reason``. ``column_has_rule`` is 0 for the
-    columns that the entity does not check yet, where a new rule gains most.
+    no rule has a row of the kind ``skipped``, with the reason in its ``note``. A rare code and a
+    frequent typo look alike, so the note of a list names its rare values for review.
+    ``column_has_rule`` is 0 for the columns that the entity does not check yet.
     """
     rows = trim_strings(bronze).drop(*ignore)
     candidates = list(_candidates(rows, evidence))
     described = small_frame(
         bronze.sparkSession,
         [(c.name, *c, int(entity.checks(c.column))) for c in candidates],
-        "rule string, column_name string, kind string, condition string, reason string, "
+        "rule string, column_name string, kind string, condition string, note string, "
         "column_has_rule int",
     )
     measured = rule_metrics(rows, [Rule(c.name, c.condition) for c in candidates if c.condition])
@@ -102,7 +107,7 @@ def suggest_rules(
         described.join(measured.drop("severity"), "rule", "left")
         .withColumn("support", F.expr("try_divide(passed, passed + failed)"))
         .withColumn("kind", F.when(weak, SKIPPED).otherwise(F.col("kind")))
-        .withColumn("reason", F.when(weak, "too many rows would fail").otherwise(F.col("reason")))
+        .withColumn("note", F.when(weak, "too many rows would fail").otherwise(F.col("note")))
     )
 
 
@@ -131,9 +136,12 @@ def _text_candidate(column: str, norms: Mapping[str, _Norm], enough: float) -> C
     if date.cells >= enough:
         return Candidate(column, "valid_date", checks.valid_date(column))
     if value.cells >= enough and value.traits:
-        return Candidate(column, "allowed_values", checks.one_of(column, value.traits))
+        counts = dict(value.traits)
+        rare = [text for text, n in counts.items() if n < _RARE_SHARE * value.cells / value.size]
+        note = f"rare: {literals(rare)}" if rare else None
+        return Candidate(column, "allowed_values", checks.one_of(column, counts), note)
     if shape.cells >= enough and shape.traits:
-        return Candidate(column, "pattern", checks.matches(column, _pattern(shape.traits)))
+        return Candidate(column, "pattern", checks.matches(column, _pattern(dict(shape.traits))))
     reason = f"{value.size} values cover {value.cells} cells, and {shape.size} shapes {shape.cells}"
     return Candidate(column, SKIPPED, None, reason)
 
@@ -184,13 +192,16 @@ def _norms(rows: DataFrame, texts: Sequence[str], evidence: Evidence) -> dict[st
     group = ["name", "kind"]
     whole = Window.partitionBy(*group)
     before = F.sum("cells").over(whole.orderBy(F.desc("n"))) - F.col("cells")
-    longest = F.when(F.col("kind") == "shape", evidence.max_shapes).otherwise(evidence.max_values)
+    is_shape = F.col("kind") == "shape"
+    coverage = F.when(is_shape, evidence.shape_coverage).otherwise(evidence.value_coverage)
+    longest = F.when(is_shape, evidence.max_shapes).otherwise(evidence.max_values)
+    if_few = F.when(F.col("size") <= longest, F.struct("trait", "n"))
     with Scratch(rows.sparkSession, "traits") as scratch:
         counts = scratch.keep(_trait_counts(rows, texts))
         limits = (
             counts.groupBy(*group, "n")
             .agg(F.count("*").alias("size"), F.sum("n").alias("cells"))
-            .withColumn("needed", before < evidence.coverage * F.sum("cells").over(whole))
+            .withColumn("needed", before < coverage * F.sum("cells").over(whole))
             .where(F.col("needed") & (F.col("n") >= evidence.min_count))
             .groupBy(*group)
             .agg(F.min("n").alias("rarest"), *(F.sum(c).alias(c) for c in ("size", "cells")))
@@ -200,7 +211,7 @@ def _norms(rows: DataFrame, texts: Sequence[str], evidence: Evidence) -> dict[st
             counts.join(F.broadcast(limits), group)
             .where("n >= rarest")
             .groupBy(*group, "size", "cells")
-            .agg(F.sort_array(F.collect_list(F.when(F.col("size") <= longest, F.col("trait")))))
+            .agg(F.sort_array(F.collect_list(if_few)))
             .collect()
         )
     norms = defaultdict(dict)
@@ -209,7 +220,7 @@ def _norms(rows: DataFrame, texts: Sequence[str], evidence: Evidence) -> dict[st
     return norms
 
 
-def _pattern(shapes: Sequence[str]) -> str:
+def _pattern(shapes: Collection[str]) -> str:
     """A regular expression for exactly the values that have one of the shapes."""
     choices = ("".join(_RUNS.get(char) or re.escape(char) for char in shape) for shape in shapes)
     return f"^(?:{'|'.join(choices)})$"

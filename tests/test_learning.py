@@ -221,12 +221,12 @@ def test_long_lists_and_rare_codes_are_kept_and_skipped_columns_are_named(spark)
         "translate(string(id), '0123456789', '!#$%&()*+,') AS free",
     )
     suggested = suggest_rules(rows, PRODUCTS).where("kind <> 'required'")
-    assert bag(suggested.selectExpr("column_name", "kind", "failed", "reason IS NOT NULL")) == bag(
+    assert bag(suggested.select("column_name", "kind", "failed", "note")) == bag(
         [
-            ("wide", "allowed_values", 0, False),
-            ("lopsided", "allowed_values", 1, False),
-            ("sparse", "skipped", None, True),
-            ("free", "skipped", None, True),
+            ("wide", "allowed_values", 0, None),
+            ("lopsided", "allowed_values", 1, "rare: 'rare'"),
+            ("sparse", "skipped", None, "only 10 cells are filled"),
+            ("free", "skipped", None, "0 values cover 0 cells, and 0 shapes 0"),
         ]
     )
 
