@@ -85,9 +85,10 @@ class HotKeys:
         return self.rows.sparkSession.createDataFrame(found) if len(found) else None
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether Spark's estimate of the frame's size is within the session's broadcast limit."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def fits_broadcast(df: DataFrame, limit: int | None = None) -> bool:
+    """Whether Spark's estimate of the frame's bytes is within a limit, by default the session's."""
+    if limit is None:
+        limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 

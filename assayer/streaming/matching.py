@@ -23,7 +23,7 @@ from assayer.model import DerivedTable
 from assayer.operators.skew import salted_join
 from assayer.sources.layers import Lakehouse
 from assayer.sources.scratch import Scratch
-from assayer.sources.table_group import LEAVING, TableGroup, arriving
+from assayer.sources.table_group import LEAVING, SEGMENT_ROWS, TableGroup, arriving
 from assayer.streaming.runner import AVAILABLE_NOW, Trigger, start_merging
 
 UNMATCHED_PAYMENTS = "unmatched_payments"
@@ -59,22 +59,28 @@ def start_payment_matching(
         .unionByName(orders.select("order_id", "received_at"), allowMissingColumns=True)
         .where("order_id IS NOT NULL")
     )
-    matcher = _Matcher(lakehouse, days_before, days_after)
+    matcher = PaymentMatcher(lakehouse, days_before, days_after)
     matcher.unmatched.create()
     return start_merging(events, lakehouse, UNMATCHED_PAYMENTS, matcher.merge, trigger)
 
 
-class _Matcher:
+class PaymentMatcher:
     """Merges batches of events into both tables. An event without a payment id is an order.
 
     Arrivals are only ever appended. A batch looks up its own order ids in both tables, and
     rewrites only the segments of the unmatched payments that it finds there.
     """
 
-    def __init__(self, lakehouse: Lakehouse, days_before: int, days_after: int) -> None:
-        def by_order(table: DerivedTable, schema: str) -> TableGroup:
-            audit = lakehouse.audit
-            return TableGroup(audit, StructType.fromDDL(schema), "order_id", [(audit, table)])
+    def __init__(
+        self,
+        lakehouse: Lakehouse,
+        days_before: int = 30,
+        days_after: int = 1,
+        segment_rows: int = SEGMENT_ROWS,
+    ) -> None:
+        def by_order(table: DerivedTable, columns: str) -> TableGroup:
+            audit, schema = lakehouse.audit, StructType.fromDDL(columns)
+            return TableGroup(audit, schema, "order_id", [(audit, table)], (), segment_rows)
 
         self._before = days_before
         self._after = days_after

@@ -82,7 +82,7 @@ def small_hot_keys(monkeypatch):
     """Treat a handful of rows as a hot group, so that tiny inputs take the large-scale paths."""
     monkeypatch.setattr(skew, "TASK_ROWS", 3)
     monkeypatch.setattr(skew, "_LANES_PER_TASK", 2)
-    monkeypatch.setattr(skew, "fits_broadcast", lambda df: False)
+    monkeypatch.setattr(skew, "fits_broadcast", lambda *_: False)
     monkeypatch.setattr(skew, "BLOCK_ROWS", 3)
     monkeypatch.setattr(similarity, "MAX_BUCKET_SETS", 2)
 

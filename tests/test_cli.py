@@ -37,12 +37,19 @@ def test_load_refresh_and_validate(spark, run, small_dir, tmp_path, capsys):
     assert set(values(scores, "_silver_loaded_at")) == {datetime(2024, 6, 1, 6)}
     assert run("validate") == 0
 
+    (tmp_path / "fixes.json").write_text('{"day_first_dates": ["order_date", "payment_date"]}')
+    assert run("release", "--corrections", str(tmp_path / "fixes.json")) == 0
+    assert run("audit-keys") == run("harvest") == 0
+    lakehouse = Lakehouse.open(spark, str(tmp_path), unique_name("cli") + "_")
+    released = lakehouse.audit.read("quarantine_releases").where("changes <> ''")
+    assert {"_date=20" in change for change in values(released, "changes")} == {True}
+
     sizes = layers.table_listing(spark, str(tmp_path / "bronze"))
     assert bag(sizes) == bag(inventory({"bronze": lakehouse.bronze}))
 
     products = lakehouse.silver.read("silver_products")
     lakehouse.silver.replace("silver_products", products.unionAll(products))
-    assert run("validate") == 1
+    assert run("validate") == run("audit-keys", "--doubled", "silver_products", "product_id") == 1
     assert "DUPLICATES!" in capsys.readouterr().out
 
 

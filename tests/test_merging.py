@@ -23,6 +23,7 @@ from assayer.sources.scratch import materialize, unique_name
 from assayer.sources.segments import SEGMENT, SegmentedTable
 from assayer.sources.table_group import arriving
 from assayer.standards.entities import ORDERS
+from assayer.streaming.matching import PaymentMatcher
 from tests.comparing import bag, lookup, values
 from tests.rows import CLOCK, reopened, table
 
@@ -164,6 +165,24 @@ def test_a_batch_costs_the_same_whatever_the_history(lakehouse, monkeypatch, his
     assert_equals_rebuild(lakehouse, numbered("orders", history), batch)
 
 
+@pytest.mark.parametrize("history", [400, 4000])
+def test_matching_looks_up_only_the_orders_of_its_batch(lakehouse, monkeypatch, history):
+    def events(orders, payments):
+        paid = payments.selectExpr("payment_id", "payment_id AS order_id", "received_at")
+        return union_all([paid, orders.select("order_id", "received_at")], pad=True)
+
+    matcher = PaymentMatcher(lakehouse, segment_rows=100)
+    arrived = numbered("orders", history).where("order_id % 2 = 0")
+    matcher.merge("history", events(arrived, numbered("payments", history)))
+    late = events(table("orders", {"order_id": 201}), table("payments", {"payment_id": 9001}))
+
+    opened, written = rows_moved(monkeypatch, lambda: matcher.merge("late", late))
+    assert opened["order_arrivals"] <= 102 and written["order_arrivals"] == 2
+    assert opened["unmatched_payments"] <= 200 and written["unmatched_payments"] <= 100
+    waiting = set(values(lakehouse.audit.read("unmatched_payments"), "payment_id"))
+    assert waiting == {*range(1, history, 2), 9001} - {201}
+
+
 def test_refreshes_and_merges_take_turns_on_the_same_tables(lakehouse):
     dropped = order(2, 1, "2024-01-15", customer_id=None)
     history = table("orders", order(1, 1, "2024-01-15"), dropped)

@@ -82,7 +82,7 @@ def test_neither_a_new_checkpoint_nor_a_loaded_table_loses_rows(lakehouse, tmp_p
         inbox = tmp_path / f"inbox_{number}"
         inbox.mkdir()
         (inbox / "items.csv").write_text(f"id\n{number}\n")
-        # Checkpoints lie in the audit layer, so each round has one of its own.
+        # Checkpoints lie in the audit layer, so each start has one of its own.
         audit = Layer.open(lakehouse.spark, unique_name("audit"), str(tmp_path / f"audit_{number}"))
         start = partial(start_bronze_ingest, replace(lakehouse, audit=audit), stamp_arrivals=True)
         start("items", str(inbox), {"id": "bigint"}).awaitTermination()
