@@ -22,12 +22,15 @@ from assayer.llm.arrays import values_of
 from assayer.llm.columns import url_host, whole_text
 from assayer.llm.markup import Page
 from assayer.llm.page_layout import Layout, main_text
-from assayer.operators.skew import HotKeys, salted_join
+from assayer.operators.skew import HotKeys, fits_broadcast, salted_join
 from assayer.sources.scratch import materialize
 
 # A class is frequent if it occurs on this share of the host's pages, and on two at least.
 MIN_SUPPORT = 0.1
 
+# Stored templates up to this size are broadcast. Beyond it, the pages are shuffled to meet them.
+MAX_BROADCAST_BYTES = 8 << 20
+
 _PAGES_AT_ONCE = 256
 _TOKEN_SCHEMA = """host string, page bigint,
     tokens array<struct<token: bigint, n: int, first: int, markup: boolean, prose: int>>"""
@@ -94,9 +97,11 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
         return pa.array([main_text(page, known or []) for page, known in pairs], pa.string())
 
     hosted = pages.select("page_id", "url", "html", url_host().alias("host"))
-    return salted_join(hosted, templates, "host", "left").select(
-        "page_id", "url", fill(whole_text("html"), "classes").alias("text")
-    )
+    if fits_broadcast(templates, MAX_BROADCAST_BYTES):
+        matched = hosted.join(F.broadcast(templates), "host", "left")
+    else:
+        matched = salted_join(hosted, templates, "host", "left")
+    return matched.select("page_id", "url", fill(whole_text("html"), "classes").alias("text"))
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -134,7 +134,7 @@ def _prefix_scan(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The lane that each of ``size`` chunks really takes after lane 0, and the count before it.
 
-    Every round composes each map with the next, so that it leaps twice as many chunks, and
+    Every step composes each map with the next, so that it leaps twice as many chunks, and
     doubles the number of chunks whose lane is known. One more lane stands for the end.
     """
     leap, gain = np.r_[successors, len(successors)], np.r_[emitted, 0].astype(np.int64)

@@ -25,6 +25,7 @@ MAX_EXAMPLES = 250_000
 
 THRESHOLD = 0.5
 
+_ROUNDING_ERROR = 1e-6
 _SKETCH_BINS = 16
 _EMPTY_BIN = np.iinfo(np.int64).max
 
@@ -45,7 +46,7 @@ def fit_toxicity_model(
     Of more than ``max_examples`` labelled ids, that many are drawn by hash. Null ids and labels are
     ignored, and an id with both labels is toxic. Of texts that are copies or near copies only the
     first is learned from, so that it cannot pass its own wording off as typical of its class.
-    Without examples of both classes, every text gets the same score, on the side of the one seen.
+    If nothing tells the classes apart, every text gets one score, on the side of the larger class.
     """
     marks = (
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
@@ -114,6 +115,7 @@ def _originals(examples: DataFrame) -> DataFrame:
         smallest = np.full(len(texts) * _SKETCH_BINS, _EMPTY_BIN)
         for read in read_words(values_of(texts)):
             pairs = scramble(read.bigrams().view(np.uint64))
+            # A bigram and the next but one make four words.
             same_text = read.texts == np.r_[read.texts[2:], -1, -1][: len(pairs)]
             grams = scramble(pairs + 3 * np.roll(pairs, -2) * same_text).view(np.int64)
             np.minimum.at(smallest, read.texts * _SKETCH_BINS + grams % _SKETCH_BINS, grams)
@@ -136,7 +138,7 @@ def _calibrate(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     """The slope and intercept of a logistic regression with a weak ridge, by Newton's method."""
     typical = [np.median(side) for side in (margins[~toxic], margins[toxic]) if len(side)]
     gap = typical[-1] - typical[0] if typical else 0
-    if gap <= 0:
+    if gap < _ROUNDING_ERROR:
         return 0.0, float(np.log((toxic.sum() + 0.5) / ((~toxic).sum() + 1)))
     # Margins far beyond either class's median are pulled in, lest a few of them tilt the curve.
     middle = np.mean(typical)
@@ -151,8 +153,8 @@ def _calibrate(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
         scores = (1 + np.tanh(features @ weights / 2)) / 2
         curvature = (features.T * scores * (1 - scores)) @ features + ridge
         step = np.linalg.solve(curvature, features.T @ (toxic - scores) - ridge @ weights)
-        while np.abs(step).max() > 1e-6 and loss(weights + step) >= loss(weights):
+        while np.abs(step).max() > _ROUNDING_ERROR and loss(weights + step) >= loss(weights):
             step /= 2
-        if np.abs(step).max() <= 1e-6:
+        if np.abs(step).max() <= _ROUNDING_ERROR:
             return float(weights[0] / gap), float(weights[1] - weights[0] * middle / gap)
         weights += step

@@ -72,7 +72,9 @@ def published(site, n):
     return html, "\n".join([title, *blocks])
 
 
-def test_articles_come_back_exactly(spark, small_hot_keys):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_articles_come_back_exactly(spark, monkeypatch, small_hot_keys, broadcast_bytes):
+    monkeypatch.setattr("assayer.llm.html_extraction.MAX_BROADCAST_BYTES", broadcast_bytes)
     made = [(n, f"http://{s}.test/{n}", *published(s, n)) for s in SITES for n in range(12)]
     result = extract_main_text(with_clashes(pages(spark, [row[:3] for row in made])))
     assert ordered(result) == ordered((n, url, text) for n, url, _, text in made)
