@@ -6,10 +6,14 @@ begins, so a lost executor costs part of one stage. ``sf_dir`` is the corpus fol
 
 In every stage a null text counts as empty, rows are told apart by id and text together (so ids may
 be null or repeat), extra columns are carried along, and no rows in gives no rows out.
+
+    spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <corpus> <output>
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +23,8 @@ from assayer.llm.pii import redact_personal_data
 from assayer.llm.queries import RECIPE, read_table
 from assayer.llm.simhash import drop_near_duplicates
 from assayer.llm.toxicity import drop_toxic, fit_toxicity_model
-from assayer.sources.scratch import Scratch
+from assayer.session import build_session
+from assayer.sources.scratch import Scratch, workspace
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,3 +80,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _remeasured(docs: DataFrame) -> DataFrame:
     """Make ``n_chars`` true again after texts have changed."""
     return docs.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast("bigint"))
+
+
+def main() -> None:
+    """Write the training mix of a corpus folder, and remove all working data afterwards."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new folder for the mix")
+    args, spark = parser.parse_args(), build_session()
+    with workspace(spark):
+        run(spark, args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
