@@ -28,6 +28,7 @@ MAX_BROADCAST_SEEDS = 100_000
 # seeds, within these powers of two. A full screen lets more seeds through, and loses none.
 _FEWEST_SCREEN_BITS, _MOST_SCREEN_BITS = 20, 23
 
+_STRETCH_WORDS = 4096
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
@@ -99,21 +100,26 @@ def drop_contaminated(
 def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     # A seed's context is every word that can share a window with its first word.
     reach = rule.window - 1
-    context = f"slice(words, start + 1, {2 * reach + 1})"
-    item_words = f"size(words) - {2 * rule.window}"
+    context = f"slice(words, place + 1, {2 * reach + 1})"
     items = Scratch(docs.sparkSession, "seeds").keep_counted(
         _seeds(benchmark, F.col("item_id"), rule, padding=0)
-        .where(f"start + span <= {item_words} AND {item_words} >= {rule.shortest_item}")
+        .where(f"offset + place + span <= length AND length >= {rule.shortest_item}")
         .selectExpr(
             "seed",
             "key AS item_id",
             f"{context} AS expected",
-            f"least({item_words}, {rule.window - rule.substitutions}) AS needed",
+            f"least(length, {rule.window - rule.substitutions}) AS needed",
         )
         .distinct()
     )
-    likely = _screened(_seeds(docs, row_key(), rule, padding=1), items).selectExpr(
-        "key", "start", "seed", f"{context} AS found"
+    # Text that repeats itself has the same hit many times, and only its first and last place count.
+    # A stretch's hits travel together, as their contexts overlap and then compress well.
+    likely = (
+        _screened(_seeds(docs, row_key(), rule, padding=1), items)
+        .selectExpr("key", "offset", "offset + place AS start", "seed", f"{context} AS found")
+        .repartition("key", "offset")
+        .groupBy("key", "offset", "seed", "found")
+        .agg(F.min("start").alias("earliest"), F.max("start").alias("latest"))
     )
     if items.size <= MAX_BROADCAST_SEEDS:
         hits = likely.join(F.broadcast(items.rows), "seed")
@@ -126,29 +132,34 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
                           (bits, i) -> bits | shiftleft(bigint(found[i] = expected[i]), i))"""
     windows = (f"equal & {((1 << rule.window) - 1) << shift}L" for shift in range(rule.window))
     return (
-        hits.selectExpr("key", "item_id", "start", "needed", f"explode(array({equal})) AS equal")
+        hits.selectExpr("*", f"explode(array({equal})) AS equal")
         .selectExpr("*", f"explode(array_distinct(array({', '.join(windows)}))) AS agreed")
         .where("bit_count(agreed) >= needed")
         .groupBy("key", "item_id")
         .agg(
-            F.expr(f"min(start + bit_count((agreed & -agreed) - 1)) - {reach} AS first_word"),
-            F.expr(f"max(start + length(bin(agreed)) - 1) - {reach} AS last_word"),
+            F.expr(f"min(earliest + bit_count((agreed & -agreed) - 1)) - {reach} AS first_word"),
+            F.expr(f"max(latest + length(bin(agreed)) - 1) - {reach} AS last_word"),
             F.expr("max(bit_count(agreed)) AS equal_words"),
         )
     )
 
 
 def _seeds(texts: DataFrame, key: Column, rule: OverlapRule, padding: int) -> DataFrame:
-    """One row per word and mask: ``(key, words, start, span, seed)``.
+    """One ``seed`` per word and mask, with the mask's ``span`` and the text's ``length`` in words.
 
-    ``words`` holds the hashes of all the text's words, padded so that no context leaves it. The
-    rows exist only inside one generated loop, in which that array is shared and never copied.
+    The word is at ``place`` in a stretch that begins at ``offset``. ``words`` holds the hashes of
+    that stretch and of enough words or padding around it that no context leaves it. Spark makes all
+    rows of a stretch at once, so cutting a long text into stretches bounds the memory.
     """
-    reach = rule.window - 1
+    reach, margin = rule.window - 1, 2 * rule.window
     words = F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0)
     pad = F.lit(padding).cast("bigint")
     hashes = F.transform(words, lambda word: F.xxhash64(word))
-    padded = F.concat(F.array_repeat(pad, reach), hashes, F.array_repeat(pad, reach + 2))
+    padded = F.concat(F.array_repeat(pad, reach), hashes, F.array_repeat(pad, margin - reach))
+    length = f"size(padded) - {margin}"
+    stretches = f"""transform(
+        sequence(0, greatest({length} - 1, 0), {_STRETCH_WORDS}),
+        at -> struct(at AS offset, slice(padded, at + 1, {_STRETCH_WORDS + margin}) AS words))"""
 
     def seed(mask: str) -> str:
         # Rotating each hash by its place makes the seed depend on the order, and on the mask.
@@ -156,14 +167,15 @@ def _seeds(texts: DataFrame, key: Column, rule: OverlapRule, padding: int) -> Da
         turned = (f"(shiftleft(w{i}, {i}) | shiftrightunsigned(w{i}, {64 - i}))" for i in kept)
         return f"{len(mask)}, {' ^ '.join(turned)}"
 
-    ahead = (f"words[start + {reach + i}] AS w{i}" for i in range(max(map(len, rule.masks))))
-    last_start = f"greatest(size(words) - {2 * rule.window + min(map(len, rule.masks))}, 0)"
+    ahead = (f"words[place + {reach + i}] AS w{i}" for i in range(max(map(len, rule.masks))))
     seeds = f"stack({len(rule.masks)}, {', '.join(map(seed, rule.masks))}) AS (span, seed)"
     return (
-        texts.select(key.alias("key"), padded.alias("words"))
-        .selectExpr("*", f"explode(sequence(0, {last_start})) AS start")
+        texts.select(key.alias("key"), padded.alias("padded"))
+        .selectExpr("key", f"{length} AS length", "padded")
+        .selectExpr("key", "length", f"inline({stretches})")
+        .selectExpr("*", f"explode(sequence(0, greatest(size(words) - {margin + 1}, 0))) AS place")
         .selectExpr("*", *ahead)
-        .selectExpr("key", "words", "start", seeds)
+        .selectExpr("key", "length", "offset", "words", "place", seeds)
     )
 
 

@@ -47,6 +47,7 @@ def leaked(seed):
 @pytest.mark.parametrize("broadcast_seeds", [0, 10**6])
 def test_overlaps_equal_brute_force(spark, monkeypatch, small_hot_keys, broadcast_seeds):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_SEEDS", broadcast_seeds)
+    monkeypatch.setattr(decontamination, "_STRETCH_WORDS", 4096 if broadcast_seeds else 7)
     rows = [*ODD_ROWS, *((seed, leaked(seed)) for seed in range(1, 200)), (300, "la " * 60)]
     items = [*ITEMS, ITEMS[0], (None, ITEMS[1][1]), (20, None), (21, ""), (22, "la " * 20)]
     pairs = ((key, item, overlap(text, wanted)) for key, text in rows for item, wanted in items)
@@ -67,6 +68,11 @@ def test_rows_are_judged_apart_and_to_their_end(spark):
     assert ordered(kept.select("doc_id", "text")) == ordered(ODD_ROWS)
 
 
+def test_one_word_repeated_on_both_sides_is_not_paired_with_itself(spark):
+    docs, known = documents(spark, [(1, "la " * 300_000)]), benchmark(spark, [(2, "la " * 3000)])
+    assert ordered(find_overlaps(docs, known)) == [(1, 2, 0, 299_999, 16)]
+
+
 def test_empty_tables(spark):
     kept = drop_contaminated(documents(spark, ODD_ROWS), benchmark(spark, []))
     assert ordered(kept) == ordered(ODD_ROWS)
