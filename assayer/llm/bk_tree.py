@@ -33,7 +33,7 @@ MAX_BROADCAST_BYTES = 4 << 20
 
 _BYTES_PER_NODE = 12
 _PROBES_AT_ONCE = 512
-_TREE_SCHEMA = "shard bigint, part bigint, nodes array<bigint>, parents array<int>"
+_TREE_SCHEMA = "shard bigint, parts bigint, part bigint, nodes array<bigint>, parents array<int>"
 
 
 class BKTree(NamedTuple):
@@ -112,7 +112,8 @@ def spanning_links(fingerprints: DataFrame, size: int, radius: int, scratch: Scr
     crowded = scratch.keep(placed.groupBy("shard").agg(parts).where("parts > 1"))
     forest = scratch.keep(
         salted_join(placed, crowded, "shard", "left", size=entries)
-        .selectExpr("shard", "pmod(hash(fingerprint), coalesce(parts, 1)) AS part", "fingerprint")
+        .fillna(1, "parts")
+        .withColumn("part", F.expr("pmod(hash(fingerprint), parts)"))
         .groupBy("shard", "part")
         .applyInArrow(_grow_tree, _TREE_SCHEMA)
     )
@@ -125,10 +126,10 @@ def spanning_links(fingerprints: DataFrame, size: int, radius: int, scratch: Scr
                 yield pa.record_batch(_stars(*map(np.concatenate, found)), ["a", "b"])
 
     trees = F.broadcast(forest) if entries * _BYTES_PER_NODE <= MAX_BROADCAST_BYTES else forest
+    # Each part probes its own tree and the later ones, so a crowded shard is spread by tree.
     return (
-        forest.selectExpr("shard", "part AS probing_part", "nodes AS probes")
-        .join(trees, "shard")
-        .where("probing_part <= part")
+        forest.selectExpr("shard", "explode(sequence(part, parts - 1)) AS part", "nodes AS probes")
+        .join(trees, ["shard", "part"])
         .select("probes", "nodes", "parents")
         .mapInArrow(search, "a bigint, b bigint")
     )
@@ -136,14 +137,8 @@ def spanning_links(fingerprints: DataFrame, size: int, radius: int, scratch: Scr
 
 def _grow_tree(members: pa.Table) -> pa.Table:
     tree = BKTree.build(np.sort(members["fingerprint"].to_numpy()))
-    return pa.table(
-        {
-            "shard": members["shard"][:1],
-            "part": members["part"][:1],
-            "nodes": [tree.nodes],
-            "parents": [tree.parents],
-        }
-    )
+    place = {name: members[name][:1] for name in ("shard", "parts", "part")}
+    return pa.table({**place, "nodes": [tree.nodes], "parents": [tree.parents]})
 
 
 def _stars(left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
