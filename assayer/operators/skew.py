@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayer.functions.sql_text import quoted
-from assayer.sources.scratch import materialize
+from assayer.sources.scratch import Scratch, materialize
 
 # A key is hot if it has more rows than this, however small a share of the table that is.
 TASK_ROWS = 100_000
@@ -71,7 +71,8 @@ class HotKeys:
         fraction = min(1.0, _SAMPLED_ROWS / TASK_ROWS)
         hashes = F.array(*(F.xxhash64(quoted(name)) for name in self.columns))
         tasks = F.least(F.col("count") / (fraction * TASK_ROWS), F.lit(_shuffle_width(self.rows)))
-        found = (
+        scratch = Scratch(self.rows.sparkSession, "hot_keys")
+        found = scratch.keep_counted(
             self.rows.sample(fraction, seed=0)
             .select(F.explode(hashes).alias("_hot"))
             .groupBy("_hot")
@@ -80,9 +81,11 @@ class HotKeys:
             .orderBy(F.desc("count"))
             .limit(_MAX_HOT_KEYS)
             .select("_hot", (tasks * _LANES_PER_TASK).cast("int").alias("_lanes"))
-            .toArrow()
         )
-        return self.rows.sparkSession.createDataFrame(found) if len(found) else None
+        if found.size:
+            return found.rows
+        scratch.discard()
+        return None
 
 
 def fits_broadcast(df: DataFrame, limit: int | None = None) -> bool:
