@@ -12,7 +12,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from assayer.frames import conformed
 from assayer.model import DerivedTable
 from assayer.sources.filesystem import SharedPath
-from assayer.sources.layers import BATCH_MARKER, SEGMENTED, Layer
+from assayer.sources.layers import BATCH_MARKER, SEGMENTED, Layer, committed_folder
 
 SEGMENT = "storage_segment"
 
@@ -47,6 +47,14 @@ class SegmentedTable:
         in_place = self.layer.live_folder(self.table.name).endswith(SEGMENTED)
         return in_place and self.layer.has_columns(self.table.name, self.schema)
 
+    def replaced_since(self, written: str) -> bool:
+        """Whether another job has replaced the table since Spark finished that folder."""
+        latest = committed_folder(self.layer.spark, self.layer.path(self.table.name))
+        if latest in (None, self.folder):
+            return False
+        theirs, ours = (self._at(folder).entries(BATCH_MARKER) for folder in (latest, written))
+        return theirs.get(BATCH_MARKER, 0) > ours[BATCH_MARKER]
+
     def make_live(self) -> None:
         """Point the catalog at the segments, of which there may be none yet."""
         self._at(f"{self.folder}/{BATCH_MARKER}").touch()

@@ -99,12 +99,10 @@ class TableGroup:
         )
 
     def create(self) -> bool:
-        """Register the journal and the tables that hold no rows yet.
+        """Register the tables that hold no rows yet.
 
         Says False, and leaves the tables alone, if they must be adopted first.
         """
-        comment = "When each batch was staged and applied."
-        self._audit.declare(self._journal, StructType.fromDDL(_JOURNAL_SCHEMA), comment)
         tables = [*self._members, self._ranges]
         if any(table.exists() for table in tables) and not all(table.is_live() for table in tables):
             return False
@@ -144,9 +142,10 @@ class TableGroup:
         rewrite. ``complete`` may then add to their rows what that job did not store.
         """
         with exclusive_run(self._spark, f"{self._audit.location}/_{self._journal}_lock"):
-            in_step = self.create()
+            comment = "When each batch was staged and applied."
+            self._audit.declare(self._journal, StructType.fromDDL(_JOURNAL_SCHEMA), comment)
             is_new = not self._settle(batch_id)
-            if not in_step:
+            if not self.create():
                 self._adopt(complete)
             if is_new:
                 with Scratch(self._spark, "merge") as scratch:
@@ -158,7 +157,6 @@ class TableGroup:
         parts = (conformed(h.layer.read(h.table.name), self._template.schema) for h in present)
         rows = complete(union_all([self._template, *parts]))
         self._commit(unique_name("adoption"), arriving(rows), replaces_all=True)
-        run_concurrently(self._spark, [table.make_live for table in (*self._members, self._ranges)])
 
     def _commit(self, batch_id: str, change: DataFrame, replaces_all: bool = False) -> None:
         staging = Scratch(self._spark, self._journal, parent=f"{self._audit.location}/_staging")
@@ -223,6 +221,9 @@ class TableGroup:
         def write(member: SegmentedTable, content: DataFrame) -> None:
             if batch.segments is None:
                 member.replace_all(content)
+                # A refresh may have come between a stop and now, and then its rows are the newer.
+                if not member.replaced_since(f"{batch.staged_path}/change"):
+                    member.make_live()
             else:
                 own = reached.get(member.table.name, ())
                 member.replace(content.where(~F.col(SEGMENT).isin(*touched.difference(own))), own)

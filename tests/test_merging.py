@@ -196,6 +196,29 @@ def test_refreshes_and_merges_take_turns_on_the_same_tables(lakehouse):
         assert_equals_rebuild(reopened(layers), history, batch)
 
 
+@pytest.mark.parametrize("refreshed_meanwhile", [False, True])
+def test_a_stop_during_adoption_loses_nothing(lakehouse, monkeypatch, refreshed_meanwhile):
+    first, second, rebuilt = (table("orders", order(key, 1, "2024-01-01")) for key in (1, 2, 3))
+    upsert(lakehouse).merge("first", first)
+    lakehouse.silver.replace("quarantine_orders", lakehouse.silver.read("quarantine_orders"))
+    real = SegmentedTable.replace_all
+
+    def wipe_and_stop(target, rows):
+        real(target, rows.where("false"))
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(SegmentedTable, "replace_all", wipe_and_stop)
+        upsert(lakehouse).merge("second", second)
+
+    restarted = reopened(lakehouse)
+    if refreshed_meanwhile:
+        restarted.bronze.replace("bronze_orders", rebuilt)
+        refresh_silver(restarted, CLOCK, [ORDERS], catalog=False)
+    assert upsert(restarted).merge("second", second)
+    assert_equals_rebuild(restarted, rebuilt if refreshed_meanwhile else first, second)
+
+
 def test_a_batch_may_add_a_column_but_not_lose_one(lakehouse):
     upsert(lakehouse).merge("first", table("orders", order(1, 1, "2024-01-01")))
     wider = table("orders", order(2, 1, "2024-01-01")).withColumn("note", F.lit("new"))
