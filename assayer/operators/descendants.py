@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from assayer.frames import union_all
+from assayer.frames import fan_out, union_all
 from assayer.operators.skew import blocked_join, salted_join
 from assayer.sources.scratch import Scratch, Stored, materialize
 
@@ -30,24 +30,46 @@ def descendant_counts(edges: DataFrame) -> DataFrame:
     nodes reached, and the greatest of their shortest distances.
     """
     with Scratch(edges.sparkSession, "descendants") as scratch:
-        linked = _with_parents(edges, scratch)
-        roots = linked.where("parent IS NULL").selectExpr("node AS target")
-        exits = scratch.keep(salted_join(edges, roots, "target", "left_semi"))
-        nodes = _measured(linked, exits, scratch)
-        beyond = scratch.keep(_beyond_runs(nodes, exits, scratch))
-
-        known = salted_join(nodes.where("children > 0"), beyond.drop("root"), _RUN, "left")
-        known = salted_join(known, _ring_levels(nodes, beyond), ["root", "depth"], "left")
-        # A way back to its own root takes a node into the rest of its own tree.
-        rest = "CASE WHEN depth + height < tree_height THEN tree_height ELSE aside END"
-        onward = f"run_end - depth + greatest(farthest, if(depth > 0, back + {rest}, NULL))"
-        reach = known.selectExpr(
-            "node",
-            "children",
-            "coalesce(reached, 0) + if(back IS NULL, size, 0) - 1 AS descendants",
-            f"int(greatest(height, {onward})) AS max_hops",
+        feeders = scratch.keep(_feeders(edges))
+        reach = scratch.keep(_reach(salted_join(edges, feeders, "source", "left_anti"), scratch))
+        fed = salted_join(feeders, reach, "node", "left").selectExpr(
+            "source AS node",
+            "1L AS children",
+            "1 + coalesce(descendants, 0) AS descendants",
+            "1 + coalesce(max_hops, 0) AS max_hops",
         )
-        return materialize(reach, "reach")
+        return materialize(reach.unionByName(fed), "reach")
+
+
+def _feeders(edges: DataFrame) -> DataFrame:
+    """Each ``source`` whose only edge leads to ``node``.
+
+    It reaches what that node does, and no path passes through it. Setting it aside keeps a chain
+    whose every link has a second source of its own from falling apart into roots.
+    """
+    ends = fan_out([{"source": "source", "node": "target"}, {"source": "target", "node": "NULL"}])
+    only = F.expr("if(count(*) = 1, max(node), NULL) AS node")
+    return edges.select(ends).groupBy("source").agg(only).where("node IS NOT NULL")
+
+
+def _reach(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    linked = _with_parents(edges, scratch)
+    roots = linked.where("parent IS NULL").selectExpr("node AS target")
+    exits = scratch.keep(salted_join(edges, roots, "target", "left_semi"))
+    nodes = _measured(linked, exits, scratch)
+    beyond = scratch.keep(_beyond_runs(nodes, exits, scratch))
+
+    known = salted_join(nodes.where("children > 0"), beyond.drop("root"), _RUN, "left")
+    known = salted_join(known, _ring_levels(nodes, beyond), ["root", "depth"], "left")
+    # A way back to its own root takes a node into the rest of its own tree.
+    rest = "CASE WHEN depth + height < tree_height THEN tree_height ELSE aside END"
+    onward = f"run_end - depth + greatest(farthest, if(depth > 0, back + {rest}, NULL))"
+    return known.selectExpr(
+        "node",
+        "children",
+        "coalesce(reached, 0) + if(back IS NULL, size, 0) - 1 AS descendants",
+        f"int(greatest(height, {onward})) AS max_hops",
+    )
 
 
 def _with_parents(edges: DataFrame, scratch: Scratch) -> DataFrame:

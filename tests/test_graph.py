@@ -118,6 +118,7 @@ def test_descendant_counts(edges):
 
 def test_long_chains_that_end_in_a_merge_a_diamond_or_a_ring_list_no_pairs(step_sizes):
     endings = [[(-1, 999)], [(997, -1), (-1, 999)], [(0, 999)], [(999, 990)], [(999, 0)]]
+    endings.append([(-node, node) for node in range(1, 1000)])
     shapes = enumerate(chain(1000) + ending for ending in endings)
     links = [(a + 2000 * n, b + 2000 * n) for n, shape in shapes for a, b in shape]
     assert_counts_descendants(links)
