@@ -101,7 +101,8 @@ class _Slots:
             if block.position in template and template[block.position].pages >= MIN_WORDING_PAGES
         }
         self._filled = [block for block in layout.blocks if block.position not in self._wording]
-        self._headlines = [block for block in self._filled if block.element.tag == "h1"]
+        # A first-level heading that is only a link is the name of the site.
+        self._headlines = [b for b in self._filled if b.element.tag == "h1" and b.prose]
 
         # For each container, the prose that differs from page to page.
         self._varying = {holder: self._usual_prose(holder) for holder in layout.prose}

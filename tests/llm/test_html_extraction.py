@@ -136,10 +136,11 @@ def test_a_line_that_many_articles_share_is_kept(spark):
         ("<div class=a><p>tie</p></div><div class=b><p>too</p></div>", "tie"),
         ("<div><p>a<section><h2>b</h2><p>long</section><section>c<br>d", "a\nb\nlong\nc\nd"),
         ("<div><p>the story<ul><li><a href=/>more</a></ul></div>", "the story"),
+        ("<h1><a href=/>Site</a></h1><div>buy this now</div><article>story</article>", "story"),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
         ("&#" + "9" * 5000 + "; &#" + "0" * 5000 + "65;", "\ufffd A"),
     ],
-    ids=range(11),
+    ids=range(12),
 )
 def test_single_pages(html, text):
     assert main_text(html, []) == text
