@@ -10,8 +10,6 @@ Each text is fingerprinted where it is read: there is no shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,6 +23,7 @@ WINDOW = 40
 
 _BASE = 0x9E3779B97F4A7C15
 _CHARACTERS_AT_ONCE = 1 << 15
+_LAST_WHITE_SPACE = 0x3000
 
 
 def fingerprint_documents(docs: DataFrame, gram: int = GRAM, window: int = WINDOW) -> DataFrame:
@@ -42,13 +41,11 @@ def fingerprint(text: Column | str, gram: int = GRAM, window: int = WINDOW) -> C
         raise ValueError("gram and window must be positive")
 
     @F.arrow_udf("array<struct<hash: bigint, position: int>>")
-    def winnow(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        winnower = _Winnower(gram, window)
-        for texts in batches:
-            hashes, positions = zip(*map(winnower.select, values_of(texts)))
-            fields = np.concatenate(hashes).view(np.int64), np.concatenate(positions)
-            pairs = pa.StructArray.from_arrays(fields, ["hash", "position"])
-            yield lists_of(pairs, [len(kept) for kept in hashes])
+    def winnow(texts: pa.Array) -> pa.Array:
+        hashes, positions = zip(*map(_Winnower(gram, window).select, values_of(texts)))
+        fields = np.concatenate(hashes).view(np.int64), np.concatenate(positions)
+        pairs = pa.StructArray.from_arrays(fields, ["hash", "position"])
+        return lists_of(pairs, [len(kept) for kept in hashes])
 
     return winnow(whole_text(text))
 
@@ -97,10 +94,10 @@ class _Winnower:
         longest = _CHARACTERS_AT_ONCE + self._passage
         self._powers = np.cumprod(np.full(longest, _BASE, np.uint64))
         self._inverses = np.cumprod(np.full(longest, pow(_BASE, -1, 1 << 64), np.uint64))
-        # What each code point adds to a hash. White space has zero, and is skipped.
-        every = np.arange(0x110000, dtype=np.uint32)
-        self._values = np.where(np.char.isspace(every.view("U1")), 0, every + 1)
-        self._values[ord("A") : ord("Z") + 1] += ord("a") - ord("A")
+        # What is added to a code point before it is hashed. White space has zero, and is skipped.
+        signs = np.arange(_LAST_WHITE_SPACE + 2, dtype=np.uint32).view("U1")
+        self._shifts = np.where(np.char.isspace(signs), 0, 1).astype(np.uint8)
+        self._shifts[ord("A") : ord("Z") + 1] += ord("a") - ord("A")
 
     def select(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         values, places = np.empty(0, np.uint32), np.empty(0, np.int32)
@@ -113,9 +110,10 @@ class _Winnower:
             positions.append(places[chosen])
 
         for start in range(0, len(text), _CHARACTERS_AT_ONCE):
-            read = self._values.take(code_points(text[start : start + _CHARACTERS_AT_ONCE]))
-            visible = np.flatnonzero(read != 0)
-            values = np.concatenate([values[-self._passage :], read[visible]])
+            codes = code_points(text[start : start + _CHARACTERS_AT_ONCE])
+            shifts = self._shifts.take(codes, mode="clip")
+            visible = np.flatnonzero(shifts != 0)
+            values = np.concatenate([values[-self._passage :], (codes + shifts)[visible]])
             places = np.concatenate([places[-self._passage :], visible + start], dtype=np.int32)
             if len(values) >= self._passage:
                 keep_minima(self._gram, self._window)
