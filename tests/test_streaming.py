@@ -127,9 +127,13 @@ def test_streamed_payments_equal_a_rebuild(spark, run_with_stop, parts, awkward_
     assert len(applied) == 3 and not any(batch.startswith("None") for batch in applied)
 
 
-def test_each_transaction_is_passed_on_once(spark, run_with_stop, parts, awkward_dir, tmp_path):
+@pytest.mark.parametrize("storms", [True, False])
+def test_each_transaction_is_passed_on_once(
+    spark, run_with_stop, parts, awkward_dir, tmp_path, storms
+):
     def start(target, inbox):
-        return cleansing.start_deduplication(parquet_stream(spark, inbox, 1), target, BILLING, 3)
+        charges = parquet_stream(spark, inbox, 1)
+        return cleansing.start_deduplication(charges, target, BILLING, 3, expect_storms=storms)
 
     result = run_with_stop(start, parts("billing_transactions"))
     unique = result.silver.read("unique_billing_transactions")
