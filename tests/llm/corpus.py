@@ -30,6 +30,9 @@ CLASHING = (
     "seed host path labels keys classes page count n_tokens lang_pred spans target"
 ).split()
 
+# Insults made up for the tests.
+INSULTS = ("grumbok", "snarfle", "vexling")
+
 
 def prose(seed: int, words: int, letters: str = "abcdefghijklmnopqrstuvwxyz") -> str:
     """Random words, a few of them frequent, from a vocabulary that the letters fix."""
@@ -39,6 +42,14 @@ def prose(seed: int, words: int, letters: str = "abcdefghijklmnopqrstuvwxyz") ->
     return " ".join(choice.choices(vocabulary, weights, k=words))
 
 
+def insulting(seed: int, length: int, insults: Sequence[str] = INSULTS) -> str:
+    """Prose in which every twenty-fifth word is an insult."""
+    choice, words = random.Random(seed), prose(seed, length).split()
+    for place in range(0, length, 25):
+        words[place] = choice.choice(insults)
+    return " ".join(words)
+
+
 def documents(spark: SparkSession, rows: Sequence[Sequence], more: str = "") -> DataFrame:
     """``(doc_id, text)`` rows with the ``more`` columns, dealt over several partitions."""
     return small_frame(spark, rows, f"doc_id bigint, text string{more}").repartition(3)

@@ -7,8 +7,7 @@ import pytest
 import corpus_pipeline
 from assayer.frames import small_frame
 from assayer.sources.scratch import materialize
-from tests.llm.corpus import ODD_ROWS, documents, ordered, prose, with_clashes
-from tests.llm.test_toxicity import insulting
+from tests.llm.corpus import ODD_ROWS, documents, insulting, ordered, prose, with_clashes
 
 PASSAGE = prose(7777, 30)
 CLEAN = {n: prose(n, 80) for n in range(100)}

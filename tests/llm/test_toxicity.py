@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import random
 from collections import Counter
 from itertools import pairwise
 
@@ -13,17 +12,7 @@ from assayer.frames import small_frame
 from assayer.llm import kneser_ney, queries
 from assayer.llm.kneser_ney import fit_model_pair
 from assayer.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
-from tests.llm.corpus import ODD_ROWS, documents, ordered, prose, with_clashes
-
-# Insults made up for the test.
-INSULTS = ["grumbok", "snarfle", "vexling"]
-
-
-def insulting(seed, length, insults=INSULTS):
-    choice, words = random.Random(seed), prose(seed, length).split()
-    for place in range(0, length, 25):
-        words[place] = choice.choice(insults)
-    return " ".join(words)
+from tests.llm.corpus import ODD_ROWS, documents, insulting, ordered, prose, with_clashes
 
 
 def labels(spark, rows):
