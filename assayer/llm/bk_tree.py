@@ -7,12 +7,14 @@ from ``d - radius`` to ``d + radius``.
 Searching every tree for every fingerprint would be quadratic. So the bits are cut into blocks, of
 which two close fingerprints can differ in ``radius`` at most, and for each choice of the other
 blocks the fingerprints are sharded by those bits. Close ones are then sure to share a shard.
+A large group of near copies overfills its shards, which are dealt again by further bits.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations
+from random import Random
 from typing import NamedTuple
 
 import numpy as np
@@ -20,14 +22,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assayer.frames import union_all
 from assayer.operators.skew import salted_join
-from assayer.sources.scratch import Scratch
+from assayer.sources.scratch import Scratch, Stored
 
 BITS = 64
 
 # A shard with more fingerprints is split into trees of about this size, which all of it probes.
 TREE_NODES = 2048
 
+# A shard of more trees is overfull: its searches, which grow with their square, outweigh the rest.
+MOST_TREES = 16
+
 # A forest up to this size is broadcast. Of a larger one, each tree goes to its own shard only.
 MAX_BROADCAST_BYTES = 4 << 20
 
@@ -89,9 +95,7 @@ def shard_masks(size: int, radius: int) -> list[int]:
     blocks = radius + 1
     while blocks < BITS and size >> (BITS * (blocks - radius) // blocks) > TREE_NODES:
         blocks += 1
-    bits = [sum(1 << bit for bit in range(block, BITS, blocks)) for block in range(blocks)]
-    masks = [sum(chosen) for chosen in combinations(bits, blocks - radius)]
-    return np.array(masks, np.uint64).view(np.int64).tolist()
+    return _block_masks(range(BITS), blocks, radius)
 
 
 def spanning_links(fingerprints: DataFrame, size: int, radius: int, scratch: Scratch) -> DataFrame:
@@ -100,20 +104,9 @@ def spanning_links(fingerprints: DataFrame, size: int, radius: int, scratch: Scr
     Every link within ``radius`` is found, but a task passes on only one edge per fingerprint, to
     the smallest that it reaches there. A dense group therefore never becomes all of its pairs.
     """
-    masks = shard_masks(size, radius)
-    entries = size * len(masks)
-    per_mask = 1 + 2 * size // TREE_NODES
-    shards = (
-        f"{index * per_mask}L + pmod(xxhash64(fingerprint & {mask}L), {per_mask})"
-        for index, mask in enumerate(masks)
-    )
-    placed = fingerprints.selectExpr("fingerprint", f"explode(array({', '.join(shards)})) AS shard")
-    parts = F.ceil(F.count("*") / TREE_NODES).alias("parts")
-    crowded = scratch.keep(placed.groupBy("shard").agg(parts).where("parts > 1"))
+    placed, entries = _sharded(fingerprints, size, radius, scratch)
     forest = scratch.keep(
-        salted_join(placed, crowded, "shard", "left", size=entries)
-        .fillna(1, "parts")
-        .withColumn("part", F.expr("pmod(hash(fingerprint), parts)"))
+        placed.selectExpr("fingerprint", "shard", "parts", "pmod(hash(fingerprint), parts) AS part")
         .groupBy("shard", "part")
         .applyInArrow(_grow_tree, _TREE_SCHEMA)
     )
@@ -135,8 +128,56 @@ def spanning_links(fingerprints: DataFrame, size: int, radius: int, scratch: Scr
     )
 
 
+def _block_masks(bits: Sequence[int], blocks: int, radius: int) -> list[int]:
+    """Deal the bits into blocks in turn, and give a signed mask for all but any ``radius``."""
+    dealt = [sum(1 << bit for bit in bits[block::blocks]) for block in range(blocks)]
+    masks = [sum(chosen) for chosen in combinations(dealt, blocks - radius)]
+    return np.array(masks, np.uint64).view(np.int64).tolist()
+
+
+def _sharded(
+    fingerprints: DataFrame, size: int, radius: int, scratch: Scratch
+) -> tuple[DataFrame, int]:
+    """Each fingerprint in each of its shards, with the shard's ``parts``; and at most how many.
+
+    Two close fingerprints that agree under a mask also agree in one of any ``radius + 1`` blocks of
+    bits. Adding each block to the masks of overfull shards thus splits them and parts no link. That
+    is repeated for as long as it saves searches.
+    """
+    overfull, searches = F.col("parts") > MOST_TREES, F.expr("coalesce(sum(parts * parts), 0)")
+    masks = shard_masks(size, radius)
+    entries, settled = size * len(masks), []
+    unmasked = fingerprints.selectExpr("fingerprint", "0L AS mask")
+    placed, crowded = _deal(unmasked, masks, entries, 0, scratch)
+    while crowded.matching:
+        trees, before = crowded.rows.where(overfull).agg(F.sum("parts"), searches).first()
+        masks = _block_masks(Random(len(settled)).sample(range(BITS), BITS), radius + 1, radius)
+        waiting = scratch.keep(placed.where(overfull).select("fingerprint", "mask"))
+        added = trees * TREE_NODES * len(masks)
+        finer, crowded = _deal(waiting, masks, added, entries, scratch)
+        if trees * len(masks) + crowded.rows.agg(searches).first()[0] >= before:
+            break
+        settled.append(placed.where(~overfull))
+        placed, entries = finer, entries + added
+    return union_all([*settled, placed]), entries
+
+
+def _deal(
+    rows: DataFrame, masks: list[int], entries: int, first_shard: int, scratch: Scratch
+) -> tuple[DataFrame, Stored]:
+    """The rows sharded under their own mask widened by each of ``masks``; and the crowded shards."""
+    widened = F.array(*(F.col("mask").bitwiseOR(F.lit(mask)) for mask in masks))
+    shard = f"pmod(xxhash64(mask, fingerprint & mask), {1 + 2 * entries // TREE_NODES})"
+    dealt = rows.withColumn("mask", F.explode(widened))
+    dealt = dealt.withColumn("shard", F.expr(shard) + first_shard)
+    sizes = dealt.groupBy("shard").agg(F.ceil(F.count("*") / TREE_NODES).alias("parts"))
+    crowded = scratch.keep_counted(sizes.where("parts > 1"), F.col("parts") > MOST_TREES)
+    placed = salted_join(dealt, crowded.rows, "shard", "left", size=entries)
+    return placed.fillna(1, "parts"), crowded
+
+
 def _grow_tree(members: pa.Table) -> pa.Table:
-    tree = BKTree.build(np.sort(members["fingerprint"].to_numpy()))
+    tree = BKTree.build(np.unique(members["fingerprint"].to_numpy()))
     place = {name: members[name][:1] for name in ("shard", "parts", "part")}
     return pa.table({**place, "nodes": [tree.nodes], "parents": [tree.parents]})
 

@@ -11,8 +11,9 @@ Two models fitted apart would differ mostly by chance, as the smaller class has
 words. Here the classes share their counts. A stem, word or bigram is split between them by its own
 evidence only where that is clear; a rare one takes the split of what it backs off to.
 
-Spark counts every bigram. The most frequent entries of each order are kept and the others give
-their mass to the backoff weights, which bounds the model whatever it is fitted on.
+Spark counts and splits every entry. The model then keeps those that tell the classes apart, however
+rare they are, and fills up with the most frequent of the rest. An entry that is left out gives its
+mass to its backoff, which is split in the same way.
 """
 
 from __future__ import annotations
@@ -25,10 +26,11 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayer.llm.arrays import letters_only, lists_of, run_starts, scramble, values_of, word_pieces
+from assayer.operators.skew import salted_join
 from assayer.sources.scratch import Scratch
 
 # The most bigrams, words and stems that a model keeps: about 28 MB in all.
@@ -47,6 +49,8 @@ _SPELLINGS = 1 << 12
 _BOUNDARY = 0
 _WORDS_AT_ONCE = 1 << 19
 _PARCELS_PER_TASK = 8
+# Entries are kept by grade: eight to each doubling of the count, and telling ones above all others.
+_GRADE = "floor(8 * log2(n)) + if(telling, 8 * 64, 0)"
 
 # A bigram's occurrences, and its evidence: the texts of either class that have it.
 _HASHES = ["stem", "word", "previous"]
@@ -129,8 +133,11 @@ def fit_model_pair(examples: DataFrame, max_entries: int = MAX_ENTRIES) -> Model
             )
         )
         totals = words.selectExpr("count(*)", "sum(n)", "sum(yes)", "sum(no)").fillna(0).first()
-        kept = [_most_frequent(table, max_entries) for table in (bigrams, words, stems)]
-    return _estimate(*kept, *totals)
+        word_types, bigram_types, yes, no = totals
+        overall = (yes + 1) / (yes + no + 2)
+        orders = _split_orders(bigrams, words, stems, overall, scratch)
+        kept = [_best_entries(entries, max_entries) for entries in orders]
+    return _estimate(*kept, word_types, bigram_types, overall)
 
 
 def _ended(pieces: Iterator[list[bytes]]) -> Iterator[list[bytes]]:
@@ -189,12 +196,45 @@ def _tally(read: Words, labels: np.ndarray) -> tuple[np.ndarray, ...]:
     )
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> pd.DataFrame:
-    """The rows above the lowest count ``n`` that leaves at most ``limit`` of them."""
-    grade = F.floor(F.log2("n") * 8)
-    sizes = counts.groupBy(grade.alias("grade")).count().toArrow().to_pandas().set_index("grade")
+def _split_orders(
+    bigrams: DataFrame, words: DataFrame, stems: DataFrame, overall: float, scratch: Scratch
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The entries of the three orders, each split between the classes given the order below."""
+
+    def backed_by(entries: DataFrame, lower: DataFrame, key: str) -> DataFrame:
+        leaning = lower.where(F.col("share") != overall).selectExpr(key, "share AS backoff")
+        return salted_join(entries, scratch.keep(leaning), key, "left").fillna(overall, "backoff")
+
+    stems = _split(stems.withColumn("backoff", F.lit(overall)))
+    words = _split(backed_by(words, stems, "stem"))
+    bigrams = _split(backed_by(bigrams, words, "word"))
+    # A bigram's probability needs the uses of its first word, which must therefore stay with it.
+    openers = bigrams.where("telling").selectExpr("previous AS word", "true AS opens").distinct()
+    words = words.join(scratch.keep(openers), "word", "left")
+    return bigrams, words.withColumn("telling", F.coalesce("opens", "telling")).drop("opens"), stems
+
+
+def _split(entries: DataFrame) -> DataFrame:
+    """Add class 1's ``share`` of each count: its own if that is ``telling``, else ``backoff``."""
+    yes, seen, backoff = F.col("yes"), F.col("yes") + F.col("no"), F.col("backoff")
+
+    def errors_above(odds: float) -> Column:
+        rate = backoff * odds / (backoff * odds + 1 - backoff)
+        return (yes - seen * rate) / F.sqrt(seen * rate * (1 - rate) + 0.25)
+
+    more = errors_above(_CLEAR_ODDS) > _CLEAR_ERRORS
+    less = errors_above(1 / _CLEAR_ODDS) < -_CLEAR_ERRORS
+    share = F.when(F.col("telling"), (yes + backoff) / (seen + 1)).otherwise(backoff)
+    judged = entries.withColumn("telling", more | less).withColumn("share", share)
+    return judged.drop("yes", "no", "backoff")
+
+
+def _best_entries(entries: DataFrame, limit: int) -> pd.DataFrame:
+    """The entries above the lowest grade that leaves at most ``limit`` of them."""
+    grade = F.expr(_GRADE)
+    sizes = entries.groupBy(grade.alias("grade")).count().toArrow().to_pandas().set_index("grade")
     fitting = sizes["count"].sort_index(ascending=False).cumsum() <= limit
-    kept = counts.where(grade.isin(fitting.index[fitting].tolist())).toArrow().to_pandas()
+    kept = entries.where(grade.isin(fitting.index[fitting].tolist())).toArrow().to_pandas()
     hashes = kept.columns.intersection(_HASHES).tolist()
     kept[hashes] = kept[hashes].astype(np.int64) & 0xFFFFFFFF
     return kept.sort_values(hashes, ignore_index=True)
@@ -206,15 +246,10 @@ def _estimate(
     stems: pd.DataFrame,
     word_types: int,
     bigram_types: int,
-    yes: int,
-    no: int,
+    overall: float,
 ) -> ModelPair:
-    overall = (yes + 1) / (yes + no + 2)
     stems, words = stems.set_index("stem"), words.set_index("word")
     bigrams = bigrams[bigrams["previous"].isin(words.index)]
-    stems["share"] = _share(stems, overall)
-    words["share"] = _share(words, words["stem"].map(stems["share"]).fillna(overall))
-    share = _share(bigrams, bigrams["word"].map(words["share"]).fillna(overall))
 
     def one_order(entries: pd.DataFrame, contexts: np.ndarray, totals) -> tuple[pd.DataFrame, ...]:
         """The discounted probability of each entry, and the mass that each context has left."""
@@ -231,7 +266,7 @@ def _estimate(
 
     previous = bigrams["previous"].to_numpy()
     uses = words["uses"].reindex(previous)
-    pairs, backoffs = one_order(bigrams.assign(share=share), previous, uses)
+    pairs, backoffs = one_order(bigrams, previous, uses)
     known_words, to_stems = lower_order(words, bigram_types)
     known_stems, to_unknown = lower_order(stems, word_types)
     return ModelPair(
@@ -243,19 +278,6 @@ def _estimate(
     )
 
 
-def _share(entries: pd.DataFrame, backoff: float | pd.Series) -> pd.Series:
-    """The part of each entry's count that goes to class 1: its own if clear, else ``backoff``."""
-    yes, seen = entries["yes"], entries["yes"] + entries["no"]
-
-    def errors_above(odds: float) -> pd.Series:
-        rate = backoff * odds / (backoff * odds + 1 - backoff)
-        return (yes - seen * rate) / np.sqrt(seen * rate * (1 - rate) + 0.25)
-
-    more = errors_above(_CLEAR_ODDS) > _CLEAR_ERRORS
-    less = errors_above(1 / _CLEAR_ODDS) < -_CLEAR_ERRORS
-    return ((yes + backoff) / (seen + 1)).where(more | less, backoff)
-
-
 def _look_up(table: pd.DataFrame, keys: np.ndarray, default: float) -> np.ndarray:
     rows = np.vstack([table.to_numpy(), [default, default]], dtype=np.float32, casting="unsafe")
     return rows.take(table.index.get_indexer(keys), axis=0)

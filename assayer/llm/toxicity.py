@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from assayer.llm.arrays import lists_of, scramble, values_of
 from assayer.llm.columns import unused_name, whole_text
-from assayer.llm.kneser_ney import ModelPair, fit_model_pair, read_words
+from assayer.llm.kneser_ney import MAX_ENTRIES, ModelPair, fit_model_pair, read_words
 from assayer.sources.scratch import Scratch
 
 # The most labelled documents that a model learns from. Their ids are broadcast.
@@ -39,7 +39,10 @@ class ToxicityModel(NamedTuple):
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = MAX_EXAMPLES,
+    max_entries: int = MAX_ENTRIES,
 ) -> ToxicityModel:
     """Learn from the whole texts of the documents that have a ``(doc_id, toxic)`` label.
 
@@ -47,6 +50,9 @@ def fit_toxicity_model(
     ignored, and an id with both labels is toxic. Of texts that are copies or near copies only the
     first is learned from, so that it cannot pass its own wording off as typical of its class.
     If nothing tells the classes apart, every text gets one score, on the side of the larger class.
+
+    ``max_entries`` bounds the bigrams, the words and the stems that are broadcast. Those that tell
+    the classes apart come first, so a growing vocabulary does not crowd out rare toxic words.
     """
     marks = (
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
@@ -55,11 +61,12 @@ def fit_toxicity_model(
     )
     texts = docs.select("doc_id", whole_text().alias("text"))
     with Scratch(docs.sparkSession, "examples") as scratch:
-        drawn = scratch.keep(marks.orderBy(F.xxhash64("doc_id")).limit(max_examples))
+        drawn = _draw(marks, max_examples, scratch)
         originals = scratch.keep(_originals(texts.join(F.broadcast(drawn), "doc_id")))
         examples = texts.join(F.broadcast(originals), "doc_id")
 
-        tables = docs.sparkSession.sparkContext.broadcast(tuple(fit_model_pair(examples)))
+        pair = fit_model_pair(examples, max_entries)
+        tables = docs.sparkSession.sparkContext.broadcast(tuple(pair))
         measured = (
             examples.select("doc_id", "label", _log_likelihoods(tables).alias("logs"))
             .groupBy("doc_id", "label")
@@ -107,6 +114,17 @@ def _log_likelihoods(tables: Broadcast) -> Column:
     return measure(whole_text())
 
 
+def _draw(marks: DataFrame, size: int, scratch: Scratch) -> DataFrame:
+    """The ``size`` rows with the smallest hashes of their distinct ids, or all of them."""
+    stored = scratch.keep_counted(marks)
+    if stored.size <= size:
+        return stored.rows
+    # One task makes the final choice, so only about twice as many rows as are wanted go there.
+    lot = F.xxhash64("doc_id")
+    likely = stored.rows.where(lot / 2.0**64 + 0.5 <= (2 * size + 100) / stored.size)
+    return scratch.keep(likely.orderBy(lot).limit(size))
+
+
 def _originals(examples: DataFrame) -> DataFrame:
     """``(doc_id, label)`` of the examples that are the first to have most of their min-hashes."""
 

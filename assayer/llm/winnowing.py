@@ -60,16 +60,22 @@ def likeness(left: Column, right: Column) -> Column:
 def matches(left: Column, right: Column) -> Column:
     """Where two texts agree: the first ``(left, right)`` positions of each hash that they share.
 
-    Both fingerprints must be columns of the frame already.
+    The pairs come in the order of the left text. Both fingerprints must be columns of the frame
+    already. They are merged by one sort, so long texts cost no more per hash than short ones.
     """
 
-    def position(pairs: Column, value: Column) -> Column:
-        return F.element_at(pairs["position"], F.array_position(pairs["hash"], value).cast("int"))
+    def mirrored(kept: Column) -> Column:
+        return kept.withField("position", F.bitwise_not(kept["position"]))
 
-    return F.transform(
-        F.array_intersect(left["hash"], right["hash"]),
-        lambda h: F.struct(position(left, h).alias("left"), position(right, h).alias("right")),
-    )
+    def meeting(one: Column, other: Column) -> Column:
+        before, after = F.bitwise_not(one["position"]), other["position"]
+        shared = (one["hash"] == other["hash"]) & (before >= 0) & (after >= 0)
+        return F.when(shared, F.struct(before.alias("left"), after.alias("right")))
+
+    # With the left positions mirrored below zero, the first ones of a hash sort next to each other.
+    merged = F.sort_array(F.concat(F.transform(left, mirrored), right))
+    following = F.slice(merged, 2, F.array_size(left) + F.array_size(right))
+    return F.sort_array(F.array_compact(F.zip_with(merged, following, meeting)))
 
 
 def window_minima(hashes: np.ndarray, window: int) -> np.ndarray:

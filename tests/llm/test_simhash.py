@@ -94,6 +94,19 @@ def test_crowded_shards_lose_no_link(spark, monkeypatch, small_hot_keys, broadca
     assert groups_of(values, links) == groups_of(values, close_pairs(values, 2))
 
 
+def test_overfull_shards_are_dealt_again_and_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(bk_tree, "TREE_NODES", 8)
+    # All agree under one of the first masks, and so begin in one shard of over a hundred trees.
+    values = sorted({value & ~bk_tree.shard_masks(1000, 2)[0] for value in clustered(1200)})
+    frame = small_frame(spark, [(value,) for value in values], "fingerprint bigint")
+    with Scratch(spark, "test") as scratch:
+        placed, entries = bk_tree._sharded(frame, len(values), 2, scratch)
+        most_trees, rows = placed.selectExpr("max(parts)", "count(*)").first()
+        links = bk_tree.spanning_links(frame, len(values), 2, scratch).collect()
+    assert len(values) > 800 and most_trees <= bk_tree.MOST_TREES and rows <= entries
+    assert groups_of(values, links) == groups_of(values, close_pairs(values, 2))
+
+
 def test_groups_equal_all_pairs(spark, rows, small_hot_keys):
     signatures = [(key, simhash(text)) for key, text in rows]
     values = {value for _, value in signatures}

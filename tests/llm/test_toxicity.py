@@ -9,9 +9,10 @@ from itertools import pairwise
 import pytest
 
 from assayer.frames import small_frame
-from assayer.llm import kneser_ney, queries
+from assayer.llm import kneser_ney, queries, toxicity
 from assayer.llm.kneser_ney import fit_model_pair
 from assayer.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
+from assayer.sources.scratch import Scratch
 from tests.llm.corpus import ODD_ROWS, documents, insulting, ordered, prose, with_clashes
 
 
@@ -69,6 +70,30 @@ def test_pruned_models_are_still_distributions(spark, max_entries):
     assert alone.tolist() == pytest.approx([1, 1], abs=1e-4)
 
 
+def test_rare_toxic_words_outlast_more_frequent_harmless_ones(spark):
+    # Made-up insults, each used in eight texts. Hundreds of harmless words are more frequent.
+    rare = [f"zq{letter}xv" for letter in "abcdefghij"]
+    toxic = [(n, insulting(n, 24, [rare[n % 10]]), 1) for n in range(80)]
+    toxic = [(n, f"{prose(n + 100, 6)} {text}", mark) for n, text, mark in toxic]
+    clean = [(n, prose(n, 30), 0) for n in range(1000, 3000)]
+    docs = documents(spark, toxic + clean, ", toxic int")
+    model = fit_toxicity_model(docs, docs, max_entries=100)
+    assert max(map(len, model.tables.value[:4])) <= 100
+
+    unseen = [(1, f"{prose(n + 500, 20)} {word}") for n, word in enumerate(rare)]
+    unseen += [(0, prose(n, 30)) for n in range(600, 650)]
+    scored = score_toxicity(documents(spark, unseen), model).collect()
+    assert [row.doc_id for row in scored] == [int(row.score >= 0.5) for row in scored]
+
+
+@pytest.mark.parametrize("size", [0, 40, 6000])
+def test_the_examples_are_the_ids_with_the_smallest_hashes(spark, size):
+    marks = spark.range(5000).selectExpr("xxhash64(id) AS lot", "id AS doc_id")
+    with Scratch(spark, "test") as scratch:
+        drawn = toxicity._draw(marks, size, scratch).collect()
+    assert sorted(drawn) == sorted(marks.collect())[:size]
+
+
 def test_unseen_texts_and_unseen_forms_of_a_word(spark, model):
     clean = [(0, prose(n, 30 + n % 200)) for n in range(1000, 1100)]
     toxic = [(1, insulting(n, 30 + n % 200)) for n in range(2000, 2030)]

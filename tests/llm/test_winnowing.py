@@ -8,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from assayer.frames import small_frame
 from assayer.llm import winnowing
 from assayer.llm.arrays import scramble
 from assayer.llm.winnowing import fingerprint, fingerprint_documents, likeness, matches
@@ -82,3 +83,14 @@ def test_no_shuffle_and_no_rows(spark):
     texts = spark.range(3).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
     assert "Exchange" not in plan_of(fingerprint_documents(texts))
     assert fingerprint_documents(documents(spark, [])).collect() == []
+
+
+def test_matches_are_the_first_positions_of_every_shared_hash(spark):
+    long, other = prose(1, 200_000), prose(2, 500)
+    texts = [(f"{other} {long} {other}", f"{long} {other} {other}"), (None, other), ("", "")]
+    pairs = small_frame(spark, texts, "one string, other string").select(
+        fingerprint("one").alias("one"), fingerprint("other").alias("other")
+    )
+    for *sides, found in pairs.select("*", matches(F.col("one"), F.col("other"))).collect():
+        left, right = (dict(reversed(side)) for side in sides)
+        assert found == sorted((left[value], right[value]) for value in left.keys() & right.keys())
