@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayer.functions.text import folded
+from assayer.operators.prefix_sums import with_sum_before
 from assayer.operators.skew import blocked_join, salted_join
 from assayer.sources.scratch import Scratch, Stored
 from assayer.standards.catalog import MIN_TABLE_COLUMNS
@@ -120,24 +121,25 @@ def _split_crowds(
 
     crowded = entries.rows.where(is_crowded)
     members = salted_join(names, crowded.select("table_id", "size").distinct(), "table_id")
-    split = salted_join(scratch.keep(_rarest_names(members, threshold)), crowded, "table_id")
+    rarest = _rarest_names(scratch.keep(members), threshold, scratch)
+    split = salted_join(scratch.keep(rarest), crowded, "table_id")
     split = split.withColumn("bucket", F.xxhash64("bucket", "name")).drop("name")
     return scratch.keep(roomy.unionByName(split))
 
 
-def _rarest_names(names: DataFrame, threshold: float) -> DataFrame:
+def _rarest_names(names: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
     """One more of each table's rarest names than a similar table could lack.
 
     Two similar tables therefore have one of these in common. The smaller of the two must share a
-    greater part of its names, so in that role a table needs fewer. Only tables that resemble a
-    crowd of others get here, so none of them holds much of the catalog.
+    greater part of its names, so in that role a table needs fewer. Names are ranked by a prefix
+    sum, so no task sorts all those of a huge table.
     """
-    by_rarity = Window.partitionBy("table_id").orderBy("count", "name")
+    counted = salted_join(names, names.groupBy("name").count(), "name").withColumn("one", F.lit(1))
+    ranked = with_sum_before(counted, ["table_id"], ["count", "name"], "one", scratch)
     # The share of a table's names from this one on. The slack only ever admits one name more.
-    remaining = 1 - (F.row_number().over(by_rarity) - 1) / F.col("size") + 1e-9
+    remaining = 1 - F.col("before") / F.col("size") + 1e-9
     return (
-        salted_join(names, names.groupBy("name").count(), "name")
-        .select("table_id", "name", remaining.alias("remaining"))
+        ranked.select("table_id", "name", remaining.alias("remaining"))
         .where(F.col("remaining") >= threshold)
         .withColumn("as_smaller", F.col("remaining") >= 2 * threshold / (1 + threshold))
         .drop("remaining")
