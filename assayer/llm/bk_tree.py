@@ -165,7 +165,7 @@ def _sharded(
 def _deal(
     rows: DataFrame, masks: list[int], entries: int, first_shard: int, scratch: Scratch
 ) -> tuple[DataFrame, Stored]:
-    """The rows sharded under their own mask widened by each of ``masks``; and the crowded shards."""
+    """The rows sharded under their mask widened by each of ``masks``; and the crowded shards."""
     widened = F.array(*(F.col("mask").bitwiseOR(F.lit(mask)) for mask in masks))
     shard = f"pmod(xxhash64(mask, fingerprint & mask), {1 + 2 * entries // TREE_NODES})"
     dealt = rows.withColumn("mask", F.explode(widened))
