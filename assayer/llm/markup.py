@@ -34,6 +34,9 @@ _RAW_TEXT = _words("iframe noembed noframes noscript script style textarea title
 _NOT_PROSE = _words("audio button canvas datalist label object select svg template video")
 _FURNITURE = _words("aside dialog footer form header menu nav")
 
+# The content that a tag, an ARIA role or an item property declares.
+_CONTENT = {"article": "article", "articlebody": "article", "main": "main"}
+
 # The open elements that a start tag ends. Every block also ends an open paragraph.
 _ENDS = {
     "li": _words("li p"),
@@ -48,10 +51,16 @@ _ENDS = {
 _ADVERT_WORDS = _words("ad ads adsense advert advertisement advertising promo sponsor sponsored")
 _FURNITURE_WORDS = _ADVERT_WORDS | _words(
     "alert banner breadcrumb breadcrumbs comment commentlist comments complementary consent "
-    "contentinfo cookie cookies copyright dialog foot footer header login masthead menu modal nav "
-    "navbar navigation newsletter notice pager pagination popup related replies reply search share "
-    "sharing sidebar signup social subscribe toolbar topbar"
+    "contentinfo cookie cookies copyright dialog disqus foot footer gdpr header login masthead "
+    "menu modal nav navbar navigation newsletter notice pager pagination popup recommended related "
+    "replies reply respond responses search share sharing sidebar signup social subscribe toolbar "
+    "topbar trending"
 )
+# Words by which they name an article or a part of one, and the strip at the top of the site.
+_ARTICLE_WORDS = _words("article body content entry intro lead post prose standfirst story text")
+_HEADER_WORDS = _words("header masthead topbar")
+# Names like "has-sidebar" and "tag-social" describe an element without saying what it is.
+_DESCRIBING = ("category-", "has-", "no-", "tag-", "with-", "without-")
 
 _TAG = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)"""
@@ -69,14 +78,20 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*+([0-9]{1,8})?[0-9]*+(?<=[0-9]{9})")
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block element. ``furniture`` and ``content`` say what its own markup declares it to be."""
+    """A block element, with what its own markup declares it to be.
+
+    ``content`` is ``article``, ``main`` or empty, by its tag or role. An ``editorial`` element only
+    has a name that suggests an article, and a ``header`` is the top of a site or of an article.
+    """
 
     tag: str
     name: str
     role: int
     parent: Element | None
     furniture: bool = False
-    content: bool = False
+    header: bool = False
+    editorial: bool = False
+    content: str = ""
     start: int = 0
     end: int = 0
     children: Counter[str] = field(default_factory=Counter)
@@ -145,15 +160,15 @@ class Page:
         if tag in _BREAKS:
             self._end_block()
             return
-        label, words, hidden = _describe(attributes)
+        label, words, content, hidden = _describe(attributes)
         if hidden or tag in _NOT_PROSE or (tag not in _BLOCKS and words & _ADVERT_WORDS):
             self._muted, self._muted_depth = tag, int(not attributes.endswith("/"))
         elif tag in _BLOCKS:
-            self._open_block(tag, f"{tag}.{label}", words)
+            self._open_block(tag, f"{tag}.{label}", words, content)
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
 
-    def _open_block(self, tag: str, name: str, words: frozenset[str]) -> None:
+    def _open_block(self, tag: str, name: str, words: frozenset[str], content: str) -> None:
         self._end_block()
         while self._current.tag in _ENDS.get(tag, ("p",)):
             self._close()
@@ -169,7 +184,9 @@ class Page:
             _token(path, parent.role),
             parent,
             furniture=is_reply or tag in _FURNITURE or not words.isdisjoint(_FURNITURE_WORDS),
-            content=tag in ("article", "main") or "articlebody" in words,
+            header=tag == "header" or not words.isdisjoint(_HEADER_WORDS),
+            editorial=not words.isdisjoint(_ARTICLE_WORDS),
+            content=_CONTENT.get(tag, content),
             start=len(self.tokens),
         )
         self.elements.append(self._current)
@@ -214,15 +231,14 @@ def _token(text: str, within: int) -> int:
     return xxh3_64_intdigest(text.encode(), within) >> 1
 
 
-def _describe(attributes: str) -> tuple[str, frozenset[str], bool]:
-    """A tag's first class or else its id, the words of its names, and whether it is hidden."""
+def _describe(attributes: str) -> tuple[str, frozenset[str], str, bool]:
+    """A tag's first class or else its id, the words of its names, its content, and if it hides."""
     if not _TELLING_ATTRIBUTE.search(attributes):
-        return "", frozenset(), False
+        return "", frozenset(), "", False
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
-    # Names like "has-sidebar" and "tag-social" describe an element without saying what it is.
-    telling = (name for name in names if not name.startswith(("has-", "no-", "tag-", "category-")))
+    telling = (name for name in names if not name.startswith(_DESCRIBING))
     words = {part.lower() for name in telling for part in _NAME_PART.findall(name)}
-    words.add(values.get("itemprop", "").lower())
+    content = _CONTENT.get((values.get("itemprop") or values.get("role", "")).lower(), "")
     hidden = "hidden" in values or bool(_NOT_DISPLAYED.search(values.get("style", "")))
-    return _SERIAL_NUMBER.sub("", names[0]) if names else "", frozenset(words), hidden
+    return _SERIAL_NUMBER.sub("", names[0]) if names else "", frozenset(words), content, hidden

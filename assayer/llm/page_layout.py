@@ -11,6 +11,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
+from operator import attrgetter
 from typing import NamedTuple
 
 from assayer.llm.markup import CONTAINERS, HEADINGS, LISTS, Block, Element, Page
@@ -40,15 +41,19 @@ class Layout:
         self.page = page
         self.holder: dict[Element, Element] = {page.root: page.root}
         self.declared: dict[Element, Element | None] = {page.root: None}
-        excluded = {page.root: False}
-        wrappers = _wrappers(page)
+        excluded, in_title = {page.root: False}, {page.root: False}
+        wrappers, containers = _wrappers(page), _containers(page)
         for element in page.elements[1:]:
             parent = element.parent
-            self.holder[element] = element if _holds_prose(element) else self.holder[parent]
+            self.holder[element] = element if element in containers else self.holder[parent]
             self.declared[element] = element if element.content else self.declared[parent]
             excluded[element] = excluded[parent] or (element.furniture and element not in wrappers)
-            if element.tag in HEADINGS and self.declared[element] and "header" in parent.name:
-                excluded[element] = excluded[parent.parent]
+            # Of an article's own header, the headings stay and the bylines go.
+            in_article = not excluded[parent] and bool(self.declared[parent] or parent.editorial)
+            carried = in_title[parent] and not element.furniture
+            in_title[element] = carried or (in_article and element.header)
+            if in_title[element] and element.tag in (*HEADINGS, "header"):
+                excluded[element] = element.tag == "header"
         self.blocks = [block for block in page.blocks if not excluded[block.element]]
         self.prose: Counter[Element] = Counter()
         for block in self.blocks:
@@ -147,31 +152,47 @@ class _Slots:
         return max(self._varying, key=merit)
 
     def _region(self, slot: Element) -> Element:
-        """The ``article`` around the slot, or the container of its fellow sections, or itself."""
-        declared = self._layout.declared[slot]
-        if declared and declared.tag != "main":
+        """The ``article`` around the slot, or the container of its other parts, or itself."""
+        declared, parent = self._layout.declared[slot], slot.parent
+        if declared and declared.content == "article":
             return declared
+        if parent is None:
+            return slot
         named = slot.tag == "section" or not slot.name.endswith(".")
-        has_fellows = named and slot.parent and slot.parent.children[slot.name] > 1
-        return slot.parent if has_fellows else slot
+        has_fellows = named and parent.children[slot.name] > 1
+        return parent if has_fellows or self._is_titled_by_parent(slot) else slot
+
+    def _is_titled_by_parent(self, slot: Element) -> bool:
+        """Whether the slot is a body whose headline stands beside it, in a container of both."""
+        parent = slot.parent
+        headlines = [block for block in self._headlines if block.position < slot.end]
+        if not headlines or slot.holds(headlines[-1].position) or parent.tag not in CONTAINERS:
+            return False
+        beside = self._layout.holder[headlines[-1].element] is parent
+        return beside or (parent.editorial and parent.holds(headlines[-1].position))
 
     def _neighbours(self, region: Element, slot: Element) -> set[Element]:
-        """Other slots inside an undeclared region: before or after the article's own text.
-
-        One that begins with a heading of its own is a section of the article.
-        """
+        """Other slots inside an undeclared region: before or after the article's own text."""
         layout = self._layout
-        if region.content and region.tag != "main":
+        if region.content == "article":
             return set()
         first_blocks = {layout.holder[block.element]: block for block in reversed(self._filled)}
-        parts = {
-            holder
-            for holder, first in first_blocks.items()
-            if region.holds(holder.start)
-            and (holder in (region, slot) or first.element.tag in HEADINGS)
-        }
-        if region is slot.parent:
-            parts |= {e for e in first_blocks if e.parent is region and e.name == slot.name}
+        parts = {region, slot}
+
+        def is_part(holder: Element) -> bool:
+            parent, paragraphs = holder.parent, holder.children["p."] > 0
+            is_section = holder.editorial or first_blocks[holder].element.tag in HEADINGS
+            is_cell = layout.holder[parent] is not parent and layout.holder[parent] in parts
+            alike = holder.name == slot.name and (paragraphs or holder.name != "div.")
+            is_fellow = alike and parent is region is slot.parent
+            # The slot that follows the headline may be only the lead of a longer body.
+            longer = paragraphs and self._varying[holder] > self._varying[slot]
+            is_body = longer and parent is slot and slot is not layout.page.root
+            return is_section or is_cell or is_fellow or is_body
+
+        for holder in sorted(first_blocks.keys() - parts, key=attrgetter("start")):
+            if region.holds(holder.start) and is_part(holder):
+                parts.add(holder)
         own = [block.position for block in self._filled if layout.holder[block.element] in parts]
         return {e for e in layout.prose if own and (e.end < own[0] or own[-1] < e.start)}
 
@@ -197,24 +218,39 @@ class _Slots:
         }
 
 
-def _holds_prose(element: Element) -> bool:
-    """Whether this is a container, and not one of a row of divs or cells used as paragraphs."""
-    one_block, siblings = element.end - element.start <= 2, element.parent.children
-    return element.tag in CONTAINERS and not (
-        one_block and siblings[element.name] > 1 and not siblings["p."]
-    )
+def _containers(page: Page) -> set[Element]:
+    """The containers, without rows of divs or cells that stand in for paragraphs."""
+    with_paragraphs = {(e.parent, e.name) for e in page.elements if e.children["p."]}
+
+    def is_paragraph(element: Element) -> bool:
+        one_block, siblings = element.end - element.start <= 2, element.parent.children
+        beside_real_ones = siblings["p."] or (element.parent, element.name) in with_paragraphs
+        return one_block and siblings[element.name] > 1 and not beside_real_ones
+
+    return {e for e in page.elements if e.tag in CONTAINERS and not is_paragraph(e)}
 
 
 def _wrappers(page: Page) -> set[Element]:
-    """The elements that hold the headline and most of the prose: no furniture, whatever named."""
+    """The elements that hold the headline and most of the prose: no furniture, whatever named.
+
+    A ``div`` that is no header need only hold more than lies outside all furniture, so that long
+    comments beside it do not turn the article into a sidebar.
+    """
     landmarks = [element.start for element in page.elements if element.tag in ("h1", "main")]
     positions, before = [block.position for block in page.blocks], [0]
     for block in page.blocks:
         before.append(before[-1] + block.prose)
 
+    furnished = {None: False}
+    for element in page.elements:
+        furnished[element] = element.furniture or furnished[element.parent]
+    free = sum(block.prose for block in page.blocks if not furnished[block.element])
+
     def wraps(element: Element) -> bool:
         first, last = (bisect_left(positions, at) for at in (element.start, element.end))
         headed = bisect_left(landmarks, element.start) < bisect_left(landmarks, element.end)
-        return headed and 2 * (before[last] - before[first]) > before[-1]
+        held = before[last] - before[first]
+        rivals = free if element.tag == "div" and not element.header else before[-1] - held
+        return headed and held > rivals
 
     return {element for element in page.elements if element.furniture and wraps(element)}

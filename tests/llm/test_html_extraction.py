@@ -43,6 +43,19 @@ SITES = {
         "<div class=x><h1>{title}</h1>{body}</div><div class=y><article>{advert}</article></div>"
     ),
     "replies": "<article><h1>{title}</h1>{body}<article>{comments}</article></article>",
+    "lead": (
+        "<div class=a>{menu}</div><div class=b><h1>{title}</h1>{lead}<div class=text>{rest}</div>"
+        "<div class=c>{advert}</div></div><div class=d>{comments}</div>"
+    ),
+    "interrupted": (
+        "<div role=main><h1>{title}</h1><div>{lead}</div><div class=promo>{advert}</div>"
+        "<div>{rest}</div><div>{advert}</div><div id=disqus_thread>{comments}</div></div>"
+    ),
+    "blog": (
+        "<div class=masthead><h1>Site</h1><p>{advert}</div><div class='wrap sidebar-right'>"
+        "<div class=post><div class=entry-header><div><h1>{title}</h1></div><p>By {n}</div>"
+        "<div class=entry-content>{body}</div></div></div><div class=responses>{comments}</div>"
+    ),
     "table": (
         "<form><TABLE><TR><TD>{menu}<TD><H1>{title}</H1>{body}<TD>{advert}<TR><TD>{terms}</TABLE>"
     ),
@@ -64,6 +77,8 @@ def published(site, n):
         n=n + 1000,
         title=title,
         body="".join(f"<p>{block}</p>" for block in blocks),
+        lead=f"<p>{blocks[0]}</p>",
+        rest="".join(f"<p>{block}</p>" for block in blocks[1:]),
         menu=f"<ul>{links}</ul>",
         advert=prose(n + 6000, 25),
         terms=prose(5000, 400),
@@ -137,10 +152,16 @@ def test_a_line_that_many_articles_share_is_kept(spark):
         ("<div><p>a<section><h2>b</h2><p>long</section><section>c<br>d", "a\nb\nlong\nc\nd"),
         ("<div><p>the story<ul><li><a href=/>more</a></ul></div>", "the story"),
         ("<h1><a href=/>Site</a></h1><div>buy this now</div><article>story</article>", "story"),
+        ("<div class=a><h1>T</h1><p>lead<div class=b><p>the body</div></div>", "T\nlead\nthe body"),
+        ("<div><h1>T</h1><p>story<table><tr><td>a<tr><td>b</table></div>", "T\nstory\na\nb"),
+        ("<div class=a><p>a longer notice</div><div role=main><p>story</div>", "story"),
+        ("<div class=with-sidebar><div><p>story</div><div class=sidebar>much more</div>", "story"),
+        ("<article><header><div><h1>T</h1></div>by me</header><p>story</article>", "T\nstory"),
+        ("<div class=header><h1>Site</h1><p>slogan</div><footer>a long legal text</footer>", ""),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
         ("&#" + "9" * 5000 + "; &#" + "0" * 5000 + "65;", "\ufffd A"),
     ],
-    ids=range(12),
+    ids=range(18),
 )
 def test_single_pages(html, text):
     assert main_text(html, []) == text
