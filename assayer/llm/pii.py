@@ -26,6 +26,8 @@ _SUPPORT, _DOUBT = 0.35, 0.2
 # Words that suggest a number is not about a person.
 _DOUBTING_WORDS = frozenset("dummy example invoice isbn order sample serial sku version".split())
 _WORD = re.compile(r"[^\W\d_]+")
+# A word on its own. A part of a neighbouring address or domain casts no doubt on a span.
+_FREE_WORD = re.compile(r"(?<![^\W\d_]|@)(?<!\w\.)[^\W\d_]++(?!@|\.[^\W\d_])")
 _NOT_DIGITS = re.compile(r"[^0-9]+")
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "score": "float64"})
 
@@ -45,7 +47,8 @@ class Recognizer:
 
     ``pattern`` is tried only on texts with one of the characters in ``needs``, if any are given.
     If it opens with a run of the class ``opening``, naming that class keeps the search from
-    starting again at every character of a long run, and changes no match.
+    starting again at every character of a long run, and changes no match. A ``fallback`` reports
+    only what no recognizer before it has found.
     """
 
     kind: str
@@ -55,6 +58,7 @@ class Recognizer:
     confirm: Callable[[str], bool] = bool
     needs: str = ""
     opening: str = ""
+    fallback: bool = False
 
     def spans(self, text: str) -> Iterator[Span]:
         """The leftmost matches that do not overlap, without those that fail the check."""
@@ -70,9 +74,9 @@ class Recognizer:
 
     def _score(self, text: str, start: int, end: int) -> float:
         before = text[max(0, start - _CONTEXT_CHARACTERS) : start]
-        nearby = set(_WORD.findall(f"{before} {text[end : end + _CONTEXT_CHARACTERS]}".lower()))
-        supported = not nearby.isdisjoint(self.context.split())
-        doubted = not nearby.isdisjoint(_DOUBTING_WORDS)
+        nearby = f"{before} {text[end : end + _CONTEXT_CHARACTERS]}".lower()
+        supported = not set(_WORD.findall(nearby)).isdisjoint(self.context.split())
+        doubted = not _DOUBTING_WORDS.isdisjoint(_FREE_WORD.findall(nearby))
         return round(min(1.0, self.score + _SUPPORT * supported - _DOUBT * doubted), 2)
 
 
@@ -148,7 +152,7 @@ CIRCUMSTANTIAL = (
         confirm=passes_mod97,
         needs=_DIGITS,
     ),
-    # Short card numbers, and those that run into the next number, such as an expiry date.
+    # Short card numbers, and those beside other numbers, such as an expiry date.
     Recognizer(
         "payment_number",
         r"\b(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})\b",
@@ -184,15 +188,41 @@ CIRCUMSTANTIAL = (
     ),
 )
 
-RECOGNIZERS = CERTAIN + CIRCUMSTANTIAL
+# Certain shapes that run into a neighbouring number, and so fail their check as a whole.
+RUN_TOGETHER = (
+    Recognizer(
+        "payment_number",
+        r"\b(?:[0-9]{16,19}|[0-9]{4}(?:[ -][0-9]{4}){3})\b",
+        score=0.6,
+        context=_CARD_WORDS,
+        confirm=_is_card,
+        needs=_DIGITS,
+        fallback=True,
+    ),
+    Recognizer(
+        "dialled_number",
+        r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{3,4}){2}\b",
+        score=0.6,
+        context=_PHONE_WORDS,
+        confirm=_is_phone,
+        needs="+",
+        fallback=True,
+    ),
+)
+
+RECOGNIZERS = CERTAIN + CIRCUMSTANTIAL + RUN_TOGETHER
 
 
 def scan(
     text: str, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE
 ) -> list[Span]:
     """The spans of one text that reach ``min_score``, by recognizer and then by position."""
-    found = (span for recognizer in recognizers for span in recognizer.spans(text))
-    return [span for span in found if span.score >= min_score]
+    found: list[Span] = []
+    for recognizer in recognizers:
+        known = {span.start for span in found} if recognizer.fallback else ()
+        likely = (span for span in recognizer.spans(text) if span.score >= min_score)
+        found += (span for span in likely if span.start not in known)
+    return found
 
 
 def find_personal_data(

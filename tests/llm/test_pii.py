@@ -69,6 +69,13 @@ def test_certain_kinds_equal_the_plain_patterns(parts):
         ("SSN: 000-45-6789", []),
         ('token = "0123456789abcdef0123456789abcdef"', ["secret"]),
         ("commit 0123456789abcdef0123456789abcdef", []),
+        ('a@example.org token = "0123456789abcdef0123456789abcdef"', ["email", "secret"]),
+        ('an example token = "0123456789abcdef0123456789abcdef"', []),
+        ("+1 (020) 555-0142", ["phone"]),
+        ("+1 (020) 555-0142 192.168.100.200", ["ip", "dialled_number"]),
+        ("4111111111111111", ["card"]),
+        ("4111111111111112 4111111111111111", ["payment_number"]),
+        ("+44 20 7946 0018 4111 1111 1111 1112", ["dialled_number"]),
         ("example version 10.0.0.1, a@b.c_d@e.f", ["email", "email", "ip"]),
     ],
 )
