@@ -28,6 +28,9 @@ MAX_BROADCAST_SEEDS = 100_000
 # seeds, within these powers of two. A full screen lets more seeds through, and loses none.
 _FEWEST_SCREEN_BITS, _MOST_SCREEN_BITS = 20, 23
 
+# A seed with more contexts than this is from wording that many items share, such as a prompt.
+_FEW_CONTEXTS = 64
+
 _STRETCH_WORDS = 4096
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -91,36 +94,72 @@ def flag_contaminated(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
 ) -> DataFrame:
-    """The rows that overlap no item, unchanged. An empty benchmark keeps all of them."""
+    """The rows that overlap no item, unchanged. An empty benchmark keeps all of them.
+
+    One overlap is enough to drop a row. So where many items share their wording, a document that
+    quotes it is compared with one of them, and only if that does not settle it with the others.
+    """
+    items = _item_seeds(benchmark.select(F.lit(0).alias("item_id"), "text"), rule)
+    likely = _likely_hits(docs, items, rule)
+    by_seed = items.rows.groupBy("seed")
+
+    def convicted(hits: DataFrame, known: Stored) -> DataFrame:
+        return materialize(_verified(hits, known, rule).select("key").distinct(), "contaminated")
+
+    if by_seed.count().where(F.col("count") > _FEW_CONTEXTS).isEmpty():
+        keys = convicted(likely, items)
+    else:
+        with Scratch(docs.sparkSession, "shared_wording") as scratch:
+            likely = scratch.keep(likely)
+            one_each = by_seed.agg(F.expr("min(struct(needed, expected, item_id)) AS one"))
+            settled = convicted(likely, scratch.keep_counted(one_each.select("seed", "one.*")))
+            keys = settled.union(convicted(likely.join(settled, "key", "left_anti"), items))
     name = unused_name(docs, "key")
-    keys = _overlaps(docs, benchmark, rule).select(F.col("key").alias(name)).distinct()
-    return docs.join(materialize(keys, "contaminated"), row_key() == F.col(name), "left_anti")
+    return docs.join(keys.toDF(name), row_key() == F.col(name), "left_anti")
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
-    # A seed's context is every word that can share a window with its first word.
-    reach = rule.window - 1
-    context = f"slice(words, place + 1, {2 * reach + 1})"
-    items = Scratch(docs.sparkSession, "seeds").keep_counted(
+    items = _item_seeds(benchmark, rule)
+    return _verified(_likely_hits(docs, items, rule), items, rule)
+
+
+def _context(rule: OverlapRule) -> str:
+    """SQL for every word that can share a window with a seed's first word."""
+    return f"slice(words, place + 1, {2 * rule.window - 1})"
+
+
+def _item_seeds(benchmark: DataFrame, rule: OverlapRule) -> Stored:
+    """Each item's distinct seeds, with the context ``expected`` and the equal words ``needed``."""
+    return Scratch(benchmark.sparkSession, "seeds").keep_counted(
         _seeds(benchmark, F.col("item_id"), rule, padding=0)
         .where(f"offset + place + span <= length AND length >= {rule.shortest_item}")
         .selectExpr(
             "seed",
             "key AS item_id",
-            f"{context} AS expected",
+            f"{_context(rule)} AS expected",
             f"least(length, {rule.window - rule.substitutions}) AS needed",
         )
         .distinct()
     )
+
+
+def _likely_hits(docs: DataFrame, items: Stored, rule: OverlapRule) -> DataFrame:
+    """The documents' seeds that pass the screen, with the context ``found`` around each."""
     # Text that repeats itself has the same hit many times, and only its first and last place count.
     # A stretch's hits travel together, as their contexts overlap and then compress well.
-    likely = (
+    found = f"{_context(rule)} AS found"
+    return (
         _screened(_seeds(docs, row_key(), rule, padding=1), items)
-        .selectExpr("key", "offset", "offset + place AS start", "seed", f"{context} AS found")
+        .selectExpr("key", "offset", "offset + place AS start", "seed", found)
         .repartition("key", "offset")
         .groupBy("key", "offset", "seed", "found")
         .agg(F.min("start").alias("earliest"), F.max("start").alias("latest"))
     )
+
+
+def _verified(likely: DataFrame, items: Stored, rule: OverlapRule) -> DataFrame:
+    """The overlap of each document and item whose contexts agree around a common seed."""
+    reach = rule.window - 1
     if items.size <= MAX_BROADCAST_SEEDS:
         hits = likely.join(F.broadcast(items.rows), "seed")
     else:

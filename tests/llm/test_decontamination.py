@@ -73,6 +73,29 @@ def test_one_word_repeated_on_both_sides_is_not_paired_with_itself(spark):
     assert ordered(find_overlaps(docs, known)) == [(1, 2, 0, 299_999, 16)]
 
 
+def test_a_prompt_that_many_items_share_is_compared_once(spark, monkeypatch):
+    prompt = prose(900, 14)
+    items = [*ITEMS, *((100 + n, f"{prompt} {prose(1000 + n, 12)}") for n in range(70))]
+    quoting = [(1000 + n, f"{prose(2000 + n, 5)} {prompt}") for n in range(10)]
+    rows = [*ODD_ROWS, *quoting, *((seed, leaked(seed)) for seed in range(1, 30))]
+    # Eleven words of the prompt are too few. Odd ids get a twelfth, which is in no common seed.
+    for n in range(1, 9):
+        words = items[-n][1].split()
+        rows.append((2000 + n, " ".join(words[3:14] + ["changed"] * 4 + words[18 : 18 + n % 2])))
+
+    compared, verified = [], decontamination._verified
+
+    def note_and_verify(hits, *rest):
+        compared.append({row.doc_id for row in hits.select("key.doc_id").collect()})
+        return verified(hits, *rest)
+
+    monkeypatch.setattr(decontamination, "_verified", note_and_verify)
+    kept = drop_contaminated(documents(spark, rows), benchmark(spark, items))
+    clean = [row for row in rows if not any(overlap(row[1], text) for _, text in items)]
+    assert ordered(kept) == ordered(clean) and {2001, 2002} & dict(clean).keys() == {2002}
+    assert {2001, 2002} <= compared[1] and compared[1].isdisjoint(dict(quoting))
+
+
 def test_empty_tables(spark):
     kept = drop_contaminated(documents(spark, ODD_ROWS), benchmark(spark, []))
     assert ordered(kept) == ordered(ODD_ROWS)
