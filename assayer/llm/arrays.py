@@ -36,17 +36,21 @@ def letters_only(text: str) -> bytes:
     return text.lower().encode().translate(_ONLY_LETTERS)
 
 
-def word_pieces(data: bytes) -> Iterator[list[bytes]]:
-    """All words between ASCII white space, in order, a piece of the text at a time."""
+def text_pieces(data: bytes) -> Iterator[bytes]:
+    """The whole text in pieces that are cut at ASCII white space."""
     start = 0
     while start < len(data):
         gap = _WHITE_SPACE.search(data, start + PIECE_BYTES)
         end = gap.end() if gap else len(data)
-        if words := data[start:end].split():
-            yield words
+        yield data[start:end]
         start = end
 
 
+def word_pieces(data: bytes) -> Iterator[list[bytes]]:
+    """All words between ASCII white space, in order, a piece of the text at a time."""
+    return filter(None, map(bytes.split, text_pieces(data)))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of unsigned 64-bit values: the finalizer of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

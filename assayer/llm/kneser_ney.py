@@ -19,9 +19,8 @@ mass to its backoff, which is split in the same way.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from operator import itemgetter
+from itertools import chain
 from typing import NamedTuple
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -29,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayer.llm.arrays import letters_only, lists_of, run_starts, scramble, values_of, word_pieces
+from assayer.llm.arrays import letters_only, lists_of, run_starts, scramble, text_pieces, values_of
 from assayer.operators.skew import salted_join
 from assayer.sources.scratch import Scratch
 
@@ -42,11 +41,13 @@ DISCOUNT = 0.75
 # many times less, by this many standard errors.
 _CLEAR_ODDS, _CLEAR_ERRORS = 3.0, 3.0
 
-_STEM = itemgetter(slice(5))
+_STEM_BYTES = 5
 # Unknown stems, and the endings of unknown words, are drawn evenly from this many.
 _SPELLINGS = 1 << 12
-# The hash of the empty word, which stands before and after every text.
-_BOUNDARY = 0
+# The word that stands before and after every text and in none, and its hash.
+_END, _BOUNDARY = b"\0", 0
+# The masks that keep the first zero to eight bytes of a little-endian number.
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _WORDS_AT_ONCE = 1 << 19
 _PARCELS_PER_TASK = 8
 # Entries are kept by grade: eight to each doubling of the count, and telling ones above all others.
@@ -93,24 +94,14 @@ class ModelPair(NamedTuple):
 
 def read_words(texts: Iterable[str]) -> Iterator[Words]:
     """All words of the texts, without case, digits and ASCII signs, in batches of bounded size."""
-    owners, words, stems, size, last = [], [], [], 0, _BOUNDARY
-
-    def batch() -> Words:
-        hashes = np.concatenate(words)
-        texts = np.repeat(owners, [len(piece) for piece in words])
-        return Words(texts, np.r_[last, hashes[:-1]], hashes, np.concatenate(stems))
-
-    for index, text in enumerate(texts):
-        for piece in _ended(word_pieces(letters_only(text))):
-            owners.append(index)
-            words.append(np.fromiter(map(crc32, piece), np.int64, len(piece)))
-            stems.append(np.fromiter(map(crc32, map(_STEM, piece)), np.int64, len(piece)))
-            size += len(piece)
-            if size >= _WORDS_AT_ONCE:
-                yield batch()
-                owners, words, stems, size, last = [], [], [], 0, words[-1][-1]
-    if owners:
-        yield batch()
+    ended, last = 0, _BOUNDARY
+    for data in _batches(texts):
+        heads, wholes = _pack_words(data)
+        if len(heads):
+            packed, ends = (wholes, heads & _FIRST_BYTES[_STEM_BYTES]), wholes == _BOUNDARY
+            words, stems = ((scramble(numbers) >> 32).view(np.int64) for numbers in packed)
+            yield Words(ended + np.cumsum(ends) - ends, np.r_[last, words[:-1]], words, stems)
+            ended, last = ended + ends.sum(), words[-1]
 
 
 def fit_model_pair(examples: DataFrame, max_entries: int = MAX_ENTRIES) -> ModelPair:
@@ -140,13 +131,36 @@ def fit_model_pair(examples: DataFrame, max_entries: int = MAX_ENTRIES) -> Model
     return _estimate(*kept, word_types, bigram_types, overall)
 
 
-def _ended(pieces: Iterator[list[bytes]]) -> Iterator[list[bytes]]:
-    """The pieces of a text, with the empty word added to the last."""
-    held = next(pieces, [])
-    for piece in pieces:
-        yield held
-        held = piece
-    yield [*held, b""]
+def _batches(texts: Iterable[str]) -> Iterator[bytes]:
+    """The words of all texts between spaces, each text followed by the end word."""
+    pieces, size = [], 0
+    for text in texts:
+        for piece in chain(text_pieces(letters_only(text)), [_END]):
+            pieces.append(piece)
+            size += 1 + max(piece.count(b" "), len(piece) // 8)
+            if size >= _WORDS_AT_ONCE:
+                yield b" ".join(pieces)
+                pieces, size = [], 0
+    yield b" ".join(pieces)
+
+
+def _pack_words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's first eight bytes as a number, and that number with the others mixed in."""
+    padded = b" " + data + b" " * 8
+    edges = np.flatnonzero(np.diff(np.frombuffer(padded, np.uint8) != ord(" "))) + 1
+    starts, ends = edges[::2], edges[1::2]
+    at_every_byte = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
+
+    def read(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return at_every_byte[starts] & _FIRST_BYTES.take(ends - starts, mode="clip")
+
+    further = (ends - starts - 1) >> 3
+    owners = np.repeat(np.arange(len(starts)), further)
+    steps = np.arange(len(owners)) - (np.cumsum(further) - further)[owners] + 1
+    heads, tails = read(starts, ends), read(starts[owners] + 8 * steps, ends[owners])
+    wholes = heads.copy()
+    np.add.at(wholes, owners, scramble(scramble(tails) + steps.view(np.uint64)))
+    return heads, wholes
 
 
 def _count_bigrams(examples: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import math
 from collections import Counter
 from itertools import pairwise
 
+import numpy as np
 import pytest
 
 from assayer.frames import small_frame
@@ -35,6 +36,21 @@ def model(spark):
     return fit_toxicity_model(docs, with_clashes(labels(spark, marks)))
 
 
+@pytest.mark.parametrize("words_at_once", [1, 1000])
+def test_equal_hashes_mean_equal_words_and_stems(monkeypatch, words_at_once):
+    monkeypatch.setattr(kneser_ney, "_WORDS_AT_ONCE", words_at_once)
+    runs = " ".join("a" * length + end for length in range(26) for end in "ab")
+    swapped = f"{'a' * 8}{'b' * 8}{'c' * 8} {'a' * 8}{'c' * 8}{'b' * 8}"
+    texts = ["", runs, " " * 300_000, swapped, "école 漢字かな", "z" * 500_000, runs]
+    owners, previous, words, stems = map(np.concatenate, zip(*kneser_ney.read_words(texts)))
+    plain = [(index, word) for index, text in enumerate(texts) for word in [*text.split(), ""]]
+    assert owners.tolist() == [index for index, _ in plain]
+    assert previous.tolist() == [words[-1], *words[:-1]]
+    for hashes, length in ((words, None), (stems, 5)):
+        spelled = [word.encode()[:length] for _, word in plain]
+        assert len(set(zip(hashes, spelled))) == len(set(hashes)) == len(set(spelled))
+
+
 def test_without_clear_evidence_both_models_are_plain_kneser_ney(spark, monkeypatch):
     texts = [prose(n, 12, "abc") for n in range(10)]
     pair = fit_model_pair(examples(spark, [(text, n < 5) for n, text in enumerate(texts)]))
