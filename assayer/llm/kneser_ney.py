@@ -19,7 +19,7 @@ mass to its backoff, which is split in the same way.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -29,10 +29,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayer.llm.arrays import letters_only, lists_of, run_starts, scramble, text_pieces, values_of
+from assayer.llm.lookup_table import LookupTable
 from assayer.operators.skew import salted_join
 from assayer.sources.scratch import Scratch
 
-# The most bigrams, words and stems that a model keeps: about 28 MB in all.
+# The most bigrams, words and stems that a model keeps: 40 MB in all at most.
 MAX_ENTRIES = 1 << 19
 
 DISCOUNT = 0.75
@@ -48,7 +49,9 @@ _SPELLINGS = 1 << 12
 _END, _BOUNDARY = b"\0", 0
 # The masks that keep the first zero to eight bytes of a little-endian number.
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
-_WORDS_AT_ONCE = 1 << 19
+# Words are read few at a time, because a worker keeps the memory that its largest arrays took.
+_WORDS_AT_ONCE = 1 << 15
+_READS_PER_TALLY = 16
 _PARCELS_PER_TASK = 8
 # Entries are kept by grade: eight to each doubling of the count, and telling ones above all others.
 _GRADE = "floor(8 * log2(n)) + if(telling, 8 * 64, 0)"
@@ -79,14 +82,42 @@ class ModelPair(NamedTuple):
     stems: pd.DataFrame
     unknown: np.ndarray
 
+    def scorer(self) -> Scorer:
+        """The same figures in the compact form that is broadcast."""
+
+        def packed(table: pd.DataFrame, default: float) -> LookupTable:
+            keys, rows = table.index.to_numpy(np.int64), table.to_numpy(np.float32)
+            return LookupTable.build(keys, rows, default)
+
+        orders = (packed(table, 0) for table in (self.bigrams, self.words, self.stems))
+        return Scorer(*orders, packed(self.backoffs, 1), self.unknown)
+
+
+class Scorer(NamedTuple):
+    """The tables of a ``ModelPair`` as flat arrays, for which a worker need build no index."""
+
+    bigrams: LookupTable
+    words: LookupTable
+    stems: LookupTable
+    backoffs: LookupTable
+    unknown: np.ndarray
+
+    def to_arrays(self) -> tuple:
+        """Plain tuples of arrays, which a worker without this package can unpickle."""
+        return (*map(tuple, self[:-1]), self.unknown)
+
+    @classmethod
+    def from_arrays(cls, arrays: tuple) -> Scorer:
+        return cls(*(LookupTable(*table) for table in arrays[:-1]), arrays[-1])
+
     def log_likelihoods(self, texts: Iterable[str], size: int) -> np.ndarray:
         """For each of ``size`` texts and both classes, the mean over its words and its end."""
         sums, lengths = np.zeros((2, size)), np.zeros(size)
         for read in read_words(texts):
-            lower = _look_up(self.words, read.words, 0) + _look_up(self.stems, read.stems, 0)
+            lower = self.words.get(read.words) + self.stems.get(read.stems)
             lower += self.unknown
-            upper = _look_up(self.bigrams, read.bigrams(), 0)
-            logs = np.log(upper + _look_up(self.backoffs, read.previous, 1) * lower)
+            upper = self.bigrams.get(read.bigrams())
+            logs = np.log(upper + self.backoffs.get(read.previous) * lower)
             sums += [np.bincount(read.texts, column, size) for column in logs.T]
             lengths += np.bincount(read.texts, minlength=size)
         return (sums / lengths).T
@@ -176,12 +207,12 @@ def _count_bigrams(examples: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels = batch["label"].to_numpy(zero_copy_only=False)
-            for read in read_words(values_of(batch["text"])):
-                pairs, *columns = _tally(read, labels)
+            for found in _occurrences(values_of(batch["text"])):
+                pairs, *columns = _tally(*found, labels)
                 parcel = (scramble(pairs.view(np.uint64)) % parcels).astype(np.uint16)
                 order = np.argsort(parcel, kind="stable")
                 used, sizes = np.unique(parcel.astype(np.int32), return_counts=True)
-                lists = (lists_of(pa.array(c[order].astype(np.int32)), sizes) for c in columns)
+                lists = (lists_of(pa.array(column[order]), sizes) for column in columns)
                 yield pa.record_batch([used, *lists], ["parcel", *names])
 
     return (
@@ -196,16 +227,30 @@ def _count_bigrams(examples: DataFrame) -> DataFrame:
     )
 
 
-def _tally(read: Words, labels: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct bigrams of some words, ordered by their second word, with hashes and counts."""
-    pairs = read.words << 32 | read.previous
+def _occurrences(texts: Iterable[str]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Each bigram with its stem and its text, in narrow arrays long enough to hold repeats."""
+    narrow = (
+        (read.words << 32 | read.previous, read.stems.astype(np.int32), read.texts.astype(np.int32))
+        for read in read_words(texts)
+    )
+    while columns := tuple(map(np.concatenate, zip(*islice(narrow, _READS_PER_TALLY)))):
+        yield columns
+
+
+def _tally(
+    pairs: np.ndarray, stems: np.ndarray, texts: np.ndarray, labels: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """The distinct bigrams, ordered by their second word, with 32-bit hashes and counts."""
     order = np.argsort(pairs, kind="stable")
-    starts, texts = run_starts(pairs[order]), read.texts[order]
+    starts, texts = run_starts(pairs[order]), texts[order]
     new_text = np.zeros(len(order), bool)
     new_text[starts] = new_text[run_starts(texts)] = True
     counted = np.ones_like(new_text), new_text & labels[texts], new_text & ~labels[texts]
+    pairs, stems = pairs[order[starts]], stems[order[starts]]
     return (
-        *(hashes[order[starts]] for hashes in (pairs, read.stems, read.words, read.previous)),
+        pairs,
+        stems,
+        *(half.astype(np.int32) for half in (pairs >> 32, pairs)),
         *(np.add.reduceat(flags, starts, dtype=np.int32) for flags in counted),
     )
 
@@ -290,8 +335,3 @@ def _estimate(
         stems=(known_stems * to_stems / _SPELLINGS).astype(np.float32),
         unknown=to_stems * to_unknown / _SPELLINGS**2,
     )
-
-
-def _look_up(table: pd.DataFrame, keys: np.ndarray, default: float) -> np.ndarray:
-    rows = np.vstack([table.to_numpy(), [default, default]], dtype=np.float32, casting="unsafe")
-    return rows.take(table.index.get_indexer(keys), axis=0)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from assayer.llm.arrays import lists_of, scramble, values_of
 from assayer.llm.columns import unused_name, whole_text
-from assayer.llm.kneser_ney import MAX_ENTRIES, ModelPair, fit_model_pair, read_words
+from assayer.llm.kneser_ney import MAX_ENTRIES, Scorer, fit_model_pair, read_words
 from assayer.sources.scratch import Scratch
 
 # The most labelled documents that a model learns from. Their ids are broadcast.
@@ -65,8 +65,8 @@ def fit_toxicity_model(
         originals = scratch.keep(_originals(texts.join(F.broadcast(drawn), "doc_id")))
         examples = texts.join(F.broadcast(originals), "doc_id")
 
-        pair = fit_model_pair(examples, max_entries)
-        tables = docs.sparkSession.sparkContext.broadcast(tuple(pair))
+        scorer = fit_model_pair(examples, max_entries).scorer()
+        tables = docs.sparkSession.sparkContext.broadcast(scorer.to_arrays())
         measured = (
             examples.select("doc_id", "label", _log_likelihoods(tables).alias("logs"))
             .groupBy("doc_id", "label")
@@ -108,7 +108,7 @@ def _score(logs: Column, model: ToxicityModel) -> Column:
 def _log_likelihoods(tables: Broadcast) -> Column:
     @F.arrow_udf("toxic double, ordinary double")
     def measure(texts: pa.Array) -> pa.Array:
-        logs = ModelPair(*tables.value).log_likelihoods(values_of(texts), len(texts))
+        logs = Scorer.from_arrays(tables.value).log_likelihoods(values_of(texts), len(texts))
         return pa.StructArray.from_arrays(list(logs.T), ["toxic", "ordinary"])
 
     return measure(whole_text())

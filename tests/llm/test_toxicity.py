@@ -69,7 +69,7 @@ def test_without_clear_evidence_both_models_are_plain_kneser_ney(spark, monkeypa
 
     monkeypatch.setattr(kneser_ney, "_WORDS_AT_ONCE", 7)
     tests = [texts[0], "", "unheard of", prose(77, 30_000, "abc")]
-    for text, found in zip(tests, pair.log_likelihoods(tests, len(tests))):
+    for text, found in zip(tests, pair.scorer().log_likelihoods(tests, len(tests))):
         steps = Counter(pairwise(["", *text.split(), ""]))
         mean = sum(n * math.log(probability(*step)) for step, n in steps.items()) / steps.total()
         assert found.tolist() == pytest.approx([mean, mean], rel=1e-4)
