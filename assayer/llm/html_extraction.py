@@ -2,11 +2,12 @@
 
 A token's occurrence vector lists how often it occurs on each page of its host. Tokens that one
 part of a template writes together have the same vector, and form an equivalence class. Classes
-that are frequent and hold markup make up the template; what they leave are the slots.
+that hold markup and recur with different articles make up the template, however small a share of
+the host has them. What they leave are the slots.
 
 Vectors are compared by a sum of hashes, which tasks add up before the shuffle, so a host with a
-third of all pages is never gathered in one place. A template holds only tokens that a fixed share
-of the host's pages have, so its size is bounded by that of a few pages.
+third of all pages is never gathered in one place. Nor are its classes: pages with the same set of
+tags meet only the classes of those tags, so what a page carries does not grow with other layouts.
 """
 
 from __future__ import annotations
@@ -21,46 +22,106 @@ from pyspark.sql import functions as F
 from assayer.llm.arrays import values_of
 from assayer.llm.columns import url_host, whole_text
 from assayer.llm.markup import Page
-from assayer.llm.page_layout import Layout, main_text
-from assayer.operators.skew import HotKeys, fits_broadcast, salted_join
-from assayer.sources.scratch import materialize
+from assayer.llm.page_layout import Layout, main_text, story_hash
+from assayer.operators.skew import HotKeys, salted_join
+from assayer.sources.scratch import Scratch, materialize
 
-# A class is frequent if it occurs on this share of the host's pages, and on two at least.
-MIN_SUPPORT = 0.1
-
-# Stored templates up to this size are broadcast. Beyond it, the pages are shuffled to meet them.
+# Templates up to this size in memory are broadcast. Beyond it, the pages are shuffled to meet them.
 MAX_BROADCAST_BYTES = 8 << 20
 
+# A host's classes are dealt over one stored row for this many of its pages.
+_PAGES_PER_ROW = 100
+
 _PAGES_AT_ONCE = 256
-_TOKEN_SCHEMA = """host string, page bigint,
+_PARSED_SCHEMA = """host string, page bigint, story bigint, tags array<bigint>,
     tokens array<struct<token: bigint, n: int, first: int, markup: boolean, prose: int>>"""
 _TOKEN = pa.struct(
     {"token": "int64", "n": "int32", "first": "int32", "markup": "bool", "prose": "int32"}
 )
+_TAGS = pa.list_(pa.int64())
+_PARSED = pa.struct({"story": pa.int64(), "tags": _TAGS, "tokens": pa.list_(_TOKEN)})
+_BYTES_IN_MEMORY = "aggregate(classes, 64L, (bytes, class) -> bytes + 96 + 16 * size(class.tokens))"
 
 
-def deduce_templates(pages: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
+def deduce_templates(pages: DataFrame) -> DataFrame:
     """``(host, classes)`` from all pages, for the hosts whose pages have something in common.
 
     Each class has its ``tokens`` in page order, the mean ``prose`` under each, and the number of
-    ``pages`` it occurs on. Pages without a host take no part.
+    ``pages`` it occurs on. A large host has several rows. Pages without a host take no part.
     """
+    sizes = _hosted(pages).groupBy("host").agg(F.ceil(F.count("*") / _PAGES_PER_ROW).alias("rows"))
+    classes = materialize(_classes(_parse(pages)), "classes")
+    return (
+        salted_join(classes, materialize(sizes, "hosts"), "host")
+        .groupBy("host", F.pmod(F.xxhash64("class.tokens"), "rows"))
+        .agg(F.sort_array(F.collect_list("class")).alias("classes"))
+        .select("host", "classes")
+    )
+
+
+def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
+    """``(page_id, url, text)`` for every page, repeated or not, with one block of text per line.
+
+    Templates are deduced from the pages themselves unless stored ones are given. A page whose host
+    has none, or whose URL is null, is judged by its own markup and prose. Null or empty HTML gives
+    an empty text. Of two slots with as much prose, the first is the article.
+    """
+    with Scratch(pages.sparkSession, "tokens") as scratch:
+        if templates is None:
+            parsed = scratch.keep(_parse(pages))
+            classes = scratch.keep(_classes(parsed))
+        else:
+            parsed = scratch.keep(_parse(pages).select("host", "shape", "tags"))
+            classes = templates.select("host", F.explode("classes").alias("class"))
+        fitting = materialize(_classes_by_shape(parsed, classes, scratch), "templates")
+        hot = HotKeys(materialize(parsed.select("shape"), "shapes"), ["shape"])
+
+    @F.arrow_udf("array<bigint>")
+    def tags(html: pa.Array) -> pa.Array:
+        return pa.array((_end_tags(Page(page)) for page in values_of(html)), _TAGS)
+
+    @F.arrow_udf("string")
+    def fill(html: pa.Array, classes: pa.Array) -> pa.Array:
+        pairs = zip(values_of(html), values_of(classes))
+        return pa.array([main_text(page, known or []) for page, known in pairs], pa.string())
+
+    hosted = pages.select("page_id", "url", "html", url_host().alias("host"))
+    shaped = hosted.withColumn("shape", F.xxhash64("host", tags(whole_text("html"))))
+    # Shapes repeat each other's classes, so the size of their files says little.
+    if (fitting.selectExpr(f"sum({_BYTES_IN_MEMORY})").first()[0] or 0) <= MAX_BROADCAST_BYTES:
+        matched = shaped.join(F.broadcast(fitting), ["shape", "host"], "left")
+    else:
+        matched = salted_join(shaped, fitting.hint("merge"), ["shape", "host"], "left", hot)
+    return matched.select("page_id", "url", fill(whole_text("html"), "classes").alias("text"))
+
+
+def _hosted(pages: DataFrame) -> DataFrame:
     hosted = pages.select(url_host().alias("host"), whole_text("html").alias("html"))
-    hosted = hosted.where("host <> ''")
-    sizes = materialize(hosted.groupBy("host").agg(F.count("*").alias("host_pages")), "hosts")
+    return hosted.where("host <> ''")
+
+
+def _parse(pages: DataFrame) -> DataFrame:
+    hashed = _hosted(pages).withColumn("page", F.xxhash64("html"))
+    parsed = hashed.mapInArrow(_count_tokens, _PARSED_SCHEMA)
+    return parsed.withColumn("shape", F.xxhash64("host", "tags"))
+
+
+def _classes(parsed: DataFrame) -> DataFrame:
+    """``(host, class)`` for each class that holds markup and is on two pages that are no copies."""
+    # A container counts where it holds text, as other layouts may use it only as a wrapper.
+    filled = F.sum(F.when(F.col("prose").isNotNull(), F.col("n")))
     vectors = (
-        hosted.withColumn("page", F.xxhash64("html"))
-        .mapInArrow(_count_tokens, _TOKEN_SCHEMA)
-        .selectExpr("host", "page", "inline(tokens)")
+        parsed.selectExpr("host", "page", "story", "inline(tokens)")
         .groupBy("host", "token", "markup")
         .agg(
             F.count("*").alias("pages"),
             F.sum("n").alias("occurrences"),
             F.sum(F.hash("page", "n")).alias("vector"),
             F.sum("first").alias("place"),
-            (F.sum("prose") / F.sum("n")).alias("prose"),
+            F.coalesce(F.sum("prose") / filled, F.lit(0.0)).alias("prose"),
+            (F.min("story") < F.max("story")).alias("recurs"),
         )
-        .where("pages > 1")
+        .where("recurs")
     )
     members = F.sort_array(F.collect_list(F.struct("place", "token", "prose")))
     outermost_first = F.struct(
@@ -71,55 +132,51 @@ def deduce_templates(pages: DataFrame, min_support: float = MIN_SUPPORT) -> Data
         F.col("members.prose").alias("prose"),
     )
     return (
-        salted_join(vectors, sizes, "host", hot=HotKeys(hosted, ["host"]))
-        .where(F.col("pages") >= min_support * F.col("host_pages"))
-        .groupBy("host", "pages", "occurrences", "vector")
+        vectors.groupBy("host", "pages", "occurrences", "vector")
         .agg(members.alias("members"), F.max("markup").alias("markup"))
         .where("markup")
-        .groupBy("host")
-        .agg(F.sort_array(F.collect_list(outermost_first)).alias("classes"))
+        .select("host", outermost_first.alias("class"))
     )
 
 
-def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
-    """``(page_id, url, text)`` for every page, repeated or not, with one block of text per line.
+def _classes_by_shape(parsed: DataFrame, classes: DataFrame, scratch: Scratch) -> DataFrame:
+    """``(shape, host, classes)``: for each set of tags on a host, all classes that can fit it.
 
-    Templates are deduced from the pages themselves unless stored ones are given. A page whose host
-    has none, or whose URL is null, is judged by its own markup and prose. Null or empty HTML gives
-    an empty text. Of two slots with as much prose, the first is the article.
+    A class fits only a page that has all its tokens, so it is looked up by one. The smallest is
+    always an end tag.
     """
-    if templates is None:
-        templates = materialize(deduce_templates(pages), "templates")
+    shapes = scratch.keep(parsed.select("host", "shape", "tags").distinct())
+    tags = shapes.select("host", "shape", F.explode("tags").alias("tag"))
+    return (
+        salted_join(tags, classes.withColumn("tag", F.array_min("class.tokens")), ["tag", "host"])
+        .groupBy("shape", "host")
+        .agg(F.sort_array(F.collect_list("class")).alias("classes"))
+    )
 
-    @F.arrow_udf("string")
-    def fill(html: pa.Array, classes: pa.Array) -> pa.Array:
-        pairs = zip(values_of(html), values_of(classes))
-        return pa.array([main_text(page, known or []) for page, known in pairs], pa.string())
 
-    hosted = pages.select("page_id", "url", "html", url_host().alias("host"))
-    if fits_broadcast(templates, MAX_BROADCAST_BYTES):
-        matched = hosted.join(F.broadcast(templates), "host", "left")
-    else:
-        matched = salted_join(hosted, templates, "host", "left")
-    return matched.select("page_id", "url", fill(whole_text("html"), "classes").alias("text"))
+def _end_tags(page: Page) -> list[int]:
+    return sorted({page.tokens[element.end] for element in page.elements})
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), _PAGES_AT_ONCE):
             part = batch.slice(start, _PAGES_AT_ONCE)
-            tokens = pa.array(map(_tokens_of, values_of(part["html"])), pa.list_(_TOKEN))
-            yield part.select(["host", "page"]).append_column("tokens", tokens)
+            parsed = pa.array(map(_read_page, values_of(part["html"])), _PARSED)
+            columns = [part["host"], part["page"], *parsed.flatten()]
+            yield pa.record_batch(columns, ["host", "page", "story", "tags", "tokens"])
 
 
-def _tokens_of(html: str) -> list[tuple]:
+def _read_page(html: str) -> tuple[int, list[int], list[tuple]]:
     page = Page(html)
+    layout = Layout(page)
     prose: Counter[int] = Counter()
-    for holder, characters in Layout(page).prose.items():
+    for holder, characters in layout.prose.items():
         prose[holder.role] += characters
     first = {token: position for position, token in reversed(list(enumerate(page.tokens)))}
     texts = {page.tokens[block.position] for block in page.blocks}
-    return [
-        (token, count, first[token], token not in texts, prose.get(token, 0))
+    tokens = [
+        (token, count, first[token], token not in texts, prose.get(token))
         for token, count in Counter(page.tokens).items()
     ]
+    return story_hash(layout), _end_tags(page), tokens

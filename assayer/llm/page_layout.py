@@ -14,6 +14,8 @@ from collections.abc import Mapping, Sequence
 from operator import attrgetter
 from typing import NamedTuple
 
+from xxhash import xxh32_intdigest
+
 from assayer.llm.markup import CONTAINERS, HEADINGS, LISTS, Block, Element, Page
 
 # Wording that fewer pages share may be a coincidence, and is kept.
@@ -69,12 +71,28 @@ def main_text(html: str, classes: Sequence[Mapping]) -> str:
     return "\n".join(block.text for block in blocks)
 
 
+def story_hash(layout: Layout) -> int:
+    """A hash that the copies of an article share, so that it is not taken for a layout's wording.
+
+    It covers the headings and the main slot if a heading leads that slot, and else all the text.
+    """
+    blocks = layout.blocks
+    if blocks:
+        slot = _Slots(layout, {}).main_slot()
+        inside = [layout.holder[block.element] is slot for block in blocks]
+        first = inside.index(True)
+        if any(block.element.tag in HEADINGS for block in blocks[max(first - 1, 0) : first + 1]):
+            blocks = [b for b, held in zip(blocks, inside) if held or b.element.tag in HEADINGS]
+    return xxh32_intdigest("\n".join(block.text for block in blocks).encode())
+
+
 def fit_template(tokens: Sequence[int], classes: Sequence[Mapping]) -> dict[int, Usual]:
     """The positions that belong to the template, each with what is usual for its token.
 
     Classes come outermost first. One is valid on a page if it is ordered, that is, its tokens occur
     in the same order in every repetition, and if each repetition nests within one slot of the
-    classes accepted before it.
+    classes accepted before it. It may reach around a class that more pages have, which is a part
+    that its layout shares with others.
     """
     places = defaultdict(list)
     for position, token in enumerate(tokens):
@@ -88,7 +106,8 @@ def fit_template(tokens: Sequence[int], classes: Sequence[Mapping]) -> dict[int,
         if not found or [tokens[at] for at in found] != order * (len(found) // len(order)):
             continue
         repetitions = zip(found[:: len(order)], found[len(order) - 1 :: len(order)])
-        if all(bisect_left(accepted, a) == bisect_left(accepted, z) for a, z in repetitions):
+        spans = (slice(bisect_left(accepted, a), bisect_left(accepted, z)) for a, z in repetitions)
+        if all(template[at].pages > group["pages"] for span in spans for at in accepted[span]):
             accepted = sorted(accepted + found)
             for index, position in enumerate(found):
                 template[position] = Usual(group["pages"], group["prose"][index % len(order)])
@@ -117,7 +136,7 @@ class _Slots:
 
     def article(self) -> list[Block]:
         """The blocks of the main slot and of what belongs to it, led by the headline."""
-        layout, slot = self._layout, self._main_slot()
+        layout, slot = self._layout, self.main_slot()
         region = self._region(slot)
         foreign = self._menus(slot) | self._neighbours(region, slot)
         inside = {None: False}
@@ -135,7 +154,7 @@ class _Slots:
         usual = self._template.get(holder.start)
         return usual.prose if usual else self._layout.prose[holder]
 
-    def _main_slot(self) -> Element:
+    def main_slot(self) -> Element:
         """The container with the most varying prose, in the declared article if there is one."""
         layout = self._layout
         headline = self._headlines[0].position if self._headlines else None

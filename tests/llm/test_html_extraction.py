@@ -95,6 +95,30 @@ def test_articles_come_back_exactly(spark, monkeypatch, small_hot_keys, broadcas
     assert ordered(result) == ordered((n, url, text) for n, url, _, text in made)
 
 
+@pytest.mark.parametrize("stored", [False, True])
+def test_all_layouts_under_one_host(spark, stored):
+    made = [(n, f"http://one.test/{s}/{n}", *published(s, n)) for s in SITES for n in range(12)]
+    given = pages(spark, [row[:3] for row in made])
+    result = extract_main_text(given, deduce_templates(given) if stored else None)
+    assert ordered(result) == ordered((n, url, text) for n, url, _, text in made)
+
+
+def test_rare_layouts_are_read_as_if_they_were_alone(spark):
+    sizes = dict.fromkeys(SITES, 12) | {"semantic": 1000}
+    made = [(n, f"x://h/{s}", *published(s, n)) for s, size in sizes.items() for n in range(size)]
+    result = extract_main_text(pages(spark, [row[:3] for row in made]))
+    assert ordered(result) == ordered((n, url, text) for n, url, _, text in made)
+
+
+def test_copies_of_an_article_with_its_own_markup_are_no_layout(spark):
+    made = [(n, *published("teasers", n)) for n in range(80)]
+    html, text = published("teasers", 80)
+    html = html.replace("<p>", "<p class=opening>", 1)
+    made += [(n, html.replace(prose(6080, 25), prose(n, 25)), text) for n in range(80, 86)]
+    result = extract_main_text(pages(spark, [(n, "x://h", html) for n, html, _ in made]))
+    assert ordered(result.drop("url")) == ordered((n, text) for n, _, text in made)
+
+
 def test_classes_are_the_tokens_with_equal_occurrence_vectors(spark):
     sources = [published("opaque", n)[0] for n in range(12)]
     parsed = [Page(html) for html in sources]
