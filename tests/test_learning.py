@@ -293,6 +293,23 @@ def test_subjects_lead_to_existing_or_new_owners(small_hot_keys):
     }
 
 
+def test_a_table_joins_its_nearest_cluster_without_having_its_seed_word():
+    columns = {"payment": ("iban", "payee", "fee"), "sensor": ("volt", "ohm", "watt")}
+    rows = [
+        {"table_id": 10 * number + n, "table_name": name, "column_name": column, "term_name": name}
+        for number, name in enumerate(columns)
+        for n in range(5)
+        for column in columns[name]
+    ]
+    rows += [
+        {"table_id": table_id, "table_name": name, "column_name": column, "term_name": None}
+        for table_id, name, like in [(8, "ledger", "payment"), (18, "payment", "sensor")]
+        for column in columns[like] * 3
+    ]
+    clusters = subject_clusters(table("metadata", *rows)).selectExpr("table_id DIV 10", "subject")
+    assert bag(clusters) == {(0, "payment"): 6, (1, "sensor"): 6}
+
+
 def test_three_hundred_subjects_give_three_hundred_clusters(spark):
     rows = generated(
         spark,
