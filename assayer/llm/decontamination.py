@@ -6,12 +6,15 @@ with those of the benchmark, and the words around each hit are then compared one
 are lossless (Kucherov, Noé and Roytberg, 2005): wherever the replaced words fall, one of them
 hits. The result is therefore that of comparing every document with every item at every offset.
 
-Words are runs of letters, marks and digits, compared without case.
+Words are runs of letters, marks and digits, compared without case. In scripts that are written
+without spaces, each character with its marks counts as a word.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -32,7 +35,14 @@ _FEWEST_SCREEN_BITS, _MOST_SCREEN_BITS = 20, 23
 _FEW_CONTEXTS = 64
 
 _STRETCH_WORDS = 4096
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+
+# Thai, Lao, Myanmar, Khmer, the Tai scripts, Balinese and Javanese; then kana, Han and Yi.
+_UNSPACED = (
+    r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{1950}-\x{19DF}\x{1A20}-\x{1AAF}"
+    r"\x{1B00}-\x{1B7F}\x{A980}-\x{A9FF}\x{AA60}-\x{AADF}"
+    r"\x{3005}-\x{312F}\x{31F0}-\x{A48F}\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}"
+)
+_WORD = rf"[a-z[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]]+|[\p{{L}}\p{{N}}]\p{{M}}*"
 
 
 @dataclass(frozen=True)
@@ -40,8 +50,9 @@ class OverlapRule:
     """A document overlaps an item if ``window`` aligned words differ in at most ``substitutions``.
 
     Places beyond the end of either text count as different, so by default twelve equal words in
-    a row are enough. An item with fewer words than that overlaps a document that holds all of it,
-    unless it is shorter than ``shortest_item``: such a phrase turns up by chance.
+    a row are enough. An item shorter than the window may differ in any smaller share of its words:
+    by default one of 8, two of 9 to 12, and three of 13 to 15. One that is shorter than
+    ``shortest_item`` overlaps nothing: such a phrase turns up by chance.
     """
 
     window: int = 16
@@ -56,15 +67,38 @@ class OverlapRule:
             raise ValueError("a mask is made of ones and zeros, with a one at each end")
         if not any(len(mask) <= self.shortest_item for mask in self.masks):
             raise ValueError("no mask fits into the shortest item")
-        placed = [
-            int(mask, 2) << shift
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
-        ]
-        for places in combinations(range(self.window), self.substitutions):
-            replaced = sum(1 << place for place in places)
-            if all(seed & replaced for seed in placed):
-                raise ValueError(f"the masks miss substitutions at {replaced:0{self.window}b}")
+        if missed := _missed(self.masks, self.window, self.substitutions):
+            raise ValueError(f"the masks miss substitutions at {missed[0]:0{self.window}b}")
+
+    def needed(self, length: int) -> int:
+        """How many words of one window must be equal for an item of this length."""
+        if length >= self.window:
+            return self.window - self.substitutions
+        return length - max(length * self.substitutions - 1, 0) // self.window
+
+    def covering(self, lengths: Iterable[int]) -> OverlapRule:
+        """The rule with the further masks that make it lossless for items of these lengths."""
+        masks, lightest = list(self.masks), min(mask.count("1") for mask in self.masks)
+        for length in sorted({n for n in lengths if self.shortest_item <= n < self.window}):
+            needed = self.needed(length)
+            while missed := _missed(masks, length, length - needed):
+                fitting = (_masks_between(bits, length, min(lightest, needed)) for bits in missed)
+                votes = Counter(mask for found in fitting for mask in found)
+                masks.append(max(sorted(votes), key=votes.get))
+        return replace(self, masks=tuple(masks))
+
+
+def _missed(masks: Iterable[str], length: int, substitutions: int) -> list[int]:
+    """The ways to replace so many of ``length`` words that spoil every seed, each as bits."""
+    placed = [int(mask, 2) << shift for mask in masks for shift in range(length - len(mask) + 1)]
+    ways = (sum(1 << at for at in places) for places in combinations(range(length), substitutions))
+    return [replaced for replaced in ways if all(seed & replaced for seed in placed)]
+
+
+def _masks_between(replaced: int, length: int, ones: int) -> set[str]:
+    """The masks with so many ones that can be placed without touching a replaced word."""
+    equal = (1 << place for place in range(length) if not replaced >> place & 1)
+    return {f"{sum(bits):b}".rstrip("0") for bits in combinations(equal, ones)}
 
 
 def find_overlaps(
@@ -99,6 +133,7 @@ def drop_contaminated(
     One overlap is enough to drop a row. So where many items share their wording, a document that
     quotes it is compared with one of them, and only if that does not settle it with the others.
     """
+    rule = _fitted(rule, benchmark)
     items = _item_seeds(benchmark.select(F.lit(0).alias("item_id"), "text"), rule)
     likely = _likely_hits(docs, items, rule)
     by_seed = items.rows.groupBy("seed")
@@ -119,10 +154,21 @@ def drop_contaminated(
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
+    rule = _fitted(rule, benchmark)
     items = _item_seeds(benchmark, rule)
     return _verified(_likely_hits(docs, items, rule), items, rule)
 
 
+def _fitted(rule: OverlapRule, benchmark: DataFrame) -> OverlapRule:
+    """Each mask costs a seed per corpus word, so masks are added only for lengths that occur."""
+    lengths = benchmark.select(F.least(F.size(_words()), F.lit(rule.window))).distinct()
+    return rule.covering(length for (length,) in lengths.collect())
+
+
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0)
+
+
 def _context(rule: OverlapRule) -> str:
     """SQL for every word that can share a window with a seed's first word."""
     return f"slice(words, place + 1, {2 * rule.window - 1})"
@@ -130,6 +176,7 @@ def _context(rule: OverlapRule) -> str:
 
 def _item_seeds(benchmark: DataFrame, rule: OverlapRule) -> Stored:
     """Each item's distinct seeds, with the context ``expected`` and the equal words ``needed``."""
+    needed = ", ".join(str(rule.needed(length)) for length in range(rule.window + 1))
     return Scratch(benchmark.sparkSession, "seeds").keep_counted(
         _seeds(benchmark, F.col("item_id"), rule, padding=0)
         .where(f"offset + place + span <= length AND length >= {rule.shortest_item}")
@@ -137,7 +184,7 @@ def _item_seeds(benchmark: DataFrame, rule: OverlapRule) -> Stored:
             "seed",
             "key AS item_id",
             f"{_context(rule)} AS expected",
-            f"least(length, {rule.window - rule.substitutions}) AS needed",
+            f"array({needed})[least(length, {rule.window})] AS needed",
         )
         .distinct()
     )
@@ -191,9 +238,8 @@ def _seeds(texts: DataFrame, key: Column, rule: OverlapRule, padding: int) -> Da
     rows of a stretch at once, so cutting a long text into stretches bounds the memory.
     """
     reach, margin = rule.window - 1, 2 * rule.window
-    words = F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0)
     pad = F.lit(padding).cast("bigint")
-    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    hashes = F.transform(_words(), lambda word: F.xxhash64(word))
     padded = F.concat(F.array_repeat(pad, reach), hashes, F.array_repeat(pad, margin - reach))
     length = f"size(padded) - {margin}"
     stretches = f"""transform(

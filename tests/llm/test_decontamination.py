@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 import pytest
 import regex
@@ -18,6 +19,7 @@ from assayer.llm.decontamination import (
 from tests.llm.corpus import ODD_ROWS, documents, ordered, plan_of, prose, with_clashes
 
 ITEMS = [(n, prose(500 + n, words)) for n, words in enumerate([40, 25, 16, 13, 9, 8, 7])]
+NEEDED = {8: 7, 9: 7, 10: 8, 11: 9, 12: 10, 13: 10, 14: 11, 15: 12}
 
 
 def benchmark(spark, items):
@@ -30,7 +32,7 @@ def overlap(text, item):
     for shift in range(-len(wanted), len(words)) if len(wanted) >= 8 else ():
         equal = [at for at, w in enumerate(wanted, shift) if at >= 0 and words[at : at + 1] == [w]]
         windows += ([at for at in equal if start <= at < start + 16] for start in equal)
-    windows = [window for window in windows if len(window) >= min(12, len(wanted))]
+    windows = [window for window in windows if len(window) >= NEEDED.get(len(wanted), 12)]
     return windows and (min(map(min, windows)), max(map(max, windows)), max(map(len, windows)))
 
 
@@ -57,6 +59,28 @@ def test_overlaps_equal_brute_force(spark, monkeypatch, small_hot_keys, broadcas
     assert ordered(find_overlaps(docs, known)) == ordered(expected)
 
 
+def test_short_items_are_found_wherever_words_are_replaced(spark):
+    items, rows, expected = [(length, prose(700 + length, length)) for length in NEEDED], [], []
+    for length, text in items:
+        allowed = length - NEEDED[length]
+        for places in [*combinations(range(length), allowed), range(allowed + 1)]:
+            if len(places) == allowed:
+                expected.append((len(rows), length))
+            words = ("changed" if at in places else word for at, word in enumerate(text.split()))
+            rows.append((len(rows), " ".join(words)))
+    found = find_overlaps(documents(spark, rows), benchmark(spark, items))
+    assert ordered(found.select("doc_id", "item_id")) == ordered(expected)
+
+
+def test_scripts_without_spaces_are_compared_by_character(spark):
+    # The questions and their altered quotations are made up for the test.
+    chinese, thai = "小明有五个苹果，吃了两个以后还剩下几个", "แมวสามตัวกินปลาวันละกี่ตัว"
+    clean = [(1, "小明有五个朋友，他们每天一起去学校上课")]
+    dirty = [(2, f"请问{chinese.replace('两', '三')}呢"), (3, f"ถามว่า{thai}ครับ")]
+    known = benchmark(spark, [(1, chinese), (2, thai)])
+    assert ordered(drop_contaminated(documents(spark, clean + dirty), known)) == clean
+
+
 def test_rows_are_judged_apart_and_to_their_end(spark):
     passage = ITEMS[0][1]
     dirty = [(903, passage), (None, passage), (1, f"{prose(1, 60_000)} {passage}"), (903, passage)]
