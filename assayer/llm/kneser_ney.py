@@ -11,9 +11,12 @@ Two models fitted apart would differ mostly by chance, as the smaller class has
 words. Here the classes share their counts. A stem, word or bigram is split between them by its own
 evidence only where that is clear; a rare one takes the split of what it backs off to.
 
-Spark counts and splits every entry. The model then keeps those that tell the classes apart, however
-rare they are, and fills up with the most frequent of the rest. An entry that is left out gives its
-mass to its backoff, which is split in the same way.
+Spark counts and splits every entry, and ``fit_whole_model`` keeps them all. If they are too many to
+broadcast, it writes a log probability as a sum of gains, one each for the bigram, the word, its stem
+and the word before it. The commonest gains are broadcast, and the rest stay in a table to be joined.
+
+``fit_model_pair`` gives a compact model for use without Spark instead. It keeps the entries that
+tell the classes apart, then the most frequent. One that is left out gives its mass to its backoff.
 """
 
 from __future__ import annotations
@@ -25,15 +28,17 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assayer.frames import union_all
 from assayer.llm.arrays import letters_only, lists_of, run_starts, scramble, text_pieces, values_of
 from assayer.llm.lookup_table import LookupTable
-from assayer.operators.skew import salted_join
+from assayer.operators.skew import HotKeys, fits_broadcast, salted_join
 from assayer.sources.scratch import Scratch
 
-# The most bigrams, words and stems that a model keeps: 40 MB in all at most.
+# The most bigrams, words and stems that are held in memory: 40 MB in all at most.
 MAX_ENTRIES = 1 << 19
 
 DISCOUNT = 0.75
@@ -60,6 +65,11 @@ _GRADE = "floor(8 * log2(n)) + if(telling, 8 * 64, 0)"
 _HASHES = ["stem", "word", "previous"]
 _COUNTS = ["n", "yes", "no"]
 
+# Each class's part of an entry's count.
+_SHARES = {"yes": "share", "no": "(1 - share)"}
+# Gains are stored as whole multiples of this, so their sum does not depend on the order of rows.
+_GAIN_UNIT = 2.0**-20
+
 
 class Words(NamedTuple):
     """Words by their 32-bit hashes, each with its text's index, its stem and its forerunner."""
@@ -123,6 +133,30 @@ class Scorer(NamedTuple):
         return (sums / lengths).T
 
 
+class Gains(Scorer):
+    """Tables of terms of the log probability. A key whose term may be stored elsewhere has NaN."""
+
+    def sums(self, texts: Iterable[str], size: int) -> tuple[np.ndarray, ...]:
+        """For each of ``size`` texts, the sum of the terms at hand per class, and its length."""
+        sums, lengths = np.zeros((2, size)), np.zeros(size)
+        for read in read_words(texts):
+            logs = sum((np.nan_to_num(gains) for _, gains in self._terms(read)), self.unknown)
+            sums += [np.bincount(read.texts, column, size) for column in logs.T]
+            lengths += np.bincount(read.texts, minlength=size)
+        return *sums, lengths
+
+    def missing(self, texts: Iterable[str]) -> Iterator[tuple[np.ndarray, ...]]:
+        """The terms that are not at hand, by the index of their text, their table and their key."""
+        for read in read_words(texts):
+            for kind, (keys, gains) in enumerate(self._terms(read)):
+                if len(at := np.flatnonzero(np.isnan(gains[:, 0]))):
+                    yield read.texts[at], np.full(len(at), kind, np.int32), keys[at]
+
+    def _terms(self, read: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for table, keys in zip(self, (read.bigrams(), read.words, read.stems, read.previous)):
+            yield keys, table.get(keys)
+
+
 def read_words(texts: Iterable[str]) -> Iterator[Words]:
     """All words of the texts, without case, digits and ASCII signs, in batches of bounded size."""
     ended, last = 0, _BOUNDARY
@@ -135,31 +169,135 @@ def read_words(texts: Iterable[str]) -> Iterator[Words]:
             ended, last = ended + ends.sum(), words[-1]
 
 
+def fit_whole_model(
+    examples: DataFrame, max_entries: int = MAX_ENTRIES
+) -> tuple[Scorer, DataFrame | None]:
+    """Fit both models, with all entries, to rows with a non-null ``text`` and a boolean ``label``.
+
+    If no order has more than ``max_entries``, the scorer holds everything. Otherwise it is the
+    ``Gains`` of so many entries per table, and comes with the stored rest for ``stored_gains``.
+    """
+    with Scratch(examples.sparkSession, "ngrams") as scratch:
+        orders, word_types, bigram_types, overall = _count_orders(examples, scratch)
+        if bigram_types > max_entries:
+            return _divide(*_gains(*orders, scratch), max_entries)
+        kept = [_best_entries(entries, bigram_types) for entries in orders]
+    return _estimate(*kept, word_types, bigram_types, overall).scorer(), None
+
+
 def fit_model_pair(examples: DataFrame, max_entries: int = MAX_ENTRIES) -> ModelPair:
-    """Fit both models to rows with a non-null ``text`` and a boolean ``label``."""
+    """Like ``fit_whole_model``, but pruned to ``max_entries`` of each order and held in memory."""
     with Scratch(examples.sparkSession, "ngrams") as scratch:
-        bigrams = scratch.keep(_count_bigrams(examples))
-        # Continuation counts, which a text that is repeated does not raise.
-        words = scratch.keep(
-            bigrams.groupBy("word").agg(
-                F.min("stem").alias("stem"),
-                F.count("*").alias("n"),
-                F.count_if(F.col("yes") > 0).alias("yes"),
-                F.count_if(F.col("no") > 0).alias("no"),
-                F.sum("n").alias("uses"),
-            )
+        orders, *totals = _count_orders(examples, scratch)
+        kept = [_best_entries(entries, max_entries) for entries in orders]
+    return _estimate(*kept, *totals)
+
+
+def stored_gains(texts: DataFrame, tables: Broadcast, rest: DataFrame) -> DataFrame:
+    """``(text_hash, yes, no)``: what the stored rest adds to ``Gains.sums`` of each ``text``."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gains = Gains.from_arrays(tables.value)
+        for batch in batches:
+            for at, *term in gains.missing(values_of(batch["text"])):
+                columns = [batch["text_hash"].take(at), *term]
+                yield pa.record_batch(columns, ["text_hash", "kind", "key"])
+
+    hashed = texts.select("text", F.xxhash64("text").alias("text_hash"))
+    return (
+        hashed.mapInArrow(ask, "text_hash bigint, kind int, key bigint")
+        .join(rest if fits_broadcast(rest) else rest.hint("merge"), ["key", "kind"])
+        .groupBy("text_hash")
+        .agg(*(F.sum(name).alias(name) for name in _SHARES))
+        .join(hashed.groupBy("text_hash").count(), "text_hash")
+        .select("text_hash", *((F.col(c) / F.col("count") * _GAIN_UNIT).alias(c) for c in _SHARES))
+    )
+
+
+def _count_orders(examples: DataFrame, scratch: Scratch) -> tuple[tuple, int, int, float]:
+    """The split entries, the numbers of distinct words and bigrams, and class 1's overall share."""
+    bigrams = scratch.keep(_count_bigrams(examples))
+    # Continuation counts, which a text that is repeated does not raise.
+    words = scratch.keep(
+        bigrams.groupBy("word").agg(
+            F.min("stem").alias("stem"),
+            F.count("*").alias("n"),
+            F.count_if(F.col("yes") > 0).alias("yes"),
+            F.count_if(F.col("no") > 0).alias("no"),
+            F.sum("n").alias("uses"),
         )
-        stems = scratch.keep(
-            words.groupBy("stem").agg(
-                F.count("*").alias("n"), *(F.sum(name).alias(name) for name in ("yes", "no"))
-            )
+    )
+    stems = scratch.keep(
+        words.groupBy("stem").agg(
+            F.count("*").alias("n"), *(F.sum(name).alias(name) for name in ("yes", "no"))
         )
-        totals = words.selectExpr("count(*)", "sum(n)", "sum(yes)", "sum(no)").fillna(0).first()
-        word_types, bigram_types, yes, no = totals
-        overall = (yes + 1) / (yes + no + 2)
-        orders = _split_orders(bigrams, words, stems, overall, scratch)
-        kept = [_best_entries(entries, max_entries) for entries in orders]
-    return _estimate(*kept, word_types, bigram_types, overall)
+    )
+    totals = words.selectExpr("count(*)", "sum(n)", "sum(yes)", "sum(no)").fillna(0).first()
+    word_types, bigram_types, yes, no = totals
+    overall = (yes + 1) / (yes + no + 2)
+    return _split_orders(bigrams, words, stems, overall, scratch), word_types, bigram_types, overall
+
+
+def _gains(
+    bigrams: DataFrame, words: DataFrame, stems: DataFrame, scratch: Scratch
+) -> tuple[list[DataFrame], np.ndarray]:
+    """All rows of the four tables of ``Gains``, and the log probabilities of an unknown word."""
+
+    def each(template: str, **figures: np.ndarray) -> list[Column]:
+        return [
+            F.expr(template.format(c=c, share=share, **{k: f"{v[i]}D" for k, v in figures.items()}))
+            for i, (c, share) in enumerate(_SHARES.items())
+        ]
+
+    def table(entries: DataFrame, key: str, uses: str, gain: str, **figures) -> DataFrame:
+        gains = each(f"int(rint({gain} / {_GAIN_UNIT}D)) AS {{c}}", **figures)
+        grade = F.expr(f"int(8 * log2({uses})) AS grade")
+        return entries.select(F.expr(f"{key} AS key"), grade, *gains)
+
+    masses = each("sum({share} * n) AS size_{c}")
+    masses += each(f"{DISCOUNT} * sum({{share}}) AS left_{{c}}")
+    words = scratch.keep(words)
+    word_size, word_left = np.reshape(words.agg(*masses).first(), (2, 2))
+    stem_size, stem_left = np.reshape(stems.agg(*masses).first(), (2, 2))
+    per_stem = word_left / word_size / stem_size / _SPELLINGS
+    unknown = per_stem * stem_left / _SPELLINGS
+
+    own = f"{{share}} * (n - {DISCOUNT})"
+    spelled = each(own + " * {unit} + {unknown} AS spelled_{c}", unit=per_stem, unknown=unknown)
+    stems = scratch.keep(stems.select("stem", F.col("n").alias("forms"), *spelled))
+    alone = each(own + " / {size} + spelled_{c} AS alone_{c}", size=word_size)
+    words = salted_join(words, stems, "stem").select("*", *alone)
+    lower = scratch.keep(words.select("word", *each("alone_{c}")))
+    contexts = scratch.keep(bigrams.groupBy("previous").agg(F.sum("n").alias("uses"), *masses))
+    hot = HotKeys(bigrams, ["word", "previous"])
+    bigrams = salted_join(bigrams, lower, "word", hot=hot)
+    left = contexts.select("previous", *each("left_{c}"))
+    bigrams = salted_join(bigrams, left, "previous", hot=hot)
+
+    low = f"& {0xFFFFFFFF}L"
+    pair = f"shiftleft(bigint(previous), 32) | (word {low})"
+    tables = [
+        table(bigrams, pair, "n", f"log1p({own} / left_{{c}} / alone_{{c}})"),
+        table(words, f"word {low}", "uses", "ln(alone_{c} / spelled_{c})"),
+        table(stems, f"stem {low}", "forms", "ln(spelled_{c} / {unknown})", unknown=unknown),
+        table(contexts, f"previous {low}", "uses", "ln(left_{c} / size_{c})"),
+    ]
+    return tables, np.log(unknown)
+
+
+def _divide(tables: list[DataFrame], unknown: np.ndarray, limit: int) -> tuple[Gains, DataFrame]:
+    """Up to ``limit`` of each table's commonest rows in memory, and all others stored."""
+    lasting, held, rest = Scratch(tables[0].sparkSession, "gains"), [], []
+    for kind, table in enumerate(map(lasting.keep, tables)):
+        sizes = table.groupBy("grade").count().toArrow().to_pandas().set_index("grade")
+        fitting = sizes["count"].sort_index(ascending=False).cumsum() <= limit
+        is_held = F.col("grade").isin(fitting.index[fitting].tolist())
+        rows = table.where(is_held).toArrow().to_pandas()
+        gains = (rows[list(_SHARES)] * _GAIN_UNIT).to_numpy(np.float32)
+        default = 0 if fitting.all() else np.nan
+        held.append(LookupTable.build(rows["key"].to_numpy(np.int64), gains, default))
+        rest.append(table.where(~is_held).select(F.lit(kind).alias("kind"), "key", *_SHARES))
+    return Gains(*held, unknown), union_all(rest)
 
 
 def _batches(texts: Iterable[str]) -> Iterator[bytes]:

@@ -1,8 +1,8 @@
 """Toxicity scores from two Kneser-Ney language models, one of toxic and one of ordinary text.
 
 A text's margin is its mean log-likelihood per word under the toxic model less that under the
-ordinary one. A logistic curve fitted to the training margins turns it into a score. The models are
-of bounded size and are broadcast, so texts are scored where they are read.
+ordinary one. A logistic curve fitted to the training margins turns it into a score. A bounded part
+of the models is broadcast. Where they are larger, the rest is joined to the hashes of the bigrams.
 """
 
 from __future__ import annotations
@@ -17,8 +17,16 @@ from pyspark.sql import functions as F
 
 from assayer.llm.arrays import lists_of, scramble, values_of
 from assayer.llm.columns import unused_name, whole_text
-from assayer.llm.kneser_ney import MAX_ENTRIES, Scorer, fit_model_pair, read_words
-from assayer.sources.scratch import Scratch
+from assayer.llm.kneser_ney import (
+    MAX_ENTRIES,
+    Gains,
+    Scorer,
+    fit_whole_model,
+    read_words,
+    stored_gains,
+)
+from assayer.operators.skew import salted_join
+from assayer.sources.scratch import Scratch, materialize
 
 # The most labelled documents that a model learns from. Their ids are broadcast.
 MAX_EXAMPLES = 250_000
@@ -31,11 +39,12 @@ _EMPTY_BIN = np.iinfo(np.int64).max
 
 
 class ToxicityModel(NamedTuple):
-    """The broadcast tables of the two models, and the line from margins to log odds."""
+    """The models' broadcast tables and stored ``rest``, and the line from margins to log odds."""
 
     tables: Broadcast
     slope: float
     intercept: float
+    rest: DataFrame | None = None
 
 
 def fit_toxicity_model(
@@ -51,8 +60,8 @@ def fit_toxicity_model(
     first is learned from, so that it cannot pass its own wording off as typical of its class.
     If nothing tells the classes apart, every text gets one score, on the side of the larger class.
 
-    ``max_entries`` bounds the bigrams, the words and the stems that are broadcast. Those that tell
-    the classes apart come first, so a growing vocabulary does not crowd out rare toxic words.
+    ``max_entries`` bounds the bigrams, the words and the stems that are broadcast. All others are
+    kept in the shared checkpoint folder and joined, so it decides the cost and not the scores.
     """
     marks = (
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
@@ -65,17 +74,17 @@ def fit_toxicity_model(
         originals = scratch.keep(_originals(texts.join(F.broadcast(drawn), "doc_id")))
         examples = texts.join(F.broadcast(originals), "doc_id")
 
-        scorer = fit_model_pair(examples, max_entries).scorer()
+        scorer, rest = fit_whole_model(examples, max_entries)
         tables = docs.sparkSession.sparkContext.broadcast(scorer.to_arrays())
         measured = (
-            examples.select("doc_id", "label", _log_likelihoods(tables).alias("logs"))
+            _with_logs(examples, "logs", tables, rest)
             .groupBy("doc_id", "label")
             .agg(F.expr("max(logs.toxic - logs.ordinary) AS margin"))
             .toArrow()
             .sort_by("doc_id")
         )
     line = _calibrate(measured["margin"].to_numpy(), measured["label"].to_numpy())
-    return ToxicityModel(tables, *line)
+    return ToxicityModel(tables, *line, rest)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -84,27 +93,50 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     They are ``toxic_log_likelihood`` and ``ordinary_log_likelihood``; columns of these names are
     replaced. Only the text is read, all of it. A null text is scored as the empty one.
     """
-    logs = _log_likelihoods(model.tables)
-    return docs.withColumns(
+    name = unused_name(docs, "logs")
+    measured, logs = _with_logs(docs, name, model.tables, model.rest), F.col(name)
+    return measured.withColumns(
         {
             "score": _score(logs, model),
             "toxic_log_likelihood": logs["toxic"],
             "ordinary_log_likelihood": logs["ordinary"],
         }
-    )
+    ).drop(name)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below the threshold, unchanged."""
-    name = unused_name(docs, "score")
-    scored = docs.withColumn(name, _score(_log_likelihoods(model.tables), model))
-    return scored.where(F.col(name) < threshold).drop(name)
+    name = unused_name(docs, "logs")
+    measured = _with_logs(docs, name, model.tables, model.rest)
+    return measured.where(_score(F.col(name), model) < threshold).drop(name)
 
 
 def _score(logs: Column, model: ToxicityModel) -> Column:
     return 1 / (1 + F.exp(-(model.slope * (logs["toxic"] - logs["ordinary"]) + model.intercept)))
 
 
+def _with_logs(docs: DataFrame, name: str, tables: Broadcast, rest: DataFrame | None) -> DataFrame:
+    """Every row with a struct of its ``toxic`` and ``ordinary`` log-likelihood per word."""
+    if rest is None:
+        return docs.withColumn(name, _log_likelihoods(tables))
+
+    @F.arrow_udf("yes double, no double, words double")
+    def add_up(texts: pa.Array) -> pa.Array:
+        sums = Gains.from_arrays(tables.value).sums(values_of(texts), len(texts))
+        return pa.StructArray.from_arrays(sums, ["yes", "no", "words"])
+
+    key, sums = unused_name(docs, "text_hash"), add_up(whole_text())
+    gains = stored_gains(docs.select(whole_text().alias("text")), tables, rest)
+    gains = materialize(gains.select("text_hash", F.struct("yes", "no")).toDF(key, name), "gains")
+    joined = salted_join(docs.withColumn(key, F.xxhash64(whole_text())), gains, key, "left")
+
+    def mean(side: str) -> Column:
+        return (sums[side] + F.coalesce(F.col(name)[side], F.lit(0.0))) / sums["words"]
+
+    logs = F.struct(mean("yes").alias("toxic"), mean("no").alias("ordinary"))
+    return joined.withColumn(name, logs).drop(key)
+
+
 def _log_likelihoods(tables: Broadcast) -> Column:
     @F.arrow_udf("toxic double, ordinary double")
     def measure(texts: pa.Array) -> pa.Array:

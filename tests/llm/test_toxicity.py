@@ -86,6 +86,23 @@ def test_pruned_models_are_still_distributions(spark, max_entries):
     assert alone.tolist() == pytest.approx([1, 1], abs=1e-4)
 
 
+def test_scores_do_not_depend_on_how_much_is_broadcast(spark):
+    rows = [(n, insulting(n, 60) if n < 30 else prose(n, 60), int(n < 30)) for n in range(150)]
+    docs = documents(spark, rows, ", toxic int")
+    unseen = [(1, insulting(700, 50)), (2, prose(701, 50)), (3, "unheard of"), *[rows[40][:2]] * 3]
+    asked = with_clashes(documents(spark, unseen + ODD_ROWS))
+    held, joined = (fit_toxicity_model(docs, docs, max_entries=size) for size in (10**6, 60))
+
+    def figures(model):
+        scored = score_toxicity(asked, model).orderBy("doc_id", "text")
+        return scored.select("score", "toxic_log_likelihood", "ordinary_log_likelihood").collect()
+
+    assert np.array(figures(joined)) == pytest.approx(np.array(figures(held)), abs=1e-4)
+    kept = drop_toxic(asked, joined)
+    assert kept.columns == asked.columns
+    assert ordered(kept.select("doc_id", "text")) == ordered(unseen[1:] + ODD_ROWS)
+
+
 def test_rare_toxic_words_outlast_more_frequent_harmless_ones(spark):
     # Made-up insults, each used in eight texts. Hundreds of harmless words are more frequent.
     rare = [f"zq{letter}xv" for letter in "abcdefghij"]
