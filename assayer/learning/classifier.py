@@ -21,7 +21,7 @@ from assayer.frames import small_frame
 from assayer.functions.text import folded, words
 from assayer.learning.holdout import IS_TRAIN, with_split
 from assayer.operators.skew import salted_join
-from assayer.sources.scratch import materialize
+from assayer.sources.scratch import Scratch, materialize
 from assayer.standards.catalog import SECURITY_CLASSES
 
 # Tokens are hashed to about one weight per training row, within these powers of two.
@@ -34,9 +34,13 @@ _PRIOR_ROWS = 4.0
 _TOLERANCE = 1e-2
 _MAX_ITERATIONS = 1000
 
-# Every task sends a whole gradient in every iteration, so tasks should be neither tiny nor many.
-_MIN_ROWS_PER_TASK = 10_000
-_MAX_TASKS = 20_000
+# In every iteration each task shuffles a whole gradient, of up to 8 MB a class. So there are only a
+# few tasks until each of them has more rows than the gradient has tokens.
+_MIN_ROWS_PER_TASK, _FULL_ROWS_PER_TASK = 10_000, 2 << _MOST_BITS
+_FEW_TASKS, _MAX_TASKS = 3, 20_000
+
+# With several classes, Spark also allocates and adds up a whole gradient for each block of rows.
+_BLOCK_MB = 16.0
 
 # The weight, in training rows, that the regression has against a name's own labels.
 _NAME_PRIOR_ROWS = 1.0
@@ -129,21 +133,19 @@ def fit(catalog: DataFrame, task: LabelTask) -> LabelModel:
         standardization=False,
         maxIter=_MAX_ITERATIONS,
         tol=_TOLERANCE,
+        maxBlockSizeInMB=_BLOCK_MB,
     )
 
     merged = train.groupBy(*task.texts, _name(), class_index.alias("_class")).count()
-    merged = merged.coalesce(min(train_size // _MIN_ROWS_PER_TASK + 1, _MAX_TASKS))
     # Fitting reads its input several times, and splitting the texts into words is the costly part.
     tokenized = merged.select("name", "_class", "count", _tokens(task.texts))
-    examples = hashing.transform(tokenized).drop("_tokens").persist()
-    try:
-        fitted = regression.fit(examples)
+    with Scratch(spark, "examples") as scratch:
+        examples, size, _ = scratch.keep_counted(hashing.transform(tokenized).drop("_tokens"))
+        fitted = regression.fit(examples.coalesce(_fitting_tasks(size)))
         # The training summary holds the session, which Spark 4.1 cannot ship to executors once it
         # has observed metrics. With the summary attached, the model could not score anything.
         fitted._java_obj.setSummary(spark._jvm.scala.Option.empty())
         names = materialize(_name_factors(fitted.transform(examples), len(classes)), "names")
-    finally:
-        examples.unpersist()
     naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=classes)
     return LabelModel(PipelineModel([hashing, fitted, naming]), names)
 
@@ -173,6 +175,11 @@ def predict(catalog: DataFrame, task: LabelTask, model: LabelModel) -> DataFrame
     return naming.transform(corrected).selectExpr(*kept, *task.outputs)
 
 
+def _fitting_tasks(rows: int) -> int:
+    few = min(rows // _MIN_ROWS_PER_TASK + 1, _FEW_TASKS)
+    return min(max(few, rows // _FULL_ROWS_PER_TASK + 1), _MAX_TASKS)
+
+
 def _name_factors(scored: DataFrame, classes: int) -> DataFrame:
     """For each name and class, its rows over those that were expected, pulled towards 1."""
 

@@ -21,6 +21,7 @@ from assayer.operators.cleansing import cleanse, trim_strings
 from assayer.operators.rules import failing_rows
 from assayer.plans.labelling import apply_labels, learn_labels, learn_terms
 from assayer.queries.snapshot import Snapshot
+from assayer.session import overridden
 from assayer.standards.catalog import SECURITY_CLASSES, STANDARD_FIELDS
 from assayer.standards.entities import ORDERS, PRODUCTS
 from tests.comparing import bag, lookup, values
@@ -114,6 +115,25 @@ def test_a_hundred_thousand_names_are_all_remembered(spark, task):
     assert tested.selectExpr("count(*)", f"count_if(label <> {task.verdict})").first() == (10**5, 0)
 
 
+@pytest.mark.parametrize("task", [SECURITY_CLASS], ids=lambda task: task.name)
+def test_few_tasks_send_a_gradient_unless_the_rows_outnumber_it(spark, monkeypatch, task):
+    def stop(_, examples):
+        raise InterruptedError(examples.rdd.getNumPartitions(), examples.count())
+
+    monkeypatch.setattr(classifier.LogisticRegression, "fit", stop)
+    rows = generated(
+        spark,
+        80_000,
+        column_name="concat('c', id)",
+        pii_flag="string(id % 2 = 0)",
+        security_classification=f"array{SECURITY_CLASSES}[int(id % 4)]",
+    )
+    spread_out = overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    with spread_out, pytest.raises(InterruptedError) as stopped:
+        classifier.fit(rows, task)
+    assert stopped.value.args == (3, 80_000)
+
+
 def test_terms_are_found_behind_table_prefixes_and_among_many_filler_words(spark):
     by_table = generated(
         spark,
