@@ -35,8 +35,10 @@ from pyspark.sql import functions as F
 from assayer.frames import union_all
 from assayer.llm.arrays import letters_only, lists_of, run_starts, scramble, text_pieces, values_of
 from assayer.llm.lookup_table import LookupTable
-from assayer.operators.skew import HotKeys, fits_broadcast, salted_join
-from assayer.sources.scratch import Scratch
+from assayer.llm.parcels import SPARING_DISK, Parcels, pack_terms, sum_terms
+from assayer.operators.skew import HotKeys, salted_join
+from assayer.session import overridden
+from assayer.sources.scratch import Scratch, materialize
 
 # The most bigrams, words and stems that are held in memory: 40 MB in all at most.
 MAX_ENTRIES = 1 << 19
@@ -58,6 +60,8 @@ _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _WORDS_AT_ONCE = 1 << 15
 _READS_PER_TALLY = 16
 _PARCELS_PER_TASK = 8
+# Bigrams of the commonest words, so many at most, get the figures of their words by a broadcast.
+_COMMON_WORDS = 1 << 17
 # Entries are kept by grade: eight to each doubling of the count, and telling ones above all others.
 _GRADE = "floor(8 * log2(n)) + if(telling, 8 * 64, 0)"
 
@@ -171,18 +175,22 @@ def read_words(texts: Iterable[str]) -> Iterator[Words]:
 
 def fit_whole_model(
     examples: DataFrame, max_entries: int = MAX_ENTRIES
-) -> tuple[Scorer, DataFrame | None]:
+) -> tuple[Scorer, Parcels | None]:
     """Fit both models, with all entries, to rows with a non-null ``text`` and a boolean ``label``.
 
     If no order has more than ``max_entries``, the scorer holds everything. Otherwise it is the
     ``Gains`` of so many entries per table, and comes with the stored rest for ``stored_gains``.
     """
-    with Scratch(examples.sparkSession, "ngrams") as scratch:
-        orders, word_types, bigram_types, overall = _count_orders(examples, scratch)
-        if bigram_types > max_entries:
-            return _divide(*_gains(*orders, scratch), max_entries)
-        kept = [_best_entries(entries, bigram_types) for entries in orders]
-    return _estimate(*kept, word_types, bigram_types, overall).scorer(), None
+    spark = examples.sparkSession
+    with overridden(spark, SPARING_DISK), Scratch(spark, "gains") as estimates:
+        with Scratch(spark, "ngrams") as scratch:
+            orders, word_types, bigram_types, overall = _count_orders(examples, scratch)
+            if bigram_types <= max_entries:
+                kept = [_best_entries(entries, bigram_types) for entries in orders]
+                return _estimate(*kept, word_types, bigram_types, overall).scorer(), None
+            tables, unknown = _gains(*orders, min(max_entries, _COMMON_WORDS), scratch)
+            tables = [_keep_compactly(table, estimates) for table in tables]
+        return _divide(tables, unknown, max_entries)
 
 
 def fit_model_pair(examples: DataFrame, max_entries: int = MAX_ENTRIES) -> ModelPair:
@@ -193,25 +201,18 @@ def fit_model_pair(examples: DataFrame, max_entries: int = MAX_ENTRIES) -> Model
     return _estimate(*kept, *totals)
 
 
-def stored_gains(texts: DataFrame, tables: Broadcast, rest: DataFrame) -> DataFrame:
-    """``(text_hash, yes, no)``: what the stored rest adds to ``Gains.sums`` of each ``text``."""
+def stored_gains(texts: DataFrame, tables: Broadcast, rest: Parcels) -> DataFrame:
+    """``(text_hash, yes, no)``, stored: what the rest adds to ``Gains.sums`` of each ``text``."""
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gains = Gains.from_arrays(tables.value)
-        for batch in batches:
-            for at, *term in gains.missing(values_of(batch["text"])):
-                columns = [batch["text_hash"].take(at), *term]
-                yield pa.record_batch(columns, ["text_hash", "kind", "key"])
+    def missing(texts: Iterable[str]) -> Iterator[tuple[np.ndarray, ...]]:
+        return Gains.from_arrays(tables.value).missing(texts)
 
-    hashed = texts.select("text", F.xxhash64("text").alias("text_hash"))
-    return (
-        hashed.mapInArrow(ask, "text_hash bigint, kind int, key bigint")
-        .join(rest if fits_broadcast(rest) else rest.hint("merge"), ["key", "kind"])
-        .groupBy("text_hash")
-        .agg(*(F.sum(name).alias(name) for name in _SHARES))
-        .join(hashed.groupBy("text_hash").count(), "text_hash")
-        .select("text_hash", *((F.col(c) / F.col("count") * _GAIN_UNIT).alias(c) for c in _SHARES))
-    )
+    spark, hashed = texts.sparkSession, texts.select("text", F.xxhash64("text").alias("text_hash"))
+    per_copy = ((F.col(c) / F.col("count") * _GAIN_UNIT).alias(c) for c in _SHARES)
+    with overridden(spark, SPARING_DISK), Scratch(spark, "terms") as scratch:
+        sums = sum_terms(hashed, missing, rest, scratch)
+        counted = sums.join(hashed.groupBy("text_hash").count(), "text_hash")
+        return materialize(counted.select("text_hash", *per_copy), "gains")
 
 
 def _count_orders(examples: DataFrame, scratch: Scratch) -> tuple[tuple, int, int, float]:
@@ -239,7 +240,7 @@ def _count_orders(examples: DataFrame, scratch: Scratch) -> tuple[tuple, int, in
 
 
 def _gains(
-    bigrams: DataFrame, words: DataFrame, stems: DataFrame, scratch: Scratch
+    bigrams: DataFrame, words: DataFrame, stems: DataFrame, common_words: int, scratch: Scratch
 ) -> tuple[list[DataFrame], np.ndarray]:
     """All rows of the four tables of ``Gains``, and the log probabilities of an unknown word."""
 
@@ -249,10 +250,12 @@ def _gains(
             for i, (c, share) in enumerate(_SHARES.items())
         ]
 
+    def grade(uses: str) -> Column:
+        return F.expr(f"int(8 * log2({uses})) AS grade")
+
     def table(entries: DataFrame, key: str, uses: str, gain: str, **figures) -> DataFrame:
         gains = each(f"int(rint({gain} / {_GAIN_UNIT}D)) AS {{c}}", **figures)
-        grade = F.expr(f"int(8 * log2({uses})) AS grade")
-        return entries.select(F.expr(f"{key} AS key"), grade, *gains)
+        return entries.select(F.expr(f"{key} AS key"), grade(uses), *gains)
 
     masses = each("sum({share} * n) AS size_{c}")
     masses += each(f"{DISCOUNT} * sum({{share}}) AS left_{{c}}")
@@ -267,12 +270,10 @@ def _gains(
     stems = scratch.keep(stems.select("stem", F.col("n").alias("forms"), *spelled))
     alone = each(own + " / {size} + spelled_{c} AS alone_{c}", size=word_size)
     words = salted_join(words, stems, "stem").select("*", *alone)
-    lower = scratch.keep(words.select("word", *each("alone_{c}")))
+    lower = scratch.keep(words.select("word", grade("uses"), *each("alone_{c}")))
     contexts = scratch.keep(bigrams.groupBy("previous").agg(F.sum("n").alias("uses"), *masses))
-    hot = HotKeys(bigrams, ["word", "previous"])
-    bigrams = salted_join(bigrams, lower, "word", hot=hot)
-    left = contexts.select("previous", *each("left_{c}"))
-    bigrams = salted_join(bigrams, left, "previous", hot=hot)
+    left = contexts.select("previous", grade("uses"), *each("left_{c}"))
+    bigrams = _with_figures(bigrams, {"previous": left, "word": lower}, common_words)
 
     low = f"& {0xFFFFFFFF}L"
     pair = f"shiftleft(bigint(previous), 32) | (word {low})"
@@ -285,19 +286,47 @@ def _gains(
     return tables, np.log(unknown)
 
 
-def _divide(tables: list[DataFrame], unknown: np.ndarray, limit: int) -> tuple[Gains, DataFrame]:
+def _with_figures(bigrams: DataFrame, figures: dict[str, DataFrame], limit: int) -> DataFrame:
+    """The bigrams joined to a graded table per key. Only those with a rare key are shuffled."""
+    common = bigrams
+    for key, table in figures.items():
+        commonest = table.where(_best_grades(table, limit)[0]).drop("grade")
+        common = common.join(F.broadcast(commonest.withColumn(f"has_{key}", F.lit(1))), key, "left")
+    marks = [f"has_{key}" for key in figures]
+    complete = F.expr(" + ".join(marks)).isNotNull()
+    rare, hot = common.where(~complete).select(bigrams.columns), HotKeys(bigrams, list(figures))
+    for key, table in figures.items():
+        rare = salted_join(rare, table.drop("grade"), key, hot=hot)
+    return common.where(complete).drop(*marks).unionByName(rare)
+
+
+def _keep_compactly(gains: DataFrame, scratch: Scratch) -> DataFrame:
+    """Store a table of gains as columns that repeat, which takes little more than half the room."""
+    halves = "int(key >> 32) AS high", "int(key << 32 >> 32) AS low"
+    stored = scratch.keep(gains.selectExpr(*halves, "grade", "yes", "no - yes AS gap"))
+    key = f"shiftleft(bigint(high), 32) | (low & {0xFFFFFFFF}L) AS key"
+    return stored.selectExpr(key, "grade", "yes", "yes + gap AS no")
+
+
+def _best_grades(table: DataFrame, limit: int) -> tuple[Column, int]:
+    """The condition for the highest grades with up to ``limit`` rows, and how many rows fail it."""
+    sizes = table.groupBy("grade").count().toArrow().to_pandas().set_index("grade")["count"]
+    fitting = sizes.sort_index(ascending=False).cumsum() <= limit
+    return F.col("grade").isin(fitting.index[fitting].tolist()), int(sizes[~fitting].sum())
+
+
+def _divide(tables: list[DataFrame], unknown: np.ndarray, limit: int) -> tuple[Gains, Parcels]:
     """Up to ``limit`` of each table's commonest rows in memory, and all others stored."""
-    lasting, held, rest = Scratch(tables[0].sparkSession, "gains"), [], []
-    for kind, table in enumerate(map(lasting.keep, tables)):
-        sizes = table.groupBy("grade").count().toArrow().to_pandas().set_index("grade")
-        fitting = sizes["count"].sort_index(ascending=False).cumsum() <= limit
-        is_held = F.col("grade").isin(fitting.index[fitting].tolist())
+    held, rest, rest_size = [], [], 0
+    for kind, table in enumerate(tables):
+        is_held, others = _best_grades(table, limit)
         rows = table.where(is_held).toArrow().to_pandas()
         gains = (rows[list(_SHARES)] * _GAIN_UNIT).to_numpy(np.float32)
-        default = 0 if fitting.all() else np.nan
+        default = np.nan if others else 0
         held.append(LookupTable.build(rows["key"].to_numpy(np.int64), gains, default))
         rest.append(table.where(~is_held).select(F.lit(kind).alias("kind"), "key", *_SHARES))
-    return Gains(*held, unknown), union_all(rest)
+        rest_size += others
+    return Gains(*held, unknown), pack_terms(union_all(rest), rest_size)
 
 
 def _batches(texts: Iterable[str]) -> Iterator[bytes]:
@@ -428,10 +457,8 @@ def _split(entries: DataFrame) -> DataFrame:
 
 def _best_entries(entries: DataFrame, limit: int) -> pd.DataFrame:
     """The entries above the lowest grade that leaves at most ``limit`` of them."""
-    grade = F.expr(_GRADE)
-    sizes = entries.groupBy(grade.alias("grade")).count().toArrow().to_pandas().set_index("grade")
-    fitting = sizes["count"].sort_index(ascending=False).cumsum() <= limit
-    kept = entries.where(grade.isin(fitting.index[fitting].tolist())).toArrow().to_pandas()
+    graded = entries.withColumn("grade", F.expr(_GRADE))
+    kept = graded.where(_best_grades(graded, limit)[0]).drop("grade").toArrow().to_pandas()
     hashes = kept.columns.intersection(_HASHES).tolist()
     kept[hashes] = kept[hashes].astype(np.int64) & 0xFFFFFFFF
     return kept.sort_values(hashes, ignore_index=True)

@@ -25,8 +25,9 @@ from assayer.llm.kneser_ney import (
     read_words,
     stored_gains,
 )
+from assayer.llm.parcels import Parcels
 from assayer.operators.skew import salted_join
-from assayer.sources.scratch import Scratch, materialize
+from assayer.sources.scratch import Scratch
 
 # The most labelled documents that a model learns from. Their ids are broadcast.
 MAX_EXAMPLES = 250_000
@@ -44,7 +45,7 @@ class ToxicityModel(NamedTuple):
     tables: Broadcast
     slope: float
     intercept: float
-    rest: DataFrame | None = None
+    rest: Parcels | None = None
 
 
 def fit_toxicity_model(
@@ -115,7 +116,7 @@ def _score(logs: Column, model: ToxicityModel) -> Column:
     return 1 / (1 + F.exp(-(model.slope * (logs["toxic"] - logs["ordinary"]) + model.intercept)))
 
 
-def _with_logs(docs: DataFrame, name: str, tables: Broadcast, rest: DataFrame | None) -> DataFrame:
+def _with_logs(docs: DataFrame, name: str, tables: Broadcast, rest: Parcels | None) -> DataFrame:
     """Every row with a struct of its ``toxic`` and ``ordinary`` log-likelihood per word."""
     if rest is None:
         return docs.withColumn(name, _log_likelihoods(tables))
@@ -125,16 +126,18 @@ def _with_logs(docs: DataFrame, name: str, tables: Broadcast, rest: DataFrame |
         sums = Gains.from_arrays(tables.value).sums(values_of(texts), len(texts))
         return pa.StructArray.from_arrays(sums, ["yes", "no", "words"])
 
-    key, sums = unused_name(docs, "text_hash"), add_up(whole_text())
+    key, stored, sums = unused_name(docs, "text_hash"), unused_name(docs, "gains"), F.col(name)
     gains = stored_gains(docs.select(whole_text().alias("text")), tables, rest)
-    gains = materialize(gains.select("text_hash", F.struct("yes", "no")).toDF(key, name), "gains")
-    joined = salted_join(docs.withColumn(key, F.xxhash64(whole_text())), gains, key, "left")
+    gains = gains.select("text_hash", F.struct("yes", "no")).toDF(key, stored)
+    # The texts are read before the join, so they are shuffled only if the caller keeps them.
+    measured = docs.withColumns({key: F.xxhash64(whole_text()), name: add_up(whole_text())})
+    joined = salted_join(measured, gains, key, "left")
 
     def mean(side: str) -> Column:
-        return (sums[side] + F.coalesce(F.col(name)[side], F.lit(0.0))) / sums["words"]
+        return (sums[side] + F.coalesce(F.col(stored)[side], F.lit(0.0))) / sums["words"]
 
     logs = F.struct(mean("yes").alias("toxic"), mean("no").alias("ordinary"))
-    return joined.withColumn(name, logs).drop(key)
+    return joined.withColumn(name, logs).drop(key, stored)
 
 
 def _log_likelihoods(tables: Broadcast) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from itertools import pairwise
 
@@ -10,9 +11,10 @@ import numpy as np
 import pytest
 
 from assayer.frames import small_frame
-from assayer.llm import kneser_ney, queries, toxicity
+from assayer.llm import kneser_ney, parcels, queries, toxicity
 from assayer.llm.kneser_ney import fit_model_pair
 from assayer.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
+from assayer.session import overridden
 from assayer.sources.scratch import Scratch
 from tests.llm.corpus import ODD_ROWS, documents, insulting, ordered, prose, with_clashes
 
@@ -103,6 +105,35 @@ def test_scores_do_not_depend_on_how_much_is_broadcast(spark):
     assert ordered(kept.select("doc_id", "text")) == ordered(unseen[1:] + ODD_ROWS)
 
 
+@pytest.mark.parametrize(("size", "max_cells"), [(2, 1000), (3000, 1)])
+def test_packed_terms_add_up_exactly_however_full_the_filter(spark, monkeypatch, size, max_cells):
+    monkeypatch.setattr(parcels, "_MAX_CELLS", max_cells)
+    monkeypatch.setattr(parcels, "_TERMS_PER_TURN", 2000)
+    rows = spark.range(size).selectExpr("1 AS kind", "id AS key", "int(id) AS yes", "-7 AS no")
+    texts = spark.range(-3, 3).selectExpr("id AS text_hash", "string(1000 * (id + 4)) AS text")
+
+    def find(texts):
+        for index, text in enumerate(texts):
+            keys = np.arange(int(text))
+            for kind in (0, 1, 1):
+                yield np.full(len(keys), index), np.full(len(keys), kind), keys
+
+    with Scratch(spark, "test") as scratch:
+        sums = parcels.sum_terms(texts, find, parcels.pack_terms(rows, size), scratch).collect()
+    found = {n: min(size, 1000 * (n + 4)) for n in range(-3, 3)}
+    assert sorted(sums) == [(n, terms * (terms - 1), -14 * terms) for n, terms in found.items()]
+
+
+def test_scores_alone_shuffle_no_text(spark, capsys):
+    docs = documents(spark, [(n, prose(n, 20), n % 2) for n in range(10)], ", toxic int")
+    scored = score_toxicity(docs, fit_toxicity_model(docs, docs, max_entries=20))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        scored.select("doc_id", "score").explain("formatted")
+    shuffled = re.findall(r"Exchange\s+Input \[\d+\]: (.*)", capsys.readouterr().out)
+    by_hash = [columns for columns in shuffled if "text_hash#" in columns]
+    assert by_hash and "text#" not in "".join(by_hash)
+
+
 def test_rare_toxic_words_outlast_more_frequent_harmless_ones(spark):
     # Made-up insults, each used in eight texts. Hundreds of harmless words are more frequent.
     rare = [f"zq{letter}xv" for letter in "abcdefghij"]
