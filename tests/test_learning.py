@@ -115,7 +115,7 @@ def test_a_hundred_thousand_names_are_all_remembered(spark, task):
     assert tested.selectExpr("count(*)", f"count_if(label <> {task.verdict})").first() == (10**5, 0)
 
 
-@pytest.mark.parametrize("task", [SECURITY_CLASS], ids=lambda task: task.name)
+@pytest.mark.parametrize("task", [SECURITY_CLASS, PII_FLAG], ids=lambda task: task.name)
 def test_few_tasks_send_a_gradient_unless_the_rows_outnumber_it(spark, monkeypatch, task):
     def stop(_, examples):
         raise InterruptedError(examples.rdd.getNumPartitions(), examples.count())
