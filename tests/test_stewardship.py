@@ -108,3 +108,13 @@ def test_a_takeover_counts_repeats_and_a_second_one_changes_nothing(stored):
     assert first["silver_metadata"] == (0, 2, 2, 0) and first["gold_pii_metadata"] == (0, 0, 0, 0)
     assert first["silver_orders"] == (6, 5, 1, 2) and first["quarantine_orders"] == (4, 4, 0, 0)
     assert changes() == {name: (after, after, 0, 0) for name, (_, after, _, _) in first.items()}
+
+
+def test_a_takeover_compares_rows_without_carrying_names(stored, monkeypatch):
+    def stop(_, digests):
+        raise InterruptedError(digests.schema.simpleString())
+
+    monkeypatch.setattr("assayer.plans.takeover.Scratch.keep", stop)
+    with pytest.raises(InterruptedError, match="digest") as stopped:
+        take_over(stored, CLOCK, NO_PAUSE, [ORDERS])
+    assert "string" not in str(stopped.value)
