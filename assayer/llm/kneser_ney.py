@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from assayer.frames import union_all
 from assayer.llm.arrays import letters_only, lists_of, run_starts, scramble, text_pieces, values_of
 from assayer.llm.lookup_table import LookupTable
-from assayer.llm.parcels import SPARING_DISK, Parcels, pack_terms, sum_terms
+from assayer.llm.parcels import SPARING_DISK, AtHand, Parcels, pack_terms, sum_terms
 from assayer.operators.skew import HotKeys, salted_join
 from assayer.session import overridden
 from assayer.sources.scratch import Scratch, materialize
@@ -140,25 +140,30 @@ class Scorer(NamedTuple):
 class Gains(Scorer):
     """Tables of terms of the log probability. A key whose term may be stored elsewhere has NaN."""
 
-    def sums(self, texts: Iterable[str], size: int) -> tuple[np.ndarray, ...]:
-        """For each of ``size`` texts, the sum of the terms at hand per class, and its length."""
-        sums, lengths = np.zeros((2, size)), np.zeros(size)
-        for read in read_words(texts):
-            logs = sum((np.nan_to_num(gains) for _, gains in self._terms(read)), self.unknown)
-            sums += [np.bincount(read.texts, column, size) for column in logs.T]
-            lengths += np.bincount(read.texts, minlength=size)
-        return *sums, lengths
+    def terms(self, texts: Iterable[str]) -> Iterator[tuple[np.ndarray, ...]]:
+        """From one reading, all terms of the texts.
 
-    def missing(self, texts: Iterable[str]) -> Iterator[tuple[np.ndarray, ...]]:
-        """The terms that are not at hand, by the index of their text, their table and their key."""
+        Those at hand are added up per text and class, beside the number of words. The others come
+        as the index of their text, their table and their key.
+        """
         for read in read_words(texts):
-            for kind, (keys, gains) in enumerate(self._terms(read)):
+            held = np.zeros((len(read.texts), 2))
+            for kind, keys in enumerate((read.bigrams(), read.words, read.stems, read.previous)):
+                gains = self[kind].get(keys)
                 if len(at := np.flatnonzero(np.isnan(gains[:, 0]))):
+                    gains[at] = 0
                     yield read.texts[at], np.full(len(at), kind, np.int32), keys[at]
+                held += gains
+            starts = run_starts(read.texts)
+            units = np.rint(np.add.reduceat(held, starts).T / _GAIN_UNIT).astype(np.int64)
+            yield AtHand(read.texts[starts], np.vstack([units, np.diff(starts, append=len(held))]))
 
-    def _terms(self, read: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for table, keys in zip(self, (read.bigrams(), read.words, read.stems, read.previous)):
-            yield keys, table.get(keys)
+
+class StoredGains(NamedTuple):
+    """The terms that ``Gains`` lack, and the log probabilities to which all terms are added."""
+
+    terms: Parcels
+    unknown: list[float]
 
 
 def read_words(texts: Iterable[str]) -> Iterator[Words]:
@@ -175,11 +180,11 @@ def read_words(texts: Iterable[str]) -> Iterator[Words]:
 
 def fit_whole_model(
     examples: DataFrame, max_entries: int = MAX_ENTRIES
-) -> tuple[Scorer, Parcels | None]:
+) -> tuple[Scorer, StoredGains | None]:
     """Fit both models, with all entries, to rows with a non-null ``text`` and a boolean ``label``.
 
     If no order has more than ``max_entries``, the scorer holds everything. Otherwise it is the
-    ``Gains`` of so many entries per table, and comes with the stored rest for ``stored_gains``.
+    ``Gains`` of so many entries per table, and comes with the stored rest for ``text_logs``.
     """
     spark = examples.sparkSession
     with overridden(spark, SPARING_DISK), Scratch(spark, "gains") as estimates:
@@ -201,18 +206,21 @@ def fit_model_pair(examples: DataFrame, max_entries: int = MAX_ENTRIES) -> Model
     return _estimate(*kept, *totals)
 
 
-def stored_gains(texts: DataFrame, tables: Broadcast, rest: Parcels) -> DataFrame:
-    """``(text_hash, yes, no)``, stored: what the rest adds to ``Gains.sums`` of each ``text``."""
+def text_logs(texts: DataFrame, tables: Broadcast, rest: StoredGains, at_once: bool) -> DataFrame:
+    """``(text_hash, yes, no)``, stored: the log-likelihoods per word of each distinct ``text``."""
 
-    def missing(texts: Iterable[str]) -> Iterator[tuple[np.ndarray, ...]]:
-        return Gains.from_arrays(tables.value).missing(texts)
+    def find(texts: Iterable[str]) -> Iterator[tuple[np.ndarray, ...]]:
+        return Gains.from_arrays(tables.value).terms(texts)
 
     spark, hashed = texts.sparkSession, texts.select("text", F.xxhash64("text").alias("text_hash"))
-    per_copy = ((F.col(c) / F.col("count") * _GAIN_UNIT).alias(c) for c in _SHARES)
+    # Copies of a text raise its gains and its words alike.
+    means = (
+        (F.col(c) / F.col("words") * _GAIN_UNIT + unknown).alias(c)
+        for c, unknown in zip(_SHARES, rest.unknown)
+    )
     with overridden(spark, SPARING_DISK), Scratch(spark, "terms") as scratch:
-        sums = sum_terms(hashed, missing, rest, scratch)
-        counted = sums.join(hashed.groupBy("text_hash").count(), "text_hash")
-        return materialize(counted.select("text_hash", *per_copy), "gains")
+        sums = sum_terms(hashed, find, rest.terms, scratch, ["words"], at_once)
+        return materialize(sums.select("text_hash", *means), "logs")
 
 
 def _count_orders(examples: DataFrame, scratch: Scratch) -> tuple[tuple, int, int, float]:
@@ -315,7 +323,7 @@ def _best_grades(table: DataFrame, limit: int) -> tuple[Column, int]:
     return F.col("grade").isin(fitting.index[fitting].tolist()), int(sizes[~fitting].sum())
 
 
-def _divide(tables: list[DataFrame], unknown: np.ndarray, limit: int) -> tuple[Gains, Parcels]:
+def _divide(tables: list[DataFrame], unknown: np.ndarray, limit: int) -> tuple[Gains, StoredGains]:
     """Up to ``limit`` of each table's commonest rows in memory, and all others stored."""
     held, rest, rest_size = [], [], 0
     for kind, table in enumerate(tables):
@@ -326,7 +334,8 @@ def _divide(tables: list[DataFrame], unknown: np.ndarray, limit: int) -> tuple[G
         held.append(LookupTable.build(rows["key"].to_numpy(np.int64), gains, default))
         rest.append(table.where(~is_held).select(F.lit(kind).alias("kind"), "key", *_SHARES))
         rest_size += others
-    return Gains(*held, unknown), pack_terms(union_all(rest), rest_size)
+    stored = pack_terms(union_all(rest), rest_size)
+    return Gains(*held, unknown), StoredGains(stored, unknown.tolist())
 
 
 def _batches(texts: Iterable[str]) -> Iterator[bytes]:

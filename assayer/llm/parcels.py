@@ -3,11 +3,15 @@
 A shuffled row per term would take several times the room of the texts themselves. So both sides are
 dealt into parcels by the hash of the term, and travel as compressed arrays. A Bloom filter holds
 back most terms that the table lacks. Those it lets through find no match, so it changes no sum.
+
+A text gets a partial sum from every parcel that holds one of its terms. So the number of parcels
+follows the table and not the texts, and the partial sums travel back as compressed arrays too.
+The table is stored in buckets by parcel, and is not shuffled again when texts come to meet it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -20,7 +24,8 @@ from pyspark.sql import functions as F
 
 from assayer.frames import union_all
 from assayer.llm.arrays import run_starts, scramble, values_of
-from assayer.sources.scratch import Scratch, materialize
+from assayer.session import overridden
+from assayer.sources.scratch import Scratch
 
 # Settings for steps that store their result. Spark would otherwise keep the shuffle files of all of
 # them until the next garbage collection.
@@ -29,6 +34,9 @@ SPARING_DISK = {
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
+# Left to itself, Spark reads by bucket only for a join or an aggregate, not for a union.
+_BY_BUCKET = {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}
+
 _PARCEL_TERMS = 1 << 19
 _TERMS_AT_ONCE = 1 << 18
 
@@ -40,10 +48,21 @@ _TERMS_PER_TURN, _MAX_TURNS = 1 << 20, 3
 
 _SCHEMA = "parcel int, shape array<int>, data binary"
 
+# What a packed table holds, in the order in which a parcel reads them.
+_TERMS, _ASKS, _SUMS = range(3)
+
 # For some texts, arrays with the index of a text and the kind and the key of one of its terms.
+# It may yield ``AtHand`` in between.
 TermFinder = Callable[[Iterable[str]], Iterator[tuple[np.ndarray, ...]]]
 
 
+class AtHand(NamedTuple):
+    """Integers that need no lookup: a row for each sum, and a column for each index of a text."""
+
+    texts: np.ndarray
+    figures: np.ndarray
+
+
 class Parcels(NamedTuple):
     """``size`` terms in ``parcels`` stored rows at most, and the cells of their Bloom filter."""
 
@@ -56,7 +75,7 @@ class Parcels(NamedTuple):
 def pack_terms(terms: DataFrame, size: int) -> Parcels:
     """Store ``size`` rows with a distinct ``(kind, key)`` and the integers ``yes`` and ``no``."""
     spark = terms.sparkSession
-    parcels = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // _PARCEL_TERMS + 1)
+    parcels = max(spark.sparkContext.defaultParallelism, size // _PARCEL_TERMS + 1)
     cells = max(min(size // _TERMS_PER_CELL, _MAX_CELLS) // parcels, 1)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -65,61 +84,126 @@ def pack_terms(terms: DataFrame, size: int) -> Parcels:
             yield np.stack([_hashes(kinds, keys), yes, no - yes])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for parcel, parts in _received(batches):
-            table = np.hstack(list(parts))
+        for parcel, rows in groupby(_rows(batches), itemgetter("parcel")):
+            table = np.hstack(list(map(_unpacked, rows)))
             table, screen = table[:, np.argsort(table[0])], np.zeros(cells, np.int64)
             np.bitwise_or.at(screen, _place(table[0], parcels * cells) % cells, _bits(table[0]))
             yield _packed([parcel], [table]).append_column("screen", pa.array([screen.tobytes()]))
 
     sent = terms.select("kind", "key", "yes", "no").mapInArrow(
-        lambda batches: _dealt(read(batches), 0, parcels), _SCHEMA
+        lambda batches: _dealt(read(batches), parcels), _SCHEMA
     )
     gathered = sent.repartitionById(parcels, "parcel").sortWithinPartitions("parcel")
-    rows = materialize(gathered.mapInArrow(merge, f"{_SCHEMA}, screen binary"), "terms")
+    merged = gathered.mapInArrow(merge, f"{_SCHEMA}, screen binary")
+    rows = Scratch(spark, "terms").keep_bucketed(merged, parcels, "parcel")
     screen = np.zeros((parcels, cells), np.int64)
     for parcel, bits in rows.select("parcel", "screen").collect():
         screen[parcel] = np.frombuffer(bits, np.int64)
     return Parcels(rows.drop("screen"), size, parcels, spark.sparkContext.broadcast(screen.ravel()))
 
 
-def sum_terms(texts: DataFrame, find: TermFinder, terms: Parcels, scratch: Scratch) -> DataFrame:
-    """Per ``text_hash``, ``yes`` and ``no`` added up over the stored terms of its rows' texts."""
+def sum_terms(
+    texts: DataFrame,
+    find: TermFinder,
+    terms: Parcels,
+    scratch: Scratch,
+    further: Sequence[str] = (),
+    at_once: bool = False,
+) -> DataFrame:
+    """Per ``text_hash``, ``yes`` and ``no`` added up over the stored terms of its rows' texts.
+
+    The figures that ``find`` has at hand are added to these two sums, and make up ``further`` ones.
+    ``at_once`` saves the turns, for texts that have about as many terms as the table or fewer.
+    """
     stored, size, parcels, screen = terms
+    names = ["text_hash", "yes", "no", *further]
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells, piles = screen.value, {_ASKS: _Pile(), _SUMS: _Pile()}
+
+        def send(role: int) -> pa.RecordBatch:
+            rows = _deal(piles[role].take(), int(role == _ASKS), parcels)
+            return rows.append_column("role", pa.array(np.full(len(rows), role, np.int32)))
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        cells = screen.value
         for batch in batches:
             owners = batch["text_hash"].to_numpy()
-            for at, kinds, keys in find(values_of(batch["text"])):
-                hashes = _hashes(kinds, keys)
-                likely = _bits(hashes) & ~cells.take(_place(hashes, len(cells))) == 0
-                yield np.stack([owners[at[likely]], hashes[likely]])
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, parts in _received(batches):
-            # The filter lets nothing through to a parcel without terms.
-            table = next(parts)
-            for owners, hashes in parts:
+            for found in find(values_of(batch["text"])):
+                if isinstance(found, AtHand):
+                    piles[_SUMS].add(np.vstack([owners[found.texts], found.figures]))
+                else:
+                    at, hashes = found[0], _hashes(*found[1:])
+                    likely = _bits(hashes) & ~cells.take(_place(hashes, len(cells))) == 0
+                    piles[_ASKS].add(np.stack([owners[at[likely]], hashes[likely]]))
+                yield from (send(role) for role, pile in piles.items() if pile.is_full())
+        yield from (send(role) for role, pile in piles.items() if pile.size)
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        """Partial sums. Like the terms, they hold ``no`` as its small gap to ``yes``."""
+        for row in _rows(batches):
+            part = _unpacked(row)
+            if row["role"] == _TERMS:
+                table = part
+            elif row["role"] == _SUMS:
+                part[2] -= part[1]
+                yield part
+            else:
+                # The filter lets nothing through to a parcel without terms.
+                owners, hashes = part
                 found = table.take(np.searchsorted(table[0], hashes), axis=1, mode="clip")
                 starts = run_starts(owners)
-                yes, gap = np.add.reduceat(found[1:] * (found[0] == hashes), starts, axis=1)
-                sums = pa.record_batch([owners[starts], yes, yes + gap], ["text_hash", "yes", "no"])
-                yield sums.filter((yes != 0) | (gap != 0))
+                sums = np.zeros((len(names), len(starts)), np.int64)
+                sums[0] = owners[starts]
+                sums[1:3] = np.add.reduceat(found[1:] * (found[0] == hashes), starts, axis=1)
+                yield sums.compress(sums[1:3].any(axis=0), axis=1)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _dealt(look_up(batches), tasks)
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sums in _totals(map(_unpacked, _rows(batches))):
+            sums[2] += sums[1]
+            yield pa.record_batch(list(sums), names)
 
     def add_up(some: DataFrame) -> DataFrame:
-        asked = some.mapInArrow(lambda batches: _dealt(read(batches), 1, parcels), _SCHEMA)
+        asked = some.mapInArrow(ask, f"{_SCHEMA}, role int").repartition(parcels, "parcel")
         return scratch.keep(
-            stored.withColumn("asks", F.lit(False))
-            .unionByName(asked.withColumn("asks", F.lit(True)))
-            .repartitionById(parcels, "parcel")
-            .sortWithinPartitions("parcel", "asks")
-            .mapInArrow(answer, "text_hash bigint, yes bigint, no bigint")
+            stored.withColumn("role", F.lit(_TERMS))
+            .unionByName(asked)
+            # Spark skips this shuffle where it sees that both sides are in place already.
+            .repartition(parcels, "parcel")
+            .sortWithinPartitions("parcel", "role")
+            .mapInArrow(answer, _SCHEMA)
+            .repartitionById(tasks, "parcel")
+            .mapInArrow(total, ", ".join(f"{name} bigint" for name in names))
             .groupBy("text_hash")
-            .agg(F.sum("yes").alias("yes"), F.sum("no").alias("no"))
+            .agg(*(F.sum(name).alias(name) for name in names[1:]))
         )
 
-    turns = min(size // _TERMS_PER_TURN + 1, _MAX_TURNS)
-    return union_all(add_up(texts.where(f"pmod(text_hash, {turns}) = {n}")) for n in range(turns))
+    turns = 1 if at_once else min(size // _TERMS_PER_TURN + 1, _MAX_TURNS)
+    shares = (texts.where(f"pmod(text_hash, {turns}) = {turn}") for turn in range(turns))
+    with overridden(texts.sparkSession, _BY_BUCKET):
+        return union_all(map(add_up, shares))
+
+
+class _Pile:
+    """Tables that wait until they have enough columns to be worth sorting."""
+
+    def __init__(self) -> None:
+        self._tables: list[np.ndarray] = []
+        self.size = 0
+
+    def add(self, table: np.ndarray) -> None:
+        if table.size:
+            self._tables.append(table)
+            self.size += table.shape[1]
+
+    def is_full(self) -> bool:
+        return self.size >= _TERMS_AT_ONCE
+
+    def take(self) -> np.ndarray:
+        tables, self._tables, self.size = self._tables, [], 0
+        return np.hstack(tables)
 
 
 def _hashes(kinds: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -136,25 +220,42 @@ def _bits(hashes: np.ndarray) -> np.ndarray:
     return 1 << (hashes & 63) | 1 << (hashes >> 6 & 63) | 1 << (hashes >> 12 & 63)
 
 
-def _dealt(tables: Iterable[np.ndarray], by: int, parcels: int) -> Iterator[pa.RecordBatch]:
-    """The columns of the tables in the parcels of the hashes in row ``by``, in order of row 0."""
-    for table in _gathered(tables):
-        places = _place(table[by], parcels)
-        order = np.lexsort((table[0], places))
-        starts = run_starts(places[order])
-        yield _packed(places[order[starts]], np.split(table.take(order, 1), starts[1:], axis=1))
+def _dealt(tables: Iterable[np.ndarray], parcels: int) -> Iterator[pa.RecordBatch]:
+    """The columns of the tables in the parcels of the hashes in row 0."""
+    return (_deal(table, 0, parcels) for table in _gathered(tables))
+
+
+def _deal(table: np.ndarray, by: int, parcels: int) -> pa.RecordBatch:
+    """The columns in the parcels of the hashes in row ``by``. Runs in row 0 stay together."""
+    places = _place(table[by], parcels).astype(np.min_scalar_type(parcels))
+    order = np.argsort(places, kind="stable") if by else np.argsort(table[0].view(np.uint64))
+    starts = run_starts(places[order])
+    return _packed(places[order[starts]], np.split(table.take(order, 1), starts[1:], axis=1))
 
 
 def _gathered(tables: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    waiting, size = [], 0
-    for table in (table for table in tables if table.size):
-        waiting.append(table)
-        size += table.shape[1]
-        if size >= _TERMS_AT_ONCE:
-            yield np.hstack(waiting)
-            waiting, size = [], 0
-    if size:
-        yield np.hstack(waiting)
+    pile = _Pile()
+    for table in tables:
+        pile.add(table)
+        if pile.is_full():
+            yield pile.take()
+    if pile.size:
+        yield pile.take()
+
+
+def _totals(tables: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The columns added up by their value in row 0, which recurs only if there are very many."""
+    pile = _Pile()
+    for table in _gathered(tables):
+        pile.add(table)
+        table = pile.take()
+        table = table.take(np.argsort(table[0]), axis=1)
+        starts = run_starts(table[0])
+        pile.add(np.vstack([table[0, starts], np.add.reduceat(table[1:], starts, axis=1)]))
+        if pile.is_full():
+            yield pile.take()
+    if pile.size:
+        yield pile.take()
 
 
 def _packed(parcels: Iterable[int], tables: list[np.ndarray]) -> pa.RecordBatch:
@@ -170,16 +271,13 @@ def _packed(parcels: Iterable[int], tables: list[np.ndarray]) -> pa.RecordBatch:
     return pa.record_batch(columns, ["parcel", "shape", "data"])
 
 
-def _received(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[np.ndarray]]]:
-    """Each parcel of rows that are sorted by parcel, with its tables."""
+def _unpacked(row: dict) -> np.ndarray:
+    data = pa.decompress(row["data"], 8 * int(np.prod(row["shape"])), "zstd")
+    table = np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<i8")
+    table = table.reshape(row["shape"])
+    table[0] = np.cumsum(table[0])
+    return table
 
-    def unpacked(row: dict) -> np.ndarray:
-        data = pa.decompress(row["data"], 8 * int(np.prod(row["shape"])), "zstd")
-        table = np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<i8")
-        table = table.reshape(row["shape"])
-        table[0] = np.cumsum(table[0])
-        return table
 
-    rows = (row for batch in batches for row in values_of(batch))
-    for parcel, group in groupby(rows, itemgetter("parcel")):
-        yield parcel, map(unpacked, group)
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in values_of(batch))

@@ -19,13 +19,12 @@ from assayer.llm.arrays import lists_of, scramble, values_of
 from assayer.llm.columns import unused_name, whole_text
 from assayer.llm.kneser_ney import (
     MAX_ENTRIES,
-    Gains,
     Scorer,
+    StoredGains,
     fit_whole_model,
     read_words,
-    stored_gains,
+    text_logs,
 )
-from assayer.llm.parcels import Parcels
 from assayer.operators.skew import salted_join
 from assayer.sources.scratch import Scratch
 
@@ -45,7 +44,7 @@ class ToxicityModel(NamedTuple):
     tables: Broadcast
     slope: float
     intercept: float
-    rest: Parcels | None = None
+    rest: StoredGains | None = None
 
 
 def fit_toxicity_model(
@@ -78,7 +77,7 @@ def fit_toxicity_model(
         scorer, rest = fit_whole_model(examples, max_entries)
         tables = docs.sparkSession.sparkContext.broadcast(scorer.to_arrays())
         measured = (
-            _with_logs(examples, "logs", tables, rest)
+            _with_logs(examples, "logs", tables, rest, at_once=True)
             .groupBy("doc_id", "label")
             .agg(F.expr("max(logs.toxic - logs.ordinary) AS margin"))
             .toArrow()
@@ -116,28 +115,18 @@ def _score(logs: Column, model: ToxicityModel) -> Column:
     return 1 / (1 + F.exp(-(model.slope * (logs["toxic"] - logs["ordinary"]) + model.intercept)))
 
 
-def _with_logs(docs: DataFrame, name: str, tables: Broadcast, rest: Parcels | None) -> DataFrame:
+def _with_logs(
+    docs: DataFrame, name: str, tables: Broadcast, rest: StoredGains | None, at_once: bool = False
+) -> DataFrame:
     """Every row with a struct of its ``toxic`` and ``ordinary`` log-likelihood per word."""
     if rest is None:
         return docs.withColumn(name, _log_likelihoods(tables))
 
-    @F.arrow_udf("yes double, no double, words double")
-    def add_up(texts: pa.Array) -> pa.Array:
-        sums = Gains.from_arrays(tables.value).sums(values_of(texts), len(texts))
-        return pa.StructArray.from_arrays(sums, ["yes", "no", "words"])
-
-    key, stored, sums = unused_name(docs, "text_hash"), unused_name(docs, "gains"), F.col(name)
-    gains = stored_gains(docs.select(whole_text().alias("text")), tables, rest)
-    gains = gains.select("text_hash", F.struct("yes", "no")).toDF(key, stored)
-    # The texts are read before the join, so they are shuffled only if the caller keeps them.
-    measured = docs.withColumns({key: F.xxhash64(whole_text()), name: add_up(whole_text())})
-    joined = salted_join(measured, gains, key, "left")
-
-    def mean(side: str) -> Column:
-        return (sums[side] + F.coalesce(F.col(stored)[side], F.lit(0.0))) / sums["words"]
-
-    logs = F.struct(mean("yes").alias("toxic"), mean("no").alias("ordinary"))
-    return joined.withColumn(name, logs).drop(key, stored)
+    key = unused_name(docs, "text_hash")
+    logs = text_logs(docs.select(whole_text().alias("text")), tables, rest, at_once)
+    logs = logs.selectExpr("text_hash", "struct(yes AS toxic, no AS ordinary)").toDF(key, name)
+    # The texts are hashed before the join, so they are shuffled only if the caller keeps them.
+    return salted_join(docs.withColumn(key, F.xxhash64(whole_text())), logs, key, "left").drop(key)
 
 
 def _log_likelihoods(tables: Broadcast) -> Column:

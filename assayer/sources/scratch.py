@@ -87,6 +87,19 @@ class Scratch:
         df.write.parquet(folder)
         return self._spark.read.schema(df.schema).parquet(folder)
 
+    def keep_bucketed(self, df: DataFrame, buckets: int, key: str) -> DataFrame:
+        """Like ``keep``, in buckets that need no shuffle to meet as many partitions by ``key``."""
+        # Spark writes buckets only to a table. It is external, so dropping it leaves the files.
+        name = unique_name("step")
+        writer = df.withColumnRenamed(key, name).write.bucketBy(buckets, name)
+        writer.saveAsTable(name, "parquet", path=f"{self.path}/{name}")
+        try:
+            # Renamed, the key is no longer qualified by the table, which would hide the buckets
+            # from a union.
+            return self._spark.table(name).withColumnRenamed(name, key)
+        finally:
+            self._spark.sql(f"DROP TABLE {name}")
+
     def keep_counted(self, df: DataFrame, condition: Column | None = None) -> Stored:
         """Like ``keep``, counting on the way all rows and those that meet the condition."""
         counts = Observation()

@@ -124,6 +124,48 @@ def test_packed_terms_add_up_exactly_however_full_the_filter(spark, monkeypatch,
     assert sorted(sums) == [(n, terms * (terms - 1), -14 * terms) for n, terms in found.items()]
 
 
+def all_terms_of(spark, size):
+    """A table of so many terms, and a finder by which every text has all of them."""
+
+    def find(texts):
+        for index, _ in enumerate(texts):
+            yield np.full(size, index), np.full(size, 1), np.arange(size)
+
+    rows = spark.range(size).selectExpr("1 AS kind", "id AS key", "2 AS yes", "-1 AS no")
+    return find, parcels.pack_terms(rows, size)
+
+
+def test_no_step_makes_a_row_per_text_and_parcel(spark, monkeypatch):
+    texts = spark.range(0, 2000, 1, 2).selectExpr("xxhash64(id) AS text_hash", "'' AS text")
+    made, real = spark.sparkContext.accumulator(0), type(texts).mapInArrow
+
+    def counting(df, step, schema):
+        def counted(batches):
+            for batch in step(batches):
+                made.add(len(batch))
+                yield batch
+
+        return real(df, counted, schema)
+
+    find, terms = all_terms_of(spark, 300)
+    with overridden(spark, {"spark.sql.shuffle.partitions": str(3 * terms.parcels)}):
+        assert all_terms_of(spark, 300)[1].parcels == terms.parcels
+    monkeypatch.setattr(type(texts), "mapInArrow", counting)
+    with Scratch(spark, "test") as scratch:
+        sums = parcels.sum_terms(texts, find, terms, scratch).select("yes", "no").collect()
+    assert sums == [(600, -300)] * 2000
+    assert made.value < 2 * 2000
+
+
+def test_stored_terms_are_not_shuffled_to_meet_the_texts(spark, monkeypatch, capsys):
+    texts = spark.range(9).selectExpr("id AS text_hash", "'' AS text")
+    find, terms = all_terms_of(spark, 300)
+    monkeypatch.setattr(Scratch, "keep", lambda _, df: df.explain() or df)
+    parcels.sum_terms(texts, find, terms, Scratch(spark, "test"))
+    assert re.search(r"Sort .*\s+\+- Union", capsys.readouterr().out)
+    assert not spark.catalog.listTables(pattern="step_*")
+
+
 def test_scores_alone_shuffle_no_text(spark, capsys):
     docs = documents(spark, [(n, prose(n, 20), n % 2) for n in range(10)], ", toxic int")
     scored = score_toxicity(docs, fit_toxicity_model(docs, docs, max_entries=20))
