@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -20,6 +20,16 @@ SEGMENT = "storage_segment"
 _NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
+def lean_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that spares the Parquet statistics of text, which cost two comparisons a value.
+
+    Rows lie in the order of their keys, so the range of a text would hardly ever rule out a file.
+    """
+    texts = (name for name, kind in rows.dtypes if kind == "string")
+    spared = {f"parquet.column.statistics.enabled#{name}": "false" for name in texts}
+    return rows.write.options(**spared).option("parquet.size.statistics.enabled", "false")
+
+
 @dataclass(frozen=True)
 class SegmentedTable:
     """A Parquet table whose subfolders, its segments, can be replaced one by one.
@@ -96,7 +106,7 @@ class SegmentedTable:
         self._write(rows, "static")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        writer = rows.write.options(partitionOverwriteMode=mode, **_NO_MARKER)
+        writer = lean_writer(rows).options(partitionOverwriteMode=mode, **_NO_MARKER)
         writer.parquet(self.folder, mode="overwrite", partitionBy=SEGMENT)
 
     def _segment_folder(self, segment: int) -> str:

@@ -32,11 +32,12 @@ from pyspark.sql.types import StructType
 from assayer.frames import conformed, small_frame, stack, union_all
 from assayer.functions.sql_text import literal, quoted
 from assayer.model import DerivedTable, RunClock
-from assayer.session import run_concurrently
+from assayer.operators.skew import fits_broadcast
+from assayer.session import overridden, run_concurrently
 from assayer.sources.layers import Layer
 from assayer.sources.run_lock import exclusive_run
 from assayer.sources.scratch import Scratch, unique_name
-from assayer.sources.segments import SEGMENT, SegmentedTable
+from assayer.sources.segments import SEGMENT, SegmentedTable, lean_writer
 
 # True on the stored rows that a change removes, and false on those that it adds.
 LEAVING = "_leaving"
@@ -44,6 +45,13 @@ LEAVING = "_leaving"
 # The most rows that a new segment gets: some tens of megabytes.
 SEGMENT_ROWS = 500_000
 
+# Staged rows lie together by segment. A task that reads little of them meets few segments, so it
+# can keep a file open for each instead of sorting its rows again for every table.
+_UNSORTED_WRITES = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
+
 _JOURNAL_SCHEMA = (
     "batch_id string, staged_path string, segments array<bigint>, "
     "state string, logged_at timestamp_ntz"
@@ -189,11 +197,11 @@ class TableGroup:
         return any(entry.batch_id == batch_id for entry in entries)
 
     def _stage(self, change: DataFrame, path: str) -> tuple[int, list[int]]:
-        """Store a change; return its size and the old segments it touches. Only it is shuffled."""
+        """Store a change; return its size and the old segments it touches."""
         place = f"monotonically_increasing_id() % {1 << 33} DIV {self._segment_rows:d}"
         new_segment = _segment_id(literal(path), "spark_partition_id()", place)
         seen = Observation()
-        (
+        placed = (
             # The input partition splits a key that holds many of the rows.
             change.withColumn("_task", F.spark_partition_id())
             .orderBy(self._key, "_task")
@@ -202,12 +210,16 @@ class TableGroup:
             .withColumn("_new", F.expr(new_segment))
             .withColumn(SEGMENT, F.coalesce(SEGMENT, "_new"))
             .drop("_new")
-            .write.parquet(f"{path}/change")
         )
+        lean_writer(placed).parquet(f"{path}/change")
         touched = sorted(seen.get["touched"])
         if touched:
             leaving = self._spark.read.parquet(f"{path}/change").where(LEAVING)
-            self._matching(self.stored(touched), leaving, "left_anti").write.parquet(f"{path}/rest")
+            rest = self._matching(self.stored(touched), leaving, "left_anti")
+            if not fits_broadcast(leaving.select(self._key)):
+                # The join deals each segment to all tasks, which would each write a file of it.
+                rest = rest.hint("rebalance", SEGMENT).sortWithinPartitions(SEGMENT, self._key)
+            lean_writer(rest).parquet(f"{path}/rest")
         return seen.get["size"], touched
 
     def _publish(self, batch: _Batch) -> None:
@@ -231,7 +243,8 @@ class TableGroup:
         ranges = self._span(added.where(~F.col(SEGMENT).isin(*touched)))
         ranges = ranges.withColumn(SEGMENT, F.expr(_segment_id(literal(batch.staged_path))))
         writes = [partial(write, member, member.table.derive(rows)) for member in self._members]
-        run_concurrently(self._spark, [*writes, partial(write, self._ranges, ranges)])
+        with overridden(self._spark, _UNSORTED_WRITES):
+            run_concurrently(self._spark, [*writes, partial(write, self._ranges, ranges)])
         self._log(batch, "applied")
 
     def _reached(self, change: DataFrame) -> dict[str, list[int]]:

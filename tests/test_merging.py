@@ -18,6 +18,7 @@ from assayer.plans.catalog_merge import merge_catalog
 from assayer.plans.entity_upsert import EntityUpsert
 from assayer.plans.silver import refresh_silver
 from assayer.queries.snapshot import Snapshot
+from assayer.session import overridden
 from assayer.sources.run_lock import RunInProgressError, exclusive_run
 from assayer.sources.scratch import materialize, unique_name
 from assayer.sources.segments import SEGMENT, SegmentedTable
@@ -245,6 +246,23 @@ def test_one_edit_rewrites_one_segment_of_the_tables_that_hold_it(lakehouse, mon
     assert lakehouse.gold.read(gold.PII.name).count() == 500
 
 
+def test_edits_all_over_the_catalog_leave_few_files_in_a_segment(spark, lakehouse):
+    def extract(remark: str):
+        described = F.expr(f"if(column_id % 10 = 0, '{remark}', 'Plain.')")
+        return numbered("metadata", 2000).withColumn("column_desc", described)
+
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with overridden(spark, as_if_large):
+        for remark, day in zip(("Plain.", "Edited."), DAYS):
+            merge_catalog(lakehouse, extract(remark), day, 100, gold_tables=[gold.TAGS])
+    tags = lakehouse.gold.read(gold.TAGS.name)
+    assert Counter(values(tags, "column_desc")) == {"Plain.": 1800, "Edited.": 200}
+    assert max(Counter(path.rpartition("/")[0] for path in tags.inputFiles()).values()) <= 3
+
+
 def test_comparing_extracts_shuffles_no_text(spark, capsys):
     old, new = (materialize(numbered("metadata", size), "test") for size in (3, 5))
     placed = old.withColumn("place", F.lit(1))
